@@ -1,0 +1,37 @@
+"""What the scoring operators ask of a model."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimsift.functions.logits import top_class
+from claimsift.functions.predictions import prediction
+from claimsift.operators.softmax import TOP, TOTAL, with_softmax_terms
+
+
+class TextModel(ABC):
+    @abstractmethod
+    def with_prediction(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add a ``struct<label int, score double>``, with nulls where a text cannot be scored."""
+
+
+class LogitModel(TextModel):
+    """A model that gives every text one logit per class."""
+
+    @property
+    @abstractmethod
+    def num_classes(self) -> int: ...
+
+    @abstractmethod
+    def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
+        """Add an ``array<double>`` in class order, null for null text."""
+
+    def label_of(self, position: Column) -> Column:
+        """The class at a position of the logits."""
+        return position
+
+    def with_prediction(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        scored = with_softmax_terms(self.with_logits(rows, text, "_logits"), "_logits")
+        best = prediction(self.label_of(top_class(F.col("_logits"))), 1 / F.col(TOTAL))
+        return scored.withColumn(name, best).drop("_logits", TOP, TOTAL)

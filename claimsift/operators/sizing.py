@@ -1,0 +1,37 @@
+"""Size checks that decide how data moves."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+
+_ROWS_PER_FILE = 250_000
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All the rows if there are at most ``max_rows``, else None."""
+    table = rows.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows else None
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow join side, broadcast if it proves small and left to a shuffle join otherwise.
+
+    Spark cannot tell the size of an aggregate beforehand, so it would shuffle the large side of
+    the join before it learns that it did not have to.
+    """
+    table = collect_if_small(rows, max_rows)
+    if table is None:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
+def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give every core work if the rows are too few to fill a file each. Others stay in place."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if n_rows < cores * _ROWS_PER_FILE else rows
