@@ -13,12 +13,13 @@ from claimsift.functions.arrays import lists_from_matrix
 from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.functions.words import WordReader
 from claimsift.models.base import LogitModel
+from claimsift.models.encoder import EncoderNetwork
 from claimsift.models.linear import LinearNetwork
 from claimsift.sources import files
 
 Weights = dict[str, np.ndarray]
 
-_NETWORKS = {network.__name__: network for network in (LinearNetwork,)}
+_NETWORKS = {network.__name__: network for network in (LinearNetwork, EncoderNetwork)}
 
 
 class Network(Protocol):

@@ -14,7 +14,8 @@ from claimsift.operators.labeled import usable_rows
 from claimsift.operators.sizing import spread
 from claimsift.operators.splitting import deal_folds
 from claimsift.plans.datasets import check_labeled, split_labeled
-from claimsift.plans.training import TrainingRun, TrainingSettings, run_training, starting_model
+from claimsift.plans.training import TrainingRun, run_training
+from claimsift.plans.training_setup import TrainingSettings, starting_model
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import create_table
 from claimsift.training.epochs import evaluate_shards, fit_epoch, shard_examples

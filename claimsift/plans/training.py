@@ -2,29 +2,22 @@
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.functions.tokens import TokenReader, load_vocabulary, text_room
 from claimsift.functions.words import WordReader
 from claimsift.models.sequence import SequenceModel
-from claimsift.models.words import WordModel
 from claimsift.operators.experiments import NO_IMPROVEMENT
 from claimsift.operators.labeled import usable_rows
 from claimsift.operators.metrics import MICRO_MEASURES, class_report, confusion_counts
 from claimsift.operators.splitting import Split, split_sizes
-from claimsift.plans.datasets import Classes, DatasetSettings, load_labeled, split_labeled
-from claimsift.sources.registry import ModelRegistry, model_uri, parse_uri
+from claimsift.plans.datasets import Classes, load_labeled, split_labeled
+from claimsift.plans.training_setup import TrainingSettings, starting_model
+from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.runs import Progress, RunLog
-from claimsift.training.epochs import (
-    StepSettings,
-    evaluate_shards,
-    fit_epoch,
-    measure_epoch,
-    shard_examples,
-)
+from claimsift.training.epochs import evaluate_shards, fit_epoch, measure_epoch, shard_examples
 from claimsift.training.shards import Shards
 from claimsift.training.vocabulary import with_new_words
 
@@ -34,47 +27,6 @@ logger = logging.getLogger(__name__)
 START_TIME_FORMAT = "%Y%m%d-%H%M%S"
 
 
-@dataclass(frozen=True, kw_only=True)
-class TrainingSettings(StepSettings, DatasetSettings):
-    """A run ends after ``num_epochs``, or once ``patience`` epochs in a row bring no lower val loss.
-
-    ``base_model`` is the URI of a registered model to continue from. Without one, a linear model
-    on the bag of tokens starts from zero. The result is registered under ``model_name``.
-    """
-
-    num_epochs: int = 20
-    patience: int = 2
-    base_model: str | None = None
-    model_name: str = "hazard"
-    run_prefix: str = "hazard"
-
-    def __post_init__(self):
-        for name in ("num_epochs", "patience", "batch_size"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
-        text_room(self.max_length)
-        parse_uri(model_uri(self.model_name, 1))
-
-
-def starting_model(
-    settings: TrainingSettings, registry: ModelRegistry, num_classes: int
-) -> SequenceModel:
-    """The model that ``base_model`` names, in the form that training updates."""
-    if settings.base_model is None:
-        vocabulary = load_vocabulary(registry.spark, settings.vocabulary)
-        return SequenceModel.untrained(TokenReader(vocabulary, settings.max_length), num_classes)
-    base = registry.load(settings.base_model)
-    if base.num_classes != num_classes:
-        raise ValueError(f"the base model has {base.num_classes} classes, the data {num_classes}")
-    if not isinstance(base, WordModel):
-        return base
-    if base.classes is not None and list(base.classes) != list(range(num_classes)):
-        raise ValueError(f"the base model's classes are {base.classes}, not 0 to {num_classes - 1}")
-    if base.in_memory is None:
-        raise ValueError("the base model has too many words for mini-batch training")
-    return base.in_memory
-
-
 class TrainingRun:
     """A run as its folder describes it. It knows nothing else, so any process can carry it on."""
 

@@ -18,15 +18,20 @@ from claimsift.sources.workspace import new_workspace
 HAZARD_KEYWORDS = ("fire", "shock", "leak", "heat")
 
 
-def score_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the last seven days of claims with the model in service, into a new output table."""
-    output = new_workspace(spark, "recent")
-    claims = table_path(data_dir, "claims")
-    settings = ScoringSettings(MODEL_IN_SERVICE, claims, output, run_date=RUN_DATE)
-    run_scoring(spark, settings, ModelRegistry(spark, data_dir))
+def score_recent_with(
+    spark: SparkSession, data_dir: str, registry: ModelRegistry, model_uri: str
+) -> DataFrame:
+    """Score the last seven days of claims with a registered model, into a new output table."""
+    claims, output = table_path(data_dir, "claims"), new_workspace(spark, "recent")
+    run_scoring(spark, ScoringSettings(model_uri, claims, output, run_date=RUN_DATE), registry)
     return read_table(spark, output)
 
 
+def score_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job: score the last seven days of claims with the model in service."""
+    return score_recent_with(spark, data_dir, ModelRegistry(spark, data_dir), MODEL_IN_SERVICE)
+
+
 def score_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs with different models, columns and lookbacks, appended to one table.
 

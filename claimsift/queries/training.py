@@ -8,11 +8,12 @@ from claimsift.operators.labeled import class_position, usable_rows
 from claimsift.operators.sizing import spread
 from claimsift.operators.softmax import probability_of, with_softmax_terms
 from claimsift.plans import selection
-from claimsift.plans.scoring import ScoringSettings, run_scoring
-from claimsift.plans.training import TrainingRun, TrainingSettings, run_training
-from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS, RUN_DATE
+from claimsift.plans.training import TrainingRun, run_training
+from claimsift.plans.training_setup import TrainingSettings
+from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS
+from claimsift.queries.scoring import score_recent_with
 from claimsift.sources.registry import ModelRegistry
-from claimsift.sources.tables import load, read_table, table_path
+from claimsift.sources.tables import load, table_path
 from claimsift.sources.workspace import new_workspace
 from claimsift.training.head import fit_head, usable_vectors
 from claimsift.training.word_regression import fit_word_regression
@@ -38,19 +39,24 @@ def _predict_examples(run: TrainingRun, registry: ModelRegistry) -> DataFrame:
     return evaluate_model(examples, registry.load(run.model_uri))
 
 
+def train_hazard_model(
+    spark: SparkSession, data_dir: str, registry: ModelRegistry, **changes
+) -> TrainingRun:
+    """A whole run on the labelled texts. To fine-tune an encoder, name it as ``base_model``."""
+    settings = _settings(data_dir, **changes)
+    return run_training(spark, settings, registry, new_workspace(spark, "run"))
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the hazard classifier with early stopping, test and register it; return its metrics."""
-    run = run_training(spark, _settings(data_dir), _new_registry(spark), new_workspace(spark, "run"))
-    return run.log.metrics()
+    """The metrics of a run that trains with early stopping, tests once and registers its model."""
+    return train_hazard_model(spark, data_dir, _new_registry(spark)).log.metrics()
 
 
 def train_register_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole workflow: train and register a model, then score recent claims by its URI."""
-    registry, output = _new_registry(spark), new_workspace(spark, "recent")
-    uri = run_training(spark, _settings(data_dir), registry, new_workspace(spark, "run")).model_uri
-    claims = table_path(data_dir, "claims")
-    run_scoring(spark, ScoringSettings(uri, claims, output, run_date=RUN_DATE), registry)
-    return read_table(spark, output).select(*PREDICTION_COLUMNS)
+    registry = _new_registry(spark)
+    uri = train_hazard_model(spark, data_dir, registry).model_uri
+    return score_recent_with(spark, data_dir, registry, uri).select(*PREDICTION_COLUMNS)
 
 
 def train_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +102,8 @@ def train_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_tune_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a registered word model further, register the result, and compare their predictions."""
     registry = _copy_of_registry(spark, data_dir)
-    num_classes = registry.load(OLDEST_MODEL).num_classes
-    settings = _settings(data_dir, base_model=OLDEST_MODEL, num_classes=num_classes)
-    run = run_training(spark, settings, registry, new_workspace(spark, "run"))
+    start = {"base_model": OLDEST_MODEL, "num_classes": registry.load(OLDEST_MODEL).num_classes}
+    run = train_hazard_model(spark, data_dir, registry, **start)
     return selection.compare_on_examples(run, registry, OLDEST_MODEL)
 
 

@@ -1,0 +1,69 @@
+"""Pretrained encoders, read from a folder in the Hugging Face layout.
+
+The folder holds ``config.json``, ``tokenizer.json`` and ``model.safetensors``.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from claimsift.functions.tokens import TokenReader, load_vocabulary
+from claimsift.models.encoder import EncoderNetwork
+from claimsift.models.sequence import SequenceModel
+from claimsift.sources import files
+
+SUPPORTED_MODEL_TYPES = ("roberta", "xlm-roberta")
+
+# Where a checkpoint keeps each part of a layer. Several sources are stacked into one matrix.
+_LAYER_PARTS = {
+    "attention_in": ("attention.self.query", "attention.self.key", "attention.self.value"),
+    "attention_out": ("attention.output.dense",),
+    "attention_norm": ("attention.output.LayerNorm",),
+    "widen": ("intermediate.dense",),
+    "narrow": ("output.dense",),
+    "output_norm": ("output.LayerNorm",),
+}
+_FLOAT_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+
+
+def _read_tensors(content: bytes) -> dict[str, np.ndarray]:
+    """The float tensors of a safetensors file: a header length, a JSON header, then raw bytes."""
+    body = 8 + int.from_bytes(content[:8], "little")
+    tensors = {}
+    for name, entry in json.loads(content[8:body]).items():
+        if entry.get("dtype") in _FLOAT_TYPES:
+            start, end = (body + offset for offset in entry["data_offsets"])
+            values = np.frombuffer(content[start:end], _FLOAT_TYPES[entry["dtype"]])
+            tensors[name.removeprefix("roberta.")] = values.astype(np.float32).reshape(entry["shape"])
+    return tensors
+
+
+def load_pretrained(spark: SparkSession, folder: str) -> SequenceModel:
+    """The pretrained encoder, still without a head and so without classes."""
+    config = files.read_json(spark, f"{folder}/config.json")
+    if config["model_type"] not in SUPPORTED_MODEL_TYPES:
+        raise ValueError(f"model_type is {config['model_type']}, not one of {SUPPORTED_MODEL_TYPES}")
+    tensors = _read_tensors(files.read_bytes(spark, f"{folder}/model.safetensors"))
+    # These models number positions from just after the padding id, and have one segment type.
+    positions = tensors["embeddings.position_embeddings.weight"][config["pad_token_id"] + 1 :]
+    weights = {
+        "tokens": tensors["embeddings.word_embeddings.weight"],
+        "positions": positions + tensors["embeddings.token_type_embeddings.weight"][0],
+    }
+    for kind in ("weight", "bias"):
+        weights[f"input_norm.{kind}"] = tensors[f"embeddings.LayerNorm.{kind}"]
+        for n in range(config["num_hidden_layers"]):
+            for part, sources in _LAYER_PARTS.items():
+                stacked = [tensors[f"encoder.layer.{n}.{source}.{kind}"] for source in sources]
+                weights[f"{n}.{part}.{kind}"] = np.concatenate(stacked)
+    vocabulary = load_vocabulary(spark, f"{folder}/tokenizer.json")
+    network = EncoderNetwork(
+        num_classes=0,
+        n_layers=config["num_hidden_layers"],
+        n_heads=config["num_attention_heads"],
+        start_id=vocabulary.start_id,
+        end_id=vocabulary.end_id,
+        norm_epsilon=config["layer_norm_eps"],
+    )
+    return SequenceModel(TokenReader(vocabulary, len(positions)), network, weights)

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 16 * 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,7 +43,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
     finally:
         stream.close()
 
@@ -52,7 +54,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
     move(spark, draft, path)

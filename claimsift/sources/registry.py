@@ -17,9 +17,10 @@ from claimsift.models.sequence import SequenceModel
 from claimsift.models.words import WordModel
 from claimsift.sources import files, tables
 
+URI_SCHEME = "models:/"
 IN_SERVICE = "serving"
 
-_URI = re.compile(rf"models:/([\w-][\w.-]*)/([0-9]+|{IN_SERVICE})")
+_URI = re.compile(rf"{URI_SCHEME}([\w-][\w.-]*)/([0-9]+|{IN_SERVICE})")
 _KINDS = {kind.__name__: kind for kind in (SequenceModel, WordModel)}
 _VERSIONS, _WEIGHTS = "model_versions", "model_weights"
 
@@ -29,7 +30,7 @@ class UnknownModelError(LookupError):
 
 
 def model_uri(name: str, version: int | str) -> str:
-    return f"models:/{name}/{version}"
+    return f"{URI_SCHEME}{name}/{version}"
 
 
 def parse_uri(uri: str) -> tuple[str, str]:
