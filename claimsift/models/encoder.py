@@ -59,11 +59,12 @@ class EncoderNetwork(Dropout):
         head = _new_dense(rng, "head_in", width, width) | _new_dense(rng, "head_out", num_classes, width)
         return replace(self, num_classes=num_classes), weights | head
 
-    def logits(self, weights: dict, sequences: pa.ListArray) -> np.ndarray:
+    def logits(self, weights: dict, sequences: pa.ListArray, rng=None) -> np.ndarray:
+        """Dropout is off unless a random generator is given."""
         logits = np.empty((len(sequences), self.num_classes))
         for start in range(0, len(sequences), _SCORING_BATCH_ROWS):
             rows = slice(start, start + _SCORING_BATCH_ROWS)
-            logits[rows] = self._forward(_Pass(weights), sequences[rows])
+            logits[rows] = self._forward(_Pass(weights, rng), sequences[rows])
         return logits
 
     def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:

@@ -72,7 +72,7 @@ class WordModel(LogitModel):
         return cls(weights, model.weights["bias"].tolist(), reader.max_words, reader.distinct)
 
     def label_of(self, position: Column) -> Column:
-        return position if self.classes is None else F.lit(list(self.classes))[position]
+        return position if self.classes is None else F.get(F.lit(list(self.classes)), position)
 
     def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
         if self.in_memory is not None:

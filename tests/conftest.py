@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from claimsift.sources.registry import ModelRegistry
 from tests.odd_tables import write_odd_tables
 
 
@@ -40,6 +41,17 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables(request):
+    """Runs a test on both the ordinary and the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def registry(spark, tmp_path):
+    return ModelRegistry(spark, str(tmp_path / "registry"))
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -1,9 +1,13 @@
+import functools
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+
+from claimsift.functions.tokens import default_vocabulary
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -14,6 +18,33 @@ def stored_records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def usable_examples(data_dir: str) -> dict[int, dict]:
+    usable = run_sql(data_dir, "from labeled_texts where text is not null and target_class >= 0")
+    return {row["example_id"]: row for row in usable}
+
+
+def share_right(rows: list[dict], column: str = "prediction", split: str | None = None) -> float:
+    chosen = [row for row in rows if split is None or row["split"] == split]
+    return sum(row[column] == row["target_class"] for row in chosen) / len(chosen)
+
+
+def default_split_sizes(n_rows: int) -> dict[str, int]:
+    n_test = math.ceil((n_rows - n_rows // 2) / 2)
+    return {"train": n_rows // 2, "val": n_rows - n_rows // 2 - n_test, "test": n_test}
+
+
+@functools.cache
+def _plain_tokenizer() -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(default_vocabulary().definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def token_ids(text: str | None) -> list[int] | None:
+    """A text's tokens by one direct call of the tokenizer."""
+    return None if text is None else _plain_tokenizer().encode(text).ids
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """The rows of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as connection:

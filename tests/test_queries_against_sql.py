@@ -82,10 +82,8 @@ SQL_BY_QUERY = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, SQL_BY_QUERY[query])
+def test_query_agrees_with_sql(spark, query, tables):
+    expected = run_sql(tables, SQL_BY_QUERY[query])
     assert expected
-    assert_same_rows(records(query(spark, folder)), expected)
+    assert_same_rows(records(query(spark, tables)), expected)
