@@ -40,12 +40,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
-    finally:
-        stream.close()
+    content = spark.read.format("binaryFile").load(path).select("content")
+    return content.toArrow()["content"][0].as_py()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -62,7 +58,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(read_bytes(spark, path))
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -10,7 +10,9 @@ _ROWS_PER_FILE = 250_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's setting, or the cluster's cores if nobody has chosen one."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -19,16 +21,13 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow join side, broadcast if it proves small and left to a shuffle join otherwise.
+def broadcast_if_small(pinned: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow, checkpointed join side, broadcast if it proves small and shuffled otherwise.
 
     Spark cannot tell the size of an aggregate beforehand, so it would shuffle the large side of
     the join before it learns that it did not have to.
     """
-    table = collect_if_small(rows, max_rows)
-    if table is None:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
 
 
 def spread(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_CACHE_SIZED = 2**15
+
 
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one run of bytes and the offsets that delimit them. Nulls become empty."""
@@ -19,12 +21,13 @@ def strings_from_buffers(content, offsets: np.ndarray) -> pa.Array:
 
 
 def list_lengths(lists: pa.ListArray) -> np.ndarray:
-    return np.diff(lists.offsets.to_numpy())
+    offsets = lists.offsets.to_numpy()
+    return offsets[1:] - offsets[:-1]
 
 
 def list_items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every item of every list."""
-    return np.repeat(np.arange(len(lists)), list_lengths(lists)), lists.flatten().to_numpy()
+    return np.arange(len(lists)).repeat(list_lengths(lists)), lists.flatten().to_numpy()
 
 
 def lists_from_items(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
@@ -39,10 +42,15 @@ def lists_from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.L
 
 
 def gather_sum(table: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int):
-    """A sparse product: adds row ``sources[i]`` of the table to row ``targets[i]`` of the result."""
+    """A sparse product: adds the table's row ``sources[i]`` to the result's row ``targets[i]``."""
     sources, targets = sources.astype(np.intp, copy=False), targets.astype(np.intp, copy=False)
-    sums = [np.bincount(targets, column[sources], size) for column in table.T]
-    return np.stack(sums, axis=1, dtype=np.float64)
+    width = table.shape[1]
+    if len(sources) * width <= _CACHE_SIZED:
+        cells = (targets[:, None] * width + np.arange(width)).ravel()
+        sums = np.bincount(cells, table[sources].ravel(), size * width).reshape(size, width)
+    else:
+        sums = np.stack([np.bincount(targets, column.take(sources), size) for column in table.T], 1)
+    return sums.astype(np.float64, copy=False)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

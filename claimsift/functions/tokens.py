@@ -13,13 +13,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimsift.cluster import files
 from claimsift.functions.arrays import (
     list_items,
     lists_from_items,
     strings_from_buffers,
     utf8_buffers,
 )
-from claimsift.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 DEFAULT_MAX_LENGTH = 256
@@ -27,6 +27,9 @@ DEFAULT_MAX_LENGTH = 256
 # The start, end and padding tokens. A vocabulary that lacks them gets three ids after its own.
 FRAME_TOKENS = ("<s>", "</s>", "<pad>")
 
+_MAX_KNOWN_PIECES = 200_000
+_MAX_KNOWN_PIECE_LENGTH = 32
+
 
 def text_room(max_length: int) -> int:
     """How many text tokens fit in a limit, which also counts the start and the end token."""
@@ -35,10 +38,21 @@ def text_room(max_length: int) -> int:
     return max_length - 2
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool) -> pa.ListArray:
-    """Token ids of whole texts, encoding each distinct piece of the batch only once."""
+def _piece_ids(tokenizer: Tokenizer, pieces: list[str], known: dict) -> pa.ListArray:
+    # Spark gives each task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.encode_special_tokens = True
+    unknown = [piece for piece in pieces if piece not in known]
+    encoded = tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+    new = {piece: tuple(encoding.ids) for piece, encoding in zip(unknown, encoded)}
+    if len(known) < _MAX_KNOWN_PIECES:
+        known.update(item for item in new.items() if len(item[0]) <= _MAX_KNOWN_PIECE_LENGTH)
+    ids = [new[piece] if piece in new else known[piece] for piece in pieces]
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool, known: dict):
+    """Token ids of whole texts. Words recur, so a task encodes each distinct piece only once."""
     content, offsets = utf8_buffers(texts)
     is_cut = np.zeros(len(content) + 1, bool)
     if cut_at_spaces:
@@ -47,8 +61,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool) -> pa.Li
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = strings_from_buffers(content, cuts).dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
-    ids = pa.array([piece.ids for piece in encoded], pa.list_(pa.int32())).take(pieces.indices)
+    ids = _piece_ids(tokenizer, pieces.dictionary.to_pylist(), known).take(pieces.indices)
     text_offsets = ids.offsets.take(np.searchsorted(cuts, offsets))
     return pa.ListArray.from_arrays(text_offsets, ids.values, mask=texts.is_null())
 
@@ -85,8 +98,8 @@ class Vocabulary:
     def distribute(self, spark: SparkSession) -> Callable[[pa.Array], pa.ListArray]:
         """Broadcast the tokenizer, and return the function that tasks apply to batches of texts."""
         tokenizer = spark.sparkContext.broadcast(self.tokenizer)
-        cut_at_spaces = self._cut_at_spaces
-        return lambda texts: _encode(tokenizer.value, texts, cut_at_spaces)
+        cut_at_spaces, known = self._cut_at_spaces, {}
+        return lambda texts: _encode(tokenizer.value, texts, cut_at_spaces, known)
 
 
 _parse_vocabulary = functools.lru_cache(maxsize=4)(Vocabulary)

@@ -4,17 +4,16 @@ The tokens of a mini-batch are laid end to end and each text attends only to its
 spent on padding.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 from claimsift.functions.arrays import list_items, list_lengths, loss_gradient
+from claimsift.models.layers import Layers
 
 _SCORING_BATCH_ROWS = 32
-_INITIAL_SPREAD = 0.02
+_EMBEDDING_SPREAD = 0.02
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,20 +42,23 @@ class EncoderNetwork(Dropout):
     def random_weights(self, n_ids: int, max_length: int, width: int, seed: int) -> dict:
         """Weights for an encoder that has learnt nothing yet."""
         rng = np.random.default_rng(seed)
-        weights = {"tokens": _normal(rng, n_ids, width), "positions": _normal(rng, max_length, width)}
-        weights |= _new_norm("input_norm", width)
+        weights = _new_norm("input_norm", width)
+        for name, n_rows in (("tokens", n_ids), ("positions", max_length)):
+            weights[name] = _EMBEDDING_SPREAD * rng.standard_normal((n_rows, width), np.float32)
         for n in range(self.n_layers):
             weights |= _new_dense(rng, f"{n}.attention_in", 3 * width, width)
             weights |= _new_dense(rng, f"{n}.attention_out", width, width)
             weights |= _new_dense(rng, f"{n}.widen", 2 * width, width)
             weights |= _new_dense(rng, f"{n}.narrow", width, 2 * width)
-            weights |= _new_norm(f"{n}.attention_norm", width) | _new_norm(f"{n}.output_norm", width)
+            weights |= _new_norm(f"{n}.attention_norm", width)
+            weights |= _new_norm(f"{n}.output_norm", width)
         return self.with_new_head(weights, self.num_classes, seed)[1]
 
     def with_new_head(self, weights: dict, num_classes: int, seed: int) -> tuple:
         """The network and the weights with an untrained head for ``num_classes`` classes."""
         rng, width = np.random.default_rng([seed % 2**64, num_classes]), weights["tokens"].shape[1]
-        head = _new_dense(rng, "head_in", width, width) | _new_dense(rng, "head_out", num_classes, width)
+        head = _new_dense(rng, "head_in", width, width)
+        head |= _new_dense(rng, "head_out", num_classes, width)
         return replace(self, num_classes=num_classes), weights | head
 
     def logits(self, weights: dict, sequences: pa.ListArray, rng=None) -> np.ndarray:
@@ -64,15 +66,15 @@ class EncoderNetwork(Dropout):
         logits = np.empty((len(sequences), self.num_classes))
         for start in range(0, len(sequences), _SCORING_BATCH_ROWS):
             rows = slice(start, start + _SCORING_BATCH_ROWS)
-            logits[rows] = self._forward(_Pass(weights, rng), sequences[rows])
+            logits[rows] = self._forward(Layers(weights, rng), sequences[rows])
         return logits
 
     def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:
-        run = _Pass(weights, rng)
+        run = Layers(weights, rng)
         run.backward(loss_gradient(self._forward(run, sequences), targets) / len(targets))
         return run.gradients
 
-    def _forward(self, run: "_Pass", sequences: pa.ListArray) -> np.ndarray:
+    def _forward(self, run: Layers, sequences: pa.ListArray) -> np.ndarray:
         rows, text_ids = list_items(sequences)
         lengths = list_lengths(sequences) + 2
         starts = lengths.cumsum() - lengths
@@ -98,139 +100,11 @@ class EncoderNetwork(Dropout):
         return run.dense(x, "head_out")
 
 
-def _normal(rng, *shape: int) -> np.ndarray:
-    return _INITIAL_SPREAD * rng.standard_normal(shape, np.float32)
-
-
 def _new_dense(rng, name: str, n_out: int, n_in: int) -> dict:
     weight = rng.standard_normal((n_out, n_in), np.float32) / (3 * n_in) ** 0.5
     return {f"{name}.weight": weight, f"{name}.bias": np.zeros(n_out, np.float32)}
 
 
 def _new_norm(name: str, width: int) -> dict:
-    return {f"{name}.weight": np.ones(width, np.float32), f"{name}.bias": np.zeros(width, np.float32)}
-
-
-class _Pass:
-    """The layers of one forward pass. With a random generator it is a training pass: dropout is
-    on, and each layer leaves a function that takes its output's gradient to its input's."""
-
-    def __init__(self, weights: dict, rng=None):
-        self.weights, self.rng = weights, rng
-        self.gradients, self._steps = {}, []
-
-    def backward(self, gradient: np.ndarray, steps: list | None = None) -> np.ndarray:
-        steps = self._steps if steps is None else steps
-        while steps:
-            gradient = steps.pop()(gradient)
-        return gradient
-
-    def _leave(self, step) -> None:
-        if self.rng is not None:
-            self._steps.append(step)
-
-    def _keep_mask(self, shape: tuple, share: float) -> np.ndarray | float:
-        if self.rng is None or not share:
-            return 1.0
-        return (self.rng.random(shape, np.float32) >= share) / np.float32(1 - share)
-
-    @contextmanager
-    def residual_branch(self, rows) -> Iterator[None]:
-        """Layers whose output is added to these rows of their input."""
-        trunk, self._steps = self._steps, []
-        yield
-        branch, self._steps = self._steps, trunk
-
-        def back(d):
-            through_branch = self.backward(d, branch)
-            through_branch[rows] += d
-            return through_branch
-
-        self._leave(back)
-
-    def embed(self, **indices: np.ndarray) -> np.ndarray:
-        def back(d):
-            for name, index in indices.items():
-                order = index.argsort()
-                touched, firsts = np.unique(index[order], return_index=True)
-                self.gradients[name] = touched, np.add.reduceat(d[order], firsts)
-
-        self._leave(back)
-        return sum(self.weights[name][index] for name, index in indices.items())
-
-    def dense(self, x: np.ndarray, name: str) -> np.ndarray:
-        weight = self.weights[f"{name}.weight"]
-
-        def back(d):
-            self.gradients[f"{name}.weight"] = ..., d.T @ x
-            self.gradients[f"{name}.bias"] = ..., d.sum(axis=0)
-            return d @ weight
-
-        self._leave(back)
-        return x @ weight.T + self.weights[f"{name}.bias"]
-
-    def norm(self, x: np.ndarray, name: str, epsilon: float) -> np.ndarray:
-        weight = self.weights[f"{name}.weight"]
-        mean = np.full((len(weight), 1), 1 / len(weight), x.dtype)
-        centered = x - x @ mean
-        deviation = np.sqrt(np.square(centered) @ mean + epsilon)
-        unit = centered / deviation
-
-        def back(d):
-            self.gradients[f"{name}.weight"] = ..., (d * unit).sum(axis=0)
-            self.gradients[f"{name}.bias"] = ..., d.sum(axis=0)
-            d = d * weight
-            return (d - d @ mean - unit * ((d * unit) @ mean)) / deviation
-
-        self._leave(back)
-        return unit * weight + self.weights[f"{name}.bias"]
-
-    def dropout(self, x: np.ndarray, share: float) -> np.ndarray:
-        mask = self._keep_mask(x.shape, share)
-        self._leave(lambda d: d * mask)
-        return x * mask
-
-    def tanh(self, x: np.ndarray) -> np.ndarray:
-        y = np.tanh(x)
-        self._leave(lambda d: d * (1 - y * y))
-        return y
-
-    def gelu(self, x: np.ndarray) -> np.ndarray:
-        """In the tanh form of Hendrycks and Gimpel (2016)."""
-        scale, cubic = (2 / np.pi) ** 0.5, 0.044715 * x * x
-        gate = (1 + np.tanh(scale * x * (1 + cubic))) / 2
-        self._leave(lambda d: d * gate * (1 + 2 * scale * x * (1 - gate) * (1 + 3 * cubic)))
-        return x * gate
-
-    def attend(
-        self, x: np.ndarray, starts: np.ndarray, n_queries: int | None, n_heads: int, share: float
-    ) -> np.ndarray:
-        """Self-attention within each text, for its first ``n_queries`` tokens or for all.
-
-        A row of ``x`` holds a token's query, key and value side by side.
-        """
-        texts = np.split(x, starts[1:])
-        mixed, backs = zip(*(self._attend(text, n_queries, n_heads, share) for text in texts))
-        ends = np.cumsum([len(part) for part in mixed])
-        self._leave(lambda d: np.vstack([back(part) for back, part in zip(backs, np.split(d, ends))]))
-        return np.vstack(mixed)
-
-    def _attend(self, x: np.ndarray, n_queries: int | None, n_heads: int, share: float) -> tuple:
-        by_head = x.reshape(len(x), 3, n_heads, -1).transpose(1, 2, 0, 3)
-        queries, keys, values = by_head[0, :, :n_queries], by_head[1], by_head[2]
-        scale = keys.shape[-1] ** -0.5
-        scores = (scale * queries) @ keys.mT
-        attention = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        attention /= attention.sum(axis=-1, keepdims=True)
-        kept = attention * self._keep_mask(attention.shape, share)
-
-        def back(d):
-            d = d.reshape(len(d), n_heads, -1).swapaxes(0, 1)
-            weighted = kept * (d @ values.mT)
-            d_scores = scale * (weighted - attention * weighted.sum(axis=-1, keepdims=True))
-            d_by_head = np.zeros_like(by_head)
-            d_by_head[0, :, :n_queries] = d_scores @ keys
-            d_by_head[1], d_by_head[2] = d_scores.mT @ queries, kept.mT @ d
-            return d_by_head.transpose(2, 0, 1, 3).reshape(x.shape)
-
-        return (kept @ values).swapaxes(0, 1).reshape(queries.shape[1], -1), back
+    ones = np.ones(width, np.float32)
+    return {f"{name}.weight": ones, f"{name}.bias": np.zeros_like(ones)}

@@ -35,10 +35,11 @@ class LinearNetwork:
         return sums * self._scale(sequences) + weights["bias"]
 
     def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:
-        error = loss_gradient(self.logits(weights, sequences), targets) / len(targets)
-        rows, ids = list_items(sequences)
+        (rows, ids), scale = list_items(sequences), self._scale(sequences)
+        logits = gather_sum(weights["table"], ids, rows, len(targets)) * scale + weights["bias"]
+        error = loss_gradient(logits, targets) / len(targets)
         touched, slots = np.unique(ids, return_inverse=True)
-        per_id = gather_sum(error * self._scale(sequences), rows, slots, len(touched))
+        per_id = gather_sum(error * scale, rows, slots, len(touched))
         return {"table": (touched, per_id), "bias": (..., error.sum(axis=0))}
 
     def _scale(self, sequences: pa.ListArray) -> np.ndarray | float:

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import collect_if_small
 from claimsift.functions.arrays import lists_from_matrix
 from claimsift.functions.words import WordReader, first_words
 from claimsift.models.base import LogitModel
 from claimsift.models.linear import LinearNetwork
 from claimsift.models.sequence import SequenceModel
-from claimsift.operators.sizing import collect_if_small
+from claimsift.operators.joins import salted_join
 
 MAX_BROADCAST_WEIGHTS = 4_000_000
 WEIGHTS_SCHEMA = "word string, weights array<double>"
@@ -80,20 +81,18 @@ class WordModel(LogitModel):
         return self._with_joined_logits(rows, text, name)
 
     def _with_joined_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Score each distinct text once. Adaptive execution splits hot words and hot texts."""
+        """Score each distinct text once. Both joins spread their hot keys: words, then texts."""
         keyed = rows.withColumn("_digest", F.sha2(text, 256))
-        words = first_words(F.col("text"), self.max_words, self.distinct)
+        word = F.explode(first_words(F.col("text"), self.max_words, self.distinct)).alias("word")
+        words = keyed.select("_digest", text.alias("text")).distinct().select("_digest", word)
         sums = (
-            keyed.select("_digest", text.alias("text"))
-            .distinct()
-            .select("_digest", F.explode(words).alias("word"))
-            .join(self.weights, "word")
+            salted_join(words, self.weights, ["word"], "inner")
             .groupBy("_digest")
             .agg(vector_sum("weights", self.num_classes).alias("_sums"))
         )
         logits = [F.zeroifnull(F.col("_sums")[n]) + bias for n, bias in enumerate(self.bias)]
         return (
-            keyed.join(sums, "_digest", "left")
+            salted_join(keyed, sums, ["_digest"], "left")
             .withColumn(name, F.when(text.isNotNull(), F.array(*logits)))
             .drop("_digest", "_sums")
         )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import MAX_BROADCAST_ROWS, shuffle_partitions
 from claimsift.operators.ranking import RANGE, number_by_range, range_offsets
-from claimsift.operators.sizing import MAX_BROADCAST_ROWS, shuffle_partitions
 from claimsift.operators.splitting import DEFAULT_SEED, DRAW_BITS, SPLITS, draw
 
 DEFAULT_BATCH_SIZE = 16

@@ -42,7 +42,8 @@ def bootstrap_intervals(
         targets, predictions, counts = np.array(group_cells).T
         rng = np.random.default_rng(group_seed)
         drawn = rng.multinomial(counts.sum(), counts / counts.sum(), n_resamples)
-        bounds = np.quantile(_measures(targets, predictions, drawn), tails, 0, method="inverted_cdf")
+        resampled = _measures(targets, predictions, drawn)
+        bounds = np.quantile(resampled, tails, axis=0, method="inverted_cdf")
         return tuple(np.vstack([_measures(targets, predictions, counts), bounds]).T.ravel())
 
     @F.arrow_udf(", ".join(f"{name} double" for name in _FIELDS))

@@ -32,5 +32,6 @@ def latest_predictions(scored: DataFrame, *columns: str, **aggregates: Column) -
 
 
 def without_prediction(claims: DataFrame, scored: DataFrame) -> DataFrame:
-    """The distinct rows of ``claims`` whose revision has no row in the output table."""
-    return claims.join(distinct_revisions(scored), REVISION_KEY, "left_anti").distinct()
+    """One row of ``claims`` for each revision that has no row in the output table."""
+    distinct = claims.dropDuplicates(REVISION_KEY)
+    return distinct.join(distinct_revisions(scored), REVISION_KEY, "left_anti")

@@ -1,4 +1,4 @@
-"""Running models over texts in order to judge them. Nothing here changes a model."""
+"""Running models over texts in order to compare them. Nothing here changes a model."""
 
 from collections.abc import Mapping
 
@@ -10,13 +10,13 @@ from claimsift.models.base import LogitModel, TextModel
 from claimsift.operators.claims import REVISION_KEY, latest_revisions
 from claimsift.operators.metrics import class_scores, confusion_counts, share_within
 from claimsift.operators.scoring import score_text
-from claimsift.operators.softmax import TOP, TOTAL, evaluate_logits
+from claimsift.operators.softmax import evaluate_logits
 from claimsift.operators.splitting import DEFAULT_SEED, sample_keys
 
 
 def evaluate_model(labeled: DataFrame, model: LogitModel) -> DataFrame:
     """Add each row's ``logits``, ``prediction``, ``score``, ``loss`` and ``correct``."""
-    return evaluate_logits(model.with_logits(labeled, F.col("text"))).drop(TOP, TOTAL)
+    return evaluate_logits(model.with_logits(labeled, F.col("text")))
 
 
 def with_predicted_classes(labeled: DataFrame, **models: TextModel) -> DataFrame:

@@ -15,12 +15,13 @@ from claimsift.operators.softmax import probability_of, with_softmax_terms
 
 def calibration_bands(evaluated: DataFrame, groups: Sequence[str], n_bands: int = 10) -> DataFrame:
     """Confidence against accuracy by score band, with the group's expected calibration error."""
+    band = F.expr(f"int(least(confidence * {n_bands} div 1000000, {n_bands - 1}))")
     group = Window.partitionBy(*groups)
     gap = F.abs(F.col("accuracy") - F.col("mean_confidence"))
     error = F.sum(F.col("n_rows") * gap).over(group) / F.sum("n_rows").over(group)
     return (
         evaluated.withColumn("confidence", millionths(F.col("score")).cast("long"))
-        .withColumn("band", F.expr(f"int(least(confidence * {n_bands} div 1000000, {n_bands - 1}))"))
+        .withColumn("band", band)
         .groupBy(*groups, "band")
         .agg(
             F.count("*").alias("n_rows"),
@@ -58,12 +59,12 @@ def one_vs_rest_auc(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     class is a negative with probability 0.
     """
     keys = [*groups, "class"]
-    is_positive = F.col("target_class") == F.col("class")
+    positive = F.col("target_class") == F.col("class")
     histogram = (
         with_softmax_terms(rows)
         .select("*", F.posexplode("logits").alias("class", "logit"))
         .groupBy(*keys, millionths(probability_of(F.col("logit"))).alias("value"))
-        .agg(F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives"))
+        .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
     )
     negatives_up_to = F.sum("negatives").over(Window.partitionBy(*keys).orderBy("value"))
     per_class = (

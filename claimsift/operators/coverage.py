@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.cluster.workspace import checkpoint
 from claimsift.operators.claims import REVISION_KEY, without_prediction
 from claimsift.operators.scoring import DEFAULT_LOOKBACK_DAYS
-from claimsift.operators.sizing import broadcast_if_small
 
 
 def _next_run_by_day(scored: DataFrame, first_day: Column) -> DataFrame:
@@ -42,7 +43,7 @@ def missed_revisions(
     )
     return (
         without_prediction(dated, scored)
-        .join(broadcast_if_small(calendar), "day")
+        .join(broadcast_if_small(checkpoint(calendar)), "day")
         .select(*REVISION_KEY, "next_run", days_late.alias("days_late"), reason.alias("reason"))
     )
 

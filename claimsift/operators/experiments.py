@@ -80,7 +80,7 @@ def stopping_points(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def compare_patiences(log: DataFrame, patiences: Sequence[int]) -> DataFrame:
-    """Per patience: the runs it stops, the epochs it saves, and the stops that miss a better loss."""
+    """Per patience: the runs stopped, the epochs saved, and the stops that miss a lower loss."""
     each = F.explode(F.lit(list(patiences))).alias("patience")
     outcomes = _outcomes(loss_progress(log).select("*", each))
     placeholders = log.sparkSession.range(1, numPartitions=1).select(each)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from claimsift.operators.sizing import collect_if_small
+from claimsift.cluster.sizing import collect_if_small
+from claimsift.functions.columns import require_column
 from claimsift.operators.splitting import with_derived_key
-from claimsift.sources.tables import column_type
 
 MAX_CLASSES = 10_000
 
@@ -39,10 +39,10 @@ def select_labeled(
     Classes are integers and are never renumbered, unless ``class_names`` lists the strings that
     the column holds. Without ``id_col``, a key is derived from the two columns.
     """
-    if not isinstance(column_type(table, text_col), StringType):
+    if not isinstance(require_column(table, text_col), StringType):
         raise TypeError(f"the text column {text_col!r} must be a string")
     wanted, kind = (IntegralType, "an integer") if class_names is None else (StringType, "a string")
-    if not isinstance(column_type(table, class_col), wanted):
+    if not isinstance(require_column(table, class_col), wanted):
         raise TypeError(f"the class column {class_col!r} must be {kind}")
     target = F.col(class_col)
     if class_names is not None:
@@ -50,7 +50,7 @@ def select_labeled(
     columns = [F.col(text_col).alias("text"), target.cast("long").alias("target_class")]
     if id_col is None:
         return with_derived_key(table.select(*columns))
-    column_type(table, id_col)
+    require_column(table, id_col)
     return table.select(F.col(id_col).alias("example_id"), *columns)
 
 
@@ -74,8 +74,6 @@ def rejected_rows(labeled: DataFrame, num_classes: int) -> DataFrame:
 
 def require_dense_classes(classes: Sequence[int]) -> int:
     """K, after making sure that the classes are exactly 0 to K-1: they index the logits."""
-    if not classes:
-        raise ValueError("no row has both a text and a class")
     if sorted(classes) != list(range(len(classes))):
         raise ValueError(
             f"the {len(classes)} classes must be numbered 0 to {len(classes) - 1}, "

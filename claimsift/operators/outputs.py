@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.cluster.workspace import checkpoint
 from claimsift.functions.logits import all_finite, is_position
 from claimsift.operators.metrics import confusion_counts, share_within
 from claimsift.operators.ranking import top_rows
-from claimsift.operators.sizing import broadcast_if_small
-from claimsift.operators.softmax import TOP, TOTAL, evaluate_logits
+from claimsift.operators.softmax import evaluate_logits
 from claimsift.operators.splitting import SPLITS
-from claimsift.sources.workspace import checkpoint
 
 EPOCH_KEY = ["run_id", "epoch"]
 SPLIT_KEY = [*EPOCH_KEY, "split"]
@@ -31,7 +31,7 @@ def unknown_split_rows(outputs: DataFrame) -> DataFrame:
 
 def measure_outputs(valid: DataFrame) -> DataFrame:
     """Trade each row's logits for its ``prediction``, ``score``, ``loss`` and ``correct``."""
-    return evaluate_logits(valid).drop("logits", TOP, TOTAL)
+    return evaluate_logits(valid).drop("logits")
 
 
 def evaluated_outputs(outputs: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
@@ -51,11 +51,11 @@ def distinct_logits(valid: DataFrame) -> DataFrame:
 def last_epoch(valid: DataFrame) -> DataFrame:
     """The rows of the greatest epoch of each run and split."""
     last = valid.groupBy("run_id", "split").agg(F.max("epoch").alias("epoch"))
-    return valid.join(broadcast_if_small(last), SPLIT_KEY, "left_semi")
+    return valid.join(broadcast_if_small(checkpoint(last)), SPLIT_KEY, "left_semi")
 
 
 def final_confusion(valid: DataFrame) -> DataFrame:
-    """The confusion cells of each run and split's last epoch, and their shares of the true class."""
+    """The confusion cells at each run and split's last epoch, also as shares of their class."""
     distinct = measure_outputs(last_epoch(valid)).dropDuplicates(OUTPUT_KEY)
     true_class = ["run_id", "split", "target_class"]
     share = share_within("n_rows", true_class).alias("share_of_class")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.sources.workspace import checkpoint
+from claimsift.cluster.workspace import checkpoint
 
 RANGE = "_range"
 

@@ -1,12 +1,14 @@
 """The raw answers of a classifier that is hosted elsewhere."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.predictions import decode_answer, is_unusable
 from claimsift.operators.claims import REVISION_KEY
+from claimsift.operators.joins import salted_join
 from claimsift.operators.ranking import latest_rows
 from claimsift.operators.scoring import attach_prediction
 
@@ -32,7 +34,26 @@ def attach_replies(claims: DataFrame, replies: DataFrame, run_date: date) -> Dat
         *REVISION_KEY, F.col("prediction").alias("_prediction"), F.col("model_uri").alias("_model")
     )
     return (
-        attach_prediction(claims.join(answers, REVISION_KEY, "left"), "_prediction")
+        attach_prediction(salted_join(claims, answers, REVISION_KEY, "left"), "_prediction")
         .withColumns({"rec_create_date": F.lit(run_date), "rec_create_by": F.col("_model")})
         .drop("_model")
     )
+
+
+def timely_replies(
+    asked: DataFrame, replies: DataFrame, keys: Sequence[str], early: timedelta, late: timedelta
+) -> DataFrame:
+    """The replies sent from ``early`` before to ``late`` after their request's ``arrived_at``.
+
+    Each comes with its ``wait_seconds``. A request without such a reply gives one row of nulls.
+    Copies on either side count once.
+    """
+    asked, wait = asked.distinct(), F.col("replied_at") - F.col("arrived_at")
+    matches = (
+        salted_join(replies.distinct(), asked, keys, "inner")
+        .where(wait.between(-early, late))
+        .withColumn("wait_seconds", wait.cast("decimal(19, 6)").cast("double"))
+    )
+    unanswered = asked.join(matches.select(*keys).distinct(), list(keys), "left_anti")
+    both = matches.unionByName(unanswered, allowMissingColumns=True)
+    return both.drop("arrived_at", "replied_at")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from claimsift.functions.columns import require_column
 from claimsift.functions.predictions import FALLBACK_LABEL, guard_prediction, round_score
 from claimsift.models.base import TextModel
-from claimsift.sources.tables import column_type
 
 DEFAULT_LOOKBACK_DAYS = 7
 
@@ -36,7 +36,7 @@ def filter_recent(
     The column is compared as it is, so the filter prunes partitions and row groups.
     """
     dated = F.col(date_col)
-    if isinstance(column_type(rows, date_col), StringType):
+    if isinstance(require_column(rows, date_col), StringType):
         dated = dated.try_cast("date")
     return rows.where(dated >= F.lit(run_date - timedelta(days=lookback_days)))
 
@@ -44,7 +44,7 @@ def filter_recent(
 def attach_prediction(
     rows: DataFrame, prediction_col: str, output: Output = DEFAULT_OUTPUT
 ) -> DataFrame:
-    """Replace a prediction struct by a label and a rounded score, falling back where it is broken."""
+    """Replace a prediction struct by a label and a rounded score, or by the fallback."""
     guarded = guard_prediction(F.col(prediction_col), output.fallback_label)
     flat = {output.label_col: guarded["label"], output.score_col: round_score(guarded["score"])}
     return rows.withColumns(flat).drop(prediction_col)
@@ -57,10 +57,11 @@ def score_text(
 
     Null text gets the fallback, and so does every row if the column does not hold strings.
     """
-    if isinstance(column_type(rows, text_col), StringType):
+    if isinstance(require_column(rows, text_col), StringType):
         predicted = model.with_prediction(rows, F.col(text_col), "_prediction")
     else:
-        predicted = rows.withColumn("_prediction", F.lit(None).cast("struct<label int, score double>"))
+        nothing = F.lit(None).cast("struct<label int, score double>")
+        predicted = rows.withColumn("_prediction", nothing)
     return attach_prediction(predicted, "_prediction", output)
 
 

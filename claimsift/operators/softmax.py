@@ -42,11 +42,11 @@ def with_probabilities(rows: DataFrame) -> DataFrame:
 
 
 def evaluate_logits(rows: DataFrame) -> DataFrame:
-    """``with_top_class`` plus the ``loss`` against ``target_class`` and whether it is ``correct``."""
+    """Add ``prediction``, ``score``, and against ``target_class``, ``loss`` and ``correct``."""
     target = F.col("target_class")
     loss = L.cross_entropy(F.col("logits"), target, F.col(TOP), F.col(TOTAL))
     correct = F.col("prediction") == target
-    return with_top_class(rows).withColumns({"loss": loss, "correct": correct})
+    return with_top_class(rows).withColumns({"loss": loss, "correct": correct}).drop(TOP, TOTAL)
 
 
 def top_classes(rows: DataFrame, k: int) -> DataFrame:

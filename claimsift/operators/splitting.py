@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.sizing import shuffle_partitions
+from claimsift.cluster.sizing import shuffle_partitions
 
 SPLITS = ("train", "val", "test")
 DEFAULT_SEED = 42
@@ -70,7 +70,7 @@ def _part_number(drawn: Column, cuts: Sequence[int]) -> Column:
 
 
 def split_sizes(n_rows: int, train_share: float) -> tuple[int, int, int]:
-    """Train takes its share, rounded down; val and test halve the rest, an odd row going to test."""
+    """Train takes its share, rounded down. Val and test halve the rest; test gets an odd row."""
     n_train = int(n_rows * Fraction(str(train_share)))
     n_val = (n_rows - n_train) // 2
     return n_train, n_val, n_rows - n_train - n_val

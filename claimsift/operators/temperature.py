@@ -57,7 +57,7 @@ def _lowest_points(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def best_temperature(
     rows: DataFrame, groups: Sequence[str], lowest: float = 0.5, highest: float = 10.0
 ) -> DataFrame:
-    """Per group, the divisor of ``logits`` with the least mean loss, and that loss before and after.
+    """Per group, the divisor of ``logits`` with the least loss, and the loss before and after.
 
     The temperature is 1 where it makes no difference.
     """

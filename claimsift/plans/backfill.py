@@ -61,6 +61,8 @@ class Backfill:
         chosen = dict(unfinished[:max_months])
         for months in _commits(chosen, rows_per_commit):
             self.score_months(claims, months)
+        if not self.table.exists:
+            self.score_months(claims, [])
         return list(chosen)
 
     def score_months(self, claims: DataFrame, months: Sequence[str]) -> None:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import spread
+from claimsift.functions.columns import require_column
 from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, load_vocabulary
 from claimsift.operators.labeled import (
     class_counts,
@@ -14,7 +16,6 @@ from claimsift.operators.labeled import (
     select_labeled,
     usable_rows,
 )
-from claimsift.operators.sizing import spread
 from claimsift.operators.splitting import (
     DEFAULT_SEED,
     DEFAULT_TRAIN_SHARE,
@@ -24,7 +25,7 @@ from claimsift.operators.splitting import (
     with_derived_key,
 )
 from claimsift.operators.tokenizing import tokenize
-from claimsift.sources.tables import column_type, create_table, read_table
+from claimsift.sources.tables import create_table, read_table
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -52,8 +53,8 @@ class DatasetSettings:
 def load_labeled(
     spark: SparkSession, settings: DatasetSettings, class_names: Sequence[str] | None = None
 ) -> DataFrame:
-    table = read_table(spark, settings.table)
-    return select_labeled(table, settings.text_col, settings.class_col, settings.id_col, class_names)
+    columns = settings.text_col, settings.class_col, settings.id_col
+    return select_labeled(read_table(spark, settings.table), *columns, class_names)
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,12 @@ def check_labeled(spark: SparkSession, settings: DatasetSettings) -> tuple[DataF
     if settings.named_classes:
         table = read_table(spark, settings.table)
         for column in (settings.text_col, settings.class_col):
-            column_type(table, column)
+            require_column(table, column)
         names = list(class_counts(table.dropna(subset=settings.text_col), settings.class_col))
     labeled = load_labeled(spark, settings, names)
     counts = class_counts(usable_rows(labeled, settings.num_classes))
+    if not counts:
+        raise ValueError(f"no row of {settings.table} has both a text and a usable class")
     count = settings.num_classes or require_dense_classes(list(counts))
     return labeled, Classes(count, sum(counts.values()), names)
 

@@ -6,7 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.operators.claims import without_prediction
+from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.cluster.workspace import checkpoint
+from claimsift.operators.claims import REVISION_KEY, without_prediction
 from claimsift.operators.scoring import DEFAULT_LOOKBACK_DAYS, filter_recent
 from claimsift.plans.scoring import Scorer
 from claimsift.sources.versioned import VersionedTable
@@ -55,10 +57,17 @@ class PredictionHistory:
         return pending
 
     def score_missing(self, claims: DataFrame, scorer: Scorer, run_date: date) -> DataFrame:
-        """Score the revisions that have no row yet, whatever their dates; return the new rows."""
-        missing = without_prediction(claims, self.read()) if self.table.exists else claims.distinct()
+        """Score the revisions that have no row yet, whatever their dates; return the new rows.
+
+        The two tables are compared by their keys alone; whole rows are fetched only afterwards.
+        """
+        wanted = claims.dropDuplicates(REVISION_KEY)
+        if self.table.exists:
+            missing = checkpoint(without_prediction(claims.select(*REVISION_KEY), self.read()))
+            # Spark moves a broadcast semi join below the removal of copies and its shuffle.
+            wanted = wanted.join(broadcast_if_small(missing), REVISION_KEY, "left_semi")
         load = f"missing-{run_date}-{self.table.version}"
-        self.append(load, scorer.score(missing, run_date))
+        self.append(load, scorer.score(wanted, run_date))
         return self.read(load)
 
     def withdraw_model(self, faulty_uri: str, scorer: Scorer, run_date: date) -> None:

@@ -80,4 +80,4 @@ def run_scoring(
     rows = read_table(spark, settings.input_table)
     recent = filter_recent(rows, settings.date_col, run_date, settings.lookback_days)
     append_table(scorer.score(recent, run_date), settings.output_table)
-    logger.info("%s appended the run of %s to %s", scorer.model_uri, run_date, settings.output_table)
+    logger.info("appended the run of %s to %s", run_date, settings.output_table)

@@ -5,13 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import spread
 from claimsift.operators.comparison import with_predicted_classes
 from claimsift.operators.labeled import usable_rows
-from claimsift.operators.sizing import spread
 from claimsift.operators.splitting import deal_folds
 from claimsift.plans.datasets import check_labeled, split_labeled
 from claimsift.plans.training import TrainingRun, run_training
@@ -23,6 +24,10 @@ from claimsift.training.epochs import evaluate_shards, fit_epoch, shard_examples
 TUNABLE = {"max_length", "learning_rate", "weight_decay", "num_epochs", "patience"}
 
 _MAX_PARALLEL_FITS = 8
+_SUMMARY_SCHEMA = """
+    setting_no int, max_length int, weight_decay double, n_train bigint, epochs_run int,
+    val_loss double, val_accuracy double, chosen boolean, test_accuracy double
+"""
 
 
 def _side_by_side(spark: SparkSession, fit: Callable, candidates: Sequence) -> list:
@@ -63,22 +68,20 @@ def tune(
         test_accuracy = chosen.test(shards_of(chosen))
     chosen.register(registry)
     summary = [
-        (
-            number,
-            run.settings.max_length,
-            float(run.settings.weight_decay),
-            run.n_train,
-            run.progress.step + 1,
-            run.progress.metrics.get("val_loss"),
-            run.progress.metrics.get("val_accuracy"),
-            run is chosen,
-            test_accuracy if run is chosen else None,
-        )
+        {
+            "setting_no": number,
+            "max_length": run.settings.max_length,
+            "weight_decay": run.settings.weight_decay,
+            "n_train": run.n_train,
+            "epochs_run": run.progress.step + 1,
+            "val_loss": run.progress.metrics.get("val_loss"),
+            "val_accuracy": run.progress.metrics.get("val_accuracy"),
+            "chosen": run is chosen,
+            "test_accuracy": test_accuracy if run is chosen else None,
+        }
         for number, run in enumerate(runs, 1)
     ]
-    schema = """setting_no int, max_length int, weight_decay double, n_train bigint, epochs_run int,
-        val_loss double, val_accuracy double, chosen boolean, test_accuracy double"""
-    return spark.createDataFrame(summary, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(summary), _SUMMARY_SCHEMA)
 
 
 def cross_validate(
@@ -114,7 +117,8 @@ def cross_validate(
 
 def compare_on_examples(run: TrainingRun, registry: ModelRegistry, old_uri: str) -> DataFrame:
     """A finished run's examples, classified by an older model and by the run's own."""
-    models = {"old_prediction": registry.load(old_uri), "new_prediction": registry.load(run.model_uri)}
+    uris = {"old_prediction": old_uri, "new_prediction": run.model_uri}
+    models = {column: registry.load(uri) for column, uri in uris.items()}
     predicted = with_predicted_classes(spread(run.examples(), run.classes.n_rows), **models)
     return predicted.select("example_id", "split", "target_class", *models)
 

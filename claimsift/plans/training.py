@@ -110,7 +110,8 @@ class TrainingRun:
     def test(self, shards: Shards) -> float:
         """Record the last epoch's per-class report and metrics on test; return its accuracy."""
         evaluated = evaluate_shards(shards.where("split = 'test'"), self.model)
-        report = [row.asDict() for row in class_report(confusion_counts(evaluated, []), []).collect()]
+        cells = confusion_counts(evaluated, [])
+        report = [row.asDict() for row in class_report(cells, []).collect()]
         accuracy = next(row["f1_score"] for row in report if row["entry"] == "accuracy")
         metrics = {f"test_{measure}": accuracy for measure in MICRO_MEASURES}
         self.log.write("report", report)

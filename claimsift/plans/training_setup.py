@@ -68,8 +68,10 @@ def starting_model(
     base = registry.load(name) if is_registered else load_pretrained(registry.spark, name)
     if isinstance(base, WordModel):
         base = _word_model_to_train(base)
-    else:
+    elif isinstance(base, SequenceModel):
         base = replace(base, reader=replace(base.reader, max_length=settings.max_length))
+    else:
+        raise ValueError(f"{name} can score, but cannot be trained further")
     if isinstance(base.network, EncoderNetwork):
         base = _encoder_to_train(base, settings, num_classes)
     if base.num_classes != num_classes:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.functions.tokens import default_vocabulary
 from claimsift.operators import batching, tokenizing
 from claimsift.operators.claims import distinct_revisions
@@ -10,7 +11,6 @@ from claimsift.operators.splitting import draw_split
 from claimsift.plans import datasets
 from claimsift.plans.datasets import DatasetSettings
 from claimsift.sources.tables import load, table_path
-from claimsift.sources.workspace import new_workspace
 
 
 def _settings(data_dir: str) -> DatasetSettings:
@@ -71,8 +71,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how much text each of four length limits cuts off and how much it pads."""
     usable = usable_rows(load(spark, data_dir, "labeled_texts"))
-    limits = (64, 128, 256, 512)
-    return tokenizing.truncation_report(usable, "text", "target_class", default_vocabulary(), limits)
+    vocabulary, limits = default_vocabulary(), (64, 128, 256, 512)
+    return tokenizing.truncation_report(usable, "text", "target_class", vocabulary, limits)
 
 
 def approx_token_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

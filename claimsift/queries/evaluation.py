@@ -1,8 +1,9 @@
-"""Judging training runs by the raw logits that they logged."""
+"""Measuring training runs by the raw logits that they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.operators import confidence, metrics, outputs, softmax
 from claimsift.operators.bootstrap import bootstrap_intervals
 from claimsift.operators.outputs import EPOCH_KEY, OUTPUT_KEY, SPLIT_KEY
@@ -10,7 +11,6 @@ from claimsift.operators.splitting import SPLITS
 from claimsift.operators.temperature import best_temperature
 from claimsift.plans import reports
 from claimsift.sources.tables import load, read_table
-from claimsift.sources.workspace import new_workspace
 
 
 def _valid(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

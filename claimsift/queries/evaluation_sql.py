@@ -1,15 +1,10 @@
 """The results of the evaluation queries, in DuckDB SQL."""
 
-from claimsift.queries.shared_sql import (
-    ALL_FINITE,
-    LOSS,
-    SOFTMAX_SUM,
-    TOP_CLASS,
-    evaluated_outputs,
-)
+from claimsift.queries.shared_sql import ALL_FINITE, LOSS, SOFTMAX_SUM, TOP_CLASS, evaluated_outputs
 
 _SOUND_OR_NULL = f"""(
-    select distinct * replace (if({ALL_FINITE}, logits::double[], null) as logits) from epoch_logits)"""
+    select distinct * replace (if({ALL_FINITE}, logits::double[], null) as logits)
+    from epoch_logits)"""
 
 SOFTMAX_OF_OUTPUTS = f"""
     select run_id, epoch, split, example_id,
@@ -37,7 +32,8 @@ MICRO_METRICS = f"""
 
 CLASS_REPORTS = f"""
     with tested as {evaluated_outputs("test")},
-    seen as (select distinct run_id, epoch, unnest([target_class, prediction]) as class from tested),
+    seen as (
+        select distinct run_id, epoch, unnest([target_class, prediction]) as class from tested),
     classes as (
         select run_id, epoch, class,
             count(*) filter (correct and target_class = class) as hits,
@@ -88,7 +84,8 @@ FINAL_CONFUSION = f"""
 
 WORST_MISTAKES = f"""
     with wrong as (
-        select * replace (round(loss, 6) as loss) from {evaluated_outputs("test")} where not correct)
+        select * replace (round(loss, 6) as loss)
+        from {evaluated_outputs("test")} where not correct)
     select run_id, epoch, wrong.target_class,
         row_number() over (
             partition by run_id, epoch, wrong.target_class order by loss desc, example_id
@@ -108,18 +105,19 @@ CALIBRATION_BANDS = f"""
     group by run_id, epoch, band"""
 
 THRESHOLD_SWEEP = f"""
-    with judged as (
+    with decided as (
         select *, confidence::decimal(7, 6) * 100 >= pct as accepted
         from {evaluated_outputs("test")}, range(0, 100, 5) as t(pct))
     select run_id, epoch, pct::int as threshold_pct, count(*) filter (accepted) as n_accepted,
         avg(accepted::int) as coverage, avg(correct::int) filter (accepted) as accuracy
-    from judged group by all"""
+    from decided group by all"""
 
 CLASS_AUC = f"""
     with held_out as {evaluated_outputs("val", "test")},
     valued as (
         select run_id, epoch, split, class, target_class = class as positive,
-            coalesce(round(exp(logits[class + 1] - list_max(logits)) / {SOFTMAX_SUM}, 6), 0) as value
+            coalesce(round(exp(logits[class + 1] - list_max(logits)) / {SOFTMAX_SUM}, 6), 0)
+                as value
         from held_out
         join (select distinct run_id, epoch, split, target_class as class from held_out)
             using (run_id, epoch, split)),

@@ -1,4 +1,4 @@
-"""Judging training runs by the metrics that a tracker logged for them."""
+"""Comparing training runs by the metrics that a tracker logged for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ def _log_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each run should stop under its own patience, and its best validation loss until then."""
+    """Where each run should stop under its own patience, and its best val loss until then."""
     return experiments.stopping_points(*_log_and_runs(spark, data_dir))
 
 

@@ -3,7 +3,8 @@
 from claimsift.queries.shared_sql import DISTINCT_CLAIMS, LATEST_PREDICTIONS
 
 _WEEK_START = "date_trunc('week', arrived_at)::date"
-_HAZARD_CLAIMS = f"(from {LATEST_PREDICTIONS} where product_code is not null and label not in (0, 99))"
+_HAZARD_CLAIMS = f"""(
+    from {LATEST_PREDICTIONS} where product_code is not null and label not in (0, 99))"""
 
 MISSED_REVISIONS = f"""
     with missed as (
@@ -13,7 +14,8 @@ MISSED_REVISIONS = f"""
         join (select distinct rec_create_date as run_date from scored_claims)
             on run_date >= arrived_at::date
         group by all)
-    select claim_id, revision, next_run, (arrived_at::date - rec_create_date::date)::int as days_late,
+    select claim_id, revision, next_run,
+        (arrived_at::date - rec_create_date::date)::int as days_late,
         case
             when rec_create_date is null then 'no_date'
             when days_late > 7 then 'late'
@@ -35,7 +37,8 @@ LOOKBACK_OUTCOMES = """
 
 RUN_AUDIT = """
     with stored as (
-        select *, rec_create_date = min(rec_create_date) over (partition by claim_id, revision) is_new
+        select *,
+            rec_create_date = min(rec_create_date) over (partition by claim_id, revision) as is_new
         from (select *, count(*) as copies from scored_claims group by all)),
     gaps as (
         select rec_create_date, rec_create_date - lag(rec_create_date) over (

@@ -1,4 +1,4 @@
-"""Judging registered models before and while they serve."""
+"""Checking registered models before and while they serve."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,8 +1,11 @@
 """Scoring claims: the lookback job, its single steps, and models that live elsewhere."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.functions import predictions
 from claimsift.models.caller import CallerModel
 from claimsift.operators import replies, scoring
@@ -12,7 +15,6 @@ from claimsift.plans.scoring import ScoringSettings, run_scoring
 from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS, RUN_DATE, load_scorer
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import append_table, load, read_table, table_path
-from claimsift.sources.workspace import new_workspace
 
 # The words that the keyword baseline takes as signs of classes 1 to 4.
 HAZARD_KEYWORDS = ("fire", "shock", "leak", "heat")
@@ -37,18 +39,15 @@ def score_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last one reads a column that holds no text, so all its rows get the fallback.
     """
-    output = new_workspace(spark, "runs")
-    shared = dict(input_table=table_path(data_dir, "claims"), output_table=output, run_date=RUN_DATE)
-    runs = {
-        "models:/hazard/15": dict(
-            text_col="technician_note", date_col="failure_date", lookback_days=30
-        ),
-        "models:/hazard/17": dict(text_col="narrative", date_col="arrived_at"),
-        "models:/hazard/14": dict(text_col="amount", date_col="rec_create_date", lookback_days=0),
-    }
-    registry = ModelRegistry(spark, data_dir)
-    for model_uri, own in runs.items():
-        run_scoring(spark, ScoringSettings(model_uri, **shared, **own), registry)
+    claims, output = table_path(data_dir, "claims"), new_workspace(spark, "runs")
+    run = partial(ScoringSettings, input_table=claims, output_table=output, run_date=RUN_DATE)
+    notes = {"text_col": "technician_note", "date_col": "failure_date"}
+    for settings in (
+        run("models:/hazard/15", **notes, lookback_days=30),
+        run("models:/hazard/17", date_col="arrived_at"),
+        run("models:/hazard/14", text_col="amount", lookback_days=0),
+    ):
+        run_scoring(spark, settings, ModelRegistry(spark, data_dir))
     return read_table(spark, output).select(*PREDICTION_COLUMNS)
 
 
@@ -66,7 +65,7 @@ def classify_by_keywords(texts: list[str]) -> list[dict]:
 
 
 def score_with_caller_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all claims with a plugged-in Python model. A text that it rejects costs only its row."""
+    """Score all claims with a plugged-in Python model. A rejected text costs only its row."""
     model = CallerModel(load=lambda: classify_by_keywords)
     scored = scoring.score_text(load(spark, data_dir, "claims"), model, "narrative")
     return scored.select(*REVISION_KEY, "label", "score")
@@ -143,5 +142,6 @@ def append_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the output table after one more run. Earlier rows of the same claims remain."""
     output = new_workspace(spark, "appended")
     append_table(load(spark, data_dir, "scored_claims"), output)
-    append_table(load_scorer(spark, data_dir).score(filter_recent(spark, data_dir), RUN_DATE), output)
+    new_run = load_scorer(spark, data_dir).score(filter_recent(spark, data_dir), RUN_DATE)
+    append_table(new_run, output)
     return read_table(spark, output).select(*PREDICTION_COLUMNS)

@@ -9,9 +9,8 @@ from claimsift.queries.shared_sql import (
 )
 
 _STRIPPED_NAME = "trim(replace(prediction.label, 'LABEL_', ''), e' \\t\\r\\n')"
-_CLASS_NUMBER = (
-    f"try_cast(if(regexp_full_match({_STRIPPED_NAME}, '[+-]?[0-9]+'), {_STRIPPED_NAME}, null) as int)"
-)
+_IS_INTEGER = f"regexp_full_match({_STRIPPED_NAME}, '[+-]?[0-9]+')"
+_CLASS_NUMBER = f"try_cast(if({_IS_INTEGER}, {_STRIPPED_NAME}, null) as int)"
 _DECODED_REPLIES = f"""(
     select *, {_CLASS_NUMBER} is null or prediction.score is null as is_fallback,
         if(is_fallback, 99, {_CLASS_NUMBER}) as label,
@@ -49,7 +48,7 @@ KEYWORD_SCORES = """
 
 TOP_THREE_CLASSES = f"""
     select claim_id, revision,
-        row_number() over (partition by claim_id, revision order by logits[k] desc, k)::int as place,
+        row_number() over (partition by claim_id, revision order by logits[k] desc, k)::int place,
         (k - 1)::int as label,
         round(exp(logits[k] - list_max(logits)) / {SOFTMAX_SUM}, 6) as probability
     from (select *, generate_subscripts(logits, 1) as k from {with_logits(DISTINCT_CLAIMS, 16)})
@@ -62,7 +61,8 @@ CLAIMS_WITH_LAST_REPLY = f"""
         from {_DECODED_REPLIES} qualify row_number() over (
             partition by claim_id, revision order by replied_at desc, reply_id desc) = 1)
     select claim_id, revision, product_code, coalesce(label, 99) as label,
-        coalesce(score, 0) as score, date '2024-03-31' as rec_create_date, model_uri as rec_create_by
+        coalesce(score, 0) as score, date '2024-03-31' as rec_create_date,
+        model_uri as rec_create_by
     from claims left join last_replies using (claim_id, revision)"""
 
 ALL_CLAIMS = "select * from claims"
@@ -78,7 +78,8 @@ CLASS_NAME_READINGS = f"""
 GUARDED_PREDICTIONS = f"select reply_id, label, raw_score as score from {_DECODED_REPLIES}"
 
 FLATTENED_REPLIES = f"""
-    select reply_id, claim_id, revision, model_uri, replied_at, label, score from {_DECODED_REPLIES}"""
+    select reply_id, claim_id, revision, model_uri, replied_at, label, score
+    from {_DECODED_REPLIES}"""
 
 STAMPED_CLAIMS = """
     select * replace (date '2024-03-31' as rec_create_date), 'models:/hazard/16' as rec_create_by

@@ -10,12 +10,14 @@ DISTINCT_CLAIMS = "(select distinct * from claims)"
 
 LATEST_PREDICTIONS = """(
     from scored_claims qualify row_number() over (
-        partition by claim_id order by rec_create_date desc, revision desc, rec_create_by desc) = 1)"""
+        partition by claim_id
+        order by rec_create_date desc, revision desc, rec_create_by desc) = 1)"""
 
 
 def highest_revisions(claims: str) -> str:
     return f"""(
-        from {claims} qualify row_number() over (partition by claim_id order by revision desc) = 1)"""
+        from {claims}
+        qualify row_number() over (partition by claim_id order by revision desc) = 1)"""
 
 
 def with_logits(rows: str, version: int, text: str = "narrative") -> str:

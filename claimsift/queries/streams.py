@@ -5,24 +5,28 @@ Each job is stopped after every delivery and started again from its saved progre
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.queries.defaults import PREDICTION_COLUMNS, RUN_DATE, load_scorer
 from claimsift.sources import schemas
 from claimsift.sources.tables import load
-from claimsift.sources.workspace import new_workspace
 from claimsift.streaming import claims, training
-from claimsift.streaming.replay import replay, time_order
+from claimsift.streaming.replay import replay
 from claimsift.streaming.runtime import StreamJob, read_arrivals
 
+ARRIVAL_ORDER = {
+    "claims": "arrived_at",
+    "model_replies": "replied_at",
+    "epoch_logits": "epoch",
+    "run_metrics": "log_id",
+}
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, order: Column
-) -> tuple[DataFrame, Iterator]:
+
+def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, Iterator]:
     """A table as a stream, and the deliveries that feed it."""
     inbox = new_workspace(spark, "inbox")
-    deliveries = replay(load(spark, data_dir, table), order, inbox)
+    deliveries = replay(load(spark, data_dir, table), ARRIVAL_ORDER[table], inbox)
     return read_arrivals(spark, inbox, schemas.BY_TABLE[table]), deliveries
 
 
@@ -34,7 +38,7 @@ def _run(job: StreamJob, *deliveries: Iterator) -> DataFrame:
 
 def stream_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score claims as they arrive, each revision once, in place of overlapping lookback runs."""
-    arriving, deliveries = _replayed(spark, data_dir, "claims", time_order("arrived_at"))
+    arriving, deliveries = _replayed(spark, data_dir, "claims")
     scorer, folder = load_scorer(spark, data_dir), new_workspace(spark, "scoring")
     scored = _run(claims.score_arrivals(arriving, scorer, RUN_DATE, folder), deliveries)
     return scored.select(*PREDICTION_COLUMNS)
@@ -42,7 +46,7 @@ def stream_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per claim, kept up to date while claims and amendments stream in."""
-    arriving, deliveries = _replayed(spark, data_dir, "claims", time_order("arrived_at"))
+    arriving, deliveries = _replayed(spark, data_dir, "claims")
     scorer, folder = load_scorer(spark, data_dir), new_workspace(spark, "current")
     current = _run(claims.keep_current(arriving, scorer, RUN_DATE, folder), deliveries)
     return current.select("claim_id", "revision", "arrived_at", "label", "score")
@@ -50,26 +54,26 @@ def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hazard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day counts of predicted hazards over the claim stream."""
-    arriving, deliveries = _replayed(spark, data_dir, "claims", time_order("arrived_at"))
+    arriving, deliveries = _replayed(spark, data_dir, "claims")
     model, folder = load_scorer(spark, data_dir).model, new_workspace(spark, "counts")
     return _run(claims.count_hazards(arriving, model, folder), deliveries)
 
 
 def stream_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming claims matched with a hosted model's replies, and those not answered in an hour."""
-    asked, claim_deliveries = _replayed(spark, data_dir, "claims", time_order("arrived_at"))
-    replies, reply_deliveries = _replayed(spark, data_dir, "model_replies", time_order("replied_at"))
+    asked, claim_deliveries = _replayed(spark, data_dir, "claims")
+    replies, reply_deliveries = _replayed(spark, data_dir, "model_replies")
     job = claims.match_replies(asked, replies, new_workspace(spark, "matches"))
     return _run(job, claim_deliveries, reply_deliveries)
 
 
 def stream_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and loss of running trainings, kept up to date while their outputs stream in."""
-    outputs, deliveries = _replayed(spark, data_dir, "epoch_logits", F.col("epoch"))
+    outputs, deliveries = _replayed(spark, data_dir, "epoch_logits")
     return _run(training.track_epoch_metrics(outputs, new_workspace(spark, "metrics")), deliveries)
 
 
 def stream_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's state under a patience of 2, from the live metric log, with one signal per stop."""
-    log, deliveries = _replayed(spark, data_dir, "run_metrics", F.col("log_id"))
+    """Each run's state in the live metric log under a patience of 2, signalling each stop."""
+    log, deliveries = _replayed(spark, data_dir, "run_metrics")
     return _run(training.watch_for_stops(log, 2, new_workspace(spark, "stopping")), deliveries)

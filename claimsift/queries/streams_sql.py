@@ -13,7 +13,8 @@ from claimsift.queries.shared_sql import (
 _COUNTED_LOSSES = """(
     from run_metrics where metric_key = 'val_loss'
     qualify coalesce(step > max(step) over (
-        partition by run_id order by log_id rows between unbounded preceding and 1 preceding), true))"""
+        partition by run_id order by log_id
+        rows between unbounded preceding and 1 preceding), true))"""
 
 _PATIENCE_OF_TWO = f"(select distinct run_id, 2 as patience from {_COUNTED_LOSSES})"
 

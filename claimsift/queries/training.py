@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import spread
+from claimsift.cluster.workspace import new_workspace
 from claimsift.operators.comparison import evaluate_model
 from claimsift.operators.labeled import class_position, usable_rows
-from claimsift.operators.sizing import spread
 from claimsift.operators.softmax import probability_of, with_softmax_terms
 from claimsift.plans import selection
 from claimsift.plans.training import TrainingRun, run_training
@@ -14,7 +15,6 @@ from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS
 from claimsift.queries.scoring import score_recent_with
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import load, table_path
-from claimsift.sources.workspace import new_workspace
 from claimsift.training.head import fit_head, usable_vectors
 from claimsift.training.word_regression import fit_word_regression
 
@@ -131,7 +131,7 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and register the exact softmax regression on words; return each true class's probability."""
+    """Fit and register the exact softmax regression on words, and show how well it fits."""
     usable = usable_rows(load(spark, data_dir, "labeled_texts"))
     fitted, objective = fit_word_regression(usable, max_words=254, decay=0.01)
     registry = _new_registry(spark)
@@ -146,7 +146,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_head_on_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a classification head on stored vectors; return each true label's probability."""
+    """Fit and save a classification head on stored vectors, and show how well it fits."""
     vectors = usable_vectors(load(spark, data_dir, "embeddings"), width=64)
     head, objective = fit_head(vectors, decay=0.01)
     head.save(spark, new_workspace(spark, "head"))

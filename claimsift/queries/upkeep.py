@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.operators.claims import REVISION_KEY, RUN_KEY, latest_predictions
 from claimsift.operators.scoring import filter_recent
 from claimsift.plans.backfill import MONTH, Backfill
@@ -12,7 +13,6 @@ from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.history import PredictionHistory
 from claimsift.queries.defaults import CANDIDATE_MODEL, PREDICTION_COLUMNS, RUN_DATE, load_scorer
 from claimsift.sources.tables import create_table, load
-from claimsift.sources.workspace import new_workspace
 
 FAULTY_MODEL = "models:/hazard/13"
 

@@ -1 +1 @@
-"""Where data lives: tables, files, workspaces, the model registry and run logs."""
+"""Where data lives: tables, the model registry, encoder checkpoints and run logs."""

@@ -8,10 +8,10 @@ import json
 import numpy as np
 from pyspark.sql import SparkSession
 
+from claimsift.cluster import files
 from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.models.encoder import EncoderNetwork
 from claimsift.models.sequence import SequenceModel
-from claimsift.sources import files
 
 SUPPORTED_MODEL_TYPES = ("roberta", "xlm-roberta")
 
@@ -35,15 +35,16 @@ def _read_tensors(content: bytes) -> dict[str, np.ndarray]:
         if entry.get("dtype") in _FLOAT_TYPES:
             start, end = (body + offset for offset in entry["data_offsets"])
             values = np.frombuffer(content[start:end], _FLOAT_TYPES[entry["dtype"]])
-            tensors[name.removeprefix("roberta.")] = values.astype(np.float32).reshape(entry["shape"])
+            tensor = values.astype(np.float32).reshape(entry["shape"])
+            tensors[name.removeprefix("roberta.")] = tensor
     return tensors
 
 
 def load_pretrained(spark: SparkSession, folder: str) -> SequenceModel:
     """The pretrained encoder, still without a head and so without classes."""
     config = files.read_json(spark, f"{folder}/config.json")
-    if config["model_type"] not in SUPPORTED_MODEL_TYPES:
-        raise ValueError(f"model_type is {config['model_type']}, not one of {SUPPORTED_MODEL_TYPES}")
+    if (model_type := config["model_type"]) not in SUPPORTED_MODEL_TYPES:
+        raise ValueError(f"model_type is {model_type}, not one of {SUPPORTED_MODEL_TYPES}")
     tensors = _read_tensors(files.read_bytes(spark, f"{folder}/model.safetensors"))
     # These models number positions from just after the padding id, and have one segment type.
     positions = tensors["embeddings.position_embeddings.weight"][config["pad_token_id"] + 1 :]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.sources.versioned import VersionedTable
 
 _BUCKET = "key_bucket"
@@ -14,8 +15,7 @@ class KeyedTable:
     """Rows are stored in hash buckets of their key, and a merge rewrites only those it touches.
 
     ``version_col`` says which of two rows is newer. The number of buckets is fixed by the first
-    write and defaults to the cluster's cores; choose it so that a bucket stays near 1 GB.
-    ``bucket_by`` may name just a part of the key, to keep related rows in one bucket.
+    write and defaults to that of shuffle partitions; choose it so that a bucket stays near 1 GB.
     """
 
     def __init__(
@@ -25,36 +25,31 @@ class KeyedTable:
         keys: Sequence[str],
         version_col: str,
         n_buckets: int | None = None,
-        bucket_by: Sequence[str] | None = None,
     ):
         self.table = VersionedTable(spark, root, _BUCKET)
         self.keys = keys
         self.version_col = version_col
-        self.bucket_by = bucket_by or keys
-        self.n_buckets = self.table.properties.get(
-            "n_buckets", n_buckets or spark.sparkContext.defaultParallelism
-        )
+        stored = self.table.properties.get("n_buckets")
+        self.n_buckets = stored or n_buckets or shuffle_partitions(spark)
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        return self.table.read(buckets).drop(_BUCKET)
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_BUCKET)
 
-    def merge(self, rows: DataFrame) -> list[int]:
+    def merge(self, rows: DataFrame) -> None:
         """Insert unknown keys, and replace a stored row unless its version is higher.
 
         ``rows`` must hold each key once. Merging them again changes nothing, and a merge that
-        stops midway leaves the table as it was. Returns the buckets that were written.
+        stops midway leaves the table as it was.
         """
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int")
         incoming = rows.withColumn(_BUCKET, bucket)
         if not self.table.partitions:
             self.table.replace_partitions(incoming.repartition(_BUCKET), n_buckets=self.n_buckets)
-            return sorted(map(int, self.table.partitions))
+            return
         incoming.persist()
         try:
-            touched = self.table.partitions_of(incoming)
-            if touched:
+            if touched := self.table.partitions_of(incoming):
                 self.table.replace_partitions(self._newest(self.table.read(touched), incoming))
-            return touched
         finally:
             incoming.unpersist()
 

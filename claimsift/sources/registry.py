@@ -11,17 +11,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.functions.words import WordReader
 from claimsift.models.base import LogitModel
 from claimsift.models.sequence import SequenceModel
+from claimsift.models.spark_ml import SparkMLModel
 from claimsift.models.words import WordModel
-from claimsift.sources import files, tables
+from claimsift.sources import tables
 
 URI_SCHEME = "models:/"
 IN_SERVICE = "serving"
 
 _URI = re.compile(rf"{URI_SCHEME}([\w-][\w.-]*)/([0-9]+|{IN_SERVICE})")
-_KINDS = {kind.__name__: kind for kind in (SequenceModel, WordModel)}
+_KINDS = {kind.__name__: kind for kind in (SequenceModel, SparkMLModel, WordModel)}
 _VERSIONS, _WEIGHTS = "model_versions", "model_weights"
 
 
@@ -68,7 +70,7 @@ class ModelRegistry:
             for uri, bias, max_words in versions.select("model_uri", "bias", "max_words").collect()
         }
 
-    def register(self, name: str, model: SequenceModel | WordModel, run_id: str | None = None) -> str:
+    def register(self, name: str, model: LogitModel, run_id: str | None = None) -> str:
         """Store a model as the next free version of ``name`` and return its URI.
 
         A run that has already registered a model gets that URI back, so it can safely try again.

@@ -18,8 +18,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.models.sequence import Weights, load_weights, save_weights
-from claimsift.sources import files
 
 
 @dataclass(frozen=True)

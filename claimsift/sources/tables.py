@@ -1,9 +1,10 @@
 """Reading and writing tables. A name with a slash is a Parquet path; others are in the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from claimsift.sources import files, schemas
+from claimsift.cluster import files
+from claimsift.sources import schemas
 
 
 def _is_path(table: str) -> bool:
@@ -24,18 +25,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if _is_path(table) else spark.table(table)
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return files.exists(spark, table) if _is_path(table) else spark.catalog.tableExists(table)
-
-
-def column_type(rows: DataFrame, name: str) -> DataType:
-    """The type of a column named in settings. Like Spark, this ignores case."""
-    for field in rows.schema:
-        if field.name.lower() == name.lower():
-            return field.dataType
-    raise ValueError(f"no column {name!r} among {rows.columns}")
-
-
 def match_columns(rows: DataFrame, stored: StructType) -> DataFrame:
     """The rows in a table's column order and types. Missing or extra columns are an error."""
     if {name.lower() for name in stored.names} != {name.lower() for name in rows.columns}:

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimsift.sources import files
+from claimsift.cluster import files
 from claimsift.sources.tables import match_columns
 
 

@@ -1,31 +1,31 @@
 """Stream jobs over arriving claims."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.models.base import TextModel
-from claimsift.operators.claims import REVISION_KEY, distinct_revisions
+from claimsift.operators.claims import REVISION_KEY
+from claimsift.operators.replies import timely_replies
 from claimsift.operators.scoring import score_text
 from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.scoring import Scorer
 from claimsift.sources.keyed import KeyedTable
-from claimsift.streaming.runtime import StreamJob, drop_copies
+from claimsift.streaming.runtime import StreamJob, drop_copies, refresh_by_partition
 
 
-def _append_to_files(rows: DataFrame, folder: str) -> StreamJob:
-    """Spark's file sink logs the files of each batch, so a restart neither loses nor doubles."""
-    spark, output = rows.sparkSession, f"{folder}/output"
+def score_arrivals(claims: DataFrame, scorer: Scorer, run_date: date, folder: str) -> StreamJob:
+    """Append each revision, scored and with all its columns, exactly once.
+
+    Spark's file sink logs the files of each batch, so a restart neither loses nor doubles rows.
+    """
+    spark, output = claims.sparkSession, f"{folder}/output"
+    rows = scorer.score(drop_copies(claims, REVISION_KEY), run_date)
     writer = rows.writeStream.format("parquet").option("path", output)
     return StreamJob(spark, writer, folder, lambda: spark.read.schema(rows.schema).parquet(output))
 
 
-def score_arrivals(claims: DataFrame, scorer: Scorer, run_date: date, folder: str) -> StreamJob:
-    """Append each revision, scored and with all its columns, exactly once."""
-    return _append_to_files(scorer.score(drop_copies(claims, REVISION_KEY), run_date), folder)
-
-
 def keep_current(
     claims: DataFrame, scorer: Scorer, run_date: date, folder: str, n_buckets: int | None = None
 ) -> StreamJob:
@@ -75,34 +75,36 @@ def match_replies(
     claims: DataFrame,
     replies: DataFrame,
     folder: str,
-    early_seconds: int = 60,
-    late_seconds: int = 3_600,
+    early: timedelta = timedelta(minutes=1),
+    late: timedelta = timedelta(hours=1),
+    period: timedelta = timedelta(weeks=1),
 ) -> StreamJob:
-    """Pair each revision with the replies sent around its arrival, whichever stream is ahead.
+    """Pair each revision with the replies sent around its arrival, and list those without any.
 
-    The output is a log: a revision enters it as waiting, then once for each reply that matches.
-    A reply can be delivered at any time, so "unanswered" is decided on reading, by hiding the
-    waiting rows of revisions that have been matched since.
+    Spark's outer join of two streams needs watermarks, and those drop late rows. Instead, claims
+    wait in a table by ``period`` of arrival, and each reply joins the periods in which its claim
+    can lie. A late row has just its own period matched again. Shorten the period as volume grows.
     """
-    asked = drop_copies(claims.select(*REVISION_KEY, "arrived_at"), REVISION_KEY)
-    addressed = replies.dropna(subset=REVISION_KEY).selectExpr(
-        *REVISION_KEY, "reply_id", "replied_at", "prediction.label as raw_label"
-    )
-    wait = (F.col("replied_at") - F.col("arrived_at")).cast("decimal(19, 6)").cast("double")
-    matches = (
-        asked.join(drop_copies(addressed, ["reply_id"]), REVISION_KEY)
-        .select(*REVISION_KEY, "reply_id", "raw_label", wait.alias("wait_seconds"))
-        .where(F.col("wait_seconds").between(-early_seconds, late_seconds))
+
+    def period_of(time: Column) -> Column:
+        since_1970 = time - F.expr("timestamp_ntz '1970-01-01'")
+        return F.floor(since_1970.cast("long") / period.total_seconds())
+
+    asked = claims.select(*REVISION_KEY, "arrived_at", period_of(claims.arrived_at).alias("period"))
+    sent = replies.replied_at
+    periods = F.sequence(period_of(sent - late), period_of(sent + early))
+    answers = replies.dropna(subset=REVISION_KEY).select(
+        *REVISION_KEY,
+        "reply_id",
+        "replied_at",
+        F.col("prediction.label").alias("raw_label"),
+        F.explode(periods).alias("period"),
     )
-    waiting = asked.select(*REVISION_KEY)
-    job = _append_to_files(matches.unionByName(waiting, allowMissingColumns=True), folder)
-
-    def read() -> DataFrame:
-        log = job.read()
-        matched = log.where("reply_id is not null")
-        unanswered = log.where("reply_id is null").join(
-            distinct_revisions(matched), REVISION_KEY, "left_anti"
-        )
-        return matched.unionByName(unanswered)
-
-    return StreamJob(job.spark, job.writer, folder, read)
+
+    def match(rows: DataFrame) -> DataFrame:
+        requests = rows.where("reply_id is null").select(*asked.columns)
+        given = rows.where("reply_id is not null").select(*answers.columns)
+        return timely_replies(requests, given, ["period", *REVISION_KEY], early, late)
+
+    both = asked.unionByName(answers, allowMissingColumns=True)
+    return refresh_by_partition(both, "period", match, folder)

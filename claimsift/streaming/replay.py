@@ -2,28 +2,29 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from claimsift.sources import files
-from claimsift.sources.workspace import new_workspace
+from claimsift.cluster import files
+from claimsift.cluster.workspace import new_workspace
+from claimsift.functions.columns import require_column
 
 DEFAULT_DELIVERIES = 3
 
 
-def time_order(timestamp_col: str) -> Column:
-    return F.unix_seconds(F.col(timestamp_col).cast("timestamp"))
-
-
 def replay(
-    rows: DataFrame, order: Column, inbox: str, n_deliveries: int = DEFAULT_DELIVERIES
+    rows: DataFrame, order_col: str, inbox: str, n_deliveries: int = DEFAULT_DELIVERIES
 ) -> Iterator[int]:
-    """Cut all rows, unchanged, into deliveries of similar size along the number ``order``.
+    """Cut all rows, unchanged, into deliveries of similar size by a time or number column.
 
     Each step of the returned iterator puts the next delivery into ``inbox``.
     """
     spark = rows.sparkSession
     quantiles = [n / n_deliveries for n in range(1, n_deliveries)]
+    order = F.col(order_col)
+    if not isinstance(require_column(rows, order_col), NumericType):
+        order = order.cast("timestamp")
     ordered = rows.withColumn("_order", order.cast("double"))
     borders = ordered.approxQuantile("_order", quantiles, 0.01)
     number = sum(((F.col("_order") > border).cast("int") for border in borders), F.lit(0))
@@ -35,6 +36,8 @@ def replay(
     def deliver(n: int) -> int:
         if files.exists(spark, f"{waiting}/delivery={n}"):
             files.move(spark, f"{waiting}/delivery={n}", f"{inbox}/delivery-{n}")
+        else:
+            rows.limit(0).write.parquet(f"{inbox}/delivery-{n}")
         return n
 
     return map(deliver, range(n_deliveries))

@@ -12,11 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimsift.cluster.sizing import shuffle_partitions
+from claimsift.sources.versioned import VersionedTable
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,25 +32,30 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key, however much later its copies come.
+def thin_out(stream: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """Keep each key's first row, by ``order``, within every Arrow batch.
 
-    A stream's ``dropDuplicates`` has no partial step and would send every copy of a hot key to
-    one task, so each Arrow batch is thinned out before the shuffle.
+    Stateful operators have no partial step, and would send every row of a hot key to one task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            rows = batch.sort_by(order) if order else batch
+            numbered = pa.table({key: rows[key] for key in keys} | {"n": np.arange(len(rows))})
+            kept = numbered.group_by(keys, use_threads=False).aggregate([("n", "min")])
+            yield rows.take(kept["n_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(firsts, stream.schema)
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row of each key, however much later its copies come."""
+    return thin_out(stream, keys).dropDuplicates(keys)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream ready to run. Its progress and state live in ``folder``; ``read`` gives its output."""
+    """A stream ready to run, with its progress and state in ``folder``, and its output."""
 
     spark: SparkSession
     writer: DataStreamWriter
@@ -56,9 +65,11 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, for example with ``processingTime="1 minute"``."""
         conf = self.spark.conf
-        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+        partitions = shuffle_partitions(self.spark)
+        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
+        unset = [name for name in defaults if conf.get(name, None) is None]
         for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+            conf.set(name, defaults[name])
         try:
             writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
             return writer.trigger(**trigger).start()
@@ -70,3 +81,33 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+
+def refresh_by_partition(
+    stream: DataFrame, partition_col: str, compute: Callable[[DataFrame], DataFrame], folder: str
+) -> StreamJob:
+    """File each batch's rows by partition, and compute anew the output of those that it touched.
+
+    This suits results that a stream cannot express, or not without hot tasks: ``compute`` is a
+    batch query over all that the touched partitions ever received. It must keep the partition
+    column and ignore repeated rows, since a replayed batch is filed twice.
+    """
+    spark, received = stream.sparkSession, f"{folder}/received"
+
+    def output() -> VersionedTable:
+        return VersionedTable(spark, f"{folder}/output", partition_col)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        table = output()
+        batch.persist()
+        try:
+            batch.write.mode("append").partitionBy(partition_col).parquet(received)
+            touched = table.partitions_of(batch)
+        finally:
+            batch.unpersist()
+        paths = [f"{received}/{partition_col}={value}" for value in touched]
+        rows = spark.read.schema(batch.schema).option("basePath", received).parquet(*paths)
+        table.replace_partitions(compute(rows))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(refresh)
+    return StreamJob(spark, writer, folder, lambda: output().read().drop(partition_col))

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.operators.experiments import NO_IMPROVEMENT
 from claimsift.operators.metrics import batch_totals, epoch_totals
-from claimsift.operators.outputs import OUTPUT_KEY, SPLIT_KEY, measure_outputs, valid_outputs
+from claimsift.operators.outputs import (
+    EPOCH_KEY,
+    OUTPUT_KEY,
+    SPLIT_KEY,
+    measure_outputs,
+    valid_outputs,
+)
+from claimsift.operators.ranking import latest_rows
 from claimsift.sources.keyed import KeyedTable
 from claimsift.sources.versioned import VersionedTable
-from claimsift.streaming.runtime import StreamJob, drop_copies
+from claimsift.streaming.runtime import StreamJob, drop_copies, refresh_by_partition, thin_out
 
 _RUN_STATE = "n_steps int, last_step int, best_val_loss double, stale_steps int, stopped boolean"
 _RUN_COLUMNS = ["run_id", "n_steps", "last_step", "best_val_loss", "stale_steps", "stopped"]
@@ -22,24 +30,21 @@ _RUN_COLUMNS = ["run_id", "n_steps", "last_step", "best_val_loss", "stale_steps"
 def track_epoch_metrics(outputs: DataFrame, folder: str, n_buckets: int | None = None) -> StreamJob:
     """Keep the accuracy and loss of every run, epoch and split up to date.
 
-    The stream maintains totals per mini-batch. These are stored with each split's mini-batches in
-    one bucket, so a delivery refreshes the metrics from just the buckets that it touched.
+    The stream maintains totals per mini-batch. It cannot aggregate those once more, so they are
+    filed in ``n_buckets`` buckets of run and epoch, and a delivery refreshes the ones it touched.
     """
-    spark = outputs.sparkSession
+    n_buckets = n_buckets or shuffle_partitions(outputs.sparkSession)
     measured = measure_outputs(valid_outputs(outputs))
     distinct = drop_copies(measured.select(*OUTPUT_KEY, "batch_idx", "correct", "loss"), OUTPUT_KEY)
+    bucket = F.pmod(F.xxhash64(*EPOCH_KEY), F.lit(n_buckets))
+    groups = ["bucket", *SPLIT_KEY]
 
-    def metrics() -> KeyedTable:
-        return KeyedTable(spark, f"{folder}/output", SPLIT_KEY, "n_rows", n_buckets)
+    def metrics(batches: DataFrame) -> DataFrame:
+        fullest = latest_rows(batches, [*groups, "batch_idx"], ["n_rows"])
+        return epoch_totals(fullest, groups).select(*groups, "n_rows", "accuracy", "loss")
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        keys = [*SPLIT_KEY, "batch_idx"]
-        batches = KeyedTable(spark, f"{folder}/batches", keys, "n_rows", n_buckets, SPLIT_KEY)
-        totals = epoch_totals(batches.read(batches.merge(changed)), SPLIT_KEY)
-        metrics().merge(totals.select(*SPLIT_KEY, "n_rows", "accuracy", "loss"))
-
-    writer = batch_totals(distinct, SPLIT_KEY).writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(spark, writer, folder, lambda: metrics().read())
+    totals = batch_totals(distinct, SPLIT_KEY).withColumn("bucket", bucket)
+    return refresh_by_partition(totals, "bucket", metrics, folder)
 
 
 def _first_logged(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -55,7 +60,7 @@ def _signals(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def stop_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each run that ``watch_for_stops`` has stopped: its ``step`` and the ``reason``."""
+    """The ``step`` and the ``reason`` for each run that ``watch_for_stops`` has stopped."""
     return _signals(spark, folder).read().drop("batch_id")
 
 
@@ -98,12 +103,16 @@ def watch_for_stops(
         finally:
             changed.unpersist()
 
+    losses = log.where("metric_key = 'val_loss'").select("run_id", "log_id", "step", "metric_value")
     states = (
-        log.where("metric_key = 'val_loss'")
-        .select("run_id", "log_id", "step", "metric_value")
+        thin_out(losses, ["run_id", "step"], order="log_id")
         .groupBy("run_id")
         .applyInPandasWithState(
-            follow, f"run_id bigint, {_RUN_STATE}", _RUN_STATE, "update", GroupStateTimeout.NoTimeout
+            follow,
+            outputStructType=f"run_id bigint, {_RUN_STATE}",
+            stateStructType=_RUN_STATE,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         .withColumn("best_val_loss", F.nullif("best_val_loss", F.lit(math.inf)))
     )

@@ -5,11 +5,15 @@ import numpy as np
 _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-6
 
 
+def _rows_of(array: np.ndarray, rows) -> np.ndarray:
+    return array if rows is ... else array.take(rows, axis=0)
+
+
 class AdamW:
     """Updates its own copy of the weights.
 
-    A gradient is ``(rows, values)``. Only those rows move or decay, so a step costs as much as the
-    batch has tokens, whatever the size of the vocabulary.
+    A gradient is ``(rows, values)``, with ``...`` for all rows. Only those rows move or decay, so
+    a step costs as much as the batch has tokens, whatever the size of the vocabulary.
     """
 
     def __init__(self, weights: dict[str, np.ndarray], learning_rate: float, weight_decay: float):
@@ -24,8 +28,9 @@ class AdamW:
         self._steps += 1
         rate = self._learning_rate * (1 - _BETA2**self._steps) ** 0.5 / (1 - _BETA1**self._steps)
         for name, (rows, gradient) in gradients.items():
-            mean = _BETA1 * self._mean[name][rows] + (1 - _BETA1) * gradient
-            square = _BETA2 * self._square[name][rows] + (1 - _BETA2) * gradient**2
-            self._mean[name][rows], self._square[name][rows] = mean, square
+            weights, means, squares = self.weights[name], self._mean[name], self._square[name]
+            gradient = gradient.astype(weights.dtype, copy=False)
+            means[rows] = mean = _BETA1 * _rows_of(means, rows) + (1 - _BETA1) * gradient
+            squares[rows] = square = _BETA2 * _rows_of(squares, rows) + (1 - _BETA2) * gradient**2
             move = rate * mean / (np.sqrt(square) + _EPSILON)
-            self.weights[name][rows] = self._shrink * self.weights[name][rows] - move
+            weights[rows] = self._shrink * _rows_of(weights, rows) - move

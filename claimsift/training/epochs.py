@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from claimsift.models.sequence import SequenceModel
 from claimsift.operators.batching import DEFAULT_BATCH_SIZE, assign_batches
 from claimsift.operators.metrics import metric_series, sized_batch_totals
-from claimsift.operators.softmax import TOP, TOTAL, evaluate_logits
+from claimsift.operators.softmax import evaluate_logits
 from claimsift.operators.splitting import DEFAULT_SEED
 from claimsift.training.adamw import AdamW
 from claimsift.training.shards import Shards, shard_count
@@ -81,22 +81,22 @@ def fit_epoch(
         for ids, targets in _mini_batches(batches, settings.batch_size, rng):
             optimizer.step(network.gradients(optimizer.weights, ids, targets, rng))
             n_seen += len(targets)
-        moves = {name: n_seen * (optimizer.weights[name] - old) for name, old in start.value.items()}
-        return moves | {"n_seen": n_seen}
+        old, new = start.value, optimizer.weights
+        return {name: n_seen * (new[name] - old[name]) for name in old} | {"n_seen": n_seen}
 
     shapes = {name: value.shape for name, value in model.weights.items()} | {"n_seen": ()}
     moves = train.select("ids", "target_class").sum(fit_shard, shapes)
     start.destroy()
     n_seen = max(float(moves["n_seen"]), 1)
-    return model.with_weights(
-        {name: (old + moves[name] / n_seen).astype(old.dtype) for name, old in model.weights.items()}
-    )
+    mixed = {name: old + moves[name] / n_seen for name, old in model.weights.items()}
+    return model.with_weights({name: value.astype(np.float32) for name, value in mixed.items()})
 
 
 def evaluate_shards(shards: Shards, model: SequenceModel) -> DataFrame:
     """Each row's ``prediction``, ``score``, ``loss`` and ``correct`` under unchanged weights."""
     logits = model.logits_of_ids(shards.rows.sparkSession, F.col("ids"))
-    return evaluate_logits(shards.rows.withColumn("logits", logits)).drop("ids", "logits", TOP, TOTAL)
+    evaluated = evaluate_logits(shards.rows.withColumn("logits", logits))
+    return evaluated.drop("ids", "logits")
 
 
 def measure_epoch(shards: Shards, model: SequenceModel) -> dict[str, float]:

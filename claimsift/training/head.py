@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.functions.logits import all_finite
 from claimsift.operators.labeled import class_counts, class_position
-from claimsift.sources import files
 
 
 def usable_vectors(rows: DataFrame, width: int) -> DataFrame:
@@ -27,7 +27,8 @@ class Head:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of each ``embedding``, in the order of ``classes``."""
-        scored = self.regression.transform(rows.withColumn("_features", array_to_vector("embedding")))
+        vectors = rows.withColumn("_features", array_to_vector("embedding"))
+        scored = self.regression.transform(vectors)
         return scored.select(*rows.columns, vector_to_array("_probability").alias("probabilities"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -45,7 +46,8 @@ def fit_head(rows: DataFrame, decay: float) -> tuple[Head, float]:
 
     Returns it with that minimum. Biases are free and the vectors are not rescaled.
     """
-    classes = list(class_counts(rows, "label"))
+    if not (classes := list(class_counts(rows, "label"))):
+        raise ValueError("there are no labelled vectors to fit")
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_position",

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLLECTED_NUMBERS = 8_000_000
+MAX_COLLECTED_NUMBERS = 4_000_000
 
 _LANES = [f"lane_{n}" for n in range(8)]
 _SLOT_SCHEMA = ", ".join(["slot long", *(f"{lane} double" for lane in _LANES)])

@@ -15,12 +15,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import checkpoint
 from claimsift.functions.arrays import (
     gather_sum,
     list_items,
+    list_lengths,
     lists_from_matrix,
     log_softmax,
     loss_gradient,
@@ -28,7 +30,6 @@ from claimsift.functions.arrays import (
 from claimsift.functions.words import first_words, look_up
 from claimsift.models.words import MAX_BROADCAST_WEIGHTS, WordModel, vector_sum, weights_table
 from claimsift.operators.labeled import class_counts, class_position
-from claimsift.sources.workspace import checkpoint
 from claimsift.training import lbfgs
 from claimsift.training.shards import Shards, shard_count
 from claimsift.training.vocabulary import frequent_words
@@ -36,11 +37,16 @@ from claimsift.training.vocabulary import frequent_words
 _MAX_TURNS = 500
 
 
+def _no_logits() -> Column:
+    """Empty rather than null: Arrow takes quadratic time to write a long run of null arrays."""
+    return F.array().cast("array<double>")
+
+
 def _logits(point: np.ndarray, ids: pa.Array, rare_logits: pa.Array) -> np.ndarray:
     """``point`` holds the bias in its first row and the common words' weights below it."""
     rows, words = list_items(ids)
     logits = gather_sum(point[1:], words, rows, len(ids)) + point[0]
-    has_rare = rare_logits.is_valid().to_numpy(zero_copy_only=False)
+    has_rare = list_lengths(rare_logits) > 0
     logits[has_rare] += rare_logits.flatten().to_numpy().reshape(-1, point.shape[1])
     return logits
 
@@ -107,7 +113,8 @@ class _RareWords:
             .groupBy("example_id")
             .agg(vector_sum("weights", self.width).alias("rare_logits"))
         )
-        return rows.drop("rare_logits").join(sums, "example_id", "left")
+        joined = rows.drop("rare_logits").join(sums, "example_id", "left")
+        return joined.withColumn("rare_logits", F.coalesce("rare_logits", _no_logits()))
 
     def descend(self, rows: DataFrame, point: np.ndarray) -> tuple[float, float]:
         """Take a gradient step. Returns the penalty before it, and how far any weight was off."""
@@ -181,8 +188,7 @@ def fit_word_regression(
 def _with_ids(worded: DataFrame, common: pa.Array, max_words: int) -> DataFrame:
     known = worded.sparkSession.sparkContext.broadcast(common)
     ids = F.arrow_udf(lambda words: look_up(words, known.value, max_words, False), "array<int>")
-    no_rare_words = F.lit(None).cast("array<double>").alias("rare_logits")
-    return worded.select("example_id", "position", ids("words").alias("ids"), no_rare_words)
+    return worded.withColumns({"ids": ids("words"), "rare_logits": _no_logits()}).drop("words")
 
 
 def _take_turns(

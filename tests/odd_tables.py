@@ -46,6 +46,7 @@ TIMES = [
     datetime(2024, 3, 31, 23, 59, 59),
     datetime(2024, 4, 1),
 ]
+STRAY_TIMES = [None, datetime(1970, 1, 1), datetime(2099, 5, 1)]
 RUN_DATES = [date(2024, 1, 8), date(2024, 3, 10), date(2024, 3, 24), date(2024, 3, 29)]
 WAITS = [-60.000001, -60, 0, 0.5, 1_800, 3_600, 3_600.000001, 90_000]
 LOSSES = [0.1, 0.2, 0.2, 0.3, 0.5, 0.5, 0.9, 0.0, nan, inf]
@@ -69,7 +70,7 @@ def _claims(rng: random.Random) -> list[dict]:
             "narrative": rng.choice(TEXTS),
             "technician_note": rng.choice(TEXTS),
             "failure_date": rng.choice([None, date(2024, 2, 29), date(2024, 3, 1)]),
-            "rec_create_date": rng.choice([*TIMES, None, datetime(1970, 1, 1), datetime(2099, 5, 1)]),
+            "rec_create_date": rng.choice(TIMES + STRAY_TIMES),
             "arrived_at": rng.choice(TIMES),
             "amount": rng.choice([None, Decimal("-0.01"), Decimal("9999999999.99")]),
             "component_codes": rng.choice([None, [], ["C1", None]]),

@@ -4,12 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import new_workspace
 from claimsift.queries import registry as queries
 from claimsift.queries.defaults import MODEL_IN_SERVICE
 from claimsift.queries.registry_sql import EVALUATED_EXAMPLES
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
 from claimsift.sources.tables import load
-from claimsift.sources.workspace import new_workspace
 from tests.helpers import assert_same_rows, default_split_sizes, records, run_sql, stored_records
 
 

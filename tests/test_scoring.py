@@ -3,9 +3,13 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.sql import functions as F
 
 from claimsift.models.caller import CallerModel
+from claimsift.models.spark_ml import SparkMLModel
 from claimsift.operators.scoring import Output, filter_recent, score_text
 from claimsift.plans.scoring import ScoringSettings, run_scoring, session_today
 from claimsift.queries.defaults import MODEL_IN_SERVICE, RUN_DATE
@@ -115,3 +119,18 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, word_models, odd_
     claims = load(spark, odd_dir, "claims").select("claim_id", "narrative")
     results = (records(model.with_logits(claims, F.col("narrative"))) for model in (large, small))
     assert_same_rows(*results)
+
+
+@pytest.mark.parametrize("logits_as", ["vector", "array"])
+def test_a_spark_ml_model_can_be_registered_and_scored(spark, registry, logits_as):
+    stages = [RegexTokenizer(inputCol="text", outputCol="words")]
+    if logits_as == "vector":
+        stages += [HashingTF(inputCol="words", outputCol="features", numFeatures=64), NaiveBayes()]
+    else:
+        logits = "array(0, int(array_contains(words, 'fire'))) as rawPrediction"
+        stages += [SQLTransformer(statement=f"select *, {logits} from __THIS__")]
+    labeled = spark.createDataFrame([("fine", 0), ("fire", 1)], "text string, label int")
+    uri = registry.register("own", SparkMLModel(Pipeline(stages=stages).fit(labeled), 2))
+    rows = spark.sql("select *, 'kept' as words from values ('fine'), ('fire'), (null) as t(note)")
+    scored = score_text(rows, registry.load(uri), "note").select("words", "label")
+    assert scored.collect() == [("kept", 0), ("kept", 1), ("kept", 99)]

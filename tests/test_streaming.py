@@ -21,10 +21,11 @@ class Feed:
     def __init__(self, spark, tables, folder):
         self.spark, self.tables, self.folder, self.deliveries = spark, tables, folder, []
 
-    def stream(self, table, order=None):
+    def stream(self, table, order_col="place_in_file"):
         inbox = f"{self.folder}/{table}"
-        order = F.monotonically_increasing_id() if order is None else order
-        self.deliveries.append(replay(load(self.spark, self.tables, table), order, inbox, 2))
+        rows = load(self.spark, self.tables, table)
+        numbered = rows.withColumn("place_in_file", F.monotonically_increasing_id())
+        self.deliveries.append(replay(numbered, order_col, inbox, 2))
         return read_arrivals(self.spark, inbox, schemas.BY_TABLE[table])
 
     def check(self, job, sql):
@@ -79,7 +80,7 @@ def test_a_mini_batch_may_be_spread_over_deliveries(feed, folder):
 
 
 def test_each_stopped_run_is_signalled_once(spark, feed, folder):
-    job = training.watch_for_stops(feed.stream("run_metrics", F.col("log_id")), 2, folder)
+    job = training.watch_for_stops(feed.stream("run_metrics", "log_id"), 2, folder)
     feed.check(job, streams_sql.RUN_STATES)
     stopped = job.read().where("stopped").selectExpr("run_id", "last_step", "'no_improvement'")
     assert sorted(training.stop_signals(spark, folder).collect()) == sorted(stopped.collect()) != []
