@@ -21,9 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unused_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return unused_path(shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

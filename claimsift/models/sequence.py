@@ -39,7 +39,7 @@ class Network(Protocol):
 
 def save_weights(spark: SparkSession, path: str, weights: Weights) -> None:
     buffer = io.BytesIO()
-    np.savez_compressed(buffer, **weights)
+    np.savez(buffer, **weights)
     files.write_bytes(spark, path, buffer.getvalue())
 
 

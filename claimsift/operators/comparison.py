@@ -54,12 +54,16 @@ def rank_models(labeled: DataFrame, models: Mapping[str, LogitModel]) -> DataFra
 
 
 def relabeling(claims: DataFrame, old: TextModel, new: TextModel) -> DataFrame:
-    """How the claims that the old model gives each label spread over the new model's labels."""
+    """How the claims that the old model gives each label spread over the new model's labels.
+
+    A claim counts by its highest revision. That is picked after scoring, so no text is shuffled.
+    """
     narrative = F.col("narrative")
-    current = latest_revisions(claims, "narrative").where(narrative.isNotNull())
-    scored = new.with_prediction(old.with_prediction(current, narrative, "old"), narrative, "new")
+    scored = new.with_prediction(old.with_prediction(claims, narrative, "old"), narrative, "new")
     return (
-        scored.groupBy(F.col("old.label").alias("old_label"), F.col("new.label").alias("new_label"))
+        latest_revisions(scored, "old", "new")
+        .where("old.label is not null and new.label is not null")
+        .groupBy(F.col("old.label").alias("old_label"), F.col("new.label").alias("new_label"))
         .agg(
             F.count("*").alias("n_claims"),
             F.avg("old.score").alias("mean_old_score"),

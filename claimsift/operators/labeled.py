@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegralType, StringType
 
 from claimsift.cluster.sizing import collect_if_small
 from claimsift.functions.columns import require_column
-from claimsift.operators.splitting import with_derived_key
 
 MAX_CLASSES = 10_000
 
@@ -37,7 +36,7 @@ def select_labeled(
     """A table's text and class under the standard names, after checking their types.
 
     Classes are integers and are never renumbered, unless ``class_names`` lists the strings that
-    the column holds. Without ``id_col``, a key is derived from the two columns.
+    the column holds. Without ``id_col`` there is no ``example_id``.
     """
     if not isinstance(require_column(table, text_col), StringType):
         raise TypeError(f"the text column {text_col!r} must be a string")
@@ -49,7 +48,7 @@ def select_labeled(
         target = class_position(target, class_names)
     columns = [F.col(text_col).alias("text"), target.cast("long").alias("target_class")]
     if id_col is None:
-        return with_derived_key(table.select(*columns))
+        return table.select(*columns)
     require_column(table, id_col)
     return table.select(F.col(id_col).alias("example_id"), *columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import spread
 from claimsift.functions.columns import require_column
-from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, load_vocabulary
+from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, load_vocabulary, text_room
 from claimsift.operators.labeled import (
     class_counts,
     rejected_rows,
@@ -20,8 +20,8 @@ from claimsift.operators.splitting import (
     DEFAULT_SEED,
     DEFAULT_TRAIN_SHARE,
     SPLITS,
-    Split,
     draw_split,
+    split_sizes,
     with_derived_key,
 )
 from claimsift.operators.tokenizing import tokenize
@@ -49,48 +49,56 @@ class DatasetSettings:
     max_length: int = DEFAULT_MAX_LENGTH
     vocabulary: str | None = None
 
-
-def load_labeled(
-    spark: SparkSession, settings: DatasetSettings, class_names: Sequence[str] | None = None
-) -> DataFrame:
-    columns = settings.text_col, settings.class_col, settings.id_col
-    return select_labeled(read_table(spark, settings.table), *columns, class_names)
+    def __post_init__(self):
+        text_room(self.max_length)
+        split_sizes(0, self.train_share)
 
 
 @dataclass(frozen=True)
-class Classes:
-    """What one pass over a labelled table tells about its usable rows."""
+class Dataset:
+    """A checked table with a key. ``columns`` are the arguments of ``select_labeled`` for it."""
 
-    count: int
+    table: str
+    columns: dict
+    class_names: Sequence[str] | None
+    num_classes: int
     n_rows: int
-    names: list[str] | None = None
-
-
-def check_labeled(spark: SparkSession, settings: DatasetSettings) -> tuple[DataFrame, Classes]:
-    """All labelled rows and their classes. Fails unless those are numbered 0 to K-1."""
-    names = None
-    if settings.named_classes:
-        table = read_table(spark, settings.table)
-        for column in (settings.text_col, settings.class_col):
-            require_column(table, column)
-        names = list(class_counts(table.dropna(subset=settings.text_col), settings.class_col))
-    labeled = load_labeled(spark, settings, names)
+
+    def usable(self, spark: SparkSession) -> DataFrame:
+        labeled = select_labeled(read_table(spark, self.table), **self.columns)
+        return usable_rows(labeled, self.num_classes)
+
+
+def _class_names(table: DataFrame, settings: DatasetSettings) -> list[str]:
+    for column in (settings.text_col, settings.class_col):
+        require_column(table, column)
+    return list(class_counts(table.dropna(subset=settings.text_col), settings.class_col))
+
+
+def check_dataset(spark: SparkSession, settings: DatasetSettings, folder: str) -> Dataset:
+    """Check a labelled table, and set its unusable rows aside in ``<folder>/rejected``.
+
+    Fails before any write unless the classes are numbered 0 to K-1. A table without a key is
+    given one in ``<folder>/keyed``, so that later passes need not shuffle it again.
+    """
+    source, table = settings.table, read_table(spark, settings.table)
+    names = _class_names(table, settings) if settings.named_classes else None
+    columns = {
+        "text_col": settings.text_col,
+        "class_col": settings.class_col,
+        "id_col": settings.id_col,
+        "class_names": names,
+    }
+    labeled = select_labeled(table, **columns)
     counts = class_counts(usable_rows(labeled, settings.num_classes))
     if not counts:
         raise ValueError(f"no row of {settings.table} has both a text and a usable class")
-    count = settings.num_classes or require_dense_classes(list(counts))
-    return labeled, Classes(count, sum(counts.values()), names)
-
-
-def split_labeled(
-    spark: SparkSession, settings: DatasetSettings, rejected_table: str
-) -> tuple[DataFrame, Classes, Split]:
-    """The usable rows with their ``split``. The others go to ``rejected_table``, with a reason."""
-    labeled, classes = check_labeled(spark, settings)
-    usable = usable_rows(labeled, classes.count)
-    split = draw_split(usable, settings.train_share, settings.seed)
-    create_table(rejected_rows(labeled, classes.count), rejected_table)
-    return split.apply(usable), classes, split
+    num_classes = settings.num_classes or require_dense_classes(list(counts))
+    if settings.id_col is None:
+        source, columns = f"{folder}/keyed", {}
+        labeled = create_table(with_derived_key(labeled), source)
+    create_table(rejected_rows(labeled, num_classes), f"{folder}/rejected")
+    return Dataset(source, columns, names, num_classes, n_rows=sum(counts.values()))
 
 
 def quarantine(labeled: DataFrame, valid_table: str, rejected_table: str) -> DataFrame:
@@ -117,14 +125,16 @@ def write_splits(
 def store_encoded_splits(spark: SparkSession, settings: DatasetSettings, folder: str) -> DataFrame:
     """Write ``<folder>/sets``, ready for an encoder, and ``<folder>/rejected``; return the sets."""
     vocabulary = load_vocabulary(spark, settings.vocabulary)
-    examples, classes, _ = split_labeled(spark, settings, f"{folder}/rejected")
+    dataset = check_dataset(spark, settings, folder)
+    usable = dataset.usable(spark)
+    examples = draw_split(usable, settings.train_share, settings.seed).apply(usable)
 
     def encode(part: DataFrame) -> DataFrame:
         encoded = tokenize(part, "text", vocabulary, settings.max_length)
         columns = ["example_id", "input_ids", "attention_mask", "target_class"]
-        return encoded.select(*columns, F.lit(classes.count).alias("num_classes"))
+        return encoded.select(*columns, F.lit(dataset.num_classes).alias("num_classes"))
 
-    return write_splits(spread(examples, classes.n_rows), f"{folder}/sets", encode)
+    return write_splits(spread(examples, dataset.n_rows), f"{folder}/sets", encode)
 
 
 def store_keyless_splits(

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import spread
+from claimsift.cluster.workspace import unused_path
 from claimsift.operators.comparison import with_predicted_classes
-from claimsift.operators.labeled import usable_rows
 from claimsift.operators.splitting import deal_folds
-from claimsift.plans.datasets import check_labeled, split_labeled
-from claimsift.plans.training import TrainingRun, run_training
+from claimsift.plans.datasets import check_dataset
+from claimsift.plans.training import TrainingRun, run_training, split_dataset
 from claimsift.plans.training_setup import TrainingSettings, starting_model
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import create_table
@@ -37,6 +37,26 @@ def _side_by_side(spark: SparkSession, fit: Callable, candidates: Sequence) -> l
         return [future.result() for future in fits]
 
 
+def _runs_on_one_split(
+    spark: SparkSession,
+    settings: TrainingSettings,
+    variants: Sequence[Mapping],
+    registry: ModelRegistry,
+    folder: str,
+) -> list[TrainingRun]:
+    """A run for each variant, as a stopped attempt left it or else new."""
+    runs, data = [], None
+    for number, variant in enumerate(variants, 1):
+        own, run_folder = replace(settings, **variant), f"{folder}/run-{number}"
+        if (run := TrainingRun.find(spark, run_folder, own)) is None:
+            dataset, split = data or split_dataset(spark, settings, folder)
+            model = starting_model(own, registry, dataset.num_classes)
+            run = TrainingRun.create(spark, run_folder, own, dataset, split, model)
+        runs.append(run)
+        data = run.dataset, run.split
+    return runs
+
+
 def tune(
     spark: SparkSession,
     settings: TrainingSettings,
@@ -50,13 +70,7 @@ def tune(
     """
     if fixed := {name for variant in variants for name in variant} - TUNABLE:
         raise ValueError(f"runs that share their data cannot differ in {sorted(fixed)}")
-    _, classes, split = split_labeled(spark, settings, f"{folder}/rejected")
-    runs = []
-    for number, variant in enumerate(variants, 1):
-        own = replace(settings, **variant)
-        model = starting_model(own, registry, classes.count)
-        runs.append(TrainingRun.create(spark, f"{folder}/run-{number}", own, classes, split, model))
-
+    runs = _runs_on_one_split(spark, settings, variants, registry, folder)
     with max(runs, key=lambda run: run.settings.max_length).shards() as longest:
 
         def shards_of(run: TrainingRun):
@@ -89,7 +103,7 @@ def cross_validate(
     settings: TrainingSettings,
     n_folds: int,
     registry: ModelRegistry,
-    output_table: str,
+    folder: str,
 ) -> DataFrame:
     """Store and return each usable row's prediction by a model that never saw its fold.
 
@@ -97,12 +111,12 @@ def cross_validate(
     """
     if n_folds < 2:
         raise ValueError("cross-validation needs at least 2 folds")
-    labeled, classes = check_labeled(spark, settings)
-    dealt = deal_folds(usable_rows(labeled, classes.count), n_folds, settings.seed)
+    dataset = check_dataset(spark, settings, folder)
+    dealt = deal_folds(dataset.usable(spark), n_folds, settings.seed)
     examples = dealt.withColumn("split", F.lit("train"))
-    start = starting_model(settings, registry, classes.count)
-    n_train = classes.n_rows - classes.n_rows // n_folds
-    with shard_examples(examples, classes.n_rows, start, settings) as shards:
+    start = starting_model(settings, registry, dataset.num_classes)
+    n_train = dataset.n_rows - dataset.n_rows // n_folds
+    with shard_examples(examples, dataset.n_rows, start, settings) as shards:
 
         def predict_fold(fold: int) -> DataFrame:
             model, others = start, shards.where(F.col("fold") != fold)
@@ -112,14 +126,14 @@ def cross_validate(
 
         held_out = reduce(DataFrame.union, _side_by_side(spark, predict_fold, range(n_folds)))
         columns = ["example_id", "target_class", "fold", "prediction", "score"]
-        return create_table(held_out.select(*columns), output_table)
+        return create_table(held_out.select(*columns), f"{folder}/predictions")
 
 
 def compare_on_examples(run: TrainingRun, registry: ModelRegistry, old_uri: str) -> DataFrame:
     """A finished run's examples, classified by an older model and by the run's own."""
     uris = {"old_prediction": old_uri, "new_prediction": run.model_uri}
     models = {column: registry.load(uri) for column, uri in uris.items()}
-    predicted = with_predicted_classes(spread(run.examples(), run.classes.n_rows), **models)
+    predicted = with_predicted_classes(spread(run.examples(), run.dataset.n_rows), **models)
     return predicted.select("example_id", "split", "target_class", *models)
 
 
@@ -137,7 +151,8 @@ def challenge(
     current_uri = registry.resolve(current_uri)
     settings = replace(settings, num_classes=registry.load(current_uri).num_classes)
     run = run_training(spark, settings, registry, f"{folder}/run")
-    compared = create_table(compare_on_examples(run, registry, current_uri), f"{folder}/comparison")
+    comparison = compare_on_examples(run, registry, current_uri)
+    compared = create_table(comparison, unused_path(folder, "comparison"))
     old_accuracy, new_accuracy = (
         compared.where("split = 'test'")
         .selectExpr(*(f"avg(int({age}_prediction = target_class))" for age in ("old", "new")))

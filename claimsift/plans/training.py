@@ -4,16 +4,17 @@ import logging
 import uuid
 from dataclasses import asdict
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.cluster.workspace import unused_path
 from claimsift.functions.words import WordReader
 from claimsift.models.sequence import SequenceModel
 from claimsift.operators.experiments import NO_IMPROVEMENT
-from claimsift.operators.labeled import usable_rows
 from claimsift.operators.metrics import MICRO_MEASURES, class_report, confusion_counts
-from claimsift.operators.splitting import Split, split_sizes
-from claimsift.plans.datasets import Classes, load_labeled, split_labeled
+from claimsift.operators.splitting import Split, draw_split, split_sizes
+from claimsift.plans.datasets import Dataset, check_dataset
 from claimsift.plans.training_setup import TrainingSettings, starting_model
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.runs import Progress, RunLog
@@ -36,7 +37,7 @@ class TrainingRun:
         record = self.log.read("run")
         self.run_id, self.run_name = record["run_id"], record["run_name"]
         self.settings = TrainingSettings(**record["settings"])
-        self.classes, self.split = Classes(**record["classes"]), Split(**record["split"])
+        self.dataset, self.split = Dataset(**record["dataset"]), Split(**record["split"])
         start = SequenceModel.load(spark, f"{folder}/start-{self.run_id}", record["model"])
         self.progress, weights = self.log.last_epoch() or (Progress(), start.weights)
         self.model = start.with_weights(weights)
@@ -47,17 +48,17 @@ class TrainingRun:
         spark: SparkSession,
         folder: str,
         settings: TrainingSettings,
-        classes: Classes,
+        dataset: Dataset,
         split: Split,
         model: SequenceModel,
-    ) -> "TrainingRun":
+    ) -> Self:
         """Record a new run that starts from ``model``."""
         run_id = uuid.uuid4().hex
         record = {
             "run_id": run_id,
             "run_name": f"{settings.run_prefix}:{datetime.now():{START_TIME_FORMAT}}",
             "settings": asdict(settings),
-            "classes": asdict(classes),
+            "dataset": asdict(dataset),
             "split": asdict(split),
             "model": model.save(spark, f"{folder}/start-{run_id}"),
             "vocabulary_size": model.reader.n_ids,
@@ -67,6 +68,16 @@ class TrainingRun:
         RunLog(spark, folder).write("run", record)
         return cls(spark, folder)
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, settings: TrainingSettings) -> Self | None:
+        """The run that an earlier attempt left in the folder, if any. Its settings must match."""
+        if not RunLog(spark, folder).has("run"):
+            return None
+        run = cls(spark, folder)
+        if run.settings != settings:
+            raise ValueError(f"{folder} holds a run with other settings: {run.settings}")
+        return run
+
     @property
     def stopped_early(self) -> bool:
         return self.progress.stale_epochs >= self.settings.patience
@@ -77,7 +88,7 @@ class TrainingRun:
 
     @property
     def n_train(self) -> int:
-        return split_sizes(self.classes.n_rows, self.settings.train_share)[0]
+        return split_sizes(self.dataset.n_rows, self.settings.train_share)[0]
 
     @property
     def model_uri(self) -> str | None:
@@ -86,11 +97,10 @@ class TrainingRun:
 
     def examples(self) -> DataFrame:
         """The rows that the run uses, with their ``split``."""
-        labeled = load_labeled(self.spark, self.settings, self.classes.names)
-        return self.split.apply(usable_rows(labeled, self.classes.count))
+        return self.split.apply(self.dataset.usable(self.spark))
 
     def shards(self) -> Shards:
-        return shard_examples(self.examples(), self.classes.n_rows, self.model, self.settings)
+        return shard_examples(self.examples(), self.dataset.n_rows, self.model, self.settings)
 
     def fit(self, shards: Shards, epoch_budget: int | None = None) -> None:
         """Train until the run ends or ``epoch_budget`` more epochs are done, saving after each."""
@@ -123,7 +133,7 @@ class TrainingRun:
         self.log.write("registered", {"model_uri": uri})
         logger.info("%s is registered as %s", self.run_name, uri)
 
-    def carry_on(self, registry: ModelRegistry, epoch_budget: int | None = None) -> "TrainingRun":
+    def carry_on(self, registry: ModelRegistry, epoch_budget: int | None = None) -> Self:
         """Do whatever is left of fitting, testing and registering."""
         if self.model_uri is None:
             with self.shards() as shards:
@@ -134,16 +144,23 @@ class TrainingRun:
         return self
 
 
+def split_dataset(
+    spark: SparkSession, settings: TrainingSettings, folder: str
+) -> tuple[Dataset, Split]:
+    """Check and split the table, in a subfolder that no stopped attempt can have touched."""
+    dataset = check_dataset(spark, settings, unused_path(folder, "data"))
+    return dataset, draw_split(dataset.usable(spark), settings.train_share, settings.seed)
+
+
 def start_run(
     spark: SparkSession, settings: TrainingSettings, registry: ModelRegistry, folder: str
 ) -> TrainingRun:
-    """Check and split the table, set its unusable rows aside, and record a run on the others."""
-    rejected_table = f"{folder}/rejected-{uuid.uuid4().hex}"
-    examples, classes, split = split_labeled(spark, settings, rejected_table)
-    model = starting_model(settings, registry, classes.count)
+    """Record a new run. A word model also gets to learn words that it did not know."""
+    dataset, split = split_dataset(spark, settings, folder)
+    model = starting_model(settings, registry, dataset.num_classes)
     if isinstance(model.reader, WordReader):
-        model = with_new_words(model, examples.where("split = 'train'"))
-    return TrainingRun.create(spark, folder, settings, classes, split, model)
+        model = with_new_words(model, split.apply(dataset.usable(spark)).where("split = 'train'"))
+    return TrainingRun.create(spark, folder, settings, dataset, split, model)
 
 
 def run_training(
@@ -157,9 +174,5 @@ def run_training(
 
     ``epoch_budget`` limits the epochs of this call, for runs that must fit a time slot.
     """
-    if not RunLog(spark, folder).has("run"):
-        return start_run(spark, settings, registry, folder).carry_on(registry, epoch_budget)
-    run = TrainingRun(spark, folder)
-    if run.settings != settings:
-        raise ValueError(f"{folder} holds a run with other settings: {run.settings}")
+    run = TrainingRun.find(spark, folder, settings) or start_run(spark, settings, registry, folder)
     return run.carry_on(registry, epoch_budget)

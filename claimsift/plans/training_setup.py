@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, fields, replace
 
-from claimsift.functions.tokens import TokenReader, load_vocabulary, text_room
+from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.models.encoder import Dropout, EncoderNetwork
 from claimsift.models.sequence import SequenceModel
 from claimsift.models.words import WordModel
@@ -28,10 +28,10 @@ class TrainingSettings(Dropout, StepSettings, DatasetSettings):
     run_prefix: str = "hazard"
 
     def __post_init__(self):
+        super().__post_init__()
         for name in ("num_epochs", "patience", "batch_size"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
-        text_room(self.max_length)
         parse_uri(model_uri(self.model_name, 1))
 
 

@@ -6,20 +6,16 @@ from claimsift.cluster.workspace import new_workspace
 from claimsift.functions.tokens import default_vocabulary
 from claimsift.operators import batching, tokenizing
 from claimsift.operators.claims import distinct_revisions
-from claimsift.operators.labeled import class_distribution, usable_rows
+from claimsift.operators.labeled import class_distribution, select_labeled, usable_rows
 from claimsift.operators.splitting import draw_split
 from claimsift.plans import datasets
 from claimsift.plans.datasets import DatasetSettings
-from claimsift.sources.tables import load, table_path
-
-
-def _settings(data_dir: str) -> DatasetSettings:
-    return DatasetSettings(table=table_path(data_dir, "labeled_texts"), id_col="example_id")
+from claimsift.sources.tables import load, read_table, table_path
 
 
 def load_labeled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, text and class of the labelled table, as training reads them."""
-    return datasets.load_labeled(spark, _settings(data_dir))
+    return select_labeled(read_table(spark, table_path(data_dir, "labeled_texts")))
 
 
 def count_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +52,8 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled table as train, val and test sets of fixed-length token ids."""
-    sets = datasets.store_encoded_splits(spark, _settings(data_dir), new_workspace(spark, "sets"))
+    settings = DatasetSettings(table=table_path(data_dir, "labeled_texts"), id_col="example_id")
+    sets = datasets.store_encoded_splits(spark, settings, new_workspace(spark, "sets"))
     return sets.select(
         "example_id", "split", "input_ids", "attention_mask", "target_class", "num_classes"
     )

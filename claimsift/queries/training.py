@@ -35,7 +35,7 @@ def _copy_of_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
 
 
 def _predict_examples(run: TrainingRun, registry: ModelRegistry) -> DataFrame:
-    examples = spread(run.examples(), run.classes.n_rows)
+    examples = spread(run.examples(), run.dataset.n_rows)
     return evaluate_model(examples, registry.load(run.model_uri))
 
 
@@ -75,7 +75,7 @@ def train_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("example_id").alias("doc_id"),
         "split",
         "target_class",
-        F.lit(run.classes.count).alias("num_classes"),
+        F.lit(run.dataset.num_classes).alias("num_classes"),
         "prediction",
         "score",
     )
@@ -126,8 +126,8 @@ def tune_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A held-out prediction for every labelled row, since one split tests few rare hazards."""
-    settings, output = _settings(data_dir, num_epochs=4), new_workspace(spark, "folds")
-    return selection.cross_validate(spark, settings, 5, ModelRegistry(spark, data_dir), output)
+    settings, folder = _settings(data_dir, num_epochs=4), new_workspace(spark, "folds")
+    return selection.cross_validate(spark, settings, 5, ModelRegistry(spark, data_dir), folder)
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,10 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, schema: str, max_files_per_batch: int = 10_000
-) -> DataFrame:
-    """The Parquet files that land anywhere below ``inbox``, oldest first."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+def read_arrivals(spark: SparkSession, inbox: str, schema: str, **options) -> DataFrame:
+    """The Parquet files that land below ``inbox``, with options such as ``maxBytesPerTrigger``."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(inbox)
 
 
 def thin_out(stream: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:

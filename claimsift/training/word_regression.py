@@ -7,148 +7,44 @@ pass then needs no shuffle of the rows. Usually these are all the words. Any oth
 weights in a table and are fitted by joins, in turn with the common words until neither part
 moves. Being rare, they make no hot keys, and they affect each other so little that few turns do.
 
-Spark ML's logistic regression has the same objective, but it rescales features internally, which
-slows its convergence ever more as words get rarer.
+Spark ML's logistic regression has the same objective, but it keeps all weights in one array, and
+it rescales features internally, which conditions the problem worse the rarer words get.
 """
 
-from collections.abc import Callable, Iterator
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.cluster.workspace import checkpoint
-from claimsift.functions.arrays import (
-    gather_sum,
-    list_items,
-    list_lengths,
-    lists_from_matrix,
-    log_softmax,
-    loss_gradient,
-)
-from claimsift.functions.words import first_words, look_up
-from claimsift.models.words import MAX_BROADCAST_WEIGHTS, WordModel, vector_sum, weights_table
+from claimsift.cluster.sizing import shuffle_partitions
+from claimsift.functions.words import first_words
+from claimsift.models.words import MAX_BROADCAST_WEIGHTS, WordModel
 from claimsift.operators.labeled import class_counts, class_position
-from claimsift.training import lbfgs
+from claimsift.training.common_words import CommonWords
+from claimsift.training.rare_words import RareWords
 from claimsift.training.shards import Shards, shard_count
 from claimsift.training.vocabulary import frequent_words
 
 _MAX_TURNS = 500
 
 
-def _no_logits() -> Column:
-    """Empty rather than null: Arrow takes quadratic time to write a long run of null arrays."""
-    return F.array().cast("array<double>")
-
-
-def _logits(point: np.ndarray, ids: pa.Array, rare_logits: pa.Array) -> np.ndarray:
-    """``point`` holds the bias in its first row and the common words' weights below it."""
-    rows, words = list_items(ids)
-    logits = gather_sum(point[1:], words, rows, len(ids)) + point[0]
-    has_rare = list_lengths(rare_logits) > 0
-    logits[has_rare] += rare_logits.flatten().to_numpy().reshape(-1, point.shape[1])
-    return logits
-
-
-def _preconditioner(word_shares: np.ndarray, class_shares: np.ndarray, decay: float) -> Callable:
-    """The inverse Hessian at the start, were the words independent of each other."""
-    curvature = np.outer(word_shares * (1 - word_shares), class_shares * (1 - class_shares)) + decay
-
-    def precondition(gradient: np.ndarray) -> np.ndarray:
-        words = (gradient[1:] - np.outer(word_shares, gradient[0])) / curvature
-        return np.vstack([gradient[0] / class_shares - word_shares @ words, words])
-
-    return precondition
-
-
-def _objective(shards: Shards, n_rows: int, decay: float) -> Callable:
-    """Value and gradient in the bias and the common words, at one pass over the shards each."""
-    inputs = shards.select("ids", "rare_logits", "position")
-
-    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
-        shared = inputs.rows.sparkSession.sparkContext.broadcast(np.asfortranarray(point))
-
-        def shard_sums(batches: Iterator[pa.RecordBatch]) -> dict:
-            loss, gradient = 0.0, np.zeros(shared.value.shape)
-            for ids, rare_logits, positions in (batch.columns for batch in batches):
-                logits, targets = _logits(shared.value, ids, rare_logits), positions.to_numpy()
-                loss -= log_softmax(logits)[np.arange(len(targets)), targets].sum()
-                error = loss_gradient(logits, targets)
-                gradient[0] += error.sum(axis=0)
-                gradient[1:] += gather_sum(error, *list_items(ids), len(gradient) - 1)
-            return {"gradient": gradient, "loss": loss}
-
-        sums = inputs.sum(shard_sums, {"gradient": point.shape, "loss": ()})
-        shared.destroy()
-        gradient = sums["gradient"] / n_rows
-        gradient[1:] += decay * point[1:]
-        return float(sums["loss"] / n_rows + decay / 2 * np.square(point[1:]).sum()), gradient
-
-    return evaluate
-
-
-class _RareWords:
-    """The weights of the words beyond the broadcast limit, as a table."""
-
-    def __init__(self, rows: DataFrame, common: pa.Array, n_rows: int, width: int, decay: float):
-        self.n_rows, self.width, self.decay = n_rows, width, decay
-        known = rows.sparkSession.createDataFrame(pa.table({"word": common}))
-        self.uses = checkpoint(
-            rows.select("example_id", F.explode("words").alias("word")).join(
-                F.broadcast(known), "word", "left_anti"
-            )
-        )
-        # Böhning's bound on the softmax Hessian gives each word a step that cannot overshoot.
-        curvature = F.sum("count") / (2 * n_rows) + decay
-        self.table = checkpoint(
-            self.uses.join(self.uses.groupBy("example_id").count(), "example_id")
-            .groupBy("word")
-            .agg((1 / curvature).alias("step"), F.lit([0.0] * width).alias("weights"))
-        )
-
-    def add_logits(self, rows: DataFrame) -> DataFrame:
-        sums = (
-            self.uses.join(self.table, "word")
-            .groupBy("example_id")
-            .agg(vector_sum("weights", self.width).alias("rare_logits"))
-        )
-        joined = rows.drop("rare_logits").join(sums, "example_id", "left")
-        return joined.withColumn("rare_logits", F.coalesce("rare_logits", _no_logits()))
-
-    def descend(self, rows: DataFrame, point: np.ndarray) -> tuple[float, float]:
-        """Take a gradient step. Returns the penalty before it, and how far any weight was off."""
-        shared = rows.sparkSession.sparkContext.broadcast(point)
-
-        @F.arrow_udf("array<double>")
-        def error(ids: pa.Array, rare_logits: pa.Array, positions: pa.Array) -> pa.Array:
-            logits = _logits(shared.value, ids, rare_logits)
-            return lists_from_matrix(loss_gradient(logits, positions.to_numpy()))
-
-        errors = rows.select("example_id", error("ids", "rare_logits", "position").alias("error"))
-        gradient = F.zip_with("error", "weights", lambda e, w: e / self.n_rows + self.decay * w)
-        sloped = checkpoint(
-            self.uses.join(errors, "example_id")
-            .groupBy("word")
-            .agg(vector_sum("error", self.width).alias("error"))
-            .join(self.table, "word")
-            .select("word", "step", "weights", gradient.alias("gradient"))
-        )
-        self.table = sloped.selectExpr(
-            "word", "step", "zip_with(weights, gradient, (w, g) -> w - step * g) as weights"
-        )
-        squares, steepest = sloped.selectExpr(
-            "sum(aggregate(weights, 0D, (total, w) -> total + w * w))",
-            "max(greatest(array_max(gradient), -array_min(gradient)))",
-        ).first()
-        return self.decay / 2 * squares, steepest / self.decay
+def _take_turns(shards: Shards, common: CommonWords, rare: RareWords, tolerance: float) -> float:
+    """Move the rare and the common weights in turn; return the objective where both rest."""
+    rare.descend(common.errors(shards.rows))
+    for _ in range(_MAX_TURNS):
+        with replace(shards, rows=rare.add_logits(shards.rows).coalesce(shards.count)) as shifted:
+            value = common.fit(shifted, tolerance)
+            penalty, distance = rare.descend(common.errors(shifted.rows))
+        if distance <= tolerance:
+            return value + penalty
+    raise RuntimeError(f"no minimum was reached in {_MAX_TURNS} turns")
 
 
 def fit_word_regression(
     labeled: DataFrame,
     max_words: int,
     decay: float,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-8,
     max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS,
 ) -> tuple[WordModel, float]:
     """The model at the minimum, on the distinct words of each text, and the objective there."""
@@ -157,7 +53,7 @@ def fit_word_regression(
     if not counts or decay <= 0:
         raise ValueError("a unique minimum needs labelled rows and a positive decay")
     classes, n_rows = list(counts), sum(counts.values())
-    n_shards = shard_count(n_rows)
+    n_shards = min(shard_count(n_rows), shuffle_partitions(spark))
     worded = labeled.repartition(n_shards, "example_id").select(
         "example_id",
         class_position(F.col("target_class"), classes).alias("position"),
@@ -165,40 +61,14 @@ def fit_word_regression(
     )
     with Shards(worded, n_shards):
         vocabulary, is_whole = frequent_words(worded, max_broadcast_weights // len(classes))
-        common = vocabulary["word"].combine_chunks()
-        class_shares = np.array(list(counts.values())) / n_rows
-        precondition = _preconditioner(vocabulary["count"].to_numpy() / n_rows, class_shares, decay)
-
-        def fit_common(shards: Shards, start: np.ndarray) -> tuple[np.ndarray, float]:
-            return lbfgs.minimize(_objective(shards, n_rows, decay), start, precondition, tolerance)
-
-        point = np.vstack([np.log(class_shares), np.zeros((len(common), len(classes)))])
-        with Shards(_with_ids(worded, common, max_words), n_shards) as shards:
-            point, objective = fit_common(shards, point)
-            rare = None if is_whole else _RareWords(worded, common, n_rows, len(classes), decay)
-            if rare:
-                point, objective = _take_turns(shards, rare, fit_common, point, tolerance)
-    weights = weights_table(spark, common, point[1:])
-    if rare:
-        weights = weights.unionByName(rare.table.drop("step"))
-    model = WordModel(weights, point[0].tolist(), max_words, True, classes, max_broadcast_weights)
-    return model, objective
-
-
-def _with_ids(worded: DataFrame, common: pa.Array, max_words: int) -> DataFrame:
-    known = worded.sparkSession.sparkContext.broadcast(common)
-    ids = F.arrow_udf(lambda words: look_up(words, known.value, max_words, False), "array<int>")
-    return worded.withColumns({"ids": ids("words"), "rare_logits": _no_logits()}).drop("words")
-
-
-def _take_turns(
-    shards: Shards, rare: _RareWords, fit_common: Callable, point: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, float]:
-    rare.descend(shards.rows, point)
-    for _ in range(_MAX_TURNS):
-        with Shards(rare.add_logits(shards.rows).coalesce(shards.count), shards.count) as shifted:
-            point, value = fit_common(shifted, point)
-            penalty, distance = rare.descend(shifted.rows, point)
-        if distance <= tolerance:
-            return point, value + penalty
-    raise RuntimeError(f"no minimum was reached in {_MAX_TURNS} turns")
+        common = CommonWords(vocabulary, list(counts.values()), decay)
+        with Shards(common.encode(worded, max_words), n_shards) as shards:
+            objective = common.fit(shards, tolerance)
+            if is_whole:
+                weights = common.table(spark)
+            else:
+                rare = RareWords(worded, common.words, n_rows, len(classes), decay)
+                objective = _take_turns(shards, common, rare, tolerance)
+                weights = common.table(spark).unionByName(rare.table.drop("step"))
+    model = WordModel(weights, common.bias, max_words, distinct=True, classes=classes)
+    return replace(model, max_broadcast_weights=max_broadcast_weights), objective

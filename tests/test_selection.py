@@ -67,10 +67,12 @@ def test_tuning_tests_only_the_lowest_validation_loss(spark, data_dir):
 def test_a_tuned_run_equals_the_same_run_alone(spark, short_run, registry, folder):
     variants = [{"max_length": 8}, {"max_length": 64}]
     summary = selection.tune(spark, short_run, variants, registry, folder).collect()
+    assert selection.tune(spark, short_run, variants, registry, folder).collect() == summary
     runs = [TrainingRun(spark, f"{folder}/run-{number}") for number in (1, 2)]
     assert [run.model_uri is not None for run in runs] == [row.chosen for row in summary]
     alone = run_training(spark, replace(short_run, max_length=8), registry, f"{folder}/alone")
     assert runs[0].progress.metrics == pytest.approx(alone.progress.metrics)
+    assert alone.model_uri == "models:/hazard/2"
     with pytest.raises(ValueError, match="seed"):
         selection.tune(spark, short_run, [{"seed": 1}], registry, f"{folder}/refused")
 

@@ -93,7 +93,7 @@ def test_the_reloaded_model_reproduces_the_logged_metrics(trained):
 def test_unusable_rows_are_set_aside(spark, trained, data_dir):
     run, _ = trained
     n_unusable = len(stored_records(data_dir, "labeled_texts")) - len(usable_examples(data_dir))
-    (rejected,) = Path(run.log.folder).glob("rejected-*")
+    (rejected,) = Path(run.log.folder).glob("data-*/rejected")
     assert spark.read.parquet(str(rejected)).count() == n_unusable
 
 
@@ -168,7 +168,9 @@ def test_another_table_trains_by_settings_alone(spark, data_dir):
     assert share_right(rows, split="test") >= 0.95
 
 
-@pytest.mark.parametrize("name", ["num_epochs", "patience", "batch_size", "max_length"])
+@pytest.mark.parametrize(
+    "name", ["num_epochs", "patience", "batch_size", "max_length", "train_share"]
+)
 def test_impossible_settings_are_refused(name):
     with pytest.raises(ValueError, match=name):
         TrainingSettings(table="any", **{name: 0})

@@ -57,6 +57,12 @@ def history(spark, scored, folder):
     return lambda: PredictionHistory(spark, folder)
 
 
+def test_a_history_starts_as_an_exact_copy(spark, odd_dir, folder):
+    scored = load(spark, odd_dir, "scored_claims")
+    PredictionHistory(spark, folder).start_from(scored)
+    assert_same_rows(records(PredictionHistory(spark, folder).read()), records(scored))
+
+
 def test_a_stopped_day_leaves_nothing_and_finished_days_are_skipped(history, claims, scorer):
     old_files = set(history().read().inputFiles())
     assert history().score_days(claims, scorer, DAYS[:1]) == DAYS[:1]
