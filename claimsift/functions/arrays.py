@@ -46,8 +46,9 @@ def gather_sum(table: np.ndarray, sources: np.ndarray, targets: np.ndarray, size
     sources, targets = sources.astype(np.intp, copy=False), targets.astype(np.intp, copy=False)
     width = table.shape[1]
     if len(sources) * width <= _CACHE_SIZED:
-        cells = (targets[:, None] * width + np.arange(width)).ravel()
-        sums = np.bincount(cells, table[sources].ravel(), size * width).reshape(size, width)
+        # A mini-batch is so small that the calls cost more than the work, so make just one.
+        cells, values = targets[:, None] * width + np.arange(width), table.take(sources, axis=0)
+        sums = np.bincount(cells.ravel(), values.ravel(), size * width).reshape(size, width)
     else:
         sums = np.stack([np.bincount(targets, column.take(sources), size) for column in table.T], 1)
     return sums.astype(np.float64, copy=False)

@@ -157,20 +157,10 @@ def token_count(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Co
     return F.arrow_udf(lambda texts: encode(texts).value_lengths(), "int")(text)
 
 
-def input_ids(ids: Column, vocabulary: Vocabulary, max_length: int) -> Column:
-    """The start token, the ids that fit, the end token, then padding up to the limit."""
-    padding = F.array_repeat(F.lit(vocabulary.pad_id), text_room(max_length))
-    framed = F.concat(
-        F.array(F.lit(vocabulary.start_id)),
-        F.slice(ids, 1, text_room(max_length)),
-        F.array(F.lit(vocabulary.end_id)),
-        padding,
-    )
-    return F.slice(framed, 1, max_length)
-
-
-def attention_mask(n_tokens: Column, max_length: int) -> Column:
-    """1 for each real token of ``input_ids`` and 0 for its padding."""
-    ones_then_zeros = F.concat(*(F.array_repeat(F.lit(bit), max_length) for bit in (1, 0)))
-    n_padding = F.greatest(text_room(max_length) - n_tokens, F.lit(0))
-    return F.when(n_tokens.isNotNull(), F.slice(ones_then_zeros, n_padding + 1, max_length))
+def framed(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The ids between the start and the end token."""
+    return F.concat(F.lit([vocabulary.start_id]), ids, F.lit([vocabulary.end_id]))
+
+
+def padded(values: Column, filler: int, n_missing: Column) -> Column:
+    return F.concat(values, F.array_repeat(F.lit(filler), n_missing))

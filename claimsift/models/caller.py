@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.predictions import decode_answer
-from claimsift.models.base import TextModel
+from claimsift.operators.model_api import TextModel
 
 Classify = Callable[[list[str]], Sequence[Mapping]]
 

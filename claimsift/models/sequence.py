@@ -13,9 +13,9 @@ from claimsift.cluster import files
 from claimsift.functions.arrays import lists_from_matrix
 from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.functions.words import WordReader
-from claimsift.models.base import LogitModel
 from claimsift.models.encoder import EncoderNetwork
 from claimsift.models.linear import LinearNetwork
+from claimsift.operators.model_api import LogitModel
 
 Weights = dict[str, np.ndarray]
 

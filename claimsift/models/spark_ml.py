@@ -8,7 +8,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.models.base import LogitModel
+from claimsift.operators.model_api import LogitModel
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from claimsift.cluster.sizing import collect_if_small
 from claimsift.functions.arrays import lists_from_matrix
 from claimsift.functions.words import WordReader, first_words
-from claimsift.models.base import LogitModel
 from claimsift.models.linear import LinearNetwork
 from claimsift.models.sequence import SequenceModel
 from claimsift.operators.joins import salted_join
+from claimsift.operators.model_api import LogitModel
 
 MAX_BROADCAST_WEIGHTS = 4_000_000
 WEIGHTS_SCHEMA = "word string, weights array<double>"

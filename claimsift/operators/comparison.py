@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.predictions import FALLBACK_LABEL
-from claimsift.models.base import LogitModel, TextModel
 from claimsift.operators.claims import REVISION_KEY, latest_revisions
 from claimsift.operators.metrics import class_scores, confusion_counts, share_within
+from claimsift.operators.model_api import LogitModel, TextModel
 from claimsift.operators.scoring import score_text
 from claimsift.operators.softmax import evaluate_logits
 from claimsift.operators.splitting import DEFAULT_SEED, sample_keys

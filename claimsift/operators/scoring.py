@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from claimsift.functions.columns import require_column
 from claimsift.functions.predictions import FALLBACK_LABEL, guard_prediction, round_score
-from claimsift.models.base import TextModel
+from claimsift.operators.model_api import TextModel
 
 DEFAULT_LOOKBACK_DAYS = 7
 

@@ -49,9 +49,10 @@ def _lowest_points(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rising = chebyshev.chebval(middle, slope, tensor=False) > 0
         low, high = np.where(rising, low, middle), np.where(rising, middle, high)
     value = chebyshev.chebval(low, series, tensor=False)
-    # A gain within the interpolation error is no reason to leave a measured point.
-    gains = value < curves.min(axis=1) - 1e-11 * curves.max(axis=1) - abs(series[-8:]).sum(axis=0)
-    return np.where(gains, low, _POINTS[best]), np.where(gains, value, curves.min(axis=1))
+    # A curve that flattens out towards an end has its minimum there, whatever the noise says.
+    noise = 1e-13 * curves.max(axis=1) + abs(series[-8:]).sum(axis=0)
+    at_end = (abs(_POINTS[best]) == 1) & (value > curves.min(axis=1) - noise)
+    return np.where(at_end, _POINTS[best], low), np.where(at_end, curves.min(axis=1), value)
 
 
 def best_temperature(

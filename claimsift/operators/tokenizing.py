@@ -10,20 +10,27 @@ from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, Vocabulary
 
 
 def tokenize(
-    rows: DataFrame, text_col: str, vocabulary: Vocabulary, max_length: int = DEFAULT_MAX_LENGTH
+    rows: DataFrame,
+    text_col: str,
+    vocabulary: Vocabulary,
+    max_length: int = DEFAULT_MAX_LENGTH,
+    truncation: bool = True,
+    padding: bool = True,
 ) -> DataFrame:
-    """Add fixed-length ``input_ids`` and ``attention_mask``, ``n_tokens`` and ``truncated``.
+    """Add ``input_ids`` and ``attention_mask``, cut and padded on the right to ``max_length``.
 
-    ``n_tokens`` counts the whole text. Null text gives nulls. Padding is added in the JVM, so only
-    real tokens come back from Python.
+    Also adds ``n_tokens``, which counts the whole text, and ``truncated``. Null text gives nulls.
+    Padding is added in the JVM, so only real tokens come back from Python.
     """
-    ids = F.col("_ids")
-    n_tokens = F.array_size(ids)
+    ids, room = F.col("_ids"), tokens.text_room(max_length)
+    kept = F.slice(ids, 1, room) if truncation else ids
+    real = tokens.framed(kept, vocabulary)
+    n_missing = max_length - F.array_size(real) if padding else F.lit(0)
     encoding = {
-        "input_ids": tokens.input_ids(ids, vocabulary, max_length),
-        "attention_mask": tokens.attention_mask(n_tokens, max_length),
-        "n_tokens": n_tokens,
-        "truncated": n_tokens > tokens.text_room(max_length),
+        "input_ids": tokens.padded(real, vocabulary.pad_id, n_missing),
+        "attention_mask": tokens.padded(F.array_repeat(F.lit(1), F.array_size(real)), 0, n_missing),
+        "n_tokens": F.array_size(ids),
+        "truncated": F.array_size(ids) > F.array_size(kept),
     }
     all_ids = tokens.token_ids(rows.sparkSession, F.col(text_col), vocabulary)
     return rows.withColumn("_ids", all_ids).withColumns(encoding).drop("_ids")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.models.base import TextModel
+from claimsift.operators.model_api import TextModel
 from claimsift.operators.scoring import (
     DEFAULT_LOOKBACK_DAYS,
     DEFAULT_OUTPUT,

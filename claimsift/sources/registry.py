@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from claimsift.cluster import files
 from claimsift.functions.words import WordReader
-from claimsift.models.base import LogitModel
 from claimsift.models.sequence import SequenceModel
 from claimsift.models.spark_ml import SparkMLModel
 from claimsift.models.words import WordModel
+from claimsift.operators.model_api import LogitModel
 from claimsift.sources import tables
 
 URI_SCHEME = "models:/"

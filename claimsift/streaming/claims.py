@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.models.base import TextModel
 from claimsift.operators.claims import REVISION_KEY
+from claimsift.operators.model_api import TextModel
 from claimsift.operators.replies import timely_replies
 from claimsift.operators.scoring import score_text
 from claimsift.plans.current import CurrentPredictions

@@ -23,6 +23,7 @@ from claimsift.sources.keyed import KeyedTable
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.runtime import StreamJob, drop_copies, refresh_by_partition, thin_out
 
+_LOGGED = ("log_id", "step", "metric_value")
 _RUN_STATE = "n_steps int, last_step int, best_val_loss double, stale_steps int, stopped boolean"
 _RUN_COLUMNS = ["run_id", "n_steps", "last_step", "best_val_loss", "stale_steps", "stopped"]
 
@@ -47,12 +48,14 @@ def track_epoch_metrics(outputs: DataFrame, folder: str, n_buckets: int | None =
     return refresh_by_partition(totals, "bucket", metrics, folder)
 
 
-def _first_logged(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """Each step's earliest row, in log order. Later ones can never count, so none are held."""
-    firsts = None
+def _first_logged(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, float]]:
+    """Each step's earliest log id and loss, in log order. Its later rows can never count."""
+    firsts = {}
     for chunk in chunks:
-        firsts = pd.concat([firsts, chunk]).sort_values("log_id").drop_duplicates("step")
-    return firsts
+        for log_id, step, loss in zip(*(chunk[name].tolist() for name in _LOGGED)):
+            if step not in firsts or log_id < firsts[step][0]:
+                firsts[step] = log_id, step, loss
+    return sorted(firsts.values())
 
 
 def _signals(spark: SparkSession, folder: str) -> VersionedTable:
@@ -76,8 +79,7 @@ def watch_for_stops(
     def follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         before = state.get if state.exists else (0, None, math.inf, 0, False)
         n_steps, last_step, best, stale, stopped = before
-        rows = _first_logged(chunks)
-        for step, loss in zip(rows["step"].tolist(), rows["metric_value"].tolist()):
+        for _, step, loss in _first_logged(chunks):
             if not stopped and (n_steps == 0 or step > last_step):
                 best, stale = (loss, 0) if loss < best else (best, stale + 1)
                 n_steps, last_step, stopped = n_steps + 1, step, stale >= patience
@@ -103,7 +105,7 @@ def watch_for_stops(
         finally:
             changed.unpersist()
 
-    losses = log.where("metric_key = 'val_loss'").select("run_id", "log_id", "step", "metric_value")
+    losses = log.where("metric_key = 'val_loss'").select("run_id", *_LOGGED)
     states = (
         thin_out(losses, ["run_id", "step"], order="log_id")
         .groupBy("run_id")

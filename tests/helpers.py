@@ -4,7 +4,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from claimsift.functions.tokens import default_vocabulary
@@ -80,3 +80,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all cached blocks and shuffle outputs, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -98,3 +98,15 @@ def test_tokens_are_framed_cut_and_padded(spark):
         ([50257, 64, 275, 269, 288, 50258], [1, 1, 1, 1, 1, 1], 7, True),
         (None, None, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    "options, lengths, truncated",
+    [({"padding": False}, [3, 5], [False, True]), ({"truncation": False}, [5, 6], [False, False])],
+)
+def test_cutting_and_padding_can_be_turned_off(spark, options, lengths, truncated):
+    texts = spark.createDataFrame(["a", "a b c d"], "string")
+    rows = tokenize(texts, "value", default_vocabulary(), max_length=5, **options).collect()
+    assert [len(row.input_ids) for row in rows] == lengths
+    assert [len(row.attention_mask) for row in rows] == lengths
+    assert [row.truncated for row in rows] == truncated

@@ -12,6 +12,7 @@ from claimsift.queries import datasets
 from tests.helpers import (
     assert_same_rows,
     default_split_sizes,
+    lose_executor_data,
     records,
     stored_records,
     usable_examples,
@@ -117,4 +118,5 @@ def test_ranking_by_ranges_equals_one_window(spark):
     )
     window = F.row_number().over(Window.partitionBy("kind").orderBy("loss", "id"))
     ranked = rank_rows(rows, ["kind"], ["loss", "id"]).withColumn("expected", window)
+    lose_executor_data(spark)
     assert ranked.where("place = expected").count() == 200_000

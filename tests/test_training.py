@@ -12,7 +12,7 @@ from claimsift.cli import main
 from claimsift.operators import metrics
 from claimsift.operators.batching import assign_batches
 from claimsift.operators.comparison import evaluate_model
-from claimsift.plans.training import TrainingRun, run_training
+from claimsift.plans.training import TrainingRun, run_training, start_run
 from claimsift.plans.training_setup import TrainingSettings
 from claimsift.queries import training
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
@@ -22,6 +22,7 @@ from claimsift.training.shards import Shards
 from tests.helpers import (
     assert_same_rows,
     default_split_sizes,
+    lose_executor_data,
     records,
     run_sql,
     share_right,
@@ -123,6 +124,16 @@ def test_a_run_survives_crashes_between_its_writes(spark, trained, registry, fol
         run_training(spark, replace(unbroken.settings, seed=1), registry, folder)
 
 
+def test_losing_executors_between_epochs_changes_nothing(spark, trained, registry, folder):
+    unbroken, _ = trained
+    run = start_run(spark, unbroken.settings, registry, folder)
+    with run.shards() as shards:
+        while not run.is_fitted:
+            run.fit(shards, epoch_budget=2)
+            lose_executor_data(spark)
+    assert_same_weights(unbroken, run)
+
+
 def test_neither_test_classes_nor_layout_influence_the_model(spark, trained, registry, folder):
     run, _ = trained
     wrong = F.expr("if(split = 'test', (target_class + 3) % 8, target_class)")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.functions.predictions import prediction
-from claimsift.models.base import TextModel
+from claimsift.operators.model_api import TextModel
 from claimsift.plans.backfill import Backfill
 from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.history import PredictionHistory
