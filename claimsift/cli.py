@@ -1,10 +1,11 @@
-"""The command line: ``prepare``, ``train`` and ``score``, with one option per setting."""
+"""The command line: the three main jobs, with one option per setting, and the queries."""
 
 import argparse
 import dataclasses
+import importlib
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,12 @@ from claimsift.plans.scoring import ScoringSettings, run_scoring
 from claimsift.plans.training import run_training
 from claimsift.plans.training_setup import TrainingSettings
 from claimsift.sources.registry import ModelRegistry
+from claimsift.sources.tables import create_table
 
 
-def _add_command(commands, name: str, summary: str, settings: type) -> argparse.ArgumentParser:
-    command = commands.add_parser(name, help=summary, description=settings.__doc__)
-    command.set_defaults(settings_type=settings)
-    for field in dataclasses.fields(settings):
+def _add_settings(command: argparse.ArgumentParser, settings_type: type) -> None:
+    command.description = settings_type.__doc__
+    for field in dataclasses.fields(settings_type):
         option = "--" + field.name.replace("_", "-")
         kind = (*typing.get_args(field.type), field.type)[0]
         parse = date.fromisoformat if kind is date else kind
@@ -29,35 +30,75 @@ def _add_command(commands, name: str, summary: str, settings: type) -> argparse.
             command.add_argument(option, type=parse, required=True)
         else:
             command.add_argument(option, type=parse, default=field.default, help="[%(default)s]")
-    return command
+
+
+def _settings(options: argparse.Namespace, settings_type: type):
+    names = [field.name for field in dataclasses.fields(settings_type)]
+    return settings_type(**{name: getattr(options, name) for name in names})
+
+
+def _find_query(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"claimsift.queries.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    store_encoded_splits(spark, _settings(options, DatasetSettings), options.folder)
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = _settings(options, TrainingSettings)
+    registry = ModelRegistry(spark, options.registry)
+    run = run_training(spark, settings, registry, options.folder, options.epoch_budget)
+    print(run.model_uri or f"paused after epoch {run.progress.step}")
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_scoring(spark, _settings(options, ScoringSettings), ModelRegistry(spark, options.registry))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = options.name(spark, options.data_dir)
+    if options.output_table:
+        create_table(result, options.output_table)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimsift")
     commands = parser.add_subparsers(dest="command", required=True)
-    prepare = _add_command(commands, "prepare", "store split and encoded sets", DatasetSettings)
+
+    prepare = commands.add_parser("prepare", help="store split and encoded sets")
     prepare.add_argument("--folder", required=True, help="a new folder for the sets")
-    train = _add_command(commands, "train", "train, test and register a model", TrainingSettings)
+    prepare.set_defaults(job=_prepare)
+    _add_settings(prepare, DatasetSettings)
+
+    train = commands.add_parser("train", help="train, test and register a model")
+    train.add_argument("--registry", required=True, help="the model registry's folder")
     train.add_argument("--folder", required=True, help="the run's folder; a stopped run goes on")
     train.add_argument("--epoch-budget", type=int, help="pause after this many more epochs")
-    score = _add_command(commands, "score", "score recent rows and append them", ScoringSettings)
-    for command in (train, score):
-        command.add_argument("--registry", required=True, help="the model registry's folder")
+    train.set_defaults(job=_train)
+    _add_settings(train, TrainingSettings)
+
+    score = commands.add_parser("score", help="score recent rows and append them")
+    score.add_argument("--registry", required=True, help="the model registry's folder")
+    score.set_defaults(job=_score)
+    _add_settings(score, ScoringSettings)
+
+    query = commands.add_parser("query", help="run a ready-made query")
+    query.add_argument("name", type=_find_query, help="for example monitoring.hazard_spikes")
+    query.add_argument("--data-dir", required=True, help="the folder of the warranty tables")
+    query.add_argument("--output-table", help="a new table; without one, some rows are shown")
+    query.set_defaults(job=_query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    names = [field.name for field in dataclasses.fields(options.settings_type)]
-    settings = options.settings_type(**{name: getattr(options, name) for name in names})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimsift").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"claimsift {options.command}").getOrCreate()
-    if options.command == "prepare":
-        store_encoded_splits(spark, settings, options.folder)
-    elif options.command == "train":
-        registry = ModelRegistry(spark, options.registry)
-        run = run_training(spark, settings, registry, options.folder, options.epoch_budget)
-        print(run.model_uri or f"paused after epoch {run.progress.step}")
-    else:
-        run_scoring(spark, settings, ModelRegistry(spark, options.registry))
+    options.job(SparkSession.builder.appName(f"claimsift {options.command}").getOrCreate(), options)

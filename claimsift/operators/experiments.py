@@ -33,21 +33,19 @@ def metrics_by_step(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 def loss_progress(log: DataFrame) -> DataFrame:
     """For each validated step: the best loss so far, its step, and the steps gone by since."""
     run = Window.partitionBy("run_id").orderBy("step")
-    earlier = run.rowsBetween(Window.unboundedPreceding, -1)
-    best_before = F.least(F.min("val_loss").over(earlier), F.lit(float("inf")))
-
-    def at_last_improvement(name: str) -> Column:
-        return F.last(F.when(F.col("improved"), F.col(name)), ignorenulls=True).over(run)
-
+    # Of equal losses the earliest is the least, so only a strictly lower one becomes the best.
+    candidate = F.when(F.col("val_loss") < float("inf"), F.struct("val_loss", "nth", "step"))
     return (
         metrics_by_step(log, ["val_loss"])
-        .withColumns({"nth": F.row_number().over(run), "improved": F.col("val_loss") < best_before})
-        .withColumns(
-            {
-                "best_step": at_last_improvement("step"),
-                "best_val_loss": at_last_improvement("val_loss"),
-                "stale_steps": F.col("nth") - F.zeroifnull(at_last_improvement("nth")),
-            }
+        .withColumn("nth", F.row_number().over(run))
+        .withColumn("best", F.min(candidate).over(run))
+        .selectExpr(
+            "run_id",
+            "step",
+            "nth",
+            "best.step as best_step",
+            "best.val_loss as best_val_loss",
+            "nth - zeroifnull(best.nth) as stale_steps",
         )
     )
 
@@ -55,7 +53,7 @@ def loss_progress(log: DataFrame) -> DataFrame:
 def _outcomes(progress: DataFrame) -> DataFrame:
     """Per run and ``patience``: its state at the ``stop``, if there is one, and at the ``end``."""
     state = F.struct("nth", "step", "best_step", "best_val_loss")
-    exhausted = ~F.col("improved") & (F.col("stale_steps") >= F.col("patience"))
+    exhausted = F.col("stale_steps") >= F.greatest("patience", F.lit(1))
     return progress.groupBy("run_id", "patience").agg(
         F.min(F.when(exhausted, state)).alias("stop"), F.max(state).alias("end")
     )

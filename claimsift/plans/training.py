@@ -129,7 +129,8 @@ class TrainingRun:
         return accuracy
 
     def register(self, registry: ModelRegistry) -> None:
-        uri = registry.register(self.settings.model_name, self.model, self.run_id)
+        origin = {"run_folder": self.log.folder, "class_names": self.dataset.class_names}
+        uri = registry.register(self.settings.model_name, self.model, self.run_id, **origin)
         self.log.write("registered", {"model_uri": uri})
         logger.info("%s is registered as %s", self.run_name, uri)
 

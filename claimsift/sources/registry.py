@@ -70,16 +70,17 @@ class ModelRegistry:
             for uri, bias, max_words in versions.select("model_uri", "bias", "max_words").collect()
         }
 
-    def register(self, name: str, model: LogitModel, run_id: str | None = None) -> str:
+    def register(self, name: str, model: LogitModel, run_id: str | None = None, **origin) -> str:
         """Store a model as the next free version of ``name`` and return its URI.
 
         A run that has already registered a model gets that URI back, so it can safely try again.
+        Keywords are kept as the version's ``origin``.
         """
         if run_id and (known := self._registered_by(name, run_id)):
             return known
         if isinstance(model, SequenceModel) and isinstance(model.reader, WordReader):
             model = WordModel.from_memory(self.spark, model)
-        uri = self._reserve(name, run_id)
+        uri = self._reserve(name, {"run_id": run_id, **origin})
         if isinstance(model, WordModel) and not model.distinct and model.classes is None:
             self._append_rows(uri, model)
         else:
@@ -88,6 +89,10 @@ class ModelRegistry:
             files.write_json(self.spark, f"{folder}/model.json", description)
         return uri
 
+    def origin(self, uri: str) -> dict:
+        """What was recorded about a version when it was registered."""
+        return files.read_json(self.spark, f"{self._folder(self.resolve(uri))}/origin.json")
+
     def copy_tables_to(self, root: str) -> "ModelRegistry":
         """A new registry that starts with this one's word models."""
         for table in (_WEIGHTS, _VERSIONS):
@@ -123,23 +128,19 @@ class ModelRegistry:
         entries = files.list_names(self.spark, f"{self.root}/{name}")
         return [model_uri(name, entry) for entry in entries if entry.isdigit()]
 
-    def _reserve(self, name: str, run_id: str | None) -> str:
+    def _reserve(self, name: str, origin: dict) -> str:
         """Take a version number. One that an unfinished registration took is never used again."""
         prefix = model_uri(name, "")
         taken = [uri.removeprefix(prefix) for uri in (*self._reserved(name), *self.word_models())]
         uri = model_uri(name, max((int(n) for n in taken if n.isdigit()), default=0) + 1)
-        files.write_json(self.spark, f"{self._folder(uri)}/origin.json", {"run_id": run_id})
+        files.write_json(self.spark, f"{self._folder(uri)}/origin.json", origin)
         return uri
 
     def _registered_by(self, name: str, run_id: str) -> str | None:
         for uri in self._reserved(name):
-            folder = self._folder(uri)
-            stored = files.list_names(self.spark, folder)
-            if "origin.json" not in stored:
-                continue
-            if files.read_json(self.spark, f"{folder}/origin.json")["run_id"] != run_id:
-                continue
-            if "model.json" in stored or self.word_models(uri):
+            stored = files.list_names(self.spark, self._folder(uri))
+            is_own = "origin.json" in stored and self.origin(uri)["run_id"] == run_id
+            if is_own and ("model.json" in stored or self.word_models(uri)):
                 return uri
         return None
 

@@ -4,12 +4,14 @@ No job uses a watermark, because a row must count however late it comes. Their s
 grows with the number of distinct keys, and is kept on disk in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.cluster.sizing import shuffle_partitions
@@ -34,16 +36,18 @@ def thin_out(stream: DataFrame, keys: Sequence[str], order: str | None = None) -
     """Keep each key's first row, by ``order``, within every Arrow batch.
 
     Stateful operators have no partial step, and would send every row of a hot key to one task.
+    Only the keys cross to Python.
     """
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.sort_by(order) if order else batch
-            numbered = pa.table({key: rows[key] for key in keys} | {"n": np.arange(len(rows))})
-            kept = numbered.group_by(keys, use_threads=False).aggregate([("n", "min")])
-            yield rows.take(kept["n_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(batch: pa.Array) -> pa.Array:
+        numbers = pa.array(np.arange(len(batch)))
+        rows = pa.Table.from_struct_array(batch).append_column("_n", numbers)
+        groups = (rows.sort_by(order) if order else rows).group_by(keys, use_threads=False)
+        return pc.is_in(numbers, groups.aggregate([("_n", "first")])["_n_first"].combine_chunks())
 
-    return stream.mapInArrow(firsts, stream.schema)
+    compared = [*keys, order] if order else keys
+    return stream.where(is_first.asNondeterministic()(F.struct(*compared)))
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,11 +28,15 @@ _SHUFFLE_WINDOW_ROWS = 65_536
 
 @dataclass(frozen=True, kw_only=True)
 class StepSettings:
-    """How mini-batch steps are taken. Without a ``learning_rate`` the network picks its own."""
+    """How mini-batch steps are taken, and by how many tasks.
+
+    Left unset, ``learning_rate`` is the network's choice and ``n_shards`` grows with the table.
+    """
 
     batch_size: int = DEFAULT_BATCH_SIZE
     learning_rate: float | None = None
     weight_decay: float = 0.01
+    n_shards: int | None = None
     seed: int = DEFAULT_SEED
 
 
@@ -40,7 +44,7 @@ def shard_examples(
     examples: DataFrame, n_rows: int, model: SequenceModel, settings: StepSettings
 ) -> Shards:
     """Shuffle split examples into shards, and replace each ``text`` by the model's ``ids``."""
-    count = shard_count(n_rows)
+    count = settings.n_shards or shard_count(n_rows)
     batched = assign_batches(examples, 1, settings.batch_size, settings.seed, partitions=count)
     encoded = batched.withColumn("ids", model.ids(examples.sparkSession, F.col("text")))
     return Shards(encoded.drop("text", "epoch", "row_pos", "batch_idx"), count)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MAX_COLLECTED_NUMBERS = 4_000_000
 
 _LANES = [f"lane_{n}" for n in range(8)]
+_SLOTS_PER_BATCH = 100_000
 _SLOT_SCHEMA = ", ".join(["slot long", *(f"{lane} double" for lane in _LANES)])
 
 
@@ -65,9 +66,11 @@ class Shards:
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             arrays = compute(batches)
             slots = np.zeros((n_slots, len(_LANES)))
-            slots.ravel()[: borders[-1]] = np.concatenate([np.ravel(arrays[n]) for n in shapes])
+            for name, start, end in zip(shapes, borders, borders[1:]):
+                slots.ravel()[start:end] = np.ravel(arrays[name])
             used = np.flatnonzero(slots.any(axis=1))
-            yield pa.record_batch([used, *slots[used].T], names=["slot", *_LANES])
+            for some in np.array_split(used, len(used) // _SLOTS_PER_BATCH + 1):
+                yield pa.record_batch([some, *slots[some].T], names=["slot", *_LANES])
 
         partial = self.rows.mapInArrow(emit, _SLOT_SCHEMA)
         if self.count * borders[-1] > max_collected:

@@ -54,7 +54,8 @@ def test_each_revision_is_scored_once_with_all_its_columns(spark, feed, scorer,
     settings = spark.conf.getAll
     job = claims.score_arrivals(feed.stream("claims"), scorer, RUN_DATE, folder)
     feed.check(job, streams_sql.SCORES_OF_ALL_REVISIONS)
-    assert job.read().dtypes == load(spark, feed.tables, "scored_claims").dtypes
+    in_one_batch = scorer.score(load(spark, feed.tables, "claims").distinct(), RUN_DATE)
+    assert_same_rows(records(job.read()), records(in_one_batch))
     assert list(Path(folder, "progress", "state").rglob("*.changelog"))
     assert spark.conf.getAll == settings
 
@@ -84,3 +85,16 @@ def test_each_stopped_run_is_signalled_once(spark, feed, folder):
     feed.check(job, streams_sql.RUN_STATES)
     stopped = job.read().where("stopped").selectExpr("run_id", "last_step", "'no_improvement'")
     assert sorted(training.stop_signals(spark, folder).collect()) == sorted(stopped.collect()) != []
+
+
+def test_a_job_that_keeps_running_takes_each_delivery_as_it_comes(feed, scorer, folder):
+    job = claims.count_hazards(feed.stream("claims"), scorer.model, folder, window_days=1)
+    query, totals = job.start(processingTime="100 milliseconds"), []
+    try:
+        for _ in zip(*feed.deliveries):
+            query.processAllAvailable()
+            totals.append(sum(row.n_revisions for row in job.read().collect()))
+    finally:
+        query.stop()
+    dated = run_sql(feed.tables, "select distinct * from claims where rec_create_date is not null")
+    assert 0 < totals[0] < totals[1] == len(dated)

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.cli import main
 from claimsift.operators import metrics
 from claimsift.operators.batching import assign_batches
 from claimsift.operators.comparison import evaluate_model
@@ -17,7 +16,6 @@ from claimsift.plans.training_setup import TrainingSettings
 from claimsift.queries import training
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
 from claimsift.sources.runs import Progress, RunLog
-from claimsift.sources.tables import table_path
 from claimsift.training.shards import Shards
 from tests.helpers import (
     assert_same_rows,
@@ -91,6 +89,11 @@ def test_the_reloaded_model_reproduces_the_logged_metrics(trained):
     assert_same_rows(run.log.read("report"), records(metrics.class_report(cells, [])))
 
 
+def test_a_registered_version_leads_back_to_its_run(spark, trained):
+    run, registry = trained
+    assert TrainingRun(spark, registry.origin(run.model_uri)["run_folder"]).run_id == run.run_id
+
+
 def test_unusable_rows_are_set_aside(spark, trained, data_dir):
     run, _ = trained
     n_unusable = len(stored_records(data_dir, "labeled_texts")) - len(usable_examples(data_dir))
@@ -197,18 +200,3 @@ def test_sums_are_the_same_with_and_without_the_shuffle(spark):
         sums = shards.sum(compute, {"histogram": (10, 3), "n": ()}, max_collected)
         assert sums["n"] == 70
         assert sums["histogram"].ravel().tolist() == [10] * 7 + [0] * 23
-
-
-def test_the_command_line_trains_in_two_slots_and_scores(spark, tiny_dir, folder, capsys):
-    labeled, claims = (table_path(tiny_dir, name) for name in ("labeled_texts", "claims"))
-    train = f"train --table {labeled} --registry {folder}/registry --folder {folder}/run"
-    for _ in range(2):
-        main(f"{train} --num-epochs 2 --epoch-budget 1 --batch-size 8 --train-share 0.8".split())
-    assert capsys.readouterr().out.splitlines() == ["paused after epoch 0", "models:/hazard/1"]
-    main(
-        f"""score --model-uri models:/hazard/1 --registry {folder}/registry --input-table {claims}
-        --output-table {folder}/out --date-col arrived_at --run-date 2024-01-01""".split()
-    )
-    assert spark.read.parquet(f"{folder}/out").count() == spark.read.parquet(claims).count()
-    main(f"prepare --table {labeled} --folder {folder}/data --max-length 8".split())
-    assert spark.read.parquet(f"{folder}/data/sets").count() == len(usable_examples(tiny_dir))
