@@ -39,6 +39,7 @@ def rank_models(labeled: DataFrame, models: Mapping[str, LogitModel]) -> DataFra
     cells = confusion_counts(evaluated, ["model_uri"], loss_sum=F.sum("loss")).withColumn(
         "mean_loss", F.sum("loss_sum").over(model) / F.sum("n_rows").over(model)
     )
+    # This window sees one row per model.
     best_first = Window.orderBy(F.desc("accuracy"), "model_uri")
     return (
         class_scores(cells, ["model_uri", "mean_loss"])

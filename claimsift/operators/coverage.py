@@ -13,7 +13,10 @@ from claimsift.operators.scoring import DEFAULT_LOOKBACK_DAYS
 
 
 def _next_run_by_day(scored: DataFrame, first_day: Column) -> DataFrame:
-    """For each ``day`` from ``first_day`` to the last run, the first run on or after it."""
+    """For each ``day`` from ``first_day`` to the last run, the first run on or after it.
+
+    The unpartitioned window sees only one row per run date.
+    """
     runs = scored.select(F.col("rec_create_date").alias("next_run")).distinct()
     after_previous = F.date_add(F.lag("next_run").over(Window.orderBy("next_run")), 1)
     since = F.coalesce(after_previous, F.least("first_day", "next_run"))

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from claimsift.functions import tokens
 from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, Vocabulary
 
+_IDS = "_token_ids"
 
-def tokenize(
+
+def with_token_ids(rows: DataFrame, text_col: str, vocabulary: Vocabulary) -> DataFrame:
+    """The first half of ``tokenize``: Python encodes the text and returns only real tokens."""
+    return rows.withColumn(_IDS, tokens.token_ids(rows.sparkSession, F.col(text_col), vocabulary))
+
+
+def frame_token_ids(
     rows: DataFrame,
-    text_col: str,
     vocabulary: Vocabulary,
     max_length: int = DEFAULT_MAX_LENGTH,
     truncation: bool = True,
     padding: bool = True,
 ) -> DataFrame:
-    """Add ``input_ids`` and ``attention_mask``, cut and padded on the right to ``max_length``.
-
-    Also adds ``n_tokens``, which counts the whole text, and ``truncated``. Null text gives nulls.
-    Padding is added in the JVM, so only real tokens come back from Python.
-    """
-    ids, room = F.col("_ids"), tokens.text_room(max_length)
+    """The second half of ``tokenize``, in the JVM. It makes rows many times larger."""
+    ids, room = F.col(_IDS), tokens.text_room(max_length)
     kept = F.slice(ids, 1, room) if truncation else ids
     real = tokens.framed(kept, vocabulary)
     n_missing = max_length - F.array_size(real) if padding else F.lit(0)
@@ -32,8 +34,15 @@ def tokenize(
         "n_tokens": F.array_size(ids),
         "truncated": F.array_size(ids) > F.array_size(kept),
     }
-    all_ids = tokens.token_ids(rows.sparkSession, F.col(text_col), vocabulary)
-    return rows.withColumn("_ids", all_ids).withColumns(encoding).drop("_ids")
+    return rows.withColumns(encoding).drop(_IDS)
+
+
+def tokenize(rows: DataFrame, text_col: str, vocabulary: Vocabulary, **framing) -> DataFrame:
+    """Add ``input_ids`` and ``attention_mask``, cut and padded on the right as ``framing`` says.
+
+    Also adds ``n_tokens``, which counts the whole text, and ``truncated``. Null text gives nulls.
+    """
+    return frame_token_ids(with_token_ids(rows, text_col, vocabulary), vocabulary, **framing)
 
 
 def _token_counts(rows: DataFrame, text_col: str, group: str, vocabulary: Vocabulary) -> DataFrame:

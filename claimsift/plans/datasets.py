@@ -1,11 +1,12 @@
 """From a labelled table to checked, split and encoded sets."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.cluster.sizing import spread
 from claimsift.functions.columns import require_column
 from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, load_vocabulary, text_room
@@ -24,7 +25,7 @@ from claimsift.operators.splitting import (
     split_sizes,
     with_derived_key,
 )
-from claimsift.operators.tokenizing import tokenize
+from claimsift.operators.tokenizing import frame_token_ids, with_token_ids
 from claimsift.sources.tables import create_table, read_table
 
 
@@ -108,18 +109,14 @@ def quarantine(labeled: DataFrame, valid_table: str, rejected_table: str) -> Dat
     return create_table(rejected_rows(labeled, num_classes), rejected_table)
 
 
-def write_splits(
-    rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda part: part
-) -> DataFrame:
-    """Store each split, after ``finish``, as the table ``<folder>/split=<name>``; return them all.
-
-    A single partitioned write would first sort the rows, which encoding makes many times larger.
-    """
+def write_splits(rows: DataFrame, folder: str) -> DataFrame:
+    """Store each split as the table ``<folder>/split=<name>``, even if empty; return them all."""
+    spark = rows.sparkSession
+    rows.write.partitionBy("split").parquet(folder)
     for name in SPLITS:
-        part = finish(rows.where(F.col("split") == name).drop("split"))
-        part.write.parquet(f"{folder}/split={name}")
-    schema = part.withColumn("split", F.lit(name)).schema
-    return rows.sparkSession.read.schema(schema).parquet(folder)
+        if not files.exists(spark, f"{folder}/split={name}"):
+            rows.drop("split").limit(0).write.parquet(f"{folder}/split={name}")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def store_encoded_splits(spark: SparkSession, settings: DatasetSettings, folder: str) -> DataFrame:
@@ -128,13 +125,12 @@ def store_encoded_splits(spark: SparkSession, settings: DatasetSettings, folder:
     dataset = check_dataset(spark, settings, folder)
     usable = dataset.usable(spark)
     examples = draw_split(usable, settings.train_share, settings.seed).apply(usable)
-
-    def encode(part: DataFrame) -> DataFrame:
-        encoded = tokenize(part, "text", vocabulary, settings.max_length)
-        columns = ["example_id", "input_ids", "attention_mask", "target_class"]
-        return encoded.select(*columns, F.lit(dataset.num_classes).alias("num_classes"))
-
-    return write_splits(spread(examples, dataset.n_rows), f"{folder}/sets", encode)
+    encoded = with_token_ids(spread(examples, dataset.n_rows), "text", vocabulary)
+    # The write needs each task's rows sorted by split, which is far cheaper before padding.
+    framed = frame_token_ids(encoded.sortWithinPartitions("split"), vocabulary, settings.max_length)
+    columns = ["example_id", "split", "input_ids", "attention_mask", "target_class"]
+    sets = framed.select(*columns, F.lit(dataset.num_classes).alias("num_classes"))
+    return write_splits(sets, f"{folder}/sets")
 
 
 def store_keyless_splits(
