@@ -3,8 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-_CACHE_SIZED = 2**15
-
 
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one run of bytes and the offsets that delimit them. Nulls become empty."""
@@ -27,7 +25,9 @@ def list_lengths(lists: pa.ListArray) -> np.ndarray:
 
 def list_items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every item of every list."""
-    return np.arange(len(lists)).repeat(list_lengths(lists)), lists.flatten().to_numpy()
+    offsets = lists.offsets.to_numpy()
+    values = lists.values.slice(offsets[0], offsets[-1] - offsets[0]).to_numpy()
+    return np.arange(len(lists)).repeat(offsets[1:] - offsets[:-1]), values
 
 
 def lists_from_items(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
@@ -44,14 +44,8 @@ def lists_from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.L
 def gather_sum(table: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int):
     """A sparse product: adds the table's row ``sources[i]`` to the result's row ``targets[i]``."""
     sources, targets = sources.astype(np.intp, copy=False), targets.astype(np.intp, copy=False)
-    width = table.shape[1]
-    if len(sources) * width <= _CACHE_SIZED:
-        # A mini-batch is so small that the calls cost more than the work, so make just one.
-        cells, values = targets[:, None] * width + np.arange(width), table.take(sources, axis=0)
-        sums = np.bincount(cells.ravel(), values.ravel(), size * width).reshape(size, width)
-    else:
-        sums = np.stack([np.bincount(targets, column.take(sources), size) for column in table.T], 1)
-    return sums.astype(np.float64, copy=False)
+    sums = [np.bincount(targets, column.take(sources), size) for column in table.T]
+    return np.stack(sums, axis=1, dtype=np.float64)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -61,6 +55,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 def loss_gradient(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The derivative of each row's cross-entropy with respect to its logits."""
-    gradient = np.exp(log_softmax(logits))
+    gradient = np.exp(logits - logits.max(axis=1, keepdims=True))
+    gradient /= gradient.sum(axis=1, keepdims=True)
     gradient[np.arange(len(targets)), targets] -= 1
     return gradient

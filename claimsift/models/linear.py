@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from claimsift.functions.arrays import gather_sum, list_items, list_lengths, loss_gradient
+from claimsift.functions.arrays import gather_sum, list_items, loss_gradient
 
 
 @dataclass(frozen=True)
@@ -32,17 +32,19 @@ class LinearNetwork:
     def logits(self, weights: dict, sequences: pa.ListArray) -> np.ndarray:
         rows, ids = list_items(sequences)
         sums = gather_sum(weights["table"], ids, rows, len(sequences))
-        return sums * self._scale(sequences) + weights["bias"]
+        return sums * self._scale(rows, len(sequences))[:, None] + weights["bias"]
 
     def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:
-        (rows, ids), scale = list_items(sequences), self._scale(sequences)
-        logits = gather_sum(weights["table"], ids, rows, len(targets)) * scale + weights["bias"]
-        error = loss_gradient(logits, targets) / len(targets)
-        touched, slots = np.unique(ids, return_inverse=True)
-        per_id = gather_sum(error * scale, rows, slots, len(touched))
-        return {"table": (touched, per_id), "bias": (..., error.sum(axis=0))}
-
-    def _scale(self, sequences: pa.ListArray) -> np.ndarray | float:
+        """A mini-batch holds few distinct ids, so it becomes a small dense matrix over those."""
+        (rows, ids), n_rows = list_items(sequences), len(targets)
+        touched, columns = np.unique(ids, return_inverse=True)
+        cells, values = rows * len(touched) + columns, self._scale(rows, n_rows)[rows]
+        features = np.bincount(cells, values, n_rows * len(touched)).reshape(n_rows, len(touched))
+        logits = features @ weights["table"].take(touched, axis=0) + weights["bias"]
+        error = loss_gradient(logits, targets) / n_rows
+        return {"table": (touched, features.T @ error), "bias": (..., error.sum(axis=0))}
+
+    def _scale(self, rows: np.ndarray, n_rows: int) -> np.ndarray:
         if not self.normalize:
-            return 1.0
-        return 1 / np.sqrt(np.maximum(list_lengths(sequences), 1))[:, None]
+            return np.ones(n_rows)
+        return 1 / np.sqrt(np.maximum(np.bincount(rows, minlength=n_rows), 1))

@@ -4,7 +4,9 @@ No job uses a watermark, because a row must count however late it comes. Their s
 grows with the number of distinct keys, and is kept on disk in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,22 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session lacks, just while a starting query copies them."""
+    with _SETTINGS_LOCK:
+        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: str, **options) -> DataFrame:
@@ -66,19 +84,9 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, for example with ``processingTime="1 minute"``."""
-        conf = self.spark.conf
-        partitions = shuffle_partitions(self.spark)
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": partitions}
-        unset = [name for name in defaults if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, defaults[name])
-        try:
-            writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
-        finally:
-            # A started query has its own copy of the settings.
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""

@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its SQL, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimsift.queries import (
@@ -82,8 +84,25 @@ SQL_BY_QUERY = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' results. Small queries mostly wait, so several run side by side."""
+
+    def run(query, tables):
+        return records(query(spark, tables))
+
+    cases = [
+        (item.callspec.params["query"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, query, tables):
+def test_query_agrees_with_sql(results, query, tables):
     expected = run_sql(tables, SQL_BY_QUERY[query])
     assert expected
-    assert_same_rows(records(query(spark, tables)), expected)
+    assert_same_rows(results[query, tables].result(), expected)
