@@ -78,6 +78,8 @@ class WordModel(LogitModel):
     def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
         if self.in_memory is not None:
             return self.in_memory.with_logits(rows, text, name)
+        if rows.isStreaming:
+            raise ValueError("a word model this large can score a stream only in foreachBatch")
         return self._with_joined_logits(rows, text, name)
 
     def _with_joined_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:

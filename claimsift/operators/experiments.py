@@ -81,6 +81,7 @@ def compare_patiences(log: DataFrame, patiences: Sequence[int]) -> DataFrame:
     """Per patience: the runs stopped, the epochs saved, and the stops that miss a lower loss."""
     each = F.explode(F.lit(list(patiences))).alias("patience")
     outcomes = _outcomes(loss_progress(log).select("*", each))
+    # Every patience gets a row, even if no run has been validated yet.
     placeholders = log.sparkSession.range(1, numPartitions=1).select(each)
     return (
         outcomes.unionByName(placeholders, allowMissingColumns=True)

@@ -20,6 +20,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     digest = F.xxhash64(*keys)
     (hot,) = rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()
     is_hot, n_salts = digest.isin(hot), shuffle_partitions(rows.sparkSession)
+    # Unlike a random salt, the partition's number is the same when a task is run again.
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     return (

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -66,6 +66,6 @@ def score_text(
 
 
 def stamp_audit(
-    rows: DataFrame, run_date: date, model_uri: str, output: Output = DEFAULT_OUTPUT
+    rows: DataFrame, run_date: date | Column, model_uri: str, output: Output = DEFAULT_OUTPUT
 ) -> DataFrame:
     return rows.withColumns({output.date_col: F.lit(run_date), output.model_col: F.lit(model_uri)})

@@ -23,7 +23,6 @@ DEFAULT_TRAIN_SHARE = 0.5
 
 DRAW_BITS = 62
 _BITS_PER_PASS = 12
-_COPIES_PER_CHUNK = 100_000
 
 
 def draw(seed: int, *keys: Column | str) -> Column:
@@ -125,21 +124,25 @@ def sample_keys(
 
 
 def with_derived_key(
-    rows: DataFrame, name: str = "example_id", chunk: int = _COPIES_PER_CHUNK
+    rows: DataFrame, name: str = "example_id", max_copies_in_place: int = 1_000
 ) -> DataFrame:
     """Give a keyless table a repeatable key: a hash of the row's values and its copy number.
 
     Equal rows are interchangeable, so they are counted and written out again rather than numbered
-    in one window. Rows with more than ``chunk`` copies are written out by many tasks.
+    in one window. A row with n copies, if that is many, is dealt to all tasks in chunks of √n.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= chunk).withColumn("_first", F.lit(0))
+    copies, first, chunk = F.col("_copies"), F.col("_first"), F.col("_chunk")
+    is_hot = copies > max_copies_in_place
+    few = counted.where(~is_hot).withColumns({"_chunk": copies, "_first": F.lit(0)})
     many = (
-        counted.where(copies > chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
+        counted.where(is_hot)
+        .withColumn("_chunk", F.ceil(F.sqrt(copies)))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, chunk)))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
     )
     copy_number = F.explode(F.sequence(first, F.least(first + chunk, copies) - 1))
     numbered = few.unionByName(many).select(*rows.columns, copy_number.alias("_copy"))
-    return numbered.select(F.xxhash64(*rows.columns, "_copy").alias(name), *rows.columns)
+    # The hash skips nulls, so it has to be told where they are.
+    key = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), "_copy")
+    return numbered.select(key.alias(name), *rows.columns)

@@ -56,6 +56,8 @@ class Backfill:
         rows_per_commit: int = DEFAULT_ROWS_PER_COMMIT,
     ) -> list[str]:
         """Score the unfinished months, oldest first and at most ``max_months``; return them."""
+        if (begun_by := self._begun_by) != self.scorer.model_uri:
+            raise ValueError(f"the finished months in {self.table.root} are those of {begun_by}")
         sizes = sorted(claims.groupBy(_opened_month()).count().collect())
         unfinished = [(month, n) for month, n in sizes if month not in self.table.partitions]
         chosen = dict(unfinished[:max_months])
@@ -69,4 +71,8 @@ class Backfill:
         """Score these months, finished or not, and replace them and no others."""
         rows = claims.where(_within(months)).distinct().withColumn(MONTH, _opened_month())
         scored = self.scorer.score(rows.where(F.col(MONTH).isin(*months)), self.run_date)
-        self.table.replace_partitions(scored, covering=months)
+        self.table.replace_partitions(scored, covering=months, begun_by=self._begun_by)
+
+    @property
+    def _begun_by(self) -> str:
+        return self.table.properties.get("begun_by", self.scorer.model_uri)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimsift.operators.claims import latest_predictions, latest_revisions
 from claimsift.plans.scoring import Scorer
@@ -19,7 +19,7 @@ class CurrentPredictions(KeyedTable):
         """Merge each claim's latest row of an append-only output table."""
         self.merge(latest_predictions(scored, "arrived_at", "label", "score"))
 
-    def merge_claims(self, claims: DataFrame, scorer: Scorer, run_date: date) -> None:
+    def merge_claims(self, claims: DataFrame, scorer: Scorer, run_date: date | Column) -> None:
         """Score each claim's highest revision among these rows, and merge the results."""
         newest = latest_revisions(claims, "arrived_at", scorer.text_col)
         self.merge(scorer.score(newest, run_date).drop(scorer.text_col))

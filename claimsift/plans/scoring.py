@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimsift.operators.model_api import TextModel
 from claimsift.operators.scoring import (
@@ -35,7 +35,7 @@ class Scorer:
         numbered = registry.resolve(model_uri)
         return cls(registry.load(numbered), numbered, **options)
 
-    def score(self, rows: DataFrame, run_date: date) -> DataFrame:
+    def score(self, rows: DataFrame, run_date: date | Column) -> DataFrame:
         """All input columns, plus the label, the score and the two audit columns."""
         scored = score_text(rows, self.model, self.text_col, self.output)
         return stamp_audit(scored, run_date, self.model_uri, self.output)

@@ -44,7 +44,7 @@ class KeyedTable:
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int")
         incoming = rows.withColumn(_BUCKET, bucket)
         if not self.table.partitions:
-            self.table.replace_partitions(incoming.repartition(_BUCKET), n_buckets=self.n_buckets)
+            self.table.replace_partitions(self._by_bucket(incoming), n_buckets=self.n_buckets)
             return
         incoming.persist()
         try:
@@ -53,6 +53,9 @@ class KeyedTable:
         finally:
             incoming.unpersist()
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_buckets, _BUCKET)
+
     def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One shuffle, by bucket, both pairs the rows of a key and lays out the files."""
         both = incoming.withColumn("_incoming", F.lit(True)).unionByName(
@@ -62,7 +65,7 @@ class KeyedTable:
             F.desc(self.version_col), F.desc("_incoming")
         )
         return (
-            both.repartition(_BUCKET)
+            self._by_bucket(both)
             .withColumn("_place", F.row_number().over(newest_first))
             .where("_place = 1")
             .drop("_place", "_incoming")

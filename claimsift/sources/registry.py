@@ -28,7 +28,7 @@ _VERSIONS, _WEIGHTS = "model_versions", "model_weights"
 
 
 class UnknownModelError(LookupError):
-    pass
+    """A URI is malformed, or names no registered version."""
 
 
 def model_uri(name: str, version: int | str) -> str:
@@ -100,7 +100,9 @@ class ModelRegistry:
         return ModelRegistry(self.spark, root)
 
     def put_in_service(self, uri: str, **evidence) -> None:
-        """Record which version scoring should use from now on, and why."""
+        """Record which version scoring should use from now on, and why. It must load."""
+        uri = self.resolve(uri)
+        self.load(uri)
         name, _ = parse_uri(uri)
         folder = f"{self.root}/{name}/{IN_SERVICE}"
         number = len(files.list_names(self.spark, folder)) + 1

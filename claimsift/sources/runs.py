@@ -75,7 +75,8 @@ class RunLog:
 
     def metrics(self) -> DataFrame:
         """The run's history: one ``metric_value`` per ``step`` and ``metric_key``."""
-        paths = [f"{self.folder}/epochs"] + [f"{self.folder}/test.json"] * self.has("test")
+        written = {"epochs", "test.json"} & set(files.list_names(self.spark, self.folder))
+        paths = [f"{self.folder}/{name}" for name in sorted(written)]
         records = self.spark.read.schema("step int, metrics map<string, double>").json(paths)
         return records.select(
             F.lit(self.read("run")["run_name"]).alias("run_name"),

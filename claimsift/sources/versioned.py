@@ -85,7 +85,10 @@ class VersionedTable:
         self.version, self._manifest = self.version + 1, manifest
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job. Nothing here deletes."""
+        """Folders of replaced or unfinished writes, for a retention job. Nothing here deletes.
+
+        A write that is still going on counts as unfinished, so ask only while none is.
+        """
         live = {folder.split("/")[0] for folder in self._manifest["folders"].values() if folder}
         writes = files.list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{write}" for write in writes if write not in live]

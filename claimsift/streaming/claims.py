@@ -1,4 +1,7 @@
-"""Stream jobs over arriving claims."""
+"""Stream jobs over arriving claims.
+
+A job that runs for days takes ``current_date()`` as its ``run_date``, to stamp each batch anew.
+"""
 
 from datetime import date, timedelta
 
@@ -12,10 +15,12 @@ from claimsift.operators.scoring import score_text
 from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.scoring import Scorer
 from claimsift.sources.keyed import KeyedTable
-from claimsift.streaming.runtime import StreamJob, drop_copies, refresh_by_partition
+from claimsift.streaming.runtime import StreamJob, drop_copies, pinned, refresh_by_partition
 
 
-def score_arrivals(claims: DataFrame, scorer: Scorer, run_date: date, folder: str) -> StreamJob:
+def score_arrivals(
+    claims: DataFrame, scorer: Scorer, run_date: date | Column, folder: str
+) -> StreamJob:
     """Append each revision, scored and with all its columns, exactly once.
 
     Spark's file sink logs the files of each batch, so a restart neither loses nor doubles rows.
@@ -27,7 +32,11 @@ def score_arrivals(claims: DataFrame, scorer: Scorer, run_date: date, folder: st
 
 
 def keep_current(
-    claims: DataFrame, scorer: Scorer, run_date: date, folder: str, n_buckets: int | None = None
+    claims: DataFrame,
+    scorer: Scorer,
+    run_date: date | Column,
+    folder: str,
+    n_buckets: int | None = None,
 ) -> StreamJob:
     """Merge each batch into a table with one prediction per claim, from its highest revision.
 
@@ -83,12 +92,14 @@ def match_replies(
 
     Spark's outer join of two streams needs watermarks, and those drop late rows. Instead, claims
     wait in a table by ``period`` of arrival, and each reply joins the periods in which its claim
-    can lie. A late row has just its own period matched again. Shorten the period as volume grows.
+    can lie. A late row has just its own period matched again. The period is fixed at the first
+    start; the more rows arrive, the shorter it should be.
     """
+    seconds = pinned(claims.sparkSession, folder, "period_seconds", int(period.total_seconds()))
 
     def period_of(time: Column) -> Column:
         since_1970 = time - F.expr("timestamp_ntz '1970-01-01'")
-        return F.floor(since_1970.cast("long") / period.total_seconds())
+        return F.floor(since_1970.cast("long") / seconds)
 
     asked = claims.select(*REVISION_KEY, "arrived_at", period_of(claims.arrived_at).alias("period"))
     sent = replies.replied_at

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimsift.cluster import files
 from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.sources.versioned import VersionedTable
 
@@ -93,6 +94,14 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
+def pinned(spark: SparkSession, folder: str, name: str, value: int) -> int:
+    """A number that lays out a job's stored rows. The value of the job's first start holds."""
+    path = f"{folder}/{name}.json"
+    if not files.exists(spark, path):
+        files.write_json(spark, path, value)
+    return files.read_json(spark, path)
+
+
 def refresh_by_partition(
     stream: DataFrame, partition_col: str, compute: Callable[[DataFrame], DataFrame], folder: str
 ) -> StreamJob:

@@ -21,7 +21,13 @@ from claimsift.operators.outputs import (
 from claimsift.operators.ranking import latest_rows
 from claimsift.sources.keyed import KeyedTable
 from claimsift.sources.versioned import VersionedTable
-from claimsift.streaming.runtime import StreamJob, drop_copies, refresh_by_partition, thin_out
+from claimsift.streaming.runtime import (
+    StreamJob,
+    drop_copies,
+    pinned,
+    refresh_by_partition,
+    thin_out,
+)
 
 _LOGGED = ("log_id", "step", "metric_value")
 _RUN_STATE = "n_steps int, last_step int, best_val_loss double, stale_steps int, stopped boolean"
@@ -34,7 +40,8 @@ def track_epoch_metrics(outputs: DataFrame, folder: str, n_buckets: int | None =
     The stream maintains totals per mini-batch. It cannot aggregate those once more, so they are
     filed in ``n_buckets`` buckets of run and epoch, and a delivery refreshes the ones it touched.
     """
-    n_buckets = n_buckets or shuffle_partitions(outputs.sparkSession)
+    spark = outputs.sparkSession
+    n_buckets = pinned(spark, folder, "n_buckets", n_buckets or shuffle_partitions(spark))
     measured = measure_outputs(valid_outputs(outputs))
     distinct = drop_copies(measured.select(*OUTPUT_KEY, "batch_idx", "correct", "loss"), OUTPUT_KEY)
     bucket = F.pmod(F.xxhash64(*EPOCH_KEY), F.lit(n_buckets))

@@ -8,6 +8,7 @@ epoch's result is the mean of the tasks' weights (iterative parameter mixing, Mc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,14 +76,15 @@ def fit_epoch(
 ) -> SequenceModel:
     """The model after one more pass over its ``n_rows`` train rows."""
     steps = max(math.ceil(n_rows / train.count / settings.batch_size), 1)
-    network = model.network
+    network, batch_size, seed = model.network, settings.batch_size, settings.seed % 2**64
     learning_rate = settings.learning_rate or network.default_learning_rate(steps)
+    new_optimizer = partial(AdamW, learning_rate=learning_rate, weight_decay=settings.weight_decay)
     start = train.rows.sparkSession.sparkContext.broadcast(model.weights)
 
     def fit_shard(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        rng = np.random.default_rng([settings.seed % 2**64, epoch, TaskContext.get().partitionId()])
-        optimizer, n_seen = AdamW(start.value, learning_rate, settings.weight_decay), 0
-        for ids, targets in _mini_batches(batches, settings.batch_size, rng):
+        rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+        optimizer, n_seen = new_optimizer(start.value), 0
+        for ids, targets in _mini_batches(batches, batch_size, rng):
             optimizer.step(network.gradients(optimizer.weights, ids, targets, rng))
             n_seen += len(targets)
         old, new = start.value, optimizer.weights

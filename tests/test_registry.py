@@ -47,6 +47,8 @@ def test_the_serving_alias_follows_the_newest_record(copy):
     for uri in ("models:/hazard/17", "models:/hazard/14"):
         copy.put_in_service(uri)
         assert copy.resolve("models:/hazard/serving") == uri
+    with pytest.raises(UnknownModelError):
+        copy.put_in_service("models:/hazard/99")
     assert copy.load("models:/hazard/serving").bias == copy.load("models:/hazard/14").bias
 
 

@@ -71,7 +71,13 @@ def test_derived_keys_are_unique_and_the_same_for_hot_rows(spark):
     keyed = records(splitting.with_derived_key(rows))
     assert len({row["example_id"] for row in keyed}) == len(values)
     assert Counter((row["text"], row["target_class"]) for row in keyed) == Counter(values)
-    assert_same_rows(records(splitting.with_derived_key(rows.repartition(5), chunk=7)), keyed)
+    dealt = splitting.with_derived_key(rows.repartition(5), max_copies_in_place=7)
+    assert_same_rows(records(dealt), keyed)
+
+
+def test_derived_keys_tell_nulls_in_different_columns_apart(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a")], "first string, second string")
+    assert splitting.with_derived_key(rows).select("example_id").distinct().count() == 2
 
 
 def test_keyless_split_keeps_every_row(spark, tables):

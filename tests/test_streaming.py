@@ -1,10 +1,12 @@
 """Stream results depend neither on the order of delivery nor on crashes."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.plans.scoring import session_today
 from claimsift.queries import streams_sql
 from claimsift.queries.defaults import RUN_DATE, load_scorer
 from claimsift.sources import schemas
@@ -98,3 +100,24 @@ def test_a_job_that_keeps_running_takes_each_delivery_as_it_comes(feed, scorer,
         query.stop()
     dated = run_sql(feed.tables, "select distinct * from claims where rec_create_date is not null")
     assert 0 < totals[0] < totals[1] == len(dated)
+
+
+def test_a_restart_with_another_layout_keeps_the_stored_one(feed, folder):
+    asked, replies, outputs = map(feed.stream, ("claims", "model_replies", "epoch_logits"))
+    for size, *_ in zip((3, 40), *feed.deliveries):
+        matching = claims.match_replies(asked, replies, f"{folder}/a", period=timedelta(days=size))
+        tracking = training.track_epoch_metrics(outputs, f"{folder}/b", n_buckets=size)
+        jobs = {streams_sql.REPLIES_WITHIN_AN_HOUR: matching, streams_sql.EPOCH_METRICS: tracking}
+        for job in jobs.values():
+            job.catch_up()
+    for sql, job in jobs.items():
+        assert_same_rows(records(job.read()), run_sql(feed.tables, sql))
+
+
+def test_batches_can_be_stamped_with_the_day_they_run(spark, feed, scorer, folder):
+    job = claims.score_arrivals(feed.stream("claims"), scorer, F.current_date(), folder)
+    started = session_today(spark)
+    next(*feed.deliveries)
+    job.catch_up()
+    (stamped,) = {row.rec_create_date for row in job.read().collect()}
+    assert started <= stamped <= session_today(spark)

@@ -128,6 +128,8 @@ def test_a_restarted_backfill_equals_an_unbroken_one(spark, claims, scorer, fold
     assert backfill("stopped").run(claims, max_months=2) == months[:2]
     with stops_midway():
         backfill("stopped", FAILING).run(claims)
+    with pytest.raises(ValueError, match="those of models:/hazard/16"):
+        backfill("stopped", replace(scorer, model_uri="other")).run(claims)
     assert backfill("stopped").run(claims, rows_per_commit=100) == months[2:]
     assert backfill("stopped").table.version > 2
     assert_same_rows(*(records(backfill(name).table.read()) for name in ("stopped", "unbroken")))
