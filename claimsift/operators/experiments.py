@@ -1,6 +1,6 @@
 """Reading a tracker's metric log: when runs should stop, which are best, and how they learn.
 
-The log is first reduced to one row per run and step, so windows only ever span a run's epochs.
+A metric may be logged many times, so the log is first reduced to one row per run and step.
 """
 
 from collections.abc import Sequence
@@ -30,15 +30,36 @@ def metrics_by_step(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.where(F.col("metric_key").isin(*keys)).groupBy("run_id", "step").agg(*last_values)
 
 
-def loss_progress(log: DataFrame) -> DataFrame:
-    """For each validated step: the best loss so far, its step, and the steps gone by since."""
-    run = Window.partitionBy("run_id").orderBy("step")
+def loss_progress(log: DataFrame, steps_per_block: int = 4_096) -> DataFrame:
+    """For each validated step: the best loss so far, its step, and the steps gone by since.
+
+    A run is walked in blocks of steps, each continuing from a summary of the blocks before it, so
+    no task sees a long run whole.
+    """
+    block = ["run_id", "block"]
+    in_block = Window.partitionBy(*block).orderBy("step")
+    earlier = (
+        Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     # Of equal losses the earliest is the least, so only a strictly lower one becomes the best.
     candidate = F.when(F.col("val_loss") < float("inf"), F.struct("val_loss", "nth", "step"))
-    return (
+    steps = (
         metrics_by_step(log, ["val_loss"])
-        .withColumn("nth", F.row_number().over(run))
-        .withColumn("best", F.min(candidate).over(run))
+        .withColumn("block", F.floor(F.col("step") / steps_per_block))
+        .withColumn("nth", F.row_number().over(in_block))
+        .withColumn("best", F.min(candidate).over(in_block))
+    )
+    best_in_run = F.col("best").withField("nth", F.col("best.nth") + F.col("n_before"))
+    carried = (
+        steps.groupBy(*block)
+        .agg(F.count("*").alias("n_steps"), F.min("best").alias("best"))
+        .withColumn("n_before", F.zeroifnull(F.sum("n_steps").over(earlier)))
+        .select(*block, "n_before", F.min(best_in_run).over(earlier).alias("best_before"))
+    )
+    return (
+        steps.join(carried, block)
+        .withColumn("best", F.least(best_in_run, F.col("best_before")))
+        .withColumn("nth", F.col("nth") + F.col("n_before"))
         .selectExpr(
             "run_id",
             "step",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.operators.experiments import loss_progress
 from claimsift.operators.joins import salted_join
 from claimsift.operators.scoring import filter_recent
 from claimsift.queries import datasets, evaluation, monitoring, registry, scoring
@@ -102,6 +103,11 @@ def test_a_key_with_half_the_rows_is_joined_by_many_tasks(spark, as_if_large, ho
     assert max(per_task.field("counts").to_pylist()) < 20_000 / 3
 
 
+def test_a_run_walked_in_many_blocks_progresses_as_in_one(spark, odd_dir):
+    log = load(spark, odd_dir, "run_metrics").withColumn("step", F.col("step") + 1)
+    assert_same_rows(records(loss_progress(log, steps_per_block=3)), records(loss_progress(log)))
+
+
 def test_copies_are_thinned_out_before_a_stateful_shuffle(spark):
     rows = spark.range(0, 8_000, 1, 2).selectExpr("'hot' as key", "-id as position")
     kept = thin_out(rows, ["key"], order="position").collect()
