@@ -74,9 +74,8 @@ def score_with_caller_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's three likeliest hazards, to show close calls and second hazards."""
     claims = load(spark, data_dir, "claims").where("narrative is not null")
-    model = load_scorer(spark, data_dir).model
-    scored = model.with_logits(distinct_revisions(claims, "narrative"), F.col("narrative"))
-    return top_classes(scored.drop("narrative"), 3)
+    scored = load_scorer(spark, data_dir).model.with_logits(claims, F.col("narrative"))
+    return top_classes(distinct_revisions(scored, "logits"), 3)
 
 
 def decode_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
