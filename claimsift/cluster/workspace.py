@@ -5,15 +5,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.cluster.settings import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="claimsift-")
     if not context.getCheckpointDir():
@@ -34,3 +38,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Pin the rows in the shared folder, so that a lost executor never recomputes them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a new table in the shared folder, and return them as read from there.
+
+    Like a checkpoint this cuts the lineage, but later steps can read single columns and count the
+    rows for free. Spark may release the shuffles behind the table as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, purpose)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

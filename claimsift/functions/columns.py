@@ -1,6 +1,7 @@
-"""Checks on columns that are named in settings."""
+"""Columns that are named in settings, and working columns that must not clash with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
@@ -10,3 +11,16 @@ def require_column(rows: DataFrame, name: str) -> DataType:
         if field.name.lower() == name.lower():
             return field.dataType
     raise ValueError(f"no column {name!r} among {rows.columns}")
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def free_name(rows: DataFrame, wanted: str) -> str:
+    """A name like the wanted one that none of the rows' columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

@@ -1,30 +1,61 @@
-"""A join for rows whose keys may be very unevenly spread."""
+"""Joins for rows whose keys may be very unevenly spread."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimsift.cluster.sizing import shuffle_partitions
+from claimsift.cluster.sizing import MAX_BROADCAST_ROWS, shuffle_partitions
 
-HOT_SHARE = 0.01
+# A key may fill this share of an evenly loaded task before it is split.
+_TASK_SHARE = 0.25
+_MIN_ROWS_PER_PART = 100
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join of ``rows`` with a ``lookup`` table that holds each key once.
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts a row's key must be cut so that no part overloads a task.
 
-    A sketch of the keys finds those with over ``HOT_SHARE`` of the rows. Their rows are spread
-    over all tasks, and only their lookup rows are repeated. Adaptive execution alone would not do:
-    it cannot split a join whose other side comes straight from an aggregate on the same keys.
+    The limit follows the rows per task, so it tightens as the cluster grows. Only so many keys can
+    pass it as there are parts in all, and only their counts are collected.
     """
     digest = F.xxhash64(*keys)
-    (hot,) = rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    is_hot, n_salts = digest.isin(hot), shuffle_partitions(rows.sparkSession)
-    # Unlike a random salt, the partition's number is the same when a task is run again.
-    own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    n_parts = math.ceil(shuffle_partitions(rows.sparkSession) / _TASK_SHARE)
+    seen = Observation()
+    counts = rows.groupBy(digest.alias("key")).count().observe(seen, F.sum("count").alias("rows"))
+    largest = counts.orderBy(F.desc("count"), "key").take(n_parts)
+    limit = max(seen.get["rows"] / n_parts if largest else 0, _MIN_ROWS_PER_PART)
+    hot = {key: math.ceil(count / limit) for key, count in largest if count > limit}
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(digest.isin(list(hot)), parts[digest]).otherwise(1)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread: str | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows`` with a ``lookup`` table that has few rows for each key.
+
+    The rows of a hot key are spread over several tasks, by the ``spread`` column or else by their
+    input partition, and only that key's lookup rows are repeated. Adaptive execution alone would
+    not do: it cannot split a join whose other side comes straight from an aggregate on its keys.
+    """
+    n_salts = parts_per_key(rows, keys)
+    # Unlike a random salt, either of these is the same when a task is run again.
+    origin = F.xxhash64(spread) if spread else F.spark_partition_id()
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return (
-        rows.withColumn("_salt", own_salt)
+        rows.withColumn("_salt", F.pmod(origin, n_salts).cast("int"))
         .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def lookup_join(
+    rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str, spread: str | None = None
+) -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if it proves small, and salted otherwise."""
+    if pinned.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(pinned), list(keys), how)
+    return salted_join(rows, pinned, keys, how, spread)

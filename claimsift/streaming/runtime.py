@@ -5,8 +5,7 @@ grows with the number of distinct keys, and is kept on disk in RocksDB rather th
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.cluster import files
+from claimsift.cluster.settings import default_settings
 from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.sources.versioned import VersionedTable
 
@@ -30,21 +30,6 @@ _STATE_DEFAULTS = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session lacks, just while a starting query copies them."""
-    with _SETTINGS_LOCK:
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def read_arrivals(spark: SparkSession, inbox: str, schema: str, **options) -> DataFrame:
     """The Parquet files that land below ``inbox``, with options such as ``maxBytesPerTrigger``."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
@@ -86,7 +71,9 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start from the saved progress, for example with ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _state_defaults(self.spark):
+        partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(self.spark)}
+        # A starting query copies the session's settings.
+        with _SETTINGS_LOCK, default_settings(self.spark, _STATE_DEFAULTS | partitions):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
