@@ -25,7 +25,8 @@ def _add_settings(command: argparse.ArgumentParser, settings_type: type) -> None
         kind = (*typing.get_args(field.type), field.type)[0]
         parse = date.fromisoformat if kind is date else kind
         if kind is bool:
-            command.add_argument(option, action="store_true")
+            switch = argparse.BooleanOptionalAction
+            command.add_argument(option, action=switch, default=field.default)
         elif field.default is dataclasses.MISSING:
             command.add_argument(option, type=parse, required=True)
         else:

@@ -1,10 +1,13 @@
 """Small files (settings, manifests, weights) on any file system that Spark can reach."""
 
+import errno
 import json
+import os
 import posixpath
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 16 * 2**20
@@ -35,8 +38,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     if system.exists(destination):
         raise FileExistsError(target)
     system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+    try:
+        moved = system.rename(_locate(spark, source)[1], destination)
+    except Py4JJavaError as error:
+        raise OSError(f"could not move {source} to {target}") from error
+    if not moved:
+        kind = FileExistsError if system.exists(destination) else OSError
+        raise kind(f"could not move {source} to {target}")
+
+
+def _publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a draft its name. Of several writers that want the same name, exactly one succeeds.
+
+    A rename on HDFS refuses an existing name. A local one would replace it, so a link is used.
+    """
+    system, location = _locate(spark, draft)
+    if system.getUri().getScheme() == "file":
+        try:
+            os.link(location.toUri().getPath(), _locate(spark, path)[1].toUri().getPath())
+        except OSError as error:
+            if error.errno not in (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP):
+                raise
+        else:
+            system.delete(location, False)
+            return
+    move(spark, draft, path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -54,12 +80,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
             stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
-    move(spark, draft, path)
+    _publish(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
-    stream = system.open(location)
+    try:
+        stream = system.open(location)
+    except Py4JJavaError as error:
+        raise (OSError if system.exists(location) else FileNotFoundError)(path) from error
     try:
         return json.loads(stream.readAllBytes())
     finally:

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.functions.predictions import decode_answer
 from claimsift.operators.model_api import TextModel
 
@@ -36,6 +38,9 @@ class CallerModel(TextModel):
     The model takes a list of up to ``batch_size`` texts and answers each with a mapping such as
     ``{"label": "LABEL_3", "score": 0.9}``. It rejects a text by raising ``ValueError`` or
     ``KeyError``; any other error fails the job.
+
+    A registry stores ``load`` as a pickle, so load such models only from a registry you trust. The
+    modules and files that it uses must be there wherever it scores.
     """
 
     load: Callable[[], Classify]
@@ -56,3 +61,13 @@ class CallerModel(TextModel):
                 yield pa.array(results, pa.struct({"label": pa.string(), "score": pa.float64()}))
 
         return rows.withColumn(name, answer(text)).withColumn(name, decode_answer(F.col(name)))
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the loader, and return what ``restore`` needs besides."""
+        files.write_bytes(spark, f"{folder}/loader.pickle", cloudpickle.dumps(self.load))
+        return {"batch_size": self.batch_size}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, description: dict) -> "CallerModel":
+        load = cloudpickle.loads(files.read_bytes(spark, f"{folder}/loader.pickle"))
+        return cls(load, **description)

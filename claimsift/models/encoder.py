@@ -1,110 +1,97 @@
-"""A transformer encoder with a classification head (Devlin et al., 2019), for use inside tasks.
+"""Scoring with a transformer encoder that was fine-tuned elsewhere and stored as rows of tensors.
 
-The tokens of a mini-batch are laid end to end and each text attends only to itself, so no work is
-spent on padding.
+Only the forward pass is here. It suits small encoders on CPUs; a large one belongs in its own
+runtime, plugged in through ``CallerModel``.
 """
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
-from claimsift.functions.arrays import list_items, list_lengths, loss_gradient
-from claimsift.models.layers import Layers
+from claimsift.functions.arrays import log_softmax
+from claimsift.functions.tokens import TokenReader
+from claimsift.models.linear import Weights
+from claimsift.models.sequence import logits_udf
+from claimsift.operators.model_api import LogitModel
 
-_SCORING_BATCH_ROWS = 32
-_EMBEDDING_SPREAD = 0.02
+MAX_BROADCAST_WEIGHTS = 150_000_000
 
 
-@dataclass(frozen=True, kw_only=True)
-class Dropout:
-    """The shares of hidden states, attention weights and head inputs that training zeroes."""
+def collect_tensors(rows: DataFrame, max_weights: int = MAX_BROADCAST_WEIGHTS) -> Weights:
+    """A matrix for each ``tensor``, from rows of ``row_idx`` and ``weights``, after a size check."""
+    if (size := rows.selectExpr("zeroifnull(sum(size(weights)))").first()[0]) > max_weights:
+        raise ValueError(f"an encoder of {size} weights is too large to broadcast")
+    table = rows.select("tensor", "row_idx", "weights").toArrow().sort_by("row_idx")
+    tensors = {}
+    for name in table["tensor"].unique().to_pylist():
+        vectors = table.filter(pc.field("tensor") == name)["weights"].combine_chunks()
+        tensors[name] = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return tensors
 
-    hidden_dropout: float = 0.2
-    attention_dropout: float = 0.2
-    head_dropout: float = 0.5
 
+def _gelu(values: np.ndarray) -> np.ndarray:
+    erf = np.fromiter(map(math.erf, (values / math.sqrt(2)).ravel().tolist()), float, values.size)
+    return values * (1 + erf.reshape(values.shape)) / 2
 
-@dataclass(frozen=True, kw_only=True)
-class EncoderNetwork(Dropout):
-    """Normalizes after each block, and classifies a text by the final state of its start token."""
 
+@dataclass(frozen=True)
+class EncoderNetwork:
+    """Post-norm layers, and a head that reads the first position. All in double precision."""
+
+    num_layers: int
+    num_heads: int
     num_classes: int
-    n_layers: int
-    n_heads: int
-    start_id: int
-    end_id: int
-    norm_epsilon: float = 1e-5
-
-    def default_learning_rate(self, steps_per_epoch: int) -> float:
-        return 5e-5
-
-    def random_weights(self, n_ids: int, max_length: int, width: int, seed: int) -> dict:
-        """Weights for an encoder that has learnt nothing yet."""
-        rng = np.random.default_rng(seed)
-        weights = _new_norm("input_norm", width)
-        for name, n_rows in (("tokens", n_ids), ("positions", max_length)):
-            weights[name] = _EMBEDDING_SPREAD * rng.standard_normal((n_rows, width), np.float32)
-        for n in range(self.n_layers):
-            weights |= _new_dense(rng, f"{n}.attention_in", 3 * width, width)
-            weights |= _new_dense(rng, f"{n}.attention_out", width, width)
-            weights |= _new_dense(rng, f"{n}.widen", 2 * width, width)
-            weights |= _new_dense(rng, f"{n}.narrow", width, 2 * width)
-            weights |= _new_norm(f"{n}.attention_norm", width)
-            weights |= _new_norm(f"{n}.output_norm", width)
-        return self.with_new_head(weights, self.num_classes, seed)[1]
-
-    def with_new_head(self, weights: dict, num_classes: int, seed: int) -> tuple:
-        """The network and the weights with an untrained head for ``num_classes`` classes."""
-        rng, width = np.random.default_rng([seed % 2**64, num_classes]), weights["tokens"].shape[1]
-        head = _new_dense(rng, "head_in", width, width)
-        head |= _new_dense(rng, "head_out", num_classes, width)
-        return replace(self, num_classes=num_classes), weights | head
-
-    def logits(self, weights: dict, sequences: pa.ListArray, rng=None) -> np.ndarray:
-        """Dropout is off unless a random generator is given."""
-        logits = np.empty((len(sequences), self.num_classes))
-        for start in range(0, len(sequences), _SCORING_BATCH_ROWS):
-            rows = slice(start, start + _SCORING_BATCH_ROWS)
-            logits[rows] = self._forward(Layers(weights, rng), sequences[rows])
-        return logits
-
-    def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:
-        run = Layers(weights, rng)
-        run.backward(loss_gradient(self._forward(run, sequences), targets) / len(targets))
-        return run.gradients
-
-    def _forward(self, run: Layers, sequences: pa.ListArray) -> np.ndarray:
-        rows, text_ids = list_items(sequences)
-        lengths = list_lengths(sequences) + 2
-        starts = lengths.cumsum() - lengths
-        ids = np.full(lengths.sum(), self.end_id)
-        ids[starts], ids[np.arange(len(rows)) + 2 * rows + 1] = self.start_id, text_ids
-        x = run.embed(tokens=ids, positions=np.arange(len(ids)) - starts.repeat(lengths))
-        x = run.dropout(run.norm(x, "input_norm", self.norm_epsilon), self.hidden_dropout)
-        for n in range(self.n_layers):
-            # The head reads only the start tokens, so the last layer computes no other state.
-            rows, n_queries = (starts, 1) if n == self.n_layers - 1 else (..., None)
-            with run.residual_branch(rows):
-                mixed = run.dense(x, f"{n}.attention_in")
-                mixed = run.attend(mixed, starts, n_queries, self.n_heads, self.attention_dropout)
-                mixed = run.dense(mixed, f"{n}.attention_out")
-                x = x[rows] + run.dropout(mixed, self.hidden_dropout)
-            x = run.norm(x, f"{n}.attention_norm", self.norm_epsilon)
-            with run.residual_branch(...):
-                wide = run.gelu(run.dense(x, f"{n}.widen"))
-                x = x + run.dropout(run.dense(wide, f"{n}.narrow"), self.hidden_dropout)
-            x = run.norm(x, f"{n}.output_norm", self.norm_epsilon)
-        x = run.dropout(x, self.head_dropout)
-        x = run.dropout(run.tanh(run.dense(x, "head_in")), self.head_dropout)
-        return run.dense(x, "head_out")
-
-
-def _new_dense(rng, name: str, n_out: int, n_in: int) -> dict:
-    weight = rng.standard_normal((n_out, n_in), np.float32) / (3 * n_in) ** 0.5
-    return {f"{name}.weight": weight, f"{name}.bias": np.zeros(n_out, np.float32)}
-
-
-def _new_norm(name: str, width: int) -> dict:
-    ones = np.ones(width, np.float32)
-    return {f"{name}.weight": ones, f"{name}.bias": np.zeros_like(ones)}
+    norm_eps: float
+
+    def logits(self, tensors: Weights, ids: list[int]) -> np.ndarray:
+        """One text at a time, so that no result can depend on padding or on other rows."""
+
+        def linear(name: str, x: np.ndarray) -> np.ndarray:
+            return x @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
+
+        def norm(name: str, x: np.ndarray) -> np.ndarray:
+            centred = x - x.mean(axis=1, keepdims=True)
+            spread = np.sqrt((centred * centred).mean(axis=1, keepdims=True) + self.norm_eps)
+            return centred / spread * tensors[f"{name}.weight"] + tensors[f"{name}.bias"]
+
+        def heads(name: str, x: np.ndarray) -> np.ndarray:
+            return linear(name, x).reshape(len(x), self.num_heads, -1).swapaxes(0, 1)
+
+        embedded = tensors["embed.token"][ids].astype(float) + tensors["embed.position"][: len(ids)]
+        x = norm("embed.norm", embedded)
+        for number in range(self.num_layers):
+            layer = f"layer{number}"
+            keys, values = heads(f"{layer}.key", x), heads(f"{layer}.value", x)
+            if number == self.num_layers - 1:
+                x = x[:1]
+            scores = heads(f"{layer}.query", x) @ keys.mT / math.sqrt(keys.shape[2])
+            attended = (np.exp(log_softmax(scores)) @ values).swapaxes(0, 1).reshape(x.shape)
+            x = norm(f"{layer}.norm1", x + linear(f"{layer}.mix", attended))
+            x = norm(f"{layer}.norm2", x + linear(f"{layer}.down", _gelu(linear(f"{layer}.up", x))))
+        return linear("head.out", np.tanh(linear("head.dense", x[:1])))[0]
+
+
+@dataclass(frozen=True)
+class EncoderModel(LogitModel):
+    reader: TokenReader
+    network: EncoderNetwork
+    tensors: Weights
+
+    @property
+    def num_classes(self) -> int:
+        return self.network.num_classes
+
+    def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
+        network, vocabulary = self.network, self.reader.vocabulary
+        start, end = vocabulary.start_id, vocabulary.end_id
+
+        def forward(tensors: Weights, sequences: pa.ListArray) -> np.ndarray:
+            logits = [network.logits(tensors, [start, *ids.as_py(), end]) for ids in sequences]
+            return np.reshape(logits, (len(sequences), network.num_classes))
+
+        udf = logits_udf(rows.sparkSession, self.reader, forward, self.tensors)
+        return rows.withColumn(name, udf(text))

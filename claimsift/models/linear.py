@@ -5,7 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from claimsift.functions.arrays import gather_sum, list_items, loss_gradient
+from claimsift.functions.arrays import gather_sum, list_items
+
+Weights = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -19,30 +21,25 @@ class LinearNetwork:
     num_classes: int
     normalize: bool = False
 
-    def default_learning_rate(self, steps_per_epoch: int) -> float:
-        """The usual constant step for a convex loss: smaller, the more steps a task takes."""
-        return (1.2 if self.normalize else 0.2) / steps_per_epoch**0.5
+    @property
+    def default_learning_rate(self) -> float:
+        """Normalized features are smaller, so their weights have further to go."""
+        return 1.0 if self.normalize else 0.1
 
-    def zero_weights(self, n_ids: int) -> dict[str, np.ndarray]:
-        return {
-            "table": np.zeros((n_ids, self.num_classes), np.float32),
-            "bias": np.zeros(self.num_classes, np.float32),
-        }
+    def zero_weights(self, n_ids: int) -> Weights:
+        return {"table": np.zeros((n_ids, self.num_classes)), "bias": np.zeros(self.num_classes)}
 
-    def logits(self, weights: dict, sequences: pa.ListArray) -> np.ndarray:
+    def logits(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
         rows, ids = list_items(sequences)
         sums = gather_sum(weights["table"], ids, rows, len(sequences))
         return sums * self._scale(rows, len(sequences))[:, None] + weights["bias"]
 
-    def gradients(self, weights: dict, sequences: pa.ListArray, targets: np.ndarray, rng) -> dict:
-        """A mini-batch holds few distinct ids, so it becomes a small dense matrix over those."""
-        (rows, ids), n_rows = list_items(sequences), len(targets)
-        touched, columns = np.unique(ids, return_inverse=True)
-        cells, values = rows * len(touched) + columns, self._scale(rows, n_rows)[rows]
-        features = np.bincount(cells, values, n_rows * len(touched)).reshape(n_rows, len(touched))
-        logits = features @ weights["table"].take(touched, axis=0) + weights["bias"]
-        error = loss_gradient(logits, targets) / n_rows
-        return {"table": (touched, features.T @ error), "bias": (..., error.sum(axis=0))}
+    def add_gradients(self, sums: Weights, sequences: pa.ListArray, errors: np.ndarray) -> None:
+        """Add the gradients of rows whose losses have these derivatives by their logits."""
+        rows, ids = list_items(sequences)
+        scaled = errors * self._scale(rows, len(sequences))[:, None]
+        sums["table"] += gather_sum(scaled, rows, ids, len(sums["table"]))
+        sums["bias"] += errors.sum(axis=0)
 
     def _scale(self, rows: np.ndarray, n_rows: int) -> np.ndarray:
         if not self.normalize:

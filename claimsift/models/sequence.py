@@ -1,8 +1,8 @@
 """A classifier of fixed size: a reader that turns text into ids, and a network over those ids."""
 
 import io
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -13,33 +13,28 @@ from claimsift.cluster import files
 from claimsift.functions.arrays import lists_from_matrix
 from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.functions.words import WordReader
-from claimsift.models.encoder import EncoderNetwork
-from claimsift.models.linear import LinearNetwork
+from claimsift.models.linear import LinearNetwork, Weights
 from claimsift.operators.model_api import LogitModel
 
-Weights = dict[str, np.ndarray]
 
-_NETWORKS = {network.__name__: network for network in (LinearNetwork, EncoderNetwork)}
+def logits_udf(
+    spark: SparkSession,
+    reader: TokenReader | WordReader,
+    forward: Callable[[Weights, pa.ListArray], np.ndarray],
+    weights: Weights,
+) -> Callable[[Column], Column]:
+    """A function from a text column to its logits, under broadcast weights."""
+    read, shared = reader.distribute(spark), spark.sparkContext.broadcast(weights)
 
+    def logits(texts: pa.Array) -> pa.Array:
+        return lists_from_matrix(forward(shared.value, read(texts)), texts.is_null())
 
-class Network(Protocol):
-    """The arithmetic of a classifier on one batch. It holds no weights and runs inside tasks."""
-
-    num_classes: int
-
-    def default_learning_rate(self, steps_per_epoch: int) -> float: ...
-
-    def logits(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray: ...
-
-    def gradients(
-        self, weights: Weights, sequences: pa.ListArray, targets: np.ndarray, rng
-    ) -> dict[str, tuple]:
-        """Of the batch's mean loss, by weight name, as ``(rows, values)``."""
+    return F.arrow_udf(logits, "array<double>")
 
 
 def save_weights(spark: SparkSession, path: str, weights: Weights) -> None:
     buffer = io.BytesIO()
-    np.savez(buffer, **weights)
+    np.savez_compressed(buffer, **weights)
     files.write_bytes(spark, path, buffer.getvalue())
 
 
@@ -52,7 +47,7 @@ class SequenceModel(LogitModel):
     """Its size is set by its vocabulary and never by the data, so it is broadcast to the tasks."""
 
     reader: TokenReader | WordReader
-    network: Network
+    network: LinearNetwork
     weights: Weights
 
     @classmethod
@@ -72,20 +67,9 @@ class SequenceModel(LogitModel):
         """What the network reads of a text. Training computes this once for all epochs."""
         return F.arrow_udf(self.reader.distribute(spark), "array<int>")(text)
 
-    def logits_of_ids(self, spark: SparkSession, ids: Column) -> Column:
-        return self._logits_udf(spark, read=lambda sequences: sequences)(ids)
-
     def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
-        spark = rows.sparkSession
-        return rows.withColumn(name, self._logits_udf(spark, self.reader.distribute(spark))(text))
-
-    def _logits_udf(self, spark: SparkSession, read):
-        network, weights = self.network, spark.sparkContext.broadcast(self.weights)
-
-        def logits(batch: pa.Array) -> pa.Array:
-            return lists_from_matrix(network.logits(weights.value, read(batch)), batch.is_null())
-
-        return F.arrow_udf(logits, "array<double>")
+        udf = logits_udf(rows.sparkSession, self.reader, self.network.logits, self.weights)
+        return rows.withColumn(name, udf(text))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the vocabulary and the weights, and return what ``load`` needs besides."""
@@ -97,11 +81,7 @@ class SequenceModel(LogitModel):
             files.write_json(spark, f"{folder}/words.json", reader.words.to_pylist())
             limits = {"max_words": reader.max_words, "distinct": reader.distinct}
         save_weights(spark, f"{folder}/weights.npz", self.weights)
-        return {
-            "reader": limits,
-            "network": type(self.network).__name__,
-            "network_settings": asdict(self.network),
-        }
+        return {"reader": limits, "network_settings": asdict(self.network)}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, description: dict) -> "SequenceModel":
@@ -111,5 +91,5 @@ class SequenceModel(LogitModel):
         else:
             words = pa.array(files.read_json(spark, f"{folder}/words.json"), pa.string())
             reader = WordReader(words, **limits)
-        network = _NETWORKS[description["network"]](**description["network_settings"])
+        network = LinearNetwork(**description["network_settings"])
         return cls(reader, network, load_weights(spark, f"{folder}/weights.npz"))

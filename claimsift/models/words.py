@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import collect_if_small
 from claimsift.functions.arrays import lists_from_matrix
+from claimsift.functions.columns import free_name
 from claimsift.functions.words import WordReader, first_words
 from claimsift.models.linear import LinearNetwork
 from claimsift.models.sequence import SequenceModel
 from claimsift.operators.joins import salted_join
+from claimsift.operators.labeled import class_position
 from claimsift.operators.model_api import LogitModel
 
 MAX_BROADCAST_WEIGHTS = 4_000_000
@@ -67,14 +69,21 @@ class WordModel(LogitModel):
         )
 
     @classmethod
-    def from_memory(cls, spark: SparkSession, model: SequenceModel) -> "WordModel":
+    def from_memory(
+        cls, spark: SparkSession, model: SequenceModel, more_words: DataFrame | None = None
+    ) -> "WordModel":
         reader = model.reader
         weights = weights_table(spark, reader.words, model.weights["table"])
+        if more_words is not None:
+            weights = weights.unionByName(more_words.select(*weights.columns))
         return cls(weights, model.weights["bias"].tolist(), reader.max_words, reader.distinct)
 
     def label_of(self, position: Column) -> Column:
         return position if self.classes is None else F.get(F.lit(list(self.classes)), position)
 
+    def position_of(self, label: Column) -> Column:
+        return label if self.classes is None else class_position(label, self.classes)
+
     def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
         if self.in_memory is not None:
             return self.in_memory.with_logits(rows, text, name)
@@ -84,19 +93,20 @@ class WordModel(LogitModel):
 
     def _with_joined_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Score each distinct text once. Both joins spread their hot keys: words, then texts."""
-        keyed = rows.withColumn("_digest", F.sha2(text, 256))
+        digest, total = free_name(rows, "_digest"), free_name(rows, "_sums")
+        keyed = rows.withColumn(digest, F.sha2(text, 256))
         word = F.explode(first_words(F.col("text"), self.max_words, self.distinct)).alias("word")
-        words = keyed.select("_digest", text.alias("text")).distinct().select("_digest", word)
+        words = keyed.select(digest, text.alias("text")).distinct().select(digest, word)
         sums = (
             salted_join(words, self.weights, ["word"], "inner")
-            .groupBy("_digest")
-            .agg(vector_sum("weights", self.num_classes).alias("_sums"))
+            .groupBy(digest)
+            .agg(vector_sum("weights", self.num_classes).alias(total))
         )
-        logits = [F.zeroifnull(F.col("_sums")[n]) + bias for n, bias in enumerate(self.bias)]
+        logits = [F.zeroifnull(F.col(total)[n]) + bias for n, bias in enumerate(self.bias)]
         return (
-            salted_join(keyed, sums, ["_digest"], "left")
+            salted_join(keyed, sums, [digest], "left")
             .withColumn(name, F.when(text.isNotNull(), F.array(*logits)))
-            .drop("_digest", "_sums")
+            .drop(digest, total)
         )
 
     def save(self, spark: SparkSession, folder: str) -> dict:

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions import logits as L
 from claimsift.functions.predictions import FALLBACK_LABEL
 from claimsift.operators.claims import REVISION_KEY, latest_revisions
 from claimsift.operators.metrics import class_scores, confusion_counts, share_within
@@ -15,8 +16,13 @@ from claimsift.operators.splitting import DEFAULT_SEED, sample_keys
 
 
 def evaluate_model(labeled: DataFrame, model: LogitModel) -> DataFrame:
-    """Add each row's ``logits``, ``prediction``, ``score``, ``loss`` and ``correct``."""
-    return evaluate_logits(model.with_logits(labeled, F.col("text")))
+    """Add each row's ``logits``, ``prediction``, ``score``, ``loss`` and ``correct``.
+
+    The loss is null for a class that the model does not have.
+    """
+    target = model.position_of(F.col("target_class"))
+    evaluated = evaluate_logits(model.with_logits(labeled, F.col("text")), target)
+    return evaluated.withColumn("prediction", model.label_of(F.col("prediction")))
 
 
 def with_predicted_classes(labeled: DataFrame, **models: TextModel) -> DataFrame:
@@ -26,15 +32,32 @@ def with_predicted_classes(labeled: DataFrame, **models: TextModel) -> DataFrame
     return labeled.withColumns({name: F.col(name)["label"] for name in models})
 
 
-def rank_models(labeled: DataFrame, models: Mapping[str, LogitModel]) -> DataFrame:
-    """Accuracy, macro F1, mean loss and ``place`` of each model, from one scan of the texts."""
-    for n, model in enumerate(models.values()):
-        labeled = model.with_logits(labeled, F.col("text"), f"_logits_{n}")
-    per_model = [
-        F.struct(F.lit(uri).alias("model_uri"), F.col(f"_logits_{n}").alias("logits"))
-        for n, uri in enumerate(models)
-    ]
-    evaluated = evaluate_logits(labeled.select("target_class", F.inline(F.array(*per_model))))
+def _outcome(model: TextModel, output: Column, top: Column) -> tuple[Column, Column]:
+    """The predicted class and the loss, from a model's logits or else from its prediction."""
+    if not isinstance(model, LogitModel):
+        return F.coalesce(output["label"], F.lit(FALLBACK_LABEL)), F.lit(None).cast("double")
+    target = model.position_of(F.col("target_class"))
+    loss = L.cross_entropy(output, target, top, L.softmax_sum(output, top))
+    return model.label_of(L.top_class(output)), F.coalesce(loss, F.lit(float("inf")))
+
+
+def rank_models(labeled: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
+    """Accuracy, macro F1, mean loss and ``place`` of each model, from one scan of the texts.
+
+    The loss is null for a model without logits, and infinite for one that lacks a true class.
+    """
+    labeled, tops, per_model = labeled.select("text", "target_class"), {}, []
+    for n, (uri, model) in enumerate(models.items()):
+        if isinstance(model, LogitModel):
+            labeled = model.with_logits(labeled, F.col("text"), f"output_{n}")
+            tops[f"top_{n}"] = L.top_logit(F.col(f"output_{n}"))
+        else:
+            labeled = model.with_prediction(labeled, F.col("text"), f"output_{n}")
+        label, loss = _outcome(model, F.col(f"output_{n}"), F.col(f"top_{n}"))
+        per_model.append(
+            F.struct(F.lit(uri).alias("model_uri"), label.alias("prediction"), loss.alias("loss"))
+        )
+    evaluated = labeled.withColumns(tops).select("target_class", F.inline(F.array(*per_model)))
     model = Window.partitionBy("model_uri")
     cells = confusion_counts(evaluated, ["model_uri"], loss_sum=F.sum("loss")).withColumn(
         "mean_loss", F.sum("loss_sum").over(model) / F.sum("n_rows").over(model)

@@ -146,6 +146,26 @@ def leaderboard(log: DataFrame, runs: DataFrame) -> DataFrame:
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 
+def run_overview(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run with its settings and results, ranked among all by its lowest finite val loss."""
+    tested_at = F.when(_finite("test_accuracy"), F.col("step"))
+    results = (
+        metrics_by_step(log, ["val_loss", "test_accuracy"])
+        .groupBy("run_id")
+        .agg(
+            F.min(F.when(_finite("val_loss"), F.col("val_loss"))).alias("best_val_loss"),
+            F.max_by("test_accuracy", tested_at).alias("test_accuracy"),
+        )
+    )
+    overview = (
+        runs.join(log.groupBy("run_id").agg(F.count("*").alias("n_logged")), "run_id", "left")
+        .join(results, "run_id", "left")
+        .fillna({"n_logged": 0})
+    )
+    ranked = rank_rows(overview, [], [F.asc_nulls_last("best_val_loss"), "run_id"])
+    return ranked.withColumn("place", F.col("place").cast("int"))
+
+
 def mean_loss_curves(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Train and validation loss by step for each base model and batch size, diverged runs apart."""
     sound = _finite("train_loss") & _finite("val_loss")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import MAX_BROADCAST_ROWS, shuffle_partitions
+from claimsift.functions.columns import free_name
 
 # A key may fill this share of an evenly loaded task before it is split.
 _TASK_SHARE = 0.25
@@ -41,14 +42,14 @@ def salted_join(
     input partition, and only that key's lookup rows are repeated. Adaptive execution alone would
     not do: it cannot split a join whose other side comes straight from an aggregate on its keys.
     """
-    n_salts = parts_per_key(rows, keys)
+    n_salts, salt = parts_per_key(rows, keys), free_name(rows, "_salt")
     # Unlike a random salt, either of these is the same when a task is run again.
     origin = F.xxhash64(spread) if spread else F.spark_partition_id()
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return (
-        rows.withColumn("_salt", F.pmod(origin, n_salts).cast("int"))
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
+        rows.withColumn(salt, F.pmod(origin, n_salts).cast("int"))
+        .join(lookup.withColumn(salt, every_salt), [*keys, salt], how)
+        .drop(salt)
     )
 
 

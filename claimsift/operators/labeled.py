@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from claimsift.cluster.sizing import collect_if_small
-from claimsift.functions.columns import require_column
+from claimsift.functions.columns import named, require_column
 
 MAX_CLASSES = 10_000
 
 
 def class_counts(rows: DataFrame, class_col: str = "target_class") -> dict:
     """Rows per non-null class, in class order. A model has one output for each."""
-    counts = rows.where(F.col(class_col).isNotNull()).groupBy(class_col).count()
+    counts = rows.where(named(class_col).isNotNull()).groupBy(named(class_col)).count()
     table = collect_if_small(counts, MAX_CLASSES)
     if table is None:
         raise ValueError(f"{class_col!r} has over {MAX_CLASSES} values; it is not a class column")
@@ -43,14 +43,14 @@ def select_labeled(
     wanted, kind = (IntegralType, "an integer") if class_names is None else (StringType, "a string")
     if not isinstance(require_column(table, class_col), wanted):
         raise TypeError(f"the class column {class_col!r} must be {kind}")
-    target = F.col(class_col)
+    target = named(class_col)
     if class_names is not None:
         target = class_position(target, class_names)
-    columns = [F.col(text_col).alias("text"), target.cast("long").alias("target_class")]
+    columns = [named(text_col).alias("text"), target.cast("long").alias("target_class")]
     if id_col is None:
         return table.select(*columns)
     require_column(table, id_col)
-    return table.select(F.col(id_col).alias("example_id"), *columns)
+    return table.select(named(id_col).alias("example_id"), *columns)
 
 
 def usable_rows(labeled: DataFrame, num_classes: int | None = None) -> DataFrame:
@@ -81,6 +81,14 @@ def require_dense_classes(classes: Sequence[int]) -> int:
     return len(classes)
 
 
+def require_unique_keys(labeled: DataFrame) -> None:
+    """Rows that share an ``example_id``, or lack one, would all draw the same split."""
+    counts = labeled.groupBy("example_id").count().where("example_id is null or count > 1")
+    n_rows, example = counts.agg(F.sum("count"), F.max("example_id")).first()
+    if n_rows:
+        raise ValueError(f"the key of {n_rows} rows is null or repeated, for example {example}")
+
+
 def class_distribution(labeled: DataFrame) -> DataFrame:
     """How all rows spread over the class values, and which values could index a model's output."""
     counts = labeled.groupBy("target_class").agg(

@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.logits import top_class
+from claimsift.functions.columns import free_name
+from claimsift.functions.logits import softmax_sum, top_class, top_logit
 from claimsift.functions.predictions import prediction
-from claimsift.operators.softmax import TOP, TOTAL, with_softmax_terms
 
 
 class TextModel(ABC):
@@ -31,7 +31,13 @@ class LogitModel(TextModel):
         """The class at a position of the logits."""
         return position
 
+    def position_of(self, label: Column) -> Column:
+        """The position of a class among the logits; none of theirs if the model lacks it."""
+        return label
+
     def with_prediction(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        scored = with_softmax_terms(self.with_logits(rows, text, "_logits"), "_logits")
-        best = prediction(self.label_of(top_class(F.col("_logits"))), 1 / F.col(TOTAL))
-        return scored.withColumn(name, best).drop("_logits", TOP, TOTAL)
+        logits, top = free_name(rows, "_logits"), free_name(rows, "_top_logit")
+        scored = self.with_logits(rows, text, logits).withColumn(top, top_logit(F.col(logits)))
+        score = 1 / softmax_sum(F.col(logits), F.col(top))
+        best = prediction(self.label_of(top_class(F.col(logits))), score)
+        return scored.withColumn(name, best).drop(logits, top)

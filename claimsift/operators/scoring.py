@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from claimsift.functions.columns import require_column
+from claimsift.functions.columns import free_name, named, require_column
 from claimsift.functions.predictions import FALLBACK_LABEL, guard_prediction, round_score
 from claimsift.operators.model_api import TextModel
 
@@ -35,7 +35,7 @@ def filter_recent(
 
     The column is compared as it is, so the filter prunes partitions and row groups.
     """
-    dated = F.col(date_col)
+    dated = named(date_col)
     if isinstance(require_column(rows, date_col), StringType):
         dated = dated.try_cast("date")
     return rows.where(dated >= F.lit(run_date - timedelta(days=lookback_days)))
@@ -45,7 +45,7 @@ def attach_prediction(
     rows: DataFrame, prediction_col: str, output: Output = DEFAULT_OUTPUT
 ) -> DataFrame:
     """Replace a prediction struct by a label and a rounded score, or by the fallback."""
-    guarded = guard_prediction(F.col(prediction_col), output.fallback_label)
+    guarded = guard_prediction(named(prediction_col), output.fallback_label)
     flat = {output.label_col: guarded["label"], output.score_col: round_score(guarded["score"])}
     return rows.withColumns(flat).drop(prediction_col)
 
@@ -57,12 +57,13 @@ def score_text(
 
     Null text gets the fallback, and so does every row if the column does not hold strings.
     """
+    working = free_name(rows, "_prediction")
     if isinstance(require_column(rows, text_col), StringType):
-        predicted = model.with_prediction(rows, F.col(text_col), "_prediction")
+        predicted = model.with_prediction(rows, named(text_col), working)
     else:
         nothing = F.lit(None).cast("struct<label int, score double>")
-        predicted = rows.withColumn("_prediction", nothing)
-    return attach_prediction(predicted, "_prediction", output)
+        predicted = rows.withColumn(working, nothing)
+    return attach_prediction(predicted, working, output)
 
 
 def stamp_audit(

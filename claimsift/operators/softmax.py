@@ -1,5 +1,7 @@
 """From a column of logits to probabilities, predictions and losses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,18 @@ def with_probabilities(rows: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_logits(rows: DataFrame) -> DataFrame:
-    """Add ``prediction``, ``score``, and against ``target_class``, ``loss`` and ``correct``."""
-    target = F.col("target_class")
+def evaluate_logits(rows: DataFrame, target: Column | None = None) -> DataFrame:
+    """Add ``prediction``, ``score``, ``loss`` and ``correct``.
+
+    ``target`` is the true class's position among the logits, by default ``target_class`` itself.
+    """
+    target = F.col("target_class") if target is None else target
     loss = L.cross_entropy(F.col("logits"), target, F.col(TOP), F.col(TOTAL))
     correct = F.col("prediction") == target
     return with_top_class(rows).withColumns({"loss": loss, "correct": correct}).drop(TOP, TOTAL)
 
 
-def top_classes(rows: DataFrame, k: int) -> DataFrame:
+def top_classes(rows: DataFrame, k: int, label_of: Callable[[Column], Column]) -> DataFrame:
     """``k`` rows for each row with logits: ``place`` from 1, ``label`` and ``probability``."""
     by_falling_logit = F.sort_array(
         F.transform("logits", lambda logit, n: F.struct((-logit).alias("_cost"), n.alias("label")))
@@ -61,7 +66,7 @@ def top_classes(rows: DataFrame, k: int) -> DataFrame:
         .select(
             *(name for name in rows.columns if name != "logits"),
             (F.col("_position") + 1).alias("place"),
-            "_class.label",
+            label_of(F.col("_class.label")).alias("label"),
             L.round_probability(probability_of(-F.col("_class._cost"))).alias("probability"),
         )
     )

@@ -5,15 +5,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import stored
 from claimsift.functions import tokens
+from claimsift.functions.columns import named
 from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, Vocabulary
+from claimsift.operators.joins import lookup_join
 
-_IDS = "_token_ids"
+# Pad every row to the length limit, to the longest row of its group, or not at all.
+PADDINGS = ("max_length", "longest", "do_not_pad")
+
+_IDS, _LONGEST, _GROUP = "_token_ids", "_longest", "_padding_group"
+
+
+def require_padding(padding: str) -> None:
+    if padding not in PADDINGS:
+        raise ValueError(f"padding must be one of {PADDINGS}, not {padding!r}")
 
 
 def with_token_ids(rows: DataFrame, text_col: str, vocabulary: Vocabulary) -> DataFrame:
     """The first half of ``tokenize``: Python encodes the text and returns only real tokens."""
-    return rows.withColumn(_IDS, tokens.token_ids(rows.sparkSession, F.col(text_col), vocabulary))
+    return rows.withColumn(_IDS, tokens.token_ids(rows.sparkSession, named(text_col), vocabulary))
 
 
 def frame_token_ids(
@@ -21,20 +32,33 @@ def frame_token_ids(
     vocabulary: Vocabulary,
     max_length: int = DEFAULT_MAX_LENGTH,
     truncation: bool = True,
-    padding: bool = True,
+    padding: str = "max_length",
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """The second half of ``tokenize``, in the JVM. It makes rows many times larger."""
+    """The second half of ``tokenize``, in the JVM.
+
+    Padding makes rows many times larger, so each task's rows are sorted by ``groups`` before it, as
+    a write by group needs them.
+    """
+    require_padding(padding)
     ids, room = F.col(_IDS), tokens.text_room(max_length)
     kept = F.slice(ids, 1, room) if truncation else ids
     real = tokens.framed(kept, vocabulary)
-    n_missing = max_length - F.array_size(real) if padding else F.lit(0)
+    width = F.lit(max_length if padding == "max_length" else 0)
+    if padding == "longest":
+        rows = stored(rows, "tokens").withColumn(_GROUP, F.struct(F.lit(0), *groups))
+        widths = stored(rows.groupBy(_GROUP).agg(F.max(F.array_size(real)).alias(_LONGEST)), "widths")
+        rows, width = lookup_join(rows, widths, [_GROUP], "inner"), F.col(_LONGEST)
+    if groups:
+        rows = rows.sortWithinPartitions(*groups)
+    n_missing = width - F.array_size(real)
     encoding = {
         "input_ids": tokens.padded(real, vocabulary.pad_id, n_missing),
         "attention_mask": tokens.padded(F.array_repeat(F.lit(1), F.array_size(real)), 0, n_missing),
         "n_tokens": F.array_size(ids),
         "truncated": F.array_size(ids) > F.array_size(kept),
     }
-    return rows.withColumns(encoding).drop(_IDS)
+    return rows.withColumns(encoding).drop(_IDS, _LONGEST, _GROUP)
 
 
 def tokenize(rows: DataFrame, text_col: str, vocabulary: Vocabulary, **framing) -> DataFrame:
@@ -46,7 +70,7 @@ def tokenize(rows: DataFrame, text_col: str, vocabulary: Vocabulary, **framing)
 
 
 def _token_counts(rows: DataFrame, text_col: str, group: str, vocabulary: Vocabulary) -> DataFrame:
-    text = F.col(text_col)
+    text = named(text_col)
     n_tokens = tokens.token_count(rows.sparkSession, text, vocabulary)
     return rows.where(text.isNotNull()).select(group, n_tokens.alias("n_tokens"))
 

@@ -1,19 +1,21 @@
 """From a labelled table to checked, split and encoded sets."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster import files
 from claimsift.cluster.sizing import spread
-from claimsift.functions.columns import require_column
+from claimsift.functions.columns import named, require_column
 from claimsift.functions.tokens import DEFAULT_MAX_LENGTH, load_vocabulary, text_room
 from claimsift.operators.labeled import (
     class_counts,
     rejected_rows,
     require_dense_classes,
+    require_unique_keys,
     select_labeled,
     usable_rows,
 )
@@ -21,17 +23,18 @@ from claimsift.operators.splitting import (
     DEFAULT_SEED,
     DEFAULT_TRAIN_SHARE,
     SPLITS,
+    Split,
     draw_split,
     split_sizes,
     with_derived_key,
 )
-from claimsift.operators.tokenizing import frame_token_ids, with_token_ids
+from claimsift.operators.tokenizing import require_padding, tokenize
 from claimsift.sources.tables import create_table, read_table
 
 
 @dataclass(frozen=True, kw_only=True)
-class DatasetSettings:
-    """Where the examples are and how they are split and encoded.
+class ExampleSettings:
+    """Where the examples are, how they are split, and how much of each text is read.
 
     ``id_col`` is a unique key; without one, a key is derived from text and class. With
     ``named_classes`` the class column holds strings, which are numbered in byte order.
@@ -55,6 +58,22 @@ class DatasetSettings:
         split_sizes(0, self.train_share)
 
 
+@dataclass(frozen=True, kw_only=True)
+class DatasetSettings(ExampleSettings):
+    """Where the examples are, and how they are split and encoded for storing.
+
+    ``padding`` is "max_length", "longest" (in the row's split) or "do_not_pad". Without
+    ``truncation``, a text longer than ``max_length`` stays whole.
+    """
+
+    padding: str = "max_length"
+    truncation: bool = True
+
+    def __post_init__(self):
+        super().__post_init__()
+        require_padding(self.padding)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A checked table with a key. ``columns`` are the arguments of ``select_labeled`` for it."""
@@ -70,19 +89,39 @@ class Dataset:
         return usable_rows(labeled, self.num_classes)
 
 
-def _class_names(table: DataFrame, settings: DatasetSettings) -> list[str]:
+def _class_names(table: DataFrame, settings: ExampleSettings) -> list[str]:
     for column in (settings.text_col, settings.class_col):
         require_column(table, column)
-    return list(class_counts(table.dropna(subset=settings.text_col), settings.class_col))
+    return list(class_counts(table.where(named(settings.text_col).isNotNull()), settings.class_col))
+
+
+@contextmanager
+def _outline(labeled: DataFrame) -> Iterator[DataFrame]:
+    """The rows cached with their texts emptied, so that all the checks share one scan."""
+    outline = labeled.withColumn("text", F.when(F.col("text").isNotNull(), "")).persist()
+    try:
+        yield outline
+    finally:
+        outline.unpersist()
+
+
+def _set_aside_and_split(
+    outline: DataFrame, num_classes: int, settings: ExampleSettings, folder: str
+) -> Split:
+    create_table(rejected_rows(outline, num_classes).drop("text"), f"{folder}/rejected")
+    return draw_split(usable_rows(outline, num_classes), settings.train_share, settings.seed)
 
 
-def check_dataset(spark: SparkSession, settings: DatasetSettings, folder: str) -> Dataset:
-    """Check a labelled table, and set its unusable rows aside in ``<folder>/rejected``.
+def check_dataset(
+    spark: SparkSession, settings: ExampleSettings, folder: str
+) -> tuple[Dataset, Split]:
+    """Check a labelled table and draw its split. ``<folder>/rejected`` lists the unusable rows.
 
-    Fails before any write unless the classes are numbered 0 to K-1. A table without a key is
-    given one in ``<folder>/keyed``, so that later passes need not shuffle it again.
+    Fails before any write unless the classes are numbered 0 to K-1 and every usable row has a key
+    of its own. A table without a key is given one in ``<folder>/keyed``, so that later passes need
+    not shuffle it again.
     """
-    source, table = settings.table, read_table(spark, settings.table)
+    table = read_table(spark, settings.table)
     names = _class_names(table, settings) if settings.named_classes else None
     columns = {
         "text_col": settings.text_col,
@@ -91,15 +130,18 @@ def check_dataset(spark: SparkSession, settings: DatasetSettings, folder: str) -
         "class_names": names,
     }
     labeled = select_labeled(table, **columns)
-    counts = class_counts(usable_rows(labeled, settings.num_classes))
-    if not counts:
-        raise ValueError(f"no row of {settings.table} has both a text and a usable class")
-    num_classes = settings.num_classes or require_dense_classes(list(counts))
-    if settings.id_col is None:
-        source, columns = f"{folder}/keyed", {}
-        labeled = create_table(with_derived_key(labeled), source)
-    create_table(rejected_rows(labeled, num_classes), f"{folder}/rejected")
-    return Dataset(source, columns, names, num_classes, n_rows=sum(counts.values()))
+    with _outline(labeled) as outline:
+        usable = usable_rows(outline, settings.num_classes)
+        if not (counts := class_counts(usable)):
+            raise ValueError(f"no row of {settings.table} has both a text and a usable class")
+        num_classes = settings.num_classes or require_dense_classes(list(counts))
+        dataset = Dataset(settings.table, columns, names, num_classes, sum(counts.values()))
+        if settings.id_col is not None:
+            require_unique_keys(usable)
+            return dataset, _set_aside_and_split(outline, num_classes, settings, folder)
+    dataset = replace(dataset, table=f"{folder}/keyed", columns={})
+    with _outline(create_table(with_derived_key(labeled), dataset.table)) as outline:
+        return dataset, _set_aside_and_split(outline, num_classes, settings, folder)
 
 
 def quarantine(labeled: DataFrame, valid_table: str, rejected_table: str) -> DataFrame:
@@ -122,12 +164,16 @@ def write_splits(rows: DataFrame, folder: str) -> DataFrame:
 def store_encoded_splits(spark: SparkSession, settings: DatasetSettings, folder: str) -> DataFrame:
     """Write ``<folder>/sets``, ready for an encoder, and ``<folder>/rejected``; return the sets."""
     vocabulary = load_vocabulary(spark, settings.vocabulary)
-    dataset = check_dataset(spark, settings, folder)
-    usable = dataset.usable(spark)
-    examples = draw_split(usable, settings.train_share, settings.seed).apply(usable)
-    encoded = with_token_ids(spread(examples, dataset.n_rows), "text", vocabulary)
-    # The write needs each task's rows sorted by split, which is far cheaper before padding.
-    framed = frame_token_ids(encoded.sortWithinPartitions("split"), vocabulary, settings.max_length)
+    dataset, split = check_dataset(spark, settings, folder)
+    framed = tokenize(
+        spread(split.apply(dataset.usable(spark)), dataset.n_rows),
+        "text",
+        vocabulary,
+        max_length=settings.max_length,
+        truncation=settings.truncation,
+        padding=settings.padding,
+        groups=["split"],
+    )
     columns = ["example_id", "split", "input_ids", "attention_mask", "target_class"]
     sets = framed.select(*columns, F.lit(dataset.num_classes).alias("num_classes"))
     return write_splits(sets, f"{folder}/sets")

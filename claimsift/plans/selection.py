@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from claimsift.cluster.sizing import spread
 from claimsift.cluster.workspace import unused_path
 from claimsift.operators.comparison import with_predicted_classes
-from claimsift.operators.splitting import deal_folds
+from claimsift.operators.splitting import deal_folds, draw
 from claimsift.plans.datasets import check_dataset
-from claimsift.plans.training import TrainingRun, run_training, split_dataset
-from claimsift.plans.training_setup import TrainingSettings, starting_model
+from claimsift.plans.training import TrainingRun, create_run, run_training, split_dataset
+from claimsift.plans.training_setup import TrainingSettings, starting_learner
 from claimsift.sources.registry import ModelRegistry
+from claimsift.sources.runs import Progress, RunLog
 from claimsift.sources.tables import create_table
-from claimsift.training.epochs import evaluate_shards, fit_epoch, shard_examples
+from claimsift.training.epochs import evaluate_shards, fit_epoch, measure_epoch, shard_examples
 
 TUNABLE = {"max_length", "learning_rate", "weight_decay", "num_epochs", "patience"}
 
 _MAX_PARALLEL_FITS = 8
+# In cross-validation, one in so many rows of the training folds decides when to stop.
+_ROWS_PER_VAL_ROW = 5
 _SUMMARY_SCHEMA = """
     setting_no int, max_length int, weight_decay double, n_train bigint, epochs_run int,
     val_loss double, val_accuracy double, chosen boolean, test_accuracy double
@@ -49,9 +52,8 @@ def _runs_on_one_split(
     for number, variant in enumerate(variants, 1):
         own, run_folder = replace(settings, **variant), f"{folder}/run-{number}"
         if (run := TrainingRun.find(spark, run_folder, own)) is None:
-            dataset, split = data or split_dataset(spark, settings, folder)
-            model = starting_model(own, registry, dataset.num_classes)
-            run = TrainingRun.create(spark, run_folder, own, dataset, split, model)
+            data = data or split_dataset(spark, settings, folder)
+            run = create_run(own, registry, run_folder, *data)
         runs.append(run)
         data = run.dataset, run.split
     return runs
@@ -74,8 +76,8 @@ def tune(
     with max(runs, key=lambda run: run.settings.max_length).shards() as longest:
 
         def shards_of(run: TrainingRun):
-            ids = F.slice("ids", 1, run.model.reader.max_ids).alias("ids")
-            return longest.select("split", "target_class", "batch_rows", ids)
+            ids = F.slice("ids", 1, run.learner.in_memory.reader.max_ids)
+            return replace(longest, rows=longest.rows.withColumn("ids", ids))
 
         _side_by_side(spark, lambda run: run.fit(shards_of(run)), runs)
         chosen = min(runs, key=lambda run: run.progress.comparable_val_loss)
@@ -107,26 +109,30 @@ def cross_validate(
 ) -> DataFrame:
     """Store and return each usable row's prediction by a model that never saw its fold.
 
-    No rows are spared for early stopping, so every model trains for ``num_epochs``.
+    Each model is trained as a run would train it, stopping early on rows of the other folds.
     """
     if n_folds < 2:
         raise ValueError("cross-validation needs at least 2 folds")
-    dataset = check_dataset(spark, settings, folder)
+    dataset, _ = check_dataset(spark, settings, folder)
     dealt = deal_folds(dataset.usable(spark), n_folds, settings.seed)
-    examples = dealt.withColumn("split", F.lit("train"))
-    start = starting_model(settings, registry, dataset.num_classes)
-    n_train = dataset.n_rows - dataset.n_rows // n_folds
-    with shard_examples(examples, dataset.n_rows, start, settings) as shards:
-
-        def predict_fold(fold: int) -> DataFrame:
-            model, others = start, shards.where(F.col("fold") != fold)
+    is_val = draw(settings.seed, F.lit("val"), "example_id") % _ROWS_PER_VAL_ROW == 0
+
+    def predict_fold(fold: int) -> DataFrame:
+        split = F.when(F.col("fold") == fold, "test").when(is_val, "val").otherwise("train")
+        examples = dealt.withColumn("split", split)
+        train, progress = examples.where("split = 'train'"), Progress()
+        learner = starting_learner(settings, registry, dataset.num_classes, train)
+        with shard_examples(examples, dataset.n_rows, learner, settings) as shards:
             for epoch in range(settings.num_epochs):
-                model = fit_epoch(others, n_train, model, settings, epoch)
-            return evaluate_shards(shards.where(F.col("fold") == fold), model)
+                learner = fit_epoch(shards, learner, settings, epoch)
+                progress = progress.after(measure_epoch(shards, learner))
+                if progress.stale_epochs >= settings.patience:
+                    break
+            held_out = evaluate_shards(shards.where("split = 'test'"), learner)
+            columns = ["example_id", "target_class", "fold", "prediction", "score"]
+            return create_table(held_out.select(*columns), f"{folder}/predictions-{fold}")
 
-        held_out = reduce(DataFrame.union, _side_by_side(spark, predict_fold, range(n_folds)))
-        columns = ["example_id", "target_class", "fold", "prediction", "score"]
-        return create_table(held_out.select(*columns), f"{folder}/predictions")
+    return reduce(DataFrame.union, _side_by_side(spark, predict_fold, range(n_folds)))
 
 
 def compare_on_examples(run: TrainingRun, registry: ModelRegistry, old_uri: str) -> DataFrame:
@@ -146,9 +152,12 @@ def challenge(
 ) -> DataFrame:
     """Train and register a model, and put it in service only if it wins on the test rows.
 
-    Returns both models' predictions for every example, with the decision as ``promoted``.
+    Returns both models' predictions for every example, with the decision as ``promoted``. Run
+    again with the same folder, it compares the same two models and keeps its decision.
     """
-    current_uri = registry.resolve(current_uri)
+    log = RunLog(spark, folder)
+    log.write("incumbent", registry.resolve(current_uri))
+    current_uri = log.read("incumbent")
     settings = replace(settings, num_classes=registry.load(current_uri).num_classes)
     run = run_training(spark, settings, registry, f"{folder}/run")
     comparison = compare_on_examples(run, registry, current_uri)
@@ -161,6 +170,7 @@ def challenge(
     promoted = new_accuracy > old_accuracy
     registry.put_in_service(
         run.model_uri if promoted else current_uri,
+        decision_id=run.run_id,
         promoted=promoted,
         test_accuracy={current_uri: old_accuracy, run.model_uri: new_accuracy},
     )

@@ -4,28 +4,34 @@ import logging
 import uuid
 from dataclasses import asdict
 from datetime import datetime
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.cluster.workspace import unused_path
-from claimsift.functions.words import WordReader
+from claimsift.functions.tokens import DEFAULT_VOCABULARY
 from claimsift.models.sequence import SequenceModel
 from claimsift.operators.experiments import NO_IMPROVEMENT
 from claimsift.operators.metrics import MICRO_MEASURES, class_report, confusion_counts
-from claimsift.operators.splitting import Split, draw_split, split_sizes
+from claimsift.operators.model_api import LogitModel
+from claimsift.operators.splitting import Split, split_sizes
 from claimsift.plans.datasets import Dataset, check_dataset
-from claimsift.plans.training_setup import TrainingSettings, starting_model
+from claimsift.plans.training_setup import TrainingSettings, starting_learner
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.runs import Progress, RunLog
+from claimsift.sources.tracking import RunTables
+from claimsift.training import adamw
 from claimsift.training.epochs import evaluate_shards, fit_epoch, measure_epoch, shard_examples
+from claimsift.training.learner import Learner
 from claimsift.training.shards import Shards
-from claimsift.training.vocabulary import with_new_words
 
 logger = logging.getLogger(__name__)
 
 # A run's name is its prefix, a colon, and its start time in this format.
 START_TIME_FORMAT = "%Y%m%d-%H%M%S"
+# The base model of a run that starts from zero, as the runs table names it.
+FROM_SCRATCH = "linear-tokens"
 
 
 class TrainingRun:
@@ -36,11 +42,11 @@ class TrainingRun:
         self.log = RunLog(spark, folder)
         record = self.log.read("run")
         self.run_id, self.run_name = record["run_id"], record["run_name"]
-        self.settings = TrainingSettings(**record["settings"])
+        self.settings = TrainingSettings(**record["requested"])
         self.dataset, self.split = Dataset(**record["dataset"]), Split(**record["split"])
+        self.progress, state = self.log.last_epoch() or (Progress(), record["state"])
         start = SequenceModel.load(spark, f"{folder}/start-{self.run_id}", record["model"])
-        self.progress, weights = self.log.last_epoch() or (Progress(), start.weights)
-        self.model = start.with_weights(weights)
+        self.learner = Learner.starting_at(start).restored(*self.log.load_state(state))
 
     @classmethod
     def create(
@@ -50,22 +56,27 @@ class TrainingRun:
         settings: TrainingSettings,
         dataset: Dataset,
         split: Split,
-        model: SequenceModel,
+        learner: Learner,
     ) -> Self:
-        """Record a new run that starts from ``model``."""
-        run_id = uuid.uuid4().hex
+        """Record a new run that starts from ``learner``, with the settings that it really uses."""
+        run_id, log, model = uuid.uuid4().hex, RunLog(spark, folder), learner.in_memory
+        timed_name = f"{settings.run_prefix}:{datetime.now():{START_TIME_FORMAT}}"
         record = {
             "run_id": run_id,
-            "run_name": f"{settings.run_prefix}:{datetime.now():{START_TIME_FORMAT}}",
-            "settings": asdict(settings),
+            "run_name": settings.run_name or timed_name,
+            "settings": asdict(settings) | asdict(settings.optimizer(learner)),
+            "requested": {name: x for name, x in asdict(settings).items() if x is not None},
             "dataset": asdict(dataset),
             "split": asdict(split),
             "model": model.save(spark, f"{folder}/start-{run_id}"),
+            "state": log.save_state("start", learner.arrays, learner.overflow),
+            "tokenizer": settings.base_model or settings.vocabulary or DEFAULT_VOCABULARY,
             "vocabulary_size": model.reader.n_ids,
             "optimizer": "AdamW",
+            "optimizer_constants": {"betas": [adamw.BETA1, adamw.BETA2], "epsilon": adamw.EPSILON},
             "loss": "cross_entropy",
         }
-        RunLog(spark, folder).write("run", record)
+        log.write("run", record)
         return cls(spark, folder)
 
     @classmethod
@@ -78,6 +89,10 @@ class TrainingRun:
             raise ValueError(f"{folder} holds a run with other settings: {run.settings}")
         return run
 
+    @property
+    def model(self) -> LogitModel:
+        return self.learner.model
+
     @property
     def stopped_early(self) -> bool:
         return self.progress.stale_epochs >= self.settings.patience
@@ -100,18 +115,19 @@ class TrainingRun:
         return self.split.apply(self.dataset.usable(self.spark))
 
     def shards(self) -> Shards:
-        return shard_examples(self.examples(), self.dataset.n_rows, self.model, self.settings)
+        return shard_examples(self.examples(), self.dataset.n_rows, self.learner, self.settings)
 
     def fit(self, shards: Shards, epoch_budget: int | None = None) -> None:
         """Train until the run ends or ``epoch_budget`` more epochs are done, saving after each."""
-        train_rows = shards.where("split = 'train'")
+        self._share(self.progress.metrics)
         for _ in range(self.settings.num_epochs if epoch_budget is None else epoch_budget):
             if self.is_fitted:
                 break
             epoch = self.progress.step + 1
-            self.model = fit_epoch(train_rows, self.n_train, self.model, self.settings, epoch)
-            self.progress = self.progress.after(measure_epoch(shards, self.model))
-            self.log.save_epoch(self.progress, self.model.weights)
+            self.learner = fit_epoch(shards, self.learner, self.settings, epoch)
+            self.progress = self.progress.after(measure_epoch(shards, self.learner))
+            self.log.save_epoch(self.progress, self.learner.arrays, self.learner.overflow)
+            self._share(self.progress.metrics)
             logger.info("%s, epoch %d: %s", self.run_name, epoch, self.progress.metrics)
         if self.is_fitted:
             reason = NO_IMPROVEMENT if self.stopped_early else None
@@ -119,15 +135,39 @@ class TrainingRun:
 
     def test(self, shards: Shards) -> float:
         """Record the last epoch's per-class report and metrics on test; return its accuracy."""
-        evaluated = evaluate_shards(shards.where("split = 'test'"), self.model)
+        evaluated = evaluate_shards(shards.where("split = 'test'"), self.learner)
         cells = confusion_counts(evaluated, [])
         report = [row.asDict() for row in class_report(cells, []).collect()]
         accuracy = next(row["f1_score"] for row in report if row["entry"] == "accuracy")
         metrics = {f"test_{measure}": accuracy for measure in MICRO_MEASURES}
         self.log.write("report", report)
         self.log.write("test", {"step": self.progress.step, "metrics": metrics})
+        self._share(metrics, after=len(self.progress.metrics))
         return accuracy
 
+    @cached_property
+    def _shared_tables(self) -> RunTables:
+        """The shared tables, with this run's row in them."""
+        settings = self.settings
+        tables = RunTables(self.spark, settings.runs_table, settings.metrics_table)
+        if not self.log.has("tracked"):
+            self.log.write("tracked", tables.reserve(settings.num_epochs))
+        tables.log_run(
+            self.log.read("tracked"),
+            run_name=self.run_name,
+            base_model=settings.base_model or FROM_SCRATCH,
+            batch_size=settings.batch_size,
+            num_epochs=settings.num_epochs,
+            early_stopping_patience=settings.patience,
+            learning_rate=settings.optimizer(self.learner).learning_rate,
+        )
+        return tables
+
+    def _share(self, metrics: dict[str, float], after: int = 0) -> None:
+        if self.settings.runs_table:
+            tables = self._shared_tables
+            tables.log_metrics(self.log.read("tracked"), self.progress.step, metrics, after)
+
     def register(self, registry: ModelRegistry) -> None:
         origin = {"run_folder": self.log.folder, "class_names": self.dataset.class_names}
         uri = registry.register(self.settings.model_name, self.model, self.run_id, **origin)
@@ -149,19 +189,22 @@ def split_dataset(
     spark: SparkSession, settings: TrainingSettings, folder: str
 ) -> tuple[Dataset, Split]:
     """Check and split the table, in a subfolder that no stopped attempt can have touched."""
-    dataset = check_dataset(spark, settings, unused_path(folder, "data"))
-    return dataset, draw_split(dataset.usable(spark), settings.train_share, settings.seed)
+    return check_dataset(spark, settings, unused_path(folder, "data"))
+
+
+def create_run(
+    settings: TrainingSettings, registry: ModelRegistry, folder: str, dataset: Dataset, split: Split
+) -> TrainingRun:
+    """Record a new run on a table that has been checked and split."""
+    train = split.apply(dataset.usable(registry.spark)).where("split = 'train'")
+    learner = starting_learner(settings, registry, dataset.num_classes, train)
+    return TrainingRun.create(registry.spark, folder, settings, dataset, split, learner)
 
 
 def start_run(
     spark: SparkSession, settings: TrainingSettings, registry: ModelRegistry, folder: str
 ) -> TrainingRun:
-    """Record a new run. A word model also gets to learn words that it did not know."""
-    dataset, split = split_dataset(spark, settings, folder)
-    model = starting_model(settings, registry, dataset.num_classes)
-    if isinstance(model.reader, WordReader):
-        model = with_new_words(model, split.apply(dataset.usable(spark)).where("split = 'train'"))
-    return TrainingRun.create(spark, folder, settings, dataset, split, model)
+    return create_run(settings, registry, folder, *split_dataset(spark, settings, folder))
 
 
 def run_training(

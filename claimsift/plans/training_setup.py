@@ -1,24 +1,27 @@
 """The settings of a training run, and the model that they start it from."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 
 from claimsift.functions.tokens import TokenReader, load_vocabulary
-from claimsift.models.encoder import Dropout, EncoderNetwork
 from claimsift.models.sequence import SequenceModel
 from claimsift.models.words import WordModel
-from claimsift.plans.datasets import DatasetSettings
-from claimsift.sources.checkpoints import load_pretrained
-from claimsift.sources.registry import URI_SCHEME, ModelRegistry, model_uri, parse_uri
+from claimsift.plans.datasets import ExampleSettings
+from claimsift.sources.registry import ModelRegistry, model_uri, parse_uri
 from claimsift.training.epochs import StepSettings
+from claimsift.training.learner import Learner
+from claimsift.training.vocabulary import word_learner
 
 
 @dataclass(frozen=True, kw_only=True)
-class TrainingSettings(Dropout, StepSettings, DatasetSettings):
+class TrainingSettings(StepSettings, ExampleSettings):
     """A run ends after ``num_epochs``, or after ``patience`` epochs without a lower val loss.
 
-    ``base_model`` is the URI of a registered model, or the folder of a pretrained encoder. Without
-    one, a linear model on the bag of tokens starts from zero. Dropout applies only to encoders.
-    The result is registered under ``model_name``.
+    ``base_model`` is the URI of a registered linear model. Without one, a model on the bag of
+    tokens starts from zero. The result is registered under ``model_name``. Without a ``run_name``
+    the run is named by ``run_prefix`` and its start time. Given a ``runs_table`` and a
+    ``metrics_table``, it also logs to these, beside all other runs.
     """
 
     num_epochs: int = 20
@@ -26,54 +29,37 @@ class TrainingSettings(Dropout, StepSettings, DatasetSettings):
     base_model: str | None = None
     model_name: str = "hazard"
     run_prefix: str = "hazard"
+    run_name: str | None = None
+    runs_table: str | None = None
+    metrics_table: str | None = None
 
     def __post_init__(self):
         super().__post_init__()
-        for name in ("num_epochs", "patience", "batch_size"):
+        for name in ("num_epochs", "patience", "batch_size", "steps_per_epoch"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
+        if self.learning_rate is not None and not self.learning_rate > 0:
+            raise ValueError(f"learning_rate must be positive, not {self.learning_rate}")
+        if (self.runs_table is None) != (self.metrics_table is None):
+            raise ValueError("runs_table and metrics_table must be given together")
         parse_uri(model_uri(self.model_name, 1))
 
 
-def _word_model_to_train(base: WordModel) -> SequenceModel:
-    if base.classes is not None and list(base.classes) != list(range(base.num_classes)):
-        raise ValueError(f"the base model's classes {base.classes} are not numbered from 0 on")
-    if base.in_memory is None:
-        raise ValueError("the base model has too many words for mini-batch training")
-    return base.in_memory
-
-
-def _encoder_to_train(
-    base: SequenceModel, settings: TrainingSettings, num_classes: int
-) -> SequenceModel:
-    """With the run's dropout, and with a new head if its own was made for other classes."""
-    if settings.max_length > (limit := len(base.weights["positions"])):
-        raise ValueError(f"the encoder reads at most {limit} tokens, not {settings.max_length}")
-    dropout = {field.name: getattr(settings, field.name) for field in fields(Dropout)}
-    network, weights = replace(base.network, **dropout), base.weights
-    if network.num_classes != num_classes:
-        network, weights = network.with_new_head(weights, num_classes, settings.seed)
-    return replace(base, network=network, weights=weights)
-
-
-def starting_model(
-    settings: TrainingSettings, registry: ModelRegistry, num_classes: int
-) -> SequenceModel:
-    """The model that ``base_model`` names, in the form that training updates."""
-    name = settings.base_model
-    if name is None:
-        vocabulary = load_vocabulary(registry.spark, settings.vocabulary)
-        return SequenceModel.untrained(TokenReader(vocabulary, settings.max_length), num_classes)
-    is_registered = name.startswith(URI_SCHEME)
-    base = registry.load(name) if is_registered else load_pretrained(registry.spark, name)
-    if isinstance(base, WordModel):
-        base = _word_model_to_train(base)
-    elif isinstance(base, SequenceModel):
-        base = replace(base, reader=replace(base.reader, max_length=settings.max_length))
-    else:
-        raise ValueError(f"{name} can score, but cannot be trained further")
-    if isinstance(base.network, EncoderNetwork):
-        base = _encoder_to_train(base, settings, num_classes)
+def starting_learner(
+    settings: TrainingSettings, registry: ModelRegistry, num_classes: int, train: DataFrame
+) -> Learner:
+    """The model that ``base_model`` names. A word model also gets every new word of ``train``."""
+    if settings.base_model is None:
+        reader = TokenReader(load_vocabulary(registry.spark, settings.vocabulary), settings.max_length)
+        return Learner.starting_at(SequenceModel.untrained(reader, num_classes))
+    base = registry.load(settings.base_model)
+    if not isinstance(base, SequenceModel | WordModel):
+        raise ValueError(f"{settings.base_model} can score, but cannot be trained further")
     if base.num_classes != num_classes:
         raise ValueError(f"the base model has {base.num_classes} classes, the data {num_classes}")
-    return base
+    if isinstance(base, SequenceModel):
+        reader = replace(base.reader, max_length=settings.max_length)
+        return Learner.starting_at(replace(base, reader=reader))
+    if base.classes is not None and list(base.classes) != list(range(num_classes)):
+        raise ValueError(f"the base model's classes {base.classes} are not numbered from 0 on")
+    return word_learner(base, train)

@@ -1,6 +1,9 @@
 """Checking, splitting, batching and encoding texts ahead of training."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.cluster.workspace import new_workspace
 from claimsift.functions.tokens import default_vocabulary
@@ -59,6 +62,29 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sets three times, with different length limits, padding and truncation."""
+    source = {"table": table_path(data_dir, "labeled_texts"), "id_col": "example_id"}
+    variants = (
+        DatasetSettings(**source, max_length=512, padding="longest"),
+        DatasetSettings(**source, max_length=128, padding="do_not_pad"),
+        DatasetSettings(**source, max_length=64, truncation=False),
+    )
+    runs = (
+        datasets.store_encoded_splits(spark, settings, new_workspace(spark, "sets")).select(
+            F.lit(number).alias("setting_no"),
+            "example_id",
+            "split",
+            "target_class",
+            "input_ids",
+            "attention_mask",
+            F.array_size(F.array_remove("attention_mask", 0)).alias("n_unpadded"),
+        )
+        for number, settings in enumerate(variants, 1)
+    )
+    return reduce(DataFrame.union, runs)
+
+
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision's narrative as token ids and an attention mask, ready for an encoder."""
     revisions = distinct_revisions(load(spark, data_dir, "claims"), "narrative")

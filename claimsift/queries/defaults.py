@@ -12,6 +12,8 @@ RUN_DATE = date(2024, 3, 31)
 
 MODEL_IN_SERVICE = "models:/hazard/16"
 CANDIDATE_MODEL = "models:/hazard/17"
+ENCODER_MODEL = "models:/hazard-encoder/1"
+NUM_CLASSES = 8
 
 PREDICTION_COLUMNS = ["claim_id", "revision", "label", "score", "rec_create_date", "rec_create_by"]
 

@@ -7,7 +7,7 @@ from claimsift.functions.logits import round_probability
 from claimsift.operators import comparison
 from claimsift.operators.labeled import usable_rows
 from claimsift.operators.splitting import draw_split
-from claimsift.queries.defaults import CANDIDATE_MODEL, MODEL_IN_SERVICE
+from claimsift.queries.defaults import CANDIDATE_MODEL, MODEL_IN_SERVICE, NUM_CLASSES
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import load
 
@@ -32,10 +32,11 @@ def evaluate_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered word model measured on the labelled table, best first."""
-    models = ModelRegistry(spark, data_dir).word_models()
-    num_classes = min(model.num_classes for model in models.values())
-    usable = usable_rows(load(spark, data_dir, "labeled_texts"), num_classes)
+    """Every registered hazard model, of any kind, measured on the labelled table, best first."""
+    registry = ModelRegistry(spark, data_dir)
+    models = registry.word_models()
+    models |= {uri: registry.load(uri) for uri in registry.versions("hazard") if uri not in models}
+    usable = usable_rows(load(spark, data_dir, "labeled_texts"), NUM_CLASSES)
     return comparison.rank_models(usable, models)
 
 

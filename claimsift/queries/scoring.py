@@ -12,7 +12,13 @@ from claimsift.operators import replies, scoring
 from claimsift.operators.claims import REVISION_KEY, distinct_revisions
 from claimsift.operators.softmax import top_classes
 from claimsift.plans.scoring import ScoringSettings, run_scoring
-from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS, RUN_DATE, load_scorer
+from claimsift.queries.defaults import (
+    ENCODER_MODEL,
+    MODEL_IN_SERVICE,
+    PREDICTION_COLUMNS,
+    RUN_DATE,
+    load_scorer,
+)
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import append_table, load, read_table, table_path
 
@@ -34,6 +40,11 @@ def score_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_recent_with(spark, data_dir, ModelRegistry(spark, data_dir), MODEL_IN_SERVICE)
 
 
+def score_with_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job with a registered transformer encoder in place of the word model."""
+    return score_recent_with(spark, data_dir, ModelRegistry(spark, data_dir), ENCODER_MODEL)
+
+
 def score_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs with different models, columns and lookbacks, appended to one table.
 
@@ -71,11 +82,34 @@ def score_with_caller_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*REVISION_KEY, "label", "score")
 
 
+def substring_model(substring: str, class_name: str) -> CallerModel:
+    """A one-hazard baseline in the shape of a caller's model: the more mentions, the surer."""
+
+    def answer(text: str) -> dict:
+        if not text:
+            raise ValueError("the text is empty")
+        n = text.count(substring)
+        return {"label": class_name if n else "LABEL_0", "score": (n + 1) / (n + 2)}
+
+    return CallerModel(load=lambda: lambda texts: [answer(text) for text in texts])
+
+
+def register_caller_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register two plugged-in models in a copy of the registry, and score with each by its URI."""
+    registry = ModelRegistry(spark, data_dir).copy_tables_to(new_workspace(spark, "registry"))
+    models = substring_model("fire", "LABEL_1"), substring_model("leak", "LABEL_3")
+    claims, output = table_path(data_dir, "claims"), new_workspace(spark, "runs")
+    for uri in [registry.register("hazard", model) for model in models]:
+        run_scoring(spark, ScoringSettings(uri, claims, output, run_date=RUN_DATE), registry)
+    return read_table(spark, output).select(*PREDICTION_COLUMNS)
+
+
 def score_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision's three likeliest hazards, to show close calls and second hazards."""
     claims = load(spark, data_dir, "claims").where("narrative is not null")
-    scored = load_scorer(spark, data_dir).model.with_logits(claims, F.col("narrative"))
-    return top_classes(distinct_revisions(scored, "logits"), 3)
+    model = load_scorer(spark, data_dir).model
+    scored = model.with_logits(claims, F.col("narrative"))
+    return top_classes(distinct_revisions(scored, "logits"), 3, model.label_of)
 
 
 def decode_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

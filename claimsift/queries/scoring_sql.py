@@ -34,6 +34,16 @@ SCORES_OF_THREE_RUNS = f"""
     select claim_id, revision, 99, 0::float, date '2024-03-31', 'models:/hazard/14'
     from claims where rec_create_date >= '2024-03-31'"""
 
+SUBSTRING_SCORES = f"""
+    with counted as (
+        select *, len(string_split(nullif(narrative, ''), sign)) - 1 as n
+        from {RECENT_CLAIMS}, (values ('fire', 1, 18), ('leak', 3, 19)) m(sign, hazard, version))
+    select claim_id, revision,
+        case when n is null then 99 when n = 0 then 0 else hazard end as label,
+        coalesce(round(((n + 1) / (n + 2))::float::double, 3), 0)::float as score,
+        date '2024-03-31' as rec_create_date, 'models:/hazard/' || version as rec_create_by
+    from counted"""
+
 KEYWORD_SCORES = """
     with counted as (
         select *, coalesce(narrative = '' or contains(narrative, chr(65533)), true) as fails,

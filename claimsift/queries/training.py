@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimsift.cluster.sizing import spread
 from claimsift.cluster.workspace import new_workspace
 from claimsift.operators.comparison import evaluate_model
+from claimsift.operators.experiments import run_overview
 from claimsift.operators.labeled import class_position, usable_rows
 from claimsift.operators.softmax import probability_of, with_softmax_terms
 from claimsift.plans import selection
@@ -14,7 +15,7 @@ from claimsift.plans.training_setup import TrainingSettings
 from claimsift.queries.defaults import MODEL_IN_SERVICE, PREDICTION_COLUMNS
 from claimsift.queries.scoring import score_recent_with
 from claimsift.sources.registry import ModelRegistry
-from claimsift.sources.tables import load, table_path
+from claimsift.sources.tables import append_table, load, table_path
 from claimsift.training.head import fit_head, usable_vectors
 from claimsift.training.word_regression import fit_word_regression
 
@@ -42,7 +43,7 @@ def _predict_examples(run: TrainingRun, registry: ModelRegistry) -> DataFrame:
 def train_hazard_model(
     spark: SparkSession, data_dir: str, registry: ModelRegistry, **changes
 ) -> TrainingRun:
-    """A whole run on the labelled texts. To fine-tune an encoder, name it as ``base_model``."""
+    """A whole run on the labelled texts, with any changes to the default settings."""
     settings = _settings(data_dir, **changes)
     return run_training(spark, settings, registry, new_workspace(spark, "run"))
 
@@ -99,6 +100,20 @@ def train_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log two new runs into a copy of the shared run tables, and rank them among all the others."""
+    shared, registry = new_workspace(spark, "tracking"), _new_registry(spark)
+    names = {"runs_table": "training_runs", "metrics_table": "run_metrics"}
+    for name in names.values():
+        append_table(load(spark, data_dir, name), table_path(shared, name))
+    tables = {setting: table_path(shared, name) for setting, name in names.items()}
+    for run_name, batch_size, patience in (("tracked-a", 16, 2), ("tracked-b", 8, 3)):
+        own = {"run_name": run_name, "batch_size": batch_size, "patience": patience}
+        train_hazard_model(spark, data_dir, registry, **own, **tables)
+    runs = load(spark, shared, "training_runs").drop("started_at", "base_model")
+    return run_overview(load(spark, shared, "run_metrics"), runs)
+
+
 def fine_tune_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a registered word model further, register the result, and compare their predictions."""
     registry = _copy_of_registry(spark, data_dir)
@@ -126,7 +141,7 @@ def tune_training_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A held-out prediction for every labelled row, since one split tests few rare hazards."""
-    settings, folder = _settings(data_dir, num_epochs=4), new_workspace(spark, "folds")
+    settings, folder = _settings(data_dir), new_workspace(spark, "folds")
     return selection.cross_validate(spark, settings, 5, ModelRegistry(spark, data_dir), folder)
 
 

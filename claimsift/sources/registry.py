@@ -1,30 +1,42 @@
 """The model registry: versioned URIs such as ``models:/hazard/16``, kept in a folder.
 
 Plain word models are rows of the tables ``model_versions`` and ``model_weights``, where SQL can
-read them. All other models are files under ``<name>/<version>/``. A version becomes visible with
-its last write, and is never changed afterwards.
+read them, and encoders are rows of ``encoder_versions`` and ``encoder_weights``. All other models
+are files under ``<name>/<version>/``. A version becomes visible with its last write, and is never
+changed afterwards.
 """
 
+import itertools
 import re
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster import files
+from claimsift.functions.tokens import TokenReader, default_vocabulary
 from claimsift.functions.words import WordReader
+from claimsift.models.caller import CallerModel
+from claimsift.models.encoder import EncoderModel, EncoderNetwork, collect_tensors
 from claimsift.models.sequence import SequenceModel
 from claimsift.models.spark_ml import SparkMLModel
 from claimsift.models.words import WordModel
-from claimsift.operators.model_api import LogitModel
+from claimsift.operators.model_api import TextModel
 from claimsift.sources import tables
+from claimsift.sources.loads import LoadedTable
 
 URI_SCHEME = "models:/"
 IN_SERVICE = "serving"
 
 _URI = re.compile(rf"{URI_SCHEME}([\w-][\w.-]*)/([0-9]+|{IN_SERVICE})")
-_KINDS = {kind.__name__: kind for kind in (SequenceModel, SparkMLModel, WordModel)}
+_LOADERS = {
+    "CallerModel": CallerModel.restore,
+    "SequenceModel": SequenceModel.load,
+    "SparkMLModel": SparkMLModel.load,
+    "WordModel": WordModel.load,
+}
 _VERSIONS, _WEIGHTS = "model_versions", "model_weights"
+_ENCODERS, _TENSORS = "encoder_versions", "encoder_weights"
 
 
 class UnknownModelError(LookupError):
@@ -47,35 +59,39 @@ class ModelRegistry:
         self.spark = spark
         self.root = root
 
-    def load(self, uri: str) -> LogitModel:
+    def load(self, uri: str) -> TextModel:
         """The model under a URI. ``models:/<name>/serving`` is the version in service."""
         uri = self.resolve(uri)
         folder = self._folder(uri)
         if files.exists(self.spark, f"{folder}/model.json"):
             description = files.read_json(self.spark, f"{folder}/model.json")
-            return _KINDS[description.pop("kind")].load(self.spark, folder, description)
+            return _LOADERS[description.pop("kind")](self.spark, folder, description)
         if model := self.word_models(uri).get(uri):
             return model
+        for version in self._listed(_ENCODERS, uri):
+            return self._encoder(version)
         raise UnknownModelError(f"{uri} is not registered in {self.root}")
 
+    def versions(self, name: str) -> list[str]:
+        """The URIs of all versions of a name, of whatever kind, oldest first."""
+        in_files = [uri for uri in self._reserved(name) if "model.json" in self._stored(uri)]
+        return sorted({*in_files, *self._in_tables(name)}, key=lambda uri: int(parse_uri(uri)[1]))
+
     def word_models(self, only: str | None = None) -> dict[str, WordModel]:
-        """The models in the registry's tables, by URI."""
-        if not files.exists(self.spark, tables.table_path(self.root, _VERSIONS)):
-            return {}
-        versions, weights = self._table(_VERSIONS), self._table(_WEIGHTS)
-        if only:
-            versions = versions.where(F.col("model_uri") == only)
+        """The models in the registry's word tables, by URI."""
         return {
-            uri: WordModel(weights.where(F.col("model_uri") == uri), bias, max_words)
-            for uri, bias, max_words in versions.select("model_uri", "bias", "max_words").collect()
+            row.model_uri: WordModel(self._rows(_WEIGHTS, row.model_uri), row.bias, row.max_words)
+            for row in self._listed(_VERSIONS, only)
         }
 
-    def register(self, name: str, model: LogitModel, run_id: str | None = None, **origin) -> str:
+    def register(self, name: str, model: TextModel, run_id: str | None = None, **origin) -> str:
         """Store a model as the next free version of ``name`` and return its URI.
 
         A run that has already registered a model gets that URI back, so it can safely try again.
         Keywords are kept as the version's ``origin``.
         """
+        if type(model).__name__ not in _LOADERS:
+            raise TypeError(f"only these kinds of model can be registered: {list(_LOADERS)}")
         if run_id and (known := self._registered_by(name, run_id)):
             return known
         if isinstance(model, SequenceModel) and isinstance(model.reader, WordReader):
@@ -99,14 +115,21 @@ class ModelRegistry:
             self._table(table).write.parquet(tables.table_path(root, table))
         return ModelRegistry(self.spark, root)
 
-    def put_in_service(self, uri: str, **evidence) -> None:
-        """Record which version scoring should use from now on, and why. It must load."""
+    def put_in_service(self, uri: str, decision_id: str | None = None, **evidence) -> None:
+        """Record which version scoring should use from now on, and why. It must load.
+
+        A decision with an id is recorded once, so repeating it cannot undo a later one.
+        """
         uri = self.resolve(uri)
         self.load(uri)
-        name, _ = parse_uri(uri)
-        folder = f"{self.root}/{name}/{IN_SERVICE}"
-        number = len(files.list_names(self.spark, folder)) + 1
-        files.write_json(self.spark, f"{folder}/{number:06d}.json", {"model_uri": uri, **evidence})
+        folder = f"{self.root}/{parse_uri(uri)[0]}/{IN_SERVICE}"
+        record = {"model_uri": uri, "decision_id": decision_id, **evidence}
+        for number in itertools.count(1):
+            path = f"{folder}/{number:06d}.json"
+            if self._create(path, record):
+                return
+            if decision_id and files.read_json(self.spark, path).get("decision_id") == decision_id:
+                return
 
     def service_record(self, name: str) -> dict:
         """The newest record of ``put_in_service``."""
@@ -123,6 +146,42 @@ class ModelRegistry:
     def _table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.root, name)
 
+    def _rows(self, table: str, uri: str) -> DataFrame:
+        return self._table(table).where(F.col("model_uri") == uri)
+
+    def _listed(self, table: str, only: str | None = None) -> list[Row]:
+        """The rows of one of the two tables that have a row per version."""
+        if not tables.table_exists(self.spark, tables.table_path(self.root, table)):
+            return []
+        return (self._rows(table, only) if only else self._table(table)).collect()
+
+    def _in_tables(self, name: str) -> list[str]:
+        uris = (row.model_uri for table in (_VERSIONS, _ENCODERS) for row in self._listed(table))
+        return [uri for uri in uris if uri.removeprefix(model_uri(name, "")).isdigit()]
+
+    def _encoder(self, version: Row) -> EncoderModel:
+        if not version.num_classes:
+            raise ValueError(f"{version.model_uri} has no classification head")
+        shape = version.num_layers, version.num_heads, version.num_classes, version.norm_eps
+        return EncoderModel(
+            TokenReader(default_vocabulary(), version.max_length),
+            EncoderNetwork(*shape),
+            collect_tensors(self._rows(_TENSORS, version.model_uri)),
+        )
+
+    def _create(self, path: str, record: dict) -> bool:
+        """Write a record, unless another writer has taken its name first."""
+        if files.exists(self.spark, path):
+            return False
+        try:
+            files.write_json(self.spark, path, record)
+        except FileExistsError:
+            return False
+        return True
+
+    def _stored(self, uri: str) -> list[str]:
+        return files.list_names(self.spark, self._folder(uri))
+
     def _folder(self, uri: str) -> str:
         return "/".join((self.root, *parse_uri(uri)))
 
@@ -132,15 +191,13 @@ class ModelRegistry:
 
     def _reserve(self, name: str, origin: dict) -> str:
         """Take a version number. One that an unfinished registration took is never used again."""
-        prefix = model_uri(name, "")
-        taken = [uri.removeprefix(prefix) for uri in (*self._reserved(name), *self.word_models())]
-        uri = model_uri(name, max((int(n) for n in taken if n.isdigit()), default=0) + 1)
-        files.write_json(self.spark, f"{self._folder(uri)}/origin.json", origin)
-        return uri
+        taken = [int(parse_uri(uri)[1]) for uri in (*self._reserved(name), *self._in_tables(name))]
+        uris = (model_uri(name, n) for n in itertools.count(max(taken, default=0) + 1))
+        return next(uri for uri in uris if self._create(f"{self._folder(uri)}/origin.json", origin))
 
     def _registered_by(self, name: str, run_id: str) -> str | None:
         for uri in self._reserved(name):
-            stored = files.list_names(self.spark, self._folder(uri))
+            stored = self._stored(uri)
             is_own = "origin.json" in stored and self.origin(uri)["run_id"] == run_id
             if is_own and ("model.json" in stored or self.word_models(uri)):
                 return uri
@@ -157,4 +214,5 @@ class ModelRegistry:
         )
         weights = model.weights.select(key, "word", "weights")
         for table, rows in ((_WEIGHTS, weights), (_VERSIONS, version)):
-            rows.write.mode("append").parquet(tables.table_path(self.root, table))
+            stored = LoadedTable(self.spark, tables.table_path(self.root, table))
+            stored.load("version-{}-{}".format(*parse_uri(uri)), rows)

@@ -1,7 +1,9 @@
 """The folder in which a training run keeps its settings, progress and results.
 
     run.json            settings, split and starting model
-    epochs/00003.json   one record per finished epoch: metrics, stopping state, weights file
+    epochs/00003.json   one record per finished epoch: metrics, stopping state, and where
+                        the weights and the optimizer's moments lie
+    tracked.json        the run's ids in the shared tables, if it logs there
     outcome.json        the last epoch, and the reason if the run stopped early
     test.json           the test metrics
     report.json         the per-class test report
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster import files
-from claimsift.models.sequence import Weights, load_weights, save_weights
+from claimsift.models.linear import Weights
+from claimsift.models.sequence import load_weights, save_weights
 
 
 @dataclass(frozen=True)
@@ -61,17 +64,29 @@ class RunLog:
         if not self.has(name):
             files.write_json(self.spark, f"{self.folder}/{name}.json", record)
 
-    def save_epoch(self, progress: Progress, weights: Weights) -> None:
-        weights_file = f"weights/{progress.step:05d}-{uuid.uuid4().hex}.npz"
-        save_weights(self.spark, f"{self.folder}/{weights_file}", weights)
-        self.write(f"epochs/{progress.step:05d}", asdict(progress) | {"weights": weights_file})
+    def save_state(self, name: str, arrays: Weights, table: DataFrame | None) -> dict:
+        """Store a learner's arrays and table under a name of their own; return where they are."""
+        stem = f"weights/{name}-{uuid.uuid4().hex}"
+        save_weights(self.spark, f"{self.folder}/{stem}.npz", arrays)
+        if table is not None:
+            table.write.parquet(f"{self.folder}/{stem}")
+        return {"arrays": f"{stem}.npz", "table": None if table is None else stem}
 
-    def last_epoch(self) -> tuple[Progress, Weights] | None:
+    def load_state(self, state: dict) -> tuple[Weights, DataFrame | None]:
+        table = state["table"] and self.spark.read.parquet(f"{self.folder}/{state['table']}")
+        return load_weights(self.spark, f"{self.folder}/{state['arrays']}"), table
+
+    def save_epoch(self, progress: Progress, arrays: Weights, table: DataFrame | None) -> None:
+        state = self.save_state(f"{progress.step:05d}", arrays, table)
+        self.write(f"epochs/{progress.step:05d}", asdict(progress) | {"state": state})
+
+    def last_epoch(self) -> tuple[Progress, dict] | None:
+        """The progress at the last finished epoch, and where its state is."""
         if not (names := files.list_names(self.spark, f"{self.folder}/epochs")):
             return None
         record = self.read(f"epochs/{names[-1].removesuffix('.json')}")
-        weights = load_weights(self.spark, f"{self.folder}/{record.pop('weights')}")
-        return Progress(**record), weights
+        state = record.pop("state")
+        return Progress(**record), state
 
     def metrics(self) -> DataFrame:
         """The run's history: one ``metric_value`` per ``step`` and ``metric_key``."""

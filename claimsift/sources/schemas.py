@@ -19,6 +19,13 @@ MODEL_VERSIONS = "model_uri string, registered_at timestamp_ntz, max_words int,
 
 MODEL_WEIGHTS = "model_uri string, word string, weights array<double>"
 
+ENCODER_VERSIONS = """
+    model_uri string, registered_at timestamp_ntz, num_layers int, num_heads int, hidden_size int,
+    inner_size int, max_length int, num_classes int, norm_eps double
+"""
+
+ENCODER_WEIGHTS = "model_uri string, tensor string, row_idx bigint, weights array<float>"
+
 MODEL_REPLIES = """
     reply_id bigint, claim_id bigint, revision int, model_uri string, replied_at timestamp_ntz,
     prediction struct<label: string, score: double>
@@ -47,6 +54,8 @@ BY_TABLE = {
     "labeled_texts": LABELED_TEXTS,
     "model_versions": MODEL_VERSIONS,
     "model_weights": MODEL_WEIGHTS,
+    "encoder_versions": ENCODER_VERSIONS,
+    "encoder_weights": ENCODER_WEIGHTS,
     "model_replies": MODEL_REPLIES,
     "training_runs": TRAINING_RUNS,
     "run_metrics": RUN_METRICS,

@@ -7,7 +7,7 @@ from claimsift.cluster import files
 from claimsift.sources import schemas
 
 
-def _is_path(table: str) -> bool:
+def is_path(table: str) -> bool:
     return "/" in table
 
 
@@ -20,9 +20,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    if is_path(table):
+        return bool(files.list_names(spark, table))
+    return spark.catalog.tableExists(table)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Any table, with all the columns it has."""
-    return spark.read.parquet(table) if _is_path(table) else spark.table(table)
+    return spark.read.parquet(table) if is_path(table) else spark.table(table)
 
 
 def match_columns(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -34,7 +40,7 @@ def match_columns(rows: DataFrame, stored: StructType) -> DataFrame:
 
 def create_table(rows: DataFrame, table: str) -> DataFrame:
     """Write a table that must not exist yet, and return the rows as stored."""
-    if _is_path(table):
+    if is_path(table):
         rows.write.parquet(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(table)
     rows.write.saveAsTable(table)
@@ -43,11 +49,11 @@ def create_table(rows: DataFrame, table: str) -> DataFrame:
 
 def append_table(rows: DataFrame, table: str) -> None:
     """Append rows, creating the table if absent. Columns match by name; repeats are kept."""
-    if not _is_path(table):
+    if not is_path(table):
         rows.write.mode("append").saveAsTable(table)
         return
     spark = rows.sparkSession
-    if files.list_names(spark, table):
+    if table_exists(spark, table):
         # A bare Parquet folder would accept any columns, and fail only its readers.
         rows = match_columns(rows, spark.read.parquet(table).schema)
     rows.write.mode("append").parquet(table)

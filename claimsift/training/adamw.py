@@ -1,36 +1,24 @@
-"""AdamW (Loshchilov and Hutter, 2019) for the mini-batch steps inside one task."""
+"""AdamW (Loshchilov and Hutter, 2019), on gradients that the cluster has summed."""
 
-import numpy as np
+from dataclasses import dataclass
 
-_BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-6
-
-
-def _rows_of(array: np.ndarray, rows) -> np.ndarray:
-    return array if rows is ... else array.take(rows, axis=0)
+# Such gradients have little noise and an epoch has few steps, so the momentum is short. The large
+# epsilon keeps a token that was seen once from moving as fast as a common one.
+BETA1, BETA2, EPSILON = 0.5, 0.999, 1e-4
 
 
+@dataclass(frozen=True)
 class AdamW:
-    """Updates its own copy of the weights.
-
-    A gradient is ``(rows, values)``, with ``...`` for all rows. Only those rows move or decay, so
-    a step costs as much as the batch has tokens, whatever the size of the vocabulary.
-    """
-
-    def __init__(self, weights: dict[str, np.ndarray], learning_rate: float, weight_decay: float):
-        self.weights = {name: value.copy() for name, value in weights.items()}
-        self._mean = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._square = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._learning_rate = learning_rate
-        self._shrink = 1 - learning_rate * weight_decay
-        self._steps = 0
-
-    def step(self, gradients: dict[str, tuple]) -> None:
-        self._steps += 1
-        rate = self._learning_rate * (1 - _BETA2**self._steps) ** 0.5 / (1 - _BETA1**self._steps)
-        for name, (rows, gradient) in gradients.items():
-            weights, means, squares = self.weights[name], self._mean[name], self._square[name]
-            gradient = gradient.astype(weights.dtype, copy=False)
-            means[rows] = mean = _BETA1 * _rows_of(means, rows) + (1 - _BETA1) * gradient
-            squares[rows] = square = _BETA2 * _rows_of(squares, rows) + (1 - _BETA2) * gradient**2
-            move = rate * mean / (np.sqrt(square) + _EPSILON)
-            weights[rows] = self._shrink * _rows_of(weights, rows) - move
+    learning_rate: float
+    weight_decay: float
+
+    def step[T](self, number: int, weights: T, mean: T, square: T, gradient: T) -> tuple[T, T, T]:
+        """The weights and their two moments after the step with this number, counted from 1.
+
+        The values may be NumPy arrays or Spark columns, so weights in memory and weights in a table
+        take the very same step. All weights decay, whether or not the batch touched them.
+        """
+        mean = BETA1 * mean + (1 - BETA1) * gradient
+        square = BETA2 * square + (1 - BETA2) * gradient * gradient
+        move = mean / (1 - BETA1**number) / ((square / (1 - BETA2**number)) ** 0.5 + EPSILON)
+        return weights - self.learning_rate * (move + self.weight_decay * weights), mean, square

@@ -1,111 +1,69 @@
-"""One epoch of mini-batch training across the cluster, and the measures taken after it.
+"""One epoch of training across the cluster, and the measures taken after it.
 
-Every task starts from the same weights and runs AdamW over the mini-batches of its own shard; the
-epoch's result is the mean of the tasks' weights (iterative parameter mixing, McDonald et al.,
-2010). An epoch is thus one pass over cached ids, in which only weights cross the network.
+An epoch deals the train rows into a fixed number of batches by a seeded hash of their keys. For
+each batch, the tasks sum the gradients of their rows and the optimizer takes one step. The model
+therefore depends on the rows and the settings, but not on the cluster or the number of shards.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.models.sequence import SequenceModel
 from claimsift.operators.batching import DEFAULT_BATCH_SIZE, assign_batches
 from claimsift.operators.metrics import metric_series, sized_batch_totals
 from claimsift.operators.softmax import evaluate_logits
-from claimsift.operators.splitting import DEFAULT_SEED
+from claimsift.operators.splitting import DEFAULT_SEED, draw
 from claimsift.training.adamw import AdamW
+from claimsift.training.learner import Learner
 from claimsift.training.shards import Shards, shard_count
 
-_SHUFFLE_WINDOW_ROWS = 65_536
-
 
 @dataclass(frozen=True, kw_only=True)
 class StepSettings:
-    """How mini-batch steps are taken, and by how many tasks.
+    """How the optimizer steps, and how many tasks sum its gradients.
 
-    Left unset, ``learning_rate`` is the network's choice and ``n_shards`` grows with the table.
+    ``batch_size`` is that of the small batches whose mean losses are averaged into the reported
+    loss. Left unset, ``learning_rate`` is the model's own, and ``n_shards`` follows the table.
     """
 
-    batch_size: int = DEFAULT_BATCH_SIZE
+    steps_per_epoch: int = 4
     learning_rate: float | None = None
     weight_decay: float = 0.01
+    batch_size: int = DEFAULT_BATCH_SIZE
     n_shards: int | None = None
     seed: int = DEFAULT_SEED
 
+    def optimizer(self, learner: Learner) -> AdamW:
+        rate = self.learning_rate or learner.in_memory.network.default_learning_rate
+        return AdamW(rate, self.weight_decay)
+
 
 def shard_examples(
-    examples: DataFrame, n_rows: int, model: SequenceModel, settings: StepSettings
+    examples: DataFrame, n_rows: int, learner: Learner, settings: StepSettings
 ) -> Shards:
-    """Shuffle split examples into shards, and replace each ``text`` by the model's ``ids``."""
-    count = settings.n_shards or shard_count(n_rows)
+    """Shuffle split examples into shards, and encode their texts for the learner."""
+    count = settings.n_shards or shard_count(examples.sparkSession, n_rows)
     batched = assign_batches(examples, 1, settings.batch_size, settings.seed, partitions=count)
-    encoded = batched.withColumn("ids", model.ids(examples.sparkSession, F.col("text")))
-    return Shards(encoded.drop("text", "epoch", "row_pos", "batch_idx"), count)
-
-
-def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Runs of ``size`` rows, so that neither memory nor results depend on Arrow's batch size."""
-    waiting = None
-    for batch in batches:
-        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-        while waiting.num_rows >= size:
-            yield waiting.slice(0, size)
-            waiting = waiting.slice(size)
-    if waiting:
-        yield waiting
-
-
-def _mini_batches(batches: Iterator[pa.RecordBatch], batch_size: int, rng) -> Iterator[tuple]:
-    for window in _windows(batches, math.ceil(_SHUFFLE_WINDOW_ROWS / batch_size) * batch_size):
-        shuffled = window.take(rng.permutation(window.num_rows))
-        ids, targets = shuffled["ids"].combine_chunks(), shuffled["target_class"].to_numpy()
-        for start in range(0, len(targets), batch_size):
-            yield ids.slice(start, batch_size), targets[start : start + batch_size]
-
-
-def fit_epoch(
-    train: Shards, n_rows: int, model: SequenceModel, settings: StepSettings, epoch: int
-) -> SequenceModel:
-    """The model after one more pass over its ``n_rows`` train rows."""
-    steps = max(math.ceil(n_rows / train.count / settings.batch_size), 1)
-    network, batch_size, seed = model.network, settings.batch_size, settings.seed % 2**64
-    learning_rate = settings.learning_rate or network.default_learning_rate(steps)
-    new_optimizer = partial(AdamW, learning_rate=learning_rate, weight_decay=settings.weight_decay)
-    start = train.rows.sparkSession.sparkContext.broadcast(model.weights)
-
-    def fit_shard(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-        optimizer, n_seen = new_optimizer(start.value), 0
-        for ids, targets in _mini_batches(batches, batch_size, rng):
-            optimizer.step(network.gradients(optimizer.weights, ids, targets, rng))
-            n_seen += len(targets)
-        old, new = start.value, optimizer.weights
-        return {name: n_seen * (new[name] - old[name]) for name in old} | {"n_seen": n_seen}
-
-    shapes = {name: value.shape for name, value in model.weights.items()} | {"n_seen": ()}
-    moves = train.select("ids", "target_class").sum(fit_shard, shapes)
-    start.destroy()
-    n_seen = max(float(moves["n_seen"]), 1)
-    mixed = {name: old + moves[name] / n_seen for name, old in model.weights.items()}
-    return model.with_weights({name: value.astype(np.float32) for name, value in mixed.items()})
-
-
-def evaluate_shards(shards: Shards, model: SequenceModel) -> DataFrame:
+    return Shards(learner.encode(batched).drop("epoch", "row_pos", "batch_idx"), count)
+
+
+def fit_epoch(shards: Shards, learner: Learner, settings: StepSettings, epoch: int) -> Learner:
+    """The learner after one more pass over the train rows."""
+    n_steps, optimizer = settings.steps_per_epoch, settings.optimizer(learner)
+    turn = draw(settings.seed, F.lit(f"epoch {epoch}"), "example_id") % n_steps
+    for step in range(n_steps):
+        batch = shards.where((F.col("split") == "train") & (turn == step))
+        learner = learner.after_step(batch, optimizer, epoch * n_steps + step + 1)
+    return learner
+
+
+def evaluate_shards(shards: Shards, learner: Learner) -> DataFrame:
     """Each row's ``prediction``, ``score``, ``loss`` and ``correct`` under unchanged weights."""
-    logits = model.logits_of_ids(shards.rows.sparkSession, F.col("ids"))
-    evaluated = evaluate_logits(shards.rows.withColumn("logits", logits))
-    return evaluated.drop("ids", "logits")
+    return evaluate_logits(learner.with_logits(shards.rows)).drop("logits")
 
 
-def measure_epoch(shards: Shards, model: SequenceModel) -> dict[str, float]:
-    """The train and val metrics of a model, by key, from one pass."""
-    evaluated = evaluate_shards(shards.where("split in ('train', 'val')"), model)
+def measure_epoch(shards: Shards, learner: Learner) -> dict[str, float]:
+    """The train and val metrics of a learner, by key, from one pass."""
+    evaluated = evaluate_shards(shards.where("split in ('train', 'val')"), learner)
     return dict(metric_series(sized_batch_totals(evaluated, ["split"]), []).collect())

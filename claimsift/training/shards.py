@@ -6,23 +6,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_COLLECTED_NUMBERS = 4_000_000
 
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 10_000, 1_000_000
 _LANES = [f"lane_{n}" for n in range(8)]
 _SLOTS_PER_BATCH = 100_000
 _SLOT_SCHEMA = ", ".join(["slot long", *(f"{lane} double" for lane in _LANES)])
 
 
-def shard_count(n_rows: int) -> int:
-    """Tasks per pass: 8 for 30,000 rows and about 30,000 for 500 billion.
-
-    Tasks and rows per task both grow with the root of the table. The cluster has no say, so a
-    run gives the same model on any cluster.
-    """
-    return max(math.ceil(math.sqrt(n_rows) / 24), 1)
+def shard_count(spark: SparkSession, n_rows: int) -> int:
+    """Tasks per pass: one for each core if it has enough to do, and more as the table grows."""
+    cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_SHARD_ROWS)
+    return max(math.ceil(n_rows / _MAX_SHARD_ROWS), cores, 1)
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.workspace import stored
 from claimsift.functions.words import WordReader, first_words
+from claimsift.models.linear import LinearNetwork
 from claimsift.models.sequence import SequenceModel
+from claimsift.models.words import WordModel
+from claimsift.training.learner import Learner
 
-MAX_NEW_WORDS = 100_000
 
-
-def frequent_words(rows: DataFrame, limit: int, min_rows: int = 1) -> tuple[pa.Table, bool]:
+def frequent_words(rows: DataFrame, limit: int) -> tuple[pa.Table, bool]:
     """At most ``limit`` of the commonest words in the arrays ``words``, and whether that is all.
 
     Words are taken in whole bands of frequency, which a histogram of at most 64 rows sizes before
@@ -22,7 +24,6 @@ def frequent_words(rows: DataFrame, limit: int, min_rows: int = 1) -> tuple[pa.T
         rows.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") >= min_rows)
         .withColumn("band", F.length(F.bin("count")))
         .persist()
     )
@@ -36,14 +37,34 @@ def frequent_words(rows: DataFrame, limit: int, min_rows: int = 1) -> tuple[pa.T
         counts.unpersist()
 
 
-def with_new_words(model: SequenceModel, train: DataFrame) -> SequenceModel:
-    """The same word model, with zero weights for frequent words of ``text`` that it lacked."""
-    reader = model.reader
-    words = train.select(first_words(F.col("text"), reader.max_words, distinct=True).alias("words"))
-    seen = frequent_words(words, MAX_NEW_WORDS, min_rows=2)[0]["word"].combine_chunks()
-    new = seen.filter(pc.invert(pc.is_in(seen, reader.words)))
-    return SequenceModel(
-        WordReader(pa.concat_arrays([reader.words, new]), reader.max_words, reader.distinct),
-        model.network,
-        model.weights | {"table": np.pad(model.weights["table"], ((0, len(new)), (0, 0)))},
+def word_learner(base: WordModel, train: DataFrame) -> Learner:
+    """The model ready for training, with zero weights for every word of ``text`` that it lacked.
+
+    As many of the commonest words as it may broadcast are held in memory, the rest in a table.
+    """
+    spark, width = train.sparkSession, base.num_classes
+    known = base.weights.where("word != ''").select("word", "weights")
+    used = train.select(first_words(F.col("text"), base.max_words, distinct=True).alias("words"))
+    lists = used.union(known.select(F.array("word")))
+    vocabulary, is_whole = frequent_words(lists, base.max_broadcast_weights // width)
+    words = vocabulary["word"].combine_chunks()
+    common = F.broadcast(spark.createDataFrame(vocabulary.select(["word"])))
+    held, matrix = known.join(common, "word", "left_semi").toArrow(), np.zeros((len(words), width))
+    vectors = held["weights"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    matrix[pc.index_in(held["word"], words).to_numpy()] = vectors
+    model = SequenceModel(
+        WordReader(words, base.max_words, base.distinct),
+        LinearNetwork(width),
+        {"table": matrix, "bias": np.array(base.bias, np.float64)},
+    )
+    if is_whole:
+        return Learner.starting_at(model)
+    zeros = F.lit([0.0] * width)
+    table = (
+        lists.select(F.explode("words").alias("word"))
+        .join(common, "word", "left_anti")
+        .distinct()
+        .join(known, "word", "left")
+        .withColumns({"weights": F.coalesce("weights", zeros), "mean": zeros, "square": zeros})
     )
+    return Learner.starting_at(model, stored(table, "overflow"))

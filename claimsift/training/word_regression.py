@@ -16,7 +16,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.functions.words import first_words
 from claimsift.models.words import MAX_BROADCAST_WEIGHTS, WordModel
 from claimsift.operators.labeled import class_counts, class_position
@@ -53,7 +52,7 @@ def fit_word_regression(
     if not counts or decay <= 0:
         raise ValueError("a unique minimum needs labelled rows and a positive decay")
     classes, n_rows = list(counts), sum(counts.values())
-    n_shards = min(shard_count(n_rows), shuffle_partitions(spark))
+    n_shards = shard_count(spark, n_rows)
     worded = labeled.repartition(n_shards, "example_id").select(
         "example_id",
         class_position(F.col("target_class"), classes).alias("position"),

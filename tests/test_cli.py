@@ -1,6 +1,7 @@
 import pytest
 
 from claimsift.cli import main
+from claimsift.queries.scoring import substring_model
 from claimsift.sources.tables import table_path
 from tests.helpers import usable_examples
 
@@ -20,8 +21,21 @@ def test_a_keyless_table_trains_in_two_slots_and_scores(spark, tiny_dir, folder,
 
 def test_sets_are_prepared(spark, tiny_dir, folder):
     labeled = table_path(tiny_dir, "labeled_texts")
-    main(f"prepare --table {labeled} --folder {folder}/data --max-length 8".split())
-    assert spark.read.parquet(f"{folder}/data/sets").count() == len(usable_examples(tiny_dir))
+    encoding = "--max-length 32 --padding do_not_pad --no-truncation"
+    main(f"prepare --table {labeled} --folder {folder}/data {encoding}".split())
+    lengths = [len(row.input_ids) for row in spark.read.parquet(f"{folder}/data/sets").collect()]
+    assert len(lengths) == len(usable_examples(tiny_dir)) and min(lengths) < 32 < max(lengths)
+
+
+def test_a_registered_callers_model_scores_by_its_alias(spark, tiny_dir, registry, folder):
+    registry.put_in_service(registry.register("own", substring_model("fire", "LABEL_1")))
+    main(
+        f"""score --model-uri models:/own/serving --registry {registry.root} --run-date 2024-01-01
+        --input-table {table_path(tiny_dir, "claims")} --output-table {folder}/out""".split()
+    )
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    assert {row.rec_create_by for row in rows} == {"models:/own/1"}
+    assert all(row.label == ("fire" in row.narrative if row.narrative else 99) for row in rows)
 
 
 def test_a_query_runs_by_name(spark, tiny_dir, folder):

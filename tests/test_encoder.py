@@ -1,125 +1,94 @@
-import json
+"""The encoder's forward pass, against one written number by number."""
+
 import math
-from dataclasses import replace
+from collections import defaultdict
 
-import numpy as np
-import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-
-from claimsift.functions.arrays import log_softmax
-from claimsift.functions.tokens import default_vocabulary
-from claimsift.models.encoder import EncoderNetwork
-from claimsift.operators.comparison import evaluate_model
-from claimsift.plans.training_setup import TrainingSettings, starting_model
-from claimsift.queries.training import train_hazard_model
-from tests.helpers import records, share_right, token_ids
-
-WIDTH, HEADS, PAD_ID = 16, 2, 1
-
-
-def write_checkpoint(folder, n_layers, spread):
-    """A checkpoint in the Hugging Face layout, with random weights made up for the test."""
-    rng = np.random.default_rng(0)
-    matrices = {"embeddings.LayerNorm": (WIDTH,)}
-    for n in range(n_layers):
-        square = [f"attention.self.{part}" for part in ("query", "key", "value")]
-        layer = dict.fromkeys([*square, "attention.output.dense"], (WIDTH, WIDTH))
-        layer |= {"intermediate.dense": (24, WIDTH), "output.dense": (WIDTH, 24)}
-        layer |= dict.fromkeys(["attention.output.LayerNorm", "output.LayerNorm"], (WIDTH,))
-        matrices |= {f"encoder.layer.{n}.{name}": shape for name, shape in layer.items()}
-    tensors = {
-        f"embeddings.{name}_embeddings.weight": rng.normal(0, spread, (n_rows, WIDTH))
-        for name, n_rows in (("word", 50_260), ("position", 258), ("token_type", 1))
-    }
-    for name, shape in matrices.items():
-        tensors[f"{name}.weight"] = rng.normal("LayerNorm" in name, 0.15, shape)
-        tensors[f"{name}.bias"] = rng.normal(0, spread, shape[0])
-    header, body = {"__metadata__": {"format": "pt"}}, b""
-    for name, value in tensors.items():
-        offsets = [len(body), len(body) + 4 * value.size]
-        header[f"roberta.{name}"] = {"dtype": "F32", "shape": value.shape, "data_offsets": offsets}
-        body += value.astype("<f4").tobytes()
-    encoded = json.dumps(header).encode()
-    config = {
-        "model_type": "roberta",
-        "num_hidden_layers": n_layers,
-        "num_attention_heads": HEADS,
-        "pad_token_id": PAD_ID,
-        "layer_norm_eps": 1e-5,
-    }
-    (folder / "model.safetensors").write_bytes(len(encoded).to_bytes(8, "little") + encoded + body)
-    (folder / "config.json").write_text(json.dumps(config))
-    (folder / "tokenizer.json").write_bytes(default_vocabulary().definition)
-    return tensors
-
-
-def textbook_states(tensors, ids, n_layers):
-    """The encoder's final states for one text, written out head by head."""
-
-    def dense(x, name):
-        return x @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
-
-    def norm(x, name):
-        unit = (x - x.mean(1, keepdims=True)) / np.sqrt(x.var(1, keepdims=True) + 1e-5)
-        return unit * tensors[f"{name}.LayerNorm.weight"] + tensors[f"{name}.LayerNorm.bias"]
-
-    lookups = {"word": ids, "position": PAD_ID + 1 + np.arange(len(ids)), "token_type": 0}
-    x = sum(tensors[f"embeddings.{name}_embeddings.weight"][at] for name, at in lookups.items())
-    x = norm(x, "embeddings")
-    for layer in (f"encoder.layer.{n}" for n in range(n_layers)):
-        parts = (dense(x, f"{layer}.attention.self.{part}") for part in ("query", "key", "value"))
-        heads = [
-            np.exp(log_softmax(query @ key.T / math.sqrt(WIDTH / HEADS))) @ value
-            for query, key, value in zip(*(np.hsplit(part, HEADS) for part in parts))
-        ]
-        x = x + dense(np.hstack(heads), f"{layer}.attention.output.dense")
-        x = norm(x, f"{layer}.attention.output")
-        wide = dense(x, f"{layer}.intermediate.dense")
-        wide = wide * (1 + np.vectorize(math.erf)(wide / math.sqrt(2))) / 2
-        x = norm(x + dense(wide, f"{layer}.output.dense"), f"{layer}.output")
-    return x
-
-
-def test_a_loaded_checkpoint_computes_the_textbook_encoder(spark, registry, tmp_path):
-    tensors = write_checkpoint(tmp_path, n_layers=2, spread=0.3)
-    settings = TrainingSettings(table="any", base_model=str(tmp_path), max_length=12)
-    model = starting_model(settings, registry, num_classes=3)
-    texts = ["", "The cord sparked.", "far too long " * 9]
-    rows = spark.createDataFrame([(text, 0) for text in texts], "text string, target_class long")
-    head = model.weights
-    for row in evaluate_model(rows.coalesce(1), model).collect():
-        first = textbook_states(tensors, [50257, *token_ids(row.text)[:10], 50258], 2)[0]
-        expected = np.tanh(first @ head["head_in.weight"].T) @ head["head_out.weight"].T
-        assert row.logits == pytest.approx(expected, abs=5e-4)
-    with pytest.raises(ValueError, match="at most 256 tokens"):
-        starting_model(replace(settings, max_length=257), registry, num_classes=3)
-
-
-def test_gradients_match_finite_differences_under_dropout():
-    network = EncoderNetwork(num_classes=3, n_layers=2, n_heads=2, start_id=0, end_id=1)
-    rng = np.random.default_rng(0)
-    shapes = network.random_weights(n_ids=9, max_length=8, width=8, seed=0)
-    weights = {name: value + rng.normal(0, 0.3, value.shape) for name, value in shapes.items()}
-    sequences, targets = pa.array([[2, 3, 2], [], [4, 5, 6, 7, 3]]), np.array([0, 2, 1])
-
-    def loss(moved):
-        logits = network.logits(moved, sequences, np.random.default_rng(1))
-        return -log_softmax(logits)[np.arange(3), targets].mean()
-
-    gradients = network.gradients(weights, sequences, targets, np.random.default_rng(1))
-    assert gradients.keys() == weights.keys()
-    for name, (rows, gradient) in gradients.items():
-        nudge = rng.normal(0, 1e-6, weights[name].shape)
-        up, down = (loss(weights | {name: weights[name] + sign * nudge}) for sign in (1, -1))
-        assert np.vdot(gradient, nudge[rows]) == pytest.approx((up - down) / 2, rel=1e-5), name
-
-
-def test_fine_tuning_moves_every_weight_and_learns_the_hazards(spark, data_dir, registry, tmp_path):
-    write_checkpoint(tmp_path, n_layers=1, spread=0.02)
-    changes = {"learning_rate": 5e-3, "hidden_dropout": 0, "head_dropout": 0.1, "num_epochs": 7}
-    run = train_hazard_model(spark, data_dir, registry, base_model=str(tmp_path), **changes)
-    start, tuned = starting_model(run.settings, registry, 8), registry.load(run.model_uri)
-    assert tuned.network.head_dropout == 0.1
-    assert not any(np.array_equal(tuned.weights[name], old) for name, old in start.weights.items())
-    accuracy = share_right(records(evaluate_model(run.examples(), tuned)), split="test")
-    assert accuracy == run.log.read("test")["metrics"]["test_accuracy"] >= 0.65
+from pyspark.sql import functions as F
+
+from claimsift.models.encoder import collect_tensors
+from claimsift.plans.scoring import ScoringSettings, run_scoring
+from claimsift.queries.defaults import ENCODER_MODEL
+from claimsift.queries.scoring import score_with_encoder
+from claimsift.sources.registry import ModelRegistry, UnknownModelError
+from claimsift.sources.tables import load, table_path
+from tests.helpers import run_sql, token_ids
+
+
+@pytest.fixture(scope="module")
+def plain_logits(tiny_dir):
+    (shape,) = run_sql(tiny_dir, f"from encoder_versions where model_uri = '{ENCODER_MODEL}'")
+    own = [("model_uri", "=", ENCODER_MODEL)]
+    table = pq.read_table(table_path(tiny_dir, "encoder_weights"), filters=own).sort_by("row_idx")
+    tensors, width = defaultdict(list), shape["hidden_size"] // shape["num_heads"]
+    for row in table.to_pylist():
+        tensors[row["tensor"]].append(row["weights"])
+
+    def linear(name, x):
+        rows = zip(tensors[f"{name}.weight"], tensors[f"{name}.bias"][0])
+        return [math.sumprod(weights, x) + bias for weights, bias in rows]
+
+    def norm_of_sum(name, left, right):
+        x = [a + b for a, b in zip(left, right)]
+        mean = sum(x) / len(x)
+        spread = math.sqrt(sum((a - mean) ** 2 for a in x) / len(x) + shape["norm_eps"])
+        scales = zip(x, tensors[f"{name}.weight"][0], tensors[f"{name}.bias"][0])
+        return [(a - mean) / spread * weight + bias for a, weight, bias in scales]
+
+    def attend(query, keys, values):
+        for low in range(0, len(query), width):
+            head = slice(low, low + width)
+            shares = [math.exp(math.sumprod(query[head], key[head]) / width**0.5) for key in keys]
+            yield from (math.sumprod(shares, item) / sum(shares) for item in [*zip(*values)][head])
+
+    def position(layer, x, keys, values):
+        attended = list(attend(linear(f"{layer}.query", x), keys, values))
+        x = norm_of_sum(f"{layer}.norm1", x, linear(f"{layer}.mix", attended))
+        inner = [u * (1 + math.erf(u / 2**0.5)) / 2 for u in linear(f"{layer}.up", x)]
+        return norm_of_sum(f"{layer}.norm2", x, linear(f"{layer}.down", inner))
+
+    def logits(text):
+        ids = zip([50257, *token_ids(text)[:254], 50258], tensors["embed.position"])
+        xs = [norm_of_sum("embed.norm", tensors["embed.token"][n], place) for n, place in ids]
+        for layer in (f"layer{n}" for n in range(shape["num_layers"])):
+            keys, values = ([linear(f"{layer}.{part}", x) for x in xs] for part in ("key", "value"))
+            xs = [position(layer, x, keys, values) for x in xs]
+        return linear("head.out", [math.tanh(u) for u in linear("head.dense", xs[0])])
+
+    return logits
+
+
+def test_logits_match_for_empty_short_and_overlong_texts(spark, tiny_dir, plain_logits):
+    texts = ["", "It caught fire 🔥 <|endoftext|>", "water leaks out, " * 100]
+    rows = spark.createDataFrame([*texts, None], "string").coalesce(1)
+    model = ModelRegistry(spark, tiny_dir).load(ENCODER_MODEL)
+    found = [row.logits for row in model.with_logits(rows, F.col("value")).collect()]
+    assert found == [*(pytest.approx(plain_logits(text), abs=1e-10) for text in texts), None]
+
+
+def test_recent_claims_are_scored_by_uri(spark, tiny_dir, plain_logits):
+    scored = score_with_encoder(spark, tiny_dir).collect()
+    assert len(scored) == len(run_sql(tiny_dir, "from claims where rec_create_date >= '2024-03-24'"))
+    for row in scored:
+        expected = 99, 0
+        if row.narrative is not None:
+            shares = [math.exp(logit) for logit in plain_logits(row.narrative)]
+            expected = shares.index(max(shares)), round(max(shares) / sum(shares), 3)
+        assert (row.label, row.score) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    "uri, error",
+    [("models:/encoder-tiny/1", ValueError), ("models:/hazard-encoder/2", UnknownModelError)],
+)
+def test_a_headless_or_unknown_encoder_fails_before_any_write(spark, tiny_dir, tmp_path, uri, error):
+    settings = ScoringSettings(uri, table_path(tiny_dir, "claims"), f"{tmp_path}/out")
+    with pytest.raises(error):
+        run_scoring(spark, settings, ModelRegistry(spark, tiny_dir))
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_size_of_an_encoder_is_checked_before_it_is_collected(spark, tiny_dir):
+    with pytest.raises(ValueError, match="too large"):
+        collect_tensors(load(spark, tiny_dir, "encoder_weights"), max_weights=1_000)

@@ -102,7 +102,11 @@ def test_tokens_are_framed_cut_and_padded(spark):
 
 @pytest.mark.parametrize(
     "options, lengths, truncated",
-    [({"padding": False}, [3, 5], [False, True]), ({"truncation": False}, [5, 6], [False, False])],
+    [
+        ({"padding": "do_not_pad"}, [3, 5], [False, True]),
+        ({"truncation": False}, [5, 6], [False, False]),
+        ({"truncation": False, "padding": "longest"}, [6, 6], [False, False]),
+    ],
 )
 def test_cutting_and_padding_can_be_turned_off(spark, options, lengths, truncated):
     texts = spark.createDataFrame(["a", "a b c d"], "string")

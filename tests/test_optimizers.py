@@ -1,10 +1,10 @@
-"""The arithmetic that runs inside training tasks."""
+"""The arithmetic of gradients and optimizer steps."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimsift.functions.arrays import log_softmax
+from claimsift.functions.arrays import log_softmax, loss_gradient
 from claimsift.models.linear import LinearNetwork
 from claimsift.training import lbfgs
 from claimsift.training.adamw import AdamW
@@ -20,20 +20,21 @@ def test_linear_gradients_match_finite_differences(normalize, ids):
     def loss(moved):
         return -log_softmax(network.logits(moved, sequences))[np.arange(3), targets].mean()
 
-    for name, (rows, gradient) in network.gradients(weights, sequences, targets, rng).items():
+    sums = network.zero_weights(5)
+    errors = loss_gradient(network.logits(weights, sequences), targets)
+    network.add_gradients(sums, sequences, errors)
+    for name, gradient in sums.items():
         nudge = rng.normal(0, 1e-6, weights[name].shape)
         up, down = (loss(weights | {name: weights[name] + sign * nudge}) for sign in (1, -1))
-        assert np.vdot(gradient, nudge[rows]) == pytest.approx((up - down) / 2, rel=1e-5)
+        assert np.vdot(gradient / 3, nudge) == pytest.approx((up - down) / 2, rel=1e-5)
 
 
-def test_a_steady_gradient_moves_its_rows_by_the_learning_rate_after_decay():
-    start = {"table": np.full((3, 1), 2.0)}
-    optimizer = AdamW(start, learning_rate=0.1, weight_decay=0.5)
-    for _ in range(2):
-        optimizer.step({"table": (np.array([0, 2]), np.array([[7.0], [-3.0]]))})
-    expected = [(2 * 0.95 - 0.1) * 0.95 - 0.1, 2, (2 * 0.95 + 0.1) * 0.95 + 0.1]
-    assert optimizer.weights["table"].ravel() == pytest.approx(expected, abs=1e-5)
-    assert (start["table"] == 2).all()
+def test_a_steady_gradient_moves_by_the_learning_rate_and_all_weights_decay():
+    optimizer, state = AdamW(learning_rate=0.1, weight_decay=0.5), (np.full(3, 2.0), 0, 0)
+    for number in (1, 2):
+        state = optimizer.step(number, *state, np.array([7.0, 0.0, -3.0]))
+    expected = [(2 * 0.95 - 0.1) * 0.95 - 0.1, 2 * 0.95 * 0.95, (2 * 0.95 + 0.1) * 0.95 + 0.1]
+    assert state[0] == pytest.approx(expected, abs=1e-5)
 
 
 def test_lbfgs_backs_off_from_long_steps_and_reports_failure():

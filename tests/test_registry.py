@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -8,8 +9,10 @@ from claimsift.cluster.workspace import new_workspace
 from claimsift.queries import registry as queries
 from claimsift.queries.defaults import MODEL_IN_SERVICE
 from claimsift.queries.registry_sql import EVALUATED_EXAMPLES
+from claimsift.queries.scoring import substring_model
+from claimsift.queries.training import train_hazard_model
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
-from claimsift.sources.tables import load
+from claimsift.sources.tables import load, table_path
 from tests.helpers import assert_same_rows, default_split_sizes, records, run_sql, stored_records
 
 
@@ -41,6 +44,31 @@ def test_a_run_registers_once_and_failed_attempts_stay_invisible(copy):
     assert uris == ["models:/hazard/19", "models:/hazard/19", "models:/hazard/20"]
 
 
+def test_registrations_at_the_same_time_get_versions_of_their_own(copy):
+    models = [replace(copy.load(MODEL_IN_SERVICE), max_words=n) for n in (1, 2, 3, 4)]
+    with ThreadPoolExecutor(4) as pool:
+        uris = list(pool.map(lambda model: copy.register("hazard", model), models))
+    assert sorted(uris) == [f"models:/hazard/{n}" for n in range(18, 22)]
+    assert [copy.load(uri).max_words for uri in uris] == [1, 2, 3, 4]
+    assert {copy.load(uri).weights.count() for uri in uris} == {models[0].weights.count()}
+
+
+def test_what_cannot_be_stored_takes_no_version(copy):
+    with pytest.raises(TypeError, match="kinds of model"):
+        copy.register("hazard", object())
+    assert copy.register("hazard", substring_model("fire", "LABEL_1")) == "models:/hazard/18"
+
+
+def test_the_ranking_covers_every_kind_of_model(spark, copy, tiny_dir):
+    trained = train_hazard_model(spark, tiny_dir, copy, num_epochs=2).model_uri
+    plugged = copy.register("hazard", substring_model("fire", "LABEL_1"))
+    load(spark, tiny_dir, "labeled_texts").write.parquet(table_path(copy.root, "labeled_texts"))
+    ranked = {row.model_uri: row for row in queries.rank_registered_models(spark, copy.root).collect()}
+    assert sorted(ranked) == copy.versions("hazard") == [f"models:/hazard/{n}" for n in range(14, 20)]
+    assert ranked[trained].accuracy > 0.5 and ranked[trained].mean_loss > 0
+    assert (ranked[plugged].place, ranked[plugged].mean_loss) == (6, None)
+
+
 def test_the_serving_alias_follows_the_newest_record(copy):
     with pytest.raises(UnknownModelError):
         copy.load("models:/hazard/serving")

@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from claimsift.models.caller import CallerModel
 from claimsift.models.spark_ml import SparkMLModel
+from claimsift.models.words import WordModel
+from claimsift.operators.comparison import evaluate_model, rank_models
 from claimsift.operators.scoring import Output, filter_recent, score_text
+from claimsift.operators.softmax import top_classes
 from claimsift.plans.scoring import ScoringSettings, run_scoring, session_today
 from claimsift.queries.defaults import MODEL_IN_SERVICE, RUN_DATE
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
@@ -66,6 +70,34 @@ def test_output_names_and_fallback_can_be_chosen(spark, word_models):
     assert records(scored) == [{"label": "kept", "text": None, "hazard": -1, "certainty": 0.0}]
 
 
+@pytest.mark.parametrize("room", [10**6, 0])
+def test_any_column_names_pass_through_the_job(spark, word_models, folder, room):
+    model = replace(word_models.load(MODEL_IN_SERVICE), max_broadcast_weights=room)
+    working = ["_prediction", "_logits", "_top_logit", "_softmax_sum", "_digest", "_sums", "_salt"]
+    given = {"claim.text": "it caught fire", "opened`.at": RUN_DATE} | dict(zip(working, working))
+    rows = spark.createDataFrame([tuple(given.values())], list(given))
+    rows.createOrReplaceTempView("oddly_named")
+    settings = ScoringSettings("m", "oddly_named", folder, "claim.text", "opened`.at", 0, RUN_DATE)
+    for _ in range(2):
+        run_scoring(spark, settings, model)
+    first, second = records(read_table(spark, folder))
+    assert first == second and first.items() >= (given | {"label": 1}).items()
+
+
+def test_a_model_with_gaps_in_its_classes_is_judged_by_class(spark):
+    weights = spark.sql("select 'fire' as word, array(0D, ln(2), ln(5)) as weights")
+    model = WordModel(weights, [0.0] * 3, max_words=9, classes=[0, 2, 5])
+    rows = spark.sql("select 'fire' as text, 5L as target_class")
+    assert score_text(rows, model, "text").first().label == 5
+    judged = evaluate_model(rows, model).select("prediction", "correct", "loss").first()
+    assert judged == (5, True, pytest.approx(math.log(8 / 5)))
+    assert rank_models(rows, {"m": model}).first() == ("m", 1, 1, 1, pytest.approx(judged.loss), 1)
+    top = top_classes(model.with_logits(rows, F.col("text")), 3, model.label_of)
+    assert [row.label for row in top.collect()] == [5, 2, 0]
+    unknown = evaluate_model(rows.withColumn("target_class", F.lit(1)), model).first()
+    assert (unknown.prediction, unknown.correct, unknown.loss) == (5, False, None)
+
+
 def test_catalog_output_is_created_then_appended_to(spark, word_models):
     spark.sql(
         """select 'stale' as label, current_timestamp() - make_dt_interval(age) as rec_create_date,

@@ -4,13 +4,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.models.words import WordModel
 from claimsift.plans import selection
-from claimsift.plans.training import TrainingRun, run_training
+from claimsift.plans.training import TrainingRun, run_training, split_dataset
 from claimsift.plans.training_setup import TrainingSettings
 from claimsift.queries import training
 from claimsift.queries.shared_sql import TOP_CLASS, with_logits
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.tables import load, table_path
+from claimsift.training.vocabulary import word_learner
 from tests.helpers import assert_same_rows, records, run_sql, share_right, usable_examples
 
 
@@ -34,6 +36,35 @@ def test_fine_tuning_improves_a_registered_model(spark, data_dir):
     assert share_right(rows, "new_prediction", "test") > share_right(rows, "old_prediction", "test")
 
 
+def test_fine_tuning_gives_weights_to_every_new_word(spark, registry, folder):
+    known = spark.sql("select 'unseen' as word, array(1D, -1D) as weights")
+    base = registry.register("hazard", WordModel(known, [0.0, 0.0], max_words=30_000))
+    numbers = "array_join(sequence(id * 25001, id * 25001 + 25000)::array<string>, ' ')"
+    spark.range(8).selectExpr(
+        "id", "id % 2 as target_class", f"translate({numbers}, '0123456789', 'abcdefghij') as text"
+    ).createOrReplaceTempView("all_new")
+    settings = TrainingSettings(table="all_new", id_col="id", base_model=base, num_epochs=1)
+    tuned = registry.load(run_training(spark, settings, registry, folder).model_uri)
+    assert tuned.weights.where("weights[0] != 0").count() == 4 * 25_001 + 1
+
+
+def test_words_beyond_memory_train_alike_in_a_table(spark, tiny_dir, short_run, registry, folder):
+    base = ModelRegistry(spark, tiny_dir).load("models:/hazard/14")
+    settings = replace(short_run, steps_per_epoch=2)
+    dataset, split = split_dataset(spark, settings, folder)
+    train, trained = split.apply(dataset.usable(spark)).where("split = 'train'"), []
+    for room in (10**6, 800):
+        learner = word_learner(replace(base, max_broadcast_weights=room), train)
+        assert (learner.overflow is None) == (room > 800)
+        started = TrainingRun.create(spark, f"{folder}/{room}", settings, dataset, split, learner)
+        started.carry_on(registry, epoch_budget=1)
+        run = TrainingRun(spark, f"{folder}/{room}").carry_on(registry)
+        trained.append((dict(registry.load(run.model_uri).weights.drop("model_uri").collect()), run))
+    (in_memory, first), (in_table, second) = trained
+    assert in_table == {word: pytest.approx(x, abs=1e-9) for word, x in in_memory.items()}
+    assert second.progress.metrics == pytest.approx(first.progress.metrics)
+
+
 def test_promotion_follows_the_test_rows(spark, data_dir):
     rows = records(training.retrain_and_promote(spark, data_dir))
     assert_old_predictions(rows, data_dir, 16)
@@ -50,7 +81,10 @@ def test_a_winner_is_put_in_service_and_a_tie_is_not(spark, tiny_dir, short_run,
         selection.challenge(spark, short_run, registry, "models:/hazard/serving", f"{folder}/{n}")
         record = registry.service_record("hazard")
         assert (record["model_uri"], record["promoted"]) == ("models:/hazard/2", promoted)
-        assert f"models:/hazard/{n}" in record["test_accuracy"]
+        assert list(record["test_accuracy"]) == [f"models:/hazard/{n - 1}", f"models:/hazard/{n}"]
+    again = selection.challenge(spark, short_run, registry, "models:/hazard/serving", f"{folder}/2")
+    assert again.first().promoted
+    assert registry.service_record("hazard") == record
 
 
 def test_tuning_tests_only_the_lowest_validation_loss(spark, data_dir):

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from claimsift.operators import metrics
 from claimsift.operators.batching import assign_batches
 from claimsift.operators.comparison import evaluate_model
+from claimsift.operators.labeled import usable_rows
 from claimsift.plans.training import TrainingRun, run_training, start_run
 from claimsift.plans.training_setup import TrainingSettings
 from claimsift.queries import training
 from claimsift.sources.registry import ModelRegistry, UnknownModelError
 from claimsift.sources.runs import Progress, RunLog
+from claimsift.sources.tables import load
 from claimsift.training.shards import Shards
 from tests.helpers import (
     assert_same_rows,
@@ -151,6 +153,27 @@ def test_neither_test_classes_nor_layout_influence_the_model(spark, trained, reg
     assert_same_weights(run, other)
 
 
+def test_the_number_of_shards_does_not_change_the_model(spark, trained, registry, folder):
+    settings = replace(trained[0].settings, num_epochs=2)
+    one, many = (
+        run_training(spark, replace(settings, n_shards=n), registry, f"{folder}/{n}") for n in (1, 24)
+    )
+    assert_same_weights(one, many)
+    assert history_of(many) == pytest.approx(history_of(one), abs=1e-9)
+
+
+def test_the_learning_rate_in_use_is_recorded(trained):
+    run, _ = trained
+    assert run.settings.learning_rate is None
+    assert run.log.read("run")["settings"]["learning_rate"] == 1.0
+
+
+def test_the_workflows_labels_mostly_agree_with_peoples(spark, data_dir):
+    scored = training.train_register_score(spark, data_dir)
+    pairs = records(scored.join(usable_rows(load(spark, data_dir, "labeled_texts")), "claim_id"))
+    assert share_right(pairs, "label") >= 0.55
+
+
 def test_the_resumed_query_predicts_like_an_unbroken_run(spark, trained, data_dir):
     run, _ = trained
     resumed = records(training.train_resume_after_stop(spark, data_dir))
@@ -183,7 +206,8 @@ def test_another_table_trains_by_settings_alone(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["num_epochs", "patience", "batch_size", "max_length", "train_share"]
+    "name",
+    "num_epochs patience batch_size steps_per_epoch learning_rate max_length train_share".split(),
 )
 def test_impossible_settings_are_refused(name):
     with pytest.raises(ValueError, match=name):
