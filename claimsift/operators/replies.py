@@ -1,6 +1,5 @@
 """The raw answers of a classifier that is hosted elsewhere."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -40,20 +39,14 @@ def attach_replies(claims: DataFrame, replies: DataFrame, run_date: date) -> Dat
     )
 
 
-def timely_replies(
-    asked: DataFrame, replies: DataFrame, keys: Sequence[str], early: timedelta, late: timedelta
-) -> DataFrame:
+def timely_replies(paired: DataFrame, early: timedelta, late: timedelta) -> DataFrame:
     """The replies sent from ``early`` before to ``late`` after their request's ``arrived_at``.
 
-    Each comes with its ``wait_seconds``. A request without such a reply gives one row of nulls.
-    Copies on either side count once.
+    The two times give way to the ``wait_seconds`` between them.
     """
-    asked, wait = asked.distinct(), F.col("replied_at") - F.col("arrived_at")
-    matches = (
-        salted_join(replies.distinct(), asked, keys, "inner")
-        .where(wait.between(-early, late))
+    wait = F.col("replied_at") - F.col("arrived_at")
+    return (
+        paired.where(wait.between(-early, late))
         .withColumn("wait_seconds", wait.cast("decimal(19, 6)").cast("double"))
+        .drop("arrived_at", "replied_at")
     )
-    unanswered = asked.join(matches.select(*keys).distinct(), list(keys), "left_anti")
-    both = matches.unionByName(unanswered, allowMissingColumns=True)
-    return both.drop("arrived_at", "replied_at")

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
+from claimsift.cluster.workspace import unused_path
 from claimsift.plans.scoring import Scorer
 from claimsift.sources.versioned import VersionedTable
 
@@ -55,22 +57,38 @@ class Backfill:
         max_months: int | None = None,
         rows_per_commit: int = DEFAULT_ROWS_PER_COMMIT,
     ) -> list[str]:
-        """Score the unfinished months, oldest first and at most ``max_months``; return them."""
+        """Score the unfinished months, oldest first and at most ``max_months``; return them.
+
+        The first run files the claims by month, so that each month is then read only once, however
+        the table is laid out. A restart goes on with that copy.
+        """
         if (begun_by := self._begun_by) != self.scorer.model_uri:
             raise ValueError(f"the finished months in {self.table.root} are those of {begun_by}")
-        sizes = sorted(claims.groupBy(_opened_month()).count().collect())
+        by_month = self._filed_by_month(claims)
+        sizes = sorted(by_month.groupBy(MONTH).count().collect())
         unfinished = [(month, n) for month, n in sizes if month not in self.table.partitions]
         chosen = dict(unfinished[:max_months])
         for months in _commits(chosen, rows_per_commit):
-            self.score_months(claims, months)
+            self._score(by_month, months)
         if not self.table.exists:
-            self.score_months(claims, [])
+            self._score(by_month, [])
         return list(chosen)
 
     def score_months(self, claims: DataFrame, months: Sequence[str]) -> None:
         """Score these months, finished or not, and replace them and no others."""
-        rows = claims.where(_within(months)).distinct().withColumn(MONTH, _opened_month())
-        scored = self.scorer.score(rows.where(F.col(MONTH).isin(*months)), self.run_date)
+        self._score(claims.where(_within(months)).withColumn(MONTH, _opened_month()), months)
+
+    def _filed_by_month(self, claims: DataFrame) -> DataFrame:
+        spark, folder = claims.sparkSession, f"{self.table.root}/by_month"
+        dated = claims.withColumn(MONTH, _opened_month())
+        if not files.exists(spark, folder):
+            draft = unused_path(self.table.root, "draft")
+            dated.write.partitionBy(MONTH).parquet(draft)
+            files.move(spark, draft, folder)
+        return spark.read.schema(dated.schema).parquet(folder)
+
+    def _score(self, dated: DataFrame, months: Sequence[str]) -> None:
+        scored = self.scorer.score(dated.where(F.col(MONTH).isin(*months)).distinct(), self.run_date)
         self.table.replace_partitions(scored, covering=months, begun_by=self._begun_by)
 
     @property

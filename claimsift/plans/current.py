@@ -12,8 +12,8 @@ from claimsift.sources.keyed import KeyedTable
 class CurrentPredictions(KeyedTable):
     """Holds no texts, so a merge moves a small fraction of the bytes that were scored."""
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
-        super().__init__(spark, root, ["claim_id"], "revision", n_buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["claim_id"], "revision")
 
     def merge_scored(self, scored: DataFrame) -> None:
         """Merge each claim's latest row of an append-only output table."""

@@ -1,5 +1,6 @@
 """The output table under scheduled jobs, which must be safe to stop and to repeat."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date, timedelta
 
@@ -11,32 +12,20 @@ from claimsift.cluster.workspace import checkpoint
 from claimsift.operators.claims import REVISION_KEY, without_prediction
 from claimsift.operators.scoring import DEFAULT_LOOKBACK_DAYS, filter_recent
 from claimsift.plans.scoring import Scorer
-from claimsift.sources.versioned import VersionedTable
-
-_LOAD = "load_name"
+from claimsift.sources.loads import LoadedTable
 
 
 class PredictionHistory:
-    """Every prediction ever stored, as named loads that each land whole or not at all."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, _LOAD)
+    """Upkeep of the very table, named or a path, that ``run_scoring`` appends to.
 
-    def read(self, load: str | None = None) -> DataFrame:
-        return self.table.read(None if load is None else [load]).drop(_LOAD)
+    Run one upkeep job on a table at a time.
+    """
 
-    def start_from(self, scored: DataFrame) -> None:
-        """Take over an existing output table, as one load per model."""
-        if self.table.exists:
-            raise FileExistsError(f"{self.table.root} already holds predictions")
-        load = F.concat(F.lit("imported-"), F.regexp_replace("rec_create_by", r"\W+", "-"))
-        self.table.replace_partitions(scored.withColumn(_LOAD, load))
+    def __init__(self, spark: SparkSession, table: str):
+        self.table = LoadedTable(spark, table)
 
-    def append(self, load: str, scored: DataFrame) -> None:
-        """Add rows under a new name. Columns match by name."""
-        if load in self.table.partitions:
-            raise FileExistsError(f"{self.table.root} already holds the load {load}")
-        self.table.replace_partitions(scored.withColumn(_LOAD, F.lit(load)), covering=[load])
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def score_days(
         self,
@@ -49,11 +38,11 @@ class PredictionHistory:
 
         Returns the days that were run.
         """
-        pending = [day for day in days if f"daily-{day}" not in self.table.partitions]
+        pending = [day for day in days if not self.table.has(f"daily-{day}")]
         for day in pending:
             arrived = claims.where(F.col("arrived_at") < F.lit(day + timedelta(days=1)))
             recent = filter_recent(arrived, "rec_create_date", day, lookback_days)
-            self.append(f"daily-{day}", scorer.score(recent, day))
+            self.table.load(f"daily-{day}", scorer.score(recent, day))
         return pending
 
     def score_missing(self, claims: DataFrame, scorer: Scorer, run_date: date) -> DataFrame:
@@ -66,15 +55,14 @@ class PredictionHistory:
             missing = checkpoint(without_prediction(claims.select(*REVISION_KEY), self.read()))
             # Spark moves a broadcast semi join below the removal of copies and its shuffle.
             wanted = wanted.join(broadcast_if_small(missing), REVISION_KEY, "left_semi")
-        load = f"missing-{run_date}-{self.table.version}"
-        self.append(load, scorer.score(wanted, run_date))
-        return self.read(load)
+        load = f"missing-{run_date}-{uuid.uuid4().hex}"
+        return self.table.read_files(self.table.load(load, scorer.score(wanted, run_date)))
 
     def withdraw_model(self, faulty_uri: str, scorer: Scorer, run_date: date) -> None:
-        """Score a faulty model's rows again. Only the loads that hold such rows are rewritten."""
+        """Score a faulty model's rows again. Only the files that hold such rows are rewritten."""
         is_faulty = F.col("rec_create_by").eqNullSafe(faulty_uri)
-        loads = self.table.partitions_of(self.table.read().where(is_faulty))
-        if loads:
-            stored = self.table.read(loads)
+        if touched := self.table.files_with(self.read().where(is_faulty)):
+            stored = self.table.read_files(touched)
             rescored = scorer.score(stored.where(is_faulty), run_date)
-            self.table.replace_partitions(stored.where(~is_faulty).unionByName(rescored))
+            rows = stored.where(~is_faulty).unionByName(rescored)
+            self.table.load(f"withdrawal-{run_date}-{uuid.uuid4().hex}", rows, replacing=touched)

@@ -1,5 +1,6 @@
 """Keeping the output table right: daily runs, catching up, merging, backfills and withdrawals."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,15 @@ from claimsift.plans.backfill import MONTH, Backfill
 from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.history import PredictionHistory
 from claimsift.queries.defaults import CANDIDATE_MODEL, PREDICTION_COLUMNS, RUN_DATE, load_scorer
-from claimsift.sources.tables import create_table, load
+from claimsift.sources.tables import append_table, create_table, load
 
 FAULTY_MODEL = "models:/hazard/13"
 
 
 def _copy_of_history(spark: SparkSession, data_dir: str) -> PredictionHistory:
-    history = PredictionHistory(spark, new_workspace(spark, "history"))
-    history.start_from(load(spark, data_dir, "scored_claims"))
-    return history
+    table = new_workspace(spark, "history")
+    append_table(load(spark, data_dir, "scored_claims"), table)
+    return PredictionHistory(spark, table)
 
 
 def score_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def score_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     days = [RUN_DATE - timedelta(days=back) for back in (3, 2, 1, 0)]
     stopped = _copy_of_history(spark, data_dir)
     stopped.score_days(claims, scorer, days[:2])
-    restarted = PredictionHistory(spark, stopped.table.root)
+    restarted = PredictionHistory(spark, stopped.table.name)
     restarted.score_days(claims, scorer, days)
     return (
         restarted.read()
@@ -52,6 +53,19 @@ def replace_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*PREDICTION_COLUMNS)
 
 
+def maintain_output_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalog table after two daily runs, a catch-up and the withdrawal of a faulty model."""
+    table = f"scored_claims_{uuid.uuid4().hex}"
+    start = load(spark, data_dir, "scored_claims")
+    start.write.saveAsTable(table, format="parquet", path=new_workspace(spark, "output"))
+    claims, scorer = load(spark, data_dir, "claims"), load_scorer(spark, data_dir)
+    history, day = PredictionHistory(spark, table), timedelta(days=1)
+    history.score_days(claims, scorer, [RUN_DATE - day, RUN_DATE])
+    history.score_missing(claims, scorer, RUN_DATE + day)
+    history.withdraw_model(FAULTY_MODEL, scorer, RUN_DATE + 2 * day)
+    return spark.table(table).select(*PREDICTION_COLUMNS)
+
+
 def upsert_current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per claim, after merging the week's scores into the stored ones."""
     current = CurrentPredictions(spark, new_workspace(spark, "current"))

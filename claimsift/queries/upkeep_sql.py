@@ -33,6 +33,23 @@ HISTORY_WITHOUT_FAULTY_MODEL = f"""
     union all
     from {predictions("(from scored_claims where rec_create_by = 'models:/hazard/13')", 16)}"""
 
+MAINTAINED_HISTORY = f"""
+    with scored as (
+        from {predictions("claims", 16, also="arrived_at, rec_create_date as opened_at,")}),
+    daily as (
+        select claim_id, revision, label, score, day, rec_create_by
+        from scored join (values (date '2024-03-30'), (date '2024-03-31')) days(day)
+            on arrived_at::date <= day and opened_at >= day - 7)
+    select {_STORED} from scored_claims where rec_create_by != 'models:/hazard/13'
+    union all
+    select * replace (date '2024-04-02' as rec_create_date)
+    from {predictions("(from scored_claims where rec_create_by = 'models:/hazard/13')", 16)}
+    union all
+    from daily
+    union all
+    select * replace (date '2024-04-01' as rec_create_date)
+    from {predictions(_NEVER_SCORED, 16)} anti join daily using (claim_id, revision)"""
+
 CURRENT_PREDICTIONS = f"""
     with candidates as (
         select {_STORED}, false as is_new from {LATEST_PREDICTIONS}

@@ -1,39 +1,74 @@
-"""A table with one row per key, into which newer rows are merged."""
+"""Tables with one row per key, into which batches are merged at the cost of the batch.
 
+A merge stores its rows as one more layer, and a read combines the layers. When there are too many,
+the newest are folded into one, together with each older layer that they have outgrown. A row is
+thus rewritten only when its layer at least doubles, and every layer is written by as many tasks as
+its size calls for.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.cluster.sizing import shuffle_partitions
+from claimsift.operators.ranking import latest_rows
 from claimsift.sources.versioned import VersionedTable
 
-_BUCKET = "key_bucket"
+MAX_LAYERS = 24
+
+_LAYER = "layer"
+
+
+class _LayeredTable(ABC):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], max_layers: int = MAX_LAYERS
+    ):
+        self.table = VersionedTable(spark, root, _LAYER)
+        self.keys = list(keys)
+        self.max_layers = max_layers
+
+    @abstractmethod
+    def _combine(self, layers: DataFrame) -> DataFrame:
+        """One row per key."""
+
+    def read(self) -> DataFrame:
+        return self._read(self.table.partitions)
+
+    def _read(self, layers: Sequence) -> DataFrame:
+        rows = self.table.read(layers)
+        combined = self._combine(rows) if len(layers) > 1 else rows
+        return combined.select(rows.drop(_LAYER).columns)
 
+    def _add_layer(self, rows: DataFrame, **properties) -> None:
+        self._write(rows, **properties)
+        if len(self.table.partitions) <= self.max_layers:
+            return
+        folded, n_rows = [], 0
+        for layer, size in sorted(self.table.read().groupBy(_LAYER).count().collect(), reverse=True):
+            if len(folded) >= 2 and size > n_rows:
+                break
+            folded, n_rows = [*folded, layer], n_rows + size
+        self._write(self._read(folded), dropping=folded)
+
+    def _write(self, rows: DataFrame, **options) -> None:
+        layer = F.lit(self.table.version + 1)
+        self.table.replace_partitions(rows.withColumn(_LAYER, layer), **options)
 
-class KeyedTable:
-    """Rows are stored in hash buckets of their key, and a merge rewrites only those it touches.
 
-    ``version_col`` says which of two rows is newer. The number of buckets is fixed by the first
-    write and defaults to that of shuffle partitions; choose it so that a bucket stays near 1 GB.
-    """
+class KeyedTable(_LayeredTable):
+    """Holds each key's newest row: that of the highest ``version_col``, then the latest merge."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         keys: Sequence[str],
-        version_col: str,
-        n_buckets: int | None = None,
+        version_col: str | None = None,
+        max_layers: int = MAX_LAYERS,
     ):
-        self.table = VersionedTable(spark, root, _BUCKET)
-        self.keys = keys
-        self.version_col = version_col
-        stored = self.table.properties.get("n_buckets")
-        self.n_buckets = stored or n_buckets or shuffle_partitions(spark)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(_BUCKET)
+        super().__init__(spark, root, keys, max_layers)
+        self.order = [version_col, _LAYER] if version_col else [_LAYER]
 
     def merge(self, rows: DataFrame) -> None:
         """Insert unknown keys, and replace a stored row unless its version is higher.
@@ -41,32 +76,20 @@ class KeyedTable:
         ``rows`` must hold each key once. Merging them again changes nothing, and a merge that
         stops midway leaves the table as it was.
         """
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int")
-        incoming = rows.withColumn(_BUCKET, bucket)
-        if not self.table.partitions:
-            self.table.replace_partitions(self._by_bucket(incoming), n_buckets=self.n_buckets)
-            return
-        incoming.persist()
-        try:
-            if touched := self.table.partitions_of(incoming):
-                self.table.replace_partitions(self._newest(self.table.read(touched), incoming))
-        finally:
-            incoming.unpersist()
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.n_buckets, _BUCKET)
-
-    def _newest(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """One shuffle, by bucket, both pairs the rows of a key and lays out the files."""
-        both = incoming.withColumn("_incoming", F.lit(True)).unionByName(
-            stored.withColumn("_incoming", F.lit(False))
-        )
-        newest_first = Window.partitionBy(_BUCKET, *self.keys).orderBy(
-            F.desc(self.version_col), F.desc("_incoming")
-        )
-        return (
-            self._by_bucket(both)
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where("_place = 1")
-            .drop("_place", "_incoming")
-        )
+        self._add_layer(rows)
+
+    def _combine(self, layers: DataFrame) -> DataFrame:
+        return latest_rows(layers, self.keys, self.order)
+
+
+class SummedTable(_LayeredTable):
+    """Holds each key's sum of every other column."""
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch, with each key once, unless it has been added before."""
+        if batch_id > self.table.properties.get("batch_id", -1):
+            self._add_layer(rows, batch_id=batch_id)
+
+    def _combine(self, layers: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in layers.drop(*self.keys, _LAYER).columns]
+        return layers.groupBy(*self.keys).agg(*sums)

@@ -58,15 +58,14 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*paths).to(schema)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that these rows fall in."""
-        return sorted(row[0] for row in rows.select(self.partition_col).distinct().collect())
-
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[str] = (), **properties):
+    def replace_partitions(
+        self, rows: DataFrame, covering: Iterable[str] = (), dropping: Iterable = (), **properties
+    ) -> None:
         """Make ``rows`` the content of the partitions they fall in, and leave the others alone.
 
-        Partitions in ``covering`` are replaced even if no row falls in them. ``properties`` are
-        kept with the table. The first write sets the columns, which later ones match by name.
+        Partitions in ``covering`` are replaced even if no row falls in them, and those in
+        ``dropping`` leave the table. ``properties`` are kept with the table. The first write sets
+        the columns, which later ones match by name.
         """
         if self.exists:
             rows = match_columns(rows, self._schema)
@@ -76,9 +75,11 @@ class VersionedTable:
             unquote(name.partition("=")[2]): f"{write}/{name}"
             for name in files.list_names(self.spark, f"{self.root}/data/{write}")
         }
+        dropped = set(map(str, dropping))
+        kept = {key: at for key, at in self._manifest["folders"].items() if key not in dropped}
         manifest = {
             "schema": rows.schema.jsonValue(),
-            "folders": self._manifest["folders"] | dict.fromkeys(covering) | written,
+            "folders": kept | dict.fromkeys(covering) | written,
             "properties": self.properties | properties,
         }
         files.write_json(self.spark, self._manifest_path(self.version + 1), manifest)

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.claims import REVISION_KEY
+from claimsift.operators.joins import lookup_join
 from claimsift.operators.model_api import TextModel
 from claimsift.operators.replies import timely_replies
 from claimsift.operators.scoring import score_text
 from claimsift.plans.current import CurrentPredictions
 from claimsift.plans.scoring import Scorer
 from claimsift.sources.keyed import KeyedTable
-from claimsift.streaming.runtime import StreamJob, drop_copies, pinned, refresh_by_partition
+from claimsift.sources.loads import LoadedTable
+from claimsift.streaming.runtime import StreamJob, drop_copies, with_cached_batch
 
 
 def score_arrivals(
@@ -32,11 +34,7 @@ def score_arrivals(
 
 
 def keep_current(
-    claims: DataFrame,
-    scorer: Scorer,
-    run_date: date | Column,
-    folder: str,
-    n_buckets: int | None = None,
+    claims: DataFrame, scorer: Scorer, run_date: date | Column, folder: str
 ) -> StreamJob:
     """Merge each batch into a table with one prediction per claim, from its highest revision.
 
@@ -44,7 +42,7 @@ def keep_current(
     """
 
     def table() -> CurrentPredictions:
-        return CurrentPredictions(claims.sparkSession, f"{folder}/output", n_buckets)
+        return CurrentPredictions(claims.sparkSession, f"{folder}/output")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table().merge_claims(batch, scorer, run_date)
@@ -72,7 +70,7 @@ def count_hazards(
     )
 
     def table() -> KeyedTable:
-        return KeyedTable(spark, f"{folder}/output", keys, "n_revisions", n_buckets=1)
+        return KeyedTable(spark, f"{folder}/output", keys, "n_revisions")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table().merge(changed)
@@ -86,36 +84,54 @@ def match_replies(
     folder: str,
     early: timedelta = timedelta(minutes=1),
     late: timedelta = timedelta(hours=1),
-    period: timedelta = timedelta(weeks=1),
 ) -> StreamJob:
     """Pair each revision with the replies sent around its arrival, and list those without any.
 
-    Spark's outer join of two streams needs watermarks, and those drop late rows. Instead, claims
-    wait in a table by ``period`` of arrival, and each reply joins the periods in which its claim
-    can lie. A late row has just its own period matched again. The period is fixed at the first
-    start; the more rows arrive, the shorter it should be.
+    Spark's outer join of two streams needs watermarks, and those drop late rows. Instead the state
+    holds each revision's arrival time, and hands it to the batches that bring replies to it. Only
+    a reply that comes ahead of its claim waits, in a table. A batch thus joins and writes just its
+    own keys, however late it is.
     """
-    seconds = pinned(claims.sparkSession, folder, "period_seconds", int(period.total_seconds()))
-
-    def period_of(time: Column) -> Column:
-        since_1970 = time - F.expr("timestamp_ntz '1970-01-01'")
-        return F.floor(since_1970.cast("long") / seconds)
-
-    asked = claims.select(*REVISION_KEY, "arrived_at", period_of(claims.arrived_at).alias("period"))
-    sent = replies.replied_at
-    periods = F.sequence(period_of(sent - late), period_of(sent + early))
-    answers = replies.dropna(subset=REVISION_KEY).select(
-        *REVISION_KEY,
-        "reply_id",
-        "replied_at",
-        F.col("prediction.label").alias("raw_label"),
-        F.explode(periods).alias("period"),
+    spark, keys = claims.sparkSession, REVISION_KEY
+    asked = claims.select(*keys, "arrived_at")
+    answers = replies.dropna(subset=keys).select(
+        *keys, "reply_id", "replied_at", F.col("prediction.label").alias("raw_label")
     )
-
-    def match(rows: DataFrame) -> DataFrame:
-        requests = rows.where("reply_id is null").select(*asked.columns)
-        given = rows.where("reply_id is not null").select(*answers.columns)
-        return timely_replies(requests, given, ["period", *REVISION_KEY], early, late)
-
-    both = asked.unionByName(answers, allowMissingColumns=True)
-    return refresh_by_partition(both, "period", match, folder)
+    events = asked.unionByName(answers, allowMissingColumns=True)
+    state = events.groupBy(*keys).agg(F.max("arrived_at").alias("known_since"))
+
+    def matches() -> KeyedTable:
+        return KeyedTable(spark, f"{folder}/output", [*keys, "reply_id"])
+
+    @with_cached_batch
+    def match(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.where("arrived_at is not null").select(*asked.columns).distinct()
+        known = batch.select(*keys, F.col("known_since").alias("arrived_at")).dropna()
+        given = batch.where("reply_id is not null").select(*answers.columns)
+        paired = lookup_join(given, known, keys, "left", spread="reply_id")
+        waiting, load = LoadedTable(spark, f"{folder}/waiting"), f"batch-{batch_id}"
+        if not waiting.has(load):
+            waiting.load(load, paired.where("arrived_at is null").drop("arrived_at").distinct())
+        waited = _sent_around(waiting.read(), requests, early, late)
+        paired = paired.unionByName(lookup_join(waited, requests, keys, "inner", "reply_id"))
+        # Each request is stored without a reply too. That row is hidden once it has a match.
+        matched = timely_replies(paired, early, late).distinct()
+        matches().merge(matched.unionByName(requests.select(*keys), allowMissingColumns=True))
+
+    def read() -> DataFrame:
+        rows = matches().read()
+        matched = rows.where("reply_id is not null")
+        answered = matched.select(*keys).distinct()
+        return matched.unionByName(rows.where("reply_id is null").join(answered, keys, "left_anti"))
+
+    both = events.unionByName(state, allowMissingColumns=True)
+    return StreamJob(spark, both.writeStream.outputMode("update").foreachBatch(match), folder, read)
+
+
+def _sent_around(
+    replies: DataFrame, requests: DataFrame, early: timedelta, late: timedelta
+) -> DataFrame:
+    """Bounds on the bare time column, with which the scan skips replies too old to match."""
+    first, last = requests.agg(F.min("arrived_at") - early, F.max("arrived_at") + late).first()
+    bounds = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in (first, last))
+    return replies.where(F.col("replied_at").between(*bounds))

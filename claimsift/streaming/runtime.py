@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimsift.cluster import files
 from claimsift.cluster.settings import default_settings
 from claimsift.cluster.sizing import shuffle_partitions
-from claimsift.sources.versioned import VersionedTable
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,39 +79,14 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
-def pinned(spark: SparkSession, folder: str, name: str, value: int) -> int:
-    """A number that lays out a job's stored rows. The value of the job's first start holds."""
-    path = f"{folder}/{name}.json"
-    if not files.exists(spark, path):
-        files.write_json(spark, path, value)
-    return files.read_json(spark, path)
+def with_cached_batch(store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Let a sink read its batch any number of times. The state moves on even if it reads none."""
 
-
-def refresh_by_partition(
-    stream: DataFrame, partition_col: str, compute: Callable[[DataFrame], DataFrame], folder: str
-) -> StreamJob:
-    """File each batch's rows by partition, and compute anew the output of those that it touched.
-
-    This suits results that a stream cannot express, or not without hot tasks: ``compute`` is a
-    batch query over all that the touched partitions ever received. It must keep the partition
-    column and ignore repeated rows, since a replayed batch is filed twice.
-    """
-    spark, received = stream.sparkSession, f"{folder}/received"
-
-    def output() -> VersionedTable:
-        return VersionedTable(spark, f"{folder}/output", partition_col)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        table = output()
-        batch.persist()
+    def run(batch: DataFrame, batch_id: int) -> None:
         try:
-            batch.write.mode("append").partitionBy(partition_col).parquet(received)
-            touched = table.partitions_of(batch)
+            batch.persist().count()
+            store(batch, batch_id)
         finally:
             batch.unpersist()
-        paths = [f"{received}/{partition_col}={value}" for value in touched]
-        rows = spark.read.schema(batch.schema).option("basePath", received).parquet(*paths)
-        table.replace_partitions(compute(rows))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(refresh)
-    return StreamJob(spark, writer, folder, lambda: output().read().drop(partition_col))
+    return run

@@ -8,51 +8,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimsift.cluster.sizing import shuffle_partitions
 from claimsift.operators.experiments import NO_IMPROVEMENT
-from claimsift.operators.metrics import batch_totals, epoch_totals
-from claimsift.operators.outputs import (
-    EPOCH_KEY,
-    OUTPUT_KEY,
-    SPLIT_KEY,
-    measure_outputs,
-    valid_outputs,
-)
-from claimsift.operators.ranking import latest_rows
-from claimsift.sources.keyed import KeyedTable
-from claimsift.sources.versioned import VersionedTable
-from claimsift.streaming.runtime import (
-    StreamJob,
-    drop_copies,
-    pinned,
-    refresh_by_partition,
-    thin_out,
-)
+from claimsift.operators.metrics import batch_totals
+from claimsift.operators.outputs import OUTPUT_KEY, SPLIT_KEY, measure_outputs, valid_outputs
+from claimsift.sources.keyed import KeyedTable, SummedTable
+from claimsift.streaming.runtime import StreamJob, drop_copies, thin_out, with_cached_batch
 
 _LOGGED = ("log_id", "step", "metric_value")
 _RUN_STATE = "n_steps int, last_step int, best_val_loss double, stale_steps int, stopped boolean"
 _RUN_COLUMNS = ["run_id", "n_steps", "last_step", "best_val_loss", "stale_steps", "stopped"]
 
 
-def track_epoch_metrics(outputs: DataFrame, folder: str, n_buckets: int | None = None) -> StreamJob:
+def _changes(totals: DataFrame) -> DataFrame:
+    """What a delivery adds to each epoch's sums, from its mini-batches' totals and own shares."""
+    sums = ("n_rows", "n_correct", "loss_sum")
+    now = (f"sum(if(delivery is null, {name}, 0)) as {name}" for name in sums)
+    added = (f"sum(if(delivery is null, 0, {name})) as added_{name}" for name in sums)
+    old_mean = "zeroifnull(try_divide(loss_sum - added_loss_sum, n_rows - added_n_rows))"
+    return (
+        totals.groupBy(*SPLIT_KEY, "batch_idx")
+        .agg(*map(F.expr, [*now, *added]))
+        .groupBy(*SPLIT_KEY)
+        .agg(
+            F.sum("added_n_rows").alias("n_rows"),
+            F.sum("added_n_correct").alias("n_correct"),
+            F.expr("count_if(n_rows = added_n_rows) as n_batches"),
+            F.expr(f"sum(loss_sum / n_rows - {old_mean}) as sum_of_means"),
+        )
+    )
+
+
+def track_epoch_metrics(outputs: DataFrame, folder: str) -> StreamJob:
     """Keep the accuracy and loss of every run, epoch and split up to date.
 
-    The stream maintains totals per mini-batch. It cannot aggregate those once more, so they are
-    filed in ``n_buckets`` buckets of run and epoch, and a delivery refreshes the ones it touched.
+    The stream totals each mini-batch, in all and per delivery. The two tell how far a delivery has
+    moved the mini-batch's mean loss, so the stored sums are updated without being read.
     """
-    spark = outputs.sparkSession
-    n_buckets = pinned(spark, folder, "n_buckets", n_buckets or shuffle_partitions(spark))
     measured = measure_outputs(valid_outputs(outputs))
     distinct = drop_copies(measured.select(*OUTPUT_KEY, "batch_idx", "correct", "loss"), OUTPUT_KEY)
-    bucket = F.pmod(F.xxhash64(*EPOCH_KEY), F.lit(n_buckets))
-    groups = ["bucket", *SPLIT_KEY]
+    # In a stream, the current time is that of the delivery, also when it is replayed.
+    twice = distinct.withColumn("now", F.current_timestamp()).withColumn(
+        "delivery", F.explode(F.array("now", F.lit(None)))
+    )
+
+    def table() -> SummedTable:
+        return SummedTable(outputs.sparkSession, f"{folder}/output", SPLIT_KEY)
+
+    @with_cached_batch
+    def add(totals: DataFrame, batch_id: int) -> None:
+        table().add(_changes(totals), batch_id)
 
-    def metrics(batches: DataFrame) -> DataFrame:
-        fullest = latest_rows(batches, [*groups, "batch_idx"], ["n_rows"])
-        return epoch_totals(fullest, groups).select(*groups, "n_rows", "accuracy", "loss")
+    def read() -> DataFrame:
+        measures = "n_correct / n_rows as accuracy", "sum_of_means / n_batches as loss"
+        return table().read().selectExpr(*SPLIT_KEY, "n_rows", *measures)
 
-    totals = batch_totals(distinct, SPLIT_KEY).withColumn("bucket", bucket)
-    return refresh_by_partition(totals, "bucket", metrics, folder)
+    writer = batch_totals(twice, [*SPLIT_KEY, "delivery"]).writeStream.outputMode("update")
+    return StreamJob(outputs.sparkSession, writer.foreachBatch(add), folder, read)
 
 
 def _first_logged(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, float]]:
@@ -65,18 +76,16 @@ def _first_logged(chunks: Iterator[pd.DataFrame]) -> list[tuple[int, int, float]
     return sorted(firsts.values())
 
 
-def _signals(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/signals", "batch_id")
+def _signals(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/signals", ["run_id"])
 
 
 def stop_signals(spark: SparkSession, folder: str) -> DataFrame:
     """The ``step`` and the ``reason`` for each run that ``watch_for_stops`` has stopped."""
-    return _signals(spark, folder).read().drop("batch_id")
+    return _signals(spark, folder).read()
 
 
-def watch_for_stops(
-    log: DataFrame, patience: int, folder: str, n_buckets: int | None = None
-) -> StreamJob:
+def watch_for_stops(log: DataFrame, patience: int, folder: str) -> StreamJob:
     """Follow each run's validation loss, and signal once when its patience runs out.
 
     A step counts only if it is beyond all counted before; late and repeated ones are ignored.
@@ -95,22 +104,15 @@ def watch_for_stops(
             yield pd.DataFrame([(*key, *state.get)], columns=_RUN_COLUMNS)
 
     def runs() -> KeyedTable:
-        return KeyedTable(spark, f"{folder}/output", ["run_id"], "n_steps", n_buckets)
+        return KeyedTable(spark, f"{folder}/output", ["run_id"], "n_steps")
 
+    @with_cached_batch
     def store(changed: DataFrame, batch_id: int) -> None:
-        # A stopped run never changes again, and a replayed batch replaces its own signals.
         signals = changed.where("stopped").select(
-            "run_id",
-            F.col("last_step").alias("step"),
-            F.lit(NO_IMPROVEMENT).alias("reason"),
-            F.lit(batch_id).alias("batch_id"),
+            "run_id", F.col("last_step").alias("step"), F.lit(NO_IMPROVEMENT).alias("reason")
         )
-        changed.persist()
-        try:
-            _signals(spark, folder).replace_partitions(signals)
-            runs().merge(changed)
-        finally:
-            changed.unpersist()
+        _signals(spark, folder).merge(signals)
+        runs().merge(changed)
 
     losses = log.where("metric_key = 'val_loss'").select("run_id", *_LOGGED)
     states = (

@@ -18,6 +18,11 @@ def stored_records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def usable_examples(data_dir: str) -> dict[int, dict]:
     usable = run_sql(data_dir, "from labeled_texts where text is not null and target_class >= 0")
     return {row["example_id"]: row for row in usable}

@@ -28,6 +28,7 @@ SQL_BY_QUERY = {
     scoring.score_recent: scoring_sql.RECENT_SCORES,
     scoring.score_from_settings: scoring_sql.SCORES_OF_THREE_RUNS,
     scoring.score_with_caller_model: scoring_sql.KEYWORD_SCORES,
+    scoring.register_caller_model: scoring_sql.SUBSTRING_SCORES,
     scoring.score_top_classes: scoring_sql.TOP_THREE_CLASSES,
     scoring.decode_model_replies: scoring_sql.DECODED_REPLIES,
     scoring.attach_replies_to_claims: scoring_sql.CLAIMS_WITH_LAST_REPLY,
@@ -42,6 +43,7 @@ SQL_BY_QUERY = {
     upkeep.score_daily_runs: upkeep_sql.COUNTS_AFTER_DAILY_RUNS,
     upkeep.score_unscored_claims: upkeep_sql.SCORES_OF_UNSCORED_REVISIONS,
     upkeep.replace_model_output: upkeep_sql.HISTORY_WITHOUT_FAULTY_MODEL,
+    upkeep.maintain_output_table: upkeep_sql.MAINTAINED_HISTORY,
     upkeep.upsert_current_predictions: upkeep_sql.CURRENT_PREDICTIONS,
     upkeep.compact_predictions: upkeep_sql.COMPACTED_PREDICTIONS,
     upkeep.rescore_all_claims: upkeep_sql.BACKFILLED_SCORES,

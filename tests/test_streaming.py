@@ -1,8 +1,11 @@
 """Stream results depend neither on the order of delivery nor on crashes."""
 
-from datetime import timedelta
+import math
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from claimsift.sources.tables import load
 from claimsift.streaming import claims, training
 from claimsift.streaming.replay import replay
 from claimsift.streaming.runtime import read_arrivals
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.helpers import assert_same_rows, records, rows_on_disk, run_sql
 
 
 class Feed:
@@ -102,16 +105,42 @@ def test_a_job_that_keeps_running_takes_each_delivery_as_it_comes(feed, scorer,
     assert 0 < totals[0] < totals[1] == len(dated)
 
 
-def test_a_restart_with_another_layout_keeps_the_stored_one(feed, folder):
-    asked, replies, outputs = map(feed.stream, ("claims", "model_replies", "epoch_logits"))
-    for size, *_ in zip((3, 40), *feed.deliveries):
-        matching = claims.match_replies(asked, replies, f"{folder}/a", period=timedelta(days=size))
-        tracking = training.track_epoch_metrics(outputs, f"{folder}/b", n_buckets=size)
-        jobs = {streams_sql.REPLIES_WITHIN_AN_HOUR: matching, streams_sql.EPOCH_METRICS: tracking}
-        for job in jobs.values():
-            job.catch_up()
-    for sql, job in jobs.items():
-        assert_same_rows(records(job.read()), run_sql(feed.tables, sql))
+def in_deliveries(spark, like, inbox, table, deliveries):
+    """A stream that brings each list of rows in a batch of its own."""
+    schema = pq.read_schema(f"{like}/{table}.parquet")
+    inbox.mkdir()
+    for n, rows in enumerate(deliveries):
+        pq.write_table(pa.Table.from_pylist(rows, schema), inbox / f"{n:02d}.parquet")
+    return read_arrivals(spark, str(inbox), schemas.BY_TABLE[table], maxFilesPerTrigger=1)
+
+
+def test_twenty_deliveries_of_replies_are_each_matched_once(spark, tiny_dir, tmp_path):
+    noon = datetime(2024, 1, 1, 12)
+    keys = [[{"claim_id": 10 * n + m, "revision": 1} for m in range(10)] for n in range(20)]
+    asked = [[key | {"arrived_at": noon} for key in own] for own in keys]
+    sent = {"model_uri": "m", "replied_at": noon}
+    answers = [[key | sent | {"reply_id": key["claim_id"]} for key in own[1:]] for own in keys]
+    job = claims.match_replies(
+        in_deliveries(spark, tiny_dir, tmp_path / "claims", "claims", asked),
+        in_deliveries(spark, tiny_dir, tmp_path / "replies", "model_replies", answers[::-1]),
+        f"{tmp_path}/job",
+    )
+    job.catch_up()
+    assert rows_on_disk(f"{job.folder}/output") == 20 * (10 + 9)
+    assert job.read().selectExpr("count(*)", "count(reply_id)").first() == (200, 180)
+
+
+def test_twenty_deliveries_of_outputs_write_one_row_each(spark, tiny_dir, tmp_path):
+    epoch = {"run_id": 1, "epoch": 0, "split": "val", "target_class": 0, "logits": [0.0, 0.0]}
+    outputs = [
+        [epoch | {"example_id": n, "batch_idx": n // 16} for n in range(first, first + 10)]
+        for first in range(0, 200, 10)
+    ]
+    stream = in_deliveries(spark, tiny_dir, tmp_path / "outputs", "epoch_logits", outputs)
+    job = training.track_epoch_metrics(stream, f"{tmp_path}/job")
+    job.catch_up()
+    assert rows_on_disk(job.folder) == 20
+    assert job.read().collect() == [(1, 0, "val", 200, 1, pytest.approx(math.log(2)))]
 
 
 def test_batches_can_be_stamped_with_the_day_they_run(spark, feed, scorer, folder):

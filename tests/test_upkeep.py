@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.cluster import files
 from claimsift.functions.predictions import prediction
 from claimsift.operators.model_api import TextModel
 from claimsift.plans.backfill import Backfill
@@ -15,9 +16,10 @@ from claimsift.plans.history import PredictionHistory
 from claimsift.plans.scoring import Scorer
 from claimsift.queries.defaults import RUN_DATE, load_scorer
 from claimsift.queries.upkeep import FAULTY_MODEL
-from claimsift.sources.tables import load
+from claimsift.sources.keyed import KeyedTable, SummedTable
+from claimsift.sources.tables import append_table, load
 from claimsift.sources.versioned import VersionedTable
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, records, rows_on_disk
 
 DAYS = [date(2024, 3, 30), date(2024, 3, 31)]
 
@@ -53,14 +55,24 @@ def scorer(spark, tiny_dir):
 @pytest.fixture
 def history(spark, scored, folder):
     """Opens the table anew on each call, as a restarted job would."""
-    PredictionHistory(spark, folder).start_from(scored)
+    append_table(scored.repartitionByRange(3, "rec_create_by"), folder)
     return lambda: PredictionHistory(spark, folder)
 
 
-def test_a_history_starts_as_an_exact_copy(spark, odd_dir, folder):
-    scored = load(spark, odd_dir, "scored_claims")
-    PredictionHistory(spark, folder).start_from(scored)
-    assert_same_rows(records(PredictionHistory(spark, folder).read()), records(scored))
+@pytest.mark.parametrize("n_moves", [0, 1, 2, 3])
+def test_a_stop_among_the_final_moves_is_made_good(history, scorer, monkeypatch, n_moves):
+    n_rows, move, moves = history().read().count(), files.move, iter(range(n_moves))
+
+    def move_until_stopped(*arguments):
+        if next(moves, None) is None:
+            raise RuntimeError("stopped midway")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, stops_midway():
+        patch.setattr(files, "move", move_until_stopped)
+        history().withdraw_model(FAULTY_MODEL, scorer, RUN_DATE)
+    signed = [row.rec_create_by for row in history().read().collect()]
+    assert len(signed) == n_rows and FAULTY_MODEL not in signed
 
 
 def test_a_stopped_day_leaves_nothing_and_finished_days_are_skipped(history, claims, scorer):
@@ -103,21 +115,54 @@ def test_withdrawal_loses_nothing_and_happens_once(history, scorer):
     assert set(history().read().inputFiles()) == new_files
 
 
-def test_merges_are_atomic_repeatable_and_local(spark, scored, claims, scorer, folder):
+def test_merges_are_atomic_and_repeatable(spark, scored, claims, scorer, folder):
     def current():
         return CurrentPredictions(spark, folder)
 
-    CurrentPredictions(spark, folder, n_buckets=5).merge_scored(scored)
+    current().merge_scored(scored)
     before = records(current().read())
     with stops_midway():
         current().merge_claims(claims, FAILING, RUN_DATE)
     assert_same_rows(records(current().read()), before)
     current().merge_claims(claims, scorer, RUN_DATE)
-    merged, files = records(current().read()), set(current().read().inputFiles())
+    merged = records(current().read())
     one_claim = claims.where(F.col("claim_id") == merged[0]["claim_id"])
     current().merge_claims(one_claim, scorer, RUN_DATE)
     assert_same_rows(records(current().read()), merged)
-    assert len(files) == 5 and len(files & set(current().read().inputFiles())) == 4
+
+
+def test_a_small_merge_into_a_large_table_writes_only_its_own_rows(spark, folder):
+    table = KeyedTable(spark, folder, ["id"], "version")
+    table.merge(spark.range(200_000).selectExpr("id", "1L as version", "'old' as value"))
+    table.merge(spark.range(199_970, 200_020).selectExpr("id", "id % 3 version", "'new' value"))
+    assert rows_on_disk(folder) == 200_050
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 199_980, "new": 40}
+
+
+def test_layers_are_folded_but_the_base_only_once_it_is_outgrown(spark, folder):
+    def table():
+        return SummedTable(spark, folder, ["id"], max_layers=3)
+
+    for batch_id, size in enumerate([100, 5, 5, 5, 60, 60]):
+        for _ in range(2):
+            table().add(spark.range(size, numPartitions=1).selectExpr("id", "1L as n"), batch_id)
+        assert len(table().table.partitions) == [1, 2, 3, 2, 3, 1][batch_id]
+    assert dict(table().read().groupBy("n").count().collect()) == {6: 5, 3: 55, 1: 40}
+
+
+def test_a_backfill_reads_the_claims_once_however_many_commits_it_takes(
+    spark, claims, scorer, folder
+):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    backfill = Backfill(spark, folder, scorer, RUN_DATE)
+    backfill.run(claims.mapInArrow(counted, claims.schema), rows_per_commit=100)
+    assert backfill.table.version > 2 and n_read.value == claims.count()
 
 
 def test_a_restarted_backfill_equals_an_unbroken_one(spark, claims, scorer, folder):
