@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.cluster.workspace import checkpoint
 from claimsift.functions.predictions import FALLBACK_LABEL
-from claimsift.operators.claims import latest_predictions
+from claimsift.operators.claims import REVISION_KEY, RUN_KEY, latest_predictions
 from claimsift.operators.metrics import share_within
 from claimsift.operators.ranking import top_rows
 
@@ -35,12 +37,20 @@ def weekly_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def most_certain_claims(scored: DataFrame, k: int) -> DataFrame:
+def most_certain_predictions(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest scores of each product and hazard; the newer claim wins a tie."""
-    claims = _hazard_claims(scored, "score", "narrative").where(F.col("score").between(0, 1))
+    claims = _hazard_claims(scored, "score").where(F.col("score").between(0, 1))
     order = [F.desc("score"), F.desc("arrived_at"), F.asc("claim_id")]
-    best = top_rows(claims, ["product_code", "label"], order, k)
-    return best.select("product_code", "label", "place", "claim_id", "score", "narrative")
+    return top_rows(claims, ["product_code", "label"], order, k)
+
+
+def most_certain_claims(scored: DataFrame, k: int) -> DataFrame:
+    """``most_certain_predictions`` with their narratives. No other narrative is shuffled."""
+    key, best = [*REVISION_KEY, *RUN_KEY], checkpoint(most_certain_predictions(scored, k))
+    wanted = broadcast_if_small(best.select(*key))
+    texts = scored.select(*key, "narrative").join(wanted, key, "left_semi").distinct()
+    columns = ["product_code", "label", "place", "claim_id", "score", "narrative"]
+    return best.join(texts, key).select(*columns)
 
 
 def weekly_spikes(

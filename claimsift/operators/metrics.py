@@ -105,8 +105,8 @@ def class_scores(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def class_report(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One ``entry`` per class, plus ``accuracy``, ``macro avg`` and ``weighted avg``."""
+def class_reports(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's ``entries``: its classes, ``accuracy``, ``macro avg`` and ``weighted avg``."""
 
     def entry(name: Column, measures: Sequence[Column], support: Column) -> Column:
         named = (value.alias(measure) for measure, value in zip(_REPORT_MEASURES, measures))
@@ -124,5 +124,9 @@ def class_report(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
         class_scores(cells, groups)
         .groupBy(*groups)
         .agg(F.concat(F.sort_array(classes), summaries).alias("entries"))
-        .select(*groups, F.inline("entries"))
     )
+
+
+def class_report(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``class_reports`` with one row per ``entry``."""
+    return class_reports(cells, groups).select(*groups, F.inline("entries"))

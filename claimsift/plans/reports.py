@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsift.operators import metrics
 from claimsift.operators.outputs import EPOCH_KEY, SPLIT_KEY, evaluated_outputs, unknown_split_rows
@@ -24,8 +25,9 @@ def log_metric_history(
 
 
 def save_test_reports(outputs: DataFrame, folder: str) -> DataFrame:
-    """Write each run's per-class test report as JSON in ``<folder>/run_id=<id>``; return them."""
+    """Write the per-class test reports as JSON, one line per run and epoch; return their rows."""
     cells = metrics.confusion_counts(evaluated_outputs(outputs, ["test"]), EPOCH_KEY)
-    report = metrics.class_report(cells, EPOCH_KEY)
-    report.write.partitionBy("run_id").json(folder, ignoreNullFields=False)
-    return outputs.sparkSession.read.schema(report.schema).json(folder).select(*report.columns)
+    reports = metrics.class_reports(cells, EPOCH_KEY)
+    reports.write.json(folder, ignoreNullFields=False)
+    saved = outputs.sparkSession.read.schema(reports.schema).json(folder)
+    return saved.select(*EPOCH_KEY, F.inline("entries"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import broadcast_if_small
 from claimsift.operators.experiments import loss_progress
-from claimsift.operators.joins import salted_join
+from claimsift.operators.hazards import most_certain_predictions
+from claimsift.operators.joins import parts_per_key, salted_join
 from claimsift.operators.scoring import filter_recent
+from claimsift.plans.datasets import DatasetSettings, store_encoded_splits
+from claimsift.plans.reports import save_test_reports
 from claimsift.queries import datasets, evaluation, monitoring, registry, scoring
 from claimsift.queries.defaults import RUN_DATE, load_scorer
 from claimsift.sources.tables import load
@@ -69,7 +72,6 @@ def test_texts_are_read_once_and_cross_to_python_once(spark, tiny_dir, query):
         (evaluation.classification_metrics, 2),
         (evaluation.per_class_auc, 4),
         (monitoring.missed_claims, 2),
-        (monitoring.top_claims_per_hazard, 2),
     ],
 )
 def test_shuffles_are_few_and_never_into_one_task(spark, tiny_dir, as_if_large, query, n_shuffles):
@@ -77,9 +79,34 @@ def test_shuffles_are_few_and_never_into_one_task(spark, tiny_dir, as_if_large,
     assert len(found) == n_shuffles and "SinglePartition" not in found
 
 
-def test_top_rows_are_limited_before_the_shuffle(spark, tiny_dir):
-    plan = physical_plan(monitoring.top_claims_per_hazard(spark, tiny_dir))
-    assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
+def test_top_claims_are_limited_before_the_shuffle_and_without_texts(spark, tiny_dir, as_if_large):
+    ranked = most_certain_predictions(load(spark, tiny_dir, "scored_claims"), 5)
+    assert re.search(r"WindowGroupLimit .* 5, Partial", physical_plan(ranked))
+    assert shuffles(ranked) == ["hashpartitioning"] * 2 and "narrative" not in physical_plan(ranked)
+    fetching = physical_plan(monitoring.top_claims_per_hazard(spark, tiny_dir))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", fetching) and "SortAggregate" not in fetching
+
+
+def test_preparing_sets_reads_the_texts_twice(spark, tiny_dir, folder):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts):
+        n_read.add(len(texts))
+        return texts
+
+    labeled = load(spark, tiny_dir, "labeled_texts")
+    watched = labeled.withColumn("text", counted.asNondeterministic()("text"))
+    watched.createOrReplaceTempView("watched")
+    store_encoded_splits(spark, DatasetSettings(table="watched", id_col="example_id"), folder)
+    assert n_read.value == 2 * labeled.count()
+
+
+def test_reports_of_many_runs_share_their_files(spark, data_dir, tmp_path):
+    report = save_test_reports(load(spark, data_dir, "epoch_logits"), f"{tmp_path}/reports")
+    n_reports = report.select("run_id", "epoch").distinct().count()
+    files = list(tmp_path.rglob("part-*.json"))
+    assert len(files) == 1 < n_reports == len(files[0].read_text().splitlines())
 
 
 def test_reports_without_texts_do_not_read_them(spark, tiny_dir):
@@ -103,6 +130,15 @@ def test_a_key_with_half_the_rows_is_joined_by_many_tasks(spark, as_if_large, ho
     assert max(per_task.field("counts").to_pylist()) < 20_000 / 3
 
 
+def test_a_key_is_hot_by_the_rows_per_task_not_by_its_share(spark):
+    wide = spark.newSession()
+    for session, partitions, expected in ((spark, 8, {1}), (wide, 300, {1, 6})):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = session.range(200_000).selectExpr("if(id % 200 = 0, -1, id) as key")
+        parts = rows.select(parts_per_key(rows, ["key"])).distinct()
+        assert {n for (n,) in parts.collect()} == expected
+
+
 def test_a_run_walked_in_many_blocks_progresses_as_in_one(spark, odd_dir):
     log = load(spark, odd_dir, "run_metrics").withColumn("step", F.col("step") + 1)
     assert_same_rows(records(loss_progress(log, steps_per_block=3)), records(loss_progress(log)))
