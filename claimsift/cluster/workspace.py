@@ -9,7 +9,12 @@ from claimsift.cluster.settings import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a table is written, the shuffles behind it may go. Small Arrow batches bound the memory that
+# each Python worker needs beside its executor's heap.
+_WRITE_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,14 +45,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_at(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write the rows to a new Parquet folder, and return them as read from there."""
+    with default_settings(rows.sparkSession, _WRITE_DEFAULTS):
+        rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to a new table in the shared folder, and return them as read from there.
 
     Like a checkpoint this cuts the lineage, but later steps can read single columns and count the
-    rows for free. Spark may release the shuffles behind the table as soon as it is written.
+    rows for free.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, purpose)
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store_at(rows, new_workspace(rows.sparkSession, purpose))
