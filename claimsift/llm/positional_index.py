@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.cluster.workspace import stored
+from claimsift.cluster.workspace import store_at, stored
 from claimsift.functions.arrays import list_lengths
 from claimsift.llm.corpus import select_texts
 from claimsift.llm.words import FOLDED, Words, expand_ranges, portions, runs, slices
@@ -177,7 +177,7 @@ class PositionalIndex:
         postings = texts.mapInArrow(lambda batches: _invert(batches, segment_bytes), _POSTINGS)
         # Version 2 pages store the ascending positions as differences.
         encoding = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        postings.write.options(**encoding).parquet(folder)
+        store_at(postings, folder, **encoding)
         return cls(docs.sparkSession, folder)
 
     def postings(self) -> DataFrame:

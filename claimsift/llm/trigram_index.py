@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
-from claimsift.cluster.workspace import stored
+from claimsift.cluster.workspace import store_at, stored
 from claimsift.llm.corpus import select_texts
 from claimsift.llm.trigram_query import ANY_TEXT, AllOf, Query, trigrams_in
 
@@ -68,7 +68,7 @@ class TrigramIndex:
             "doc_id", "text", "number div 64 as block", "shiftleft(1L, int(number % 64)) as bit"
         ).write.parquet(f"{folder}/documents", compression="zstd")
         postings = _invert(index.documents()).sortWithinPartitions("trigram", "block")
-        postings.write.parquet(f"{folder}/postings", compression="zstd")
+        store_at(postings, f"{folder}/postings", compression="zstd")
         return index
 
     def documents(self) -> DataFrame:
