@@ -20,13 +20,16 @@ def check(spark, tiny_dir, tmp_path):
     def order(row):
         return [repr(value) for value in row if not isinstance(value, float)]
 
+    def roughly(value):
+        return pytest.approx(value, abs=2e-6) if isinstance(value, float) else value
+
     def run(query, expected, **tables):
         for name, rows in tables.items():
             schema = pq.read_schema(f"{tiny_dir}/{name}.parquet")
             lenient = pa.schema([field.with_nullable(True) for field in schema])
             pq.write_table(pa.Table.from_pylist(rows, lenient), tmp_path / f"{name}.parquet")
         found = sorted(map(tuple, query(spark, str(tmp_path)).collect()), key=order)
-        assert found == [pytest.approx(row, abs=2e-6) for row in sorted(expected, key=order)]
+        assert found == [tuple(map(roughly, row)) for row in sorted(expected, key=order)]
 
     return run
 
