@@ -85,7 +85,7 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, corpus):
 def test_a_crowded_bucket_loses_no_link(spark):
     """With a single sketch value, unlike texts that share a passage mostly land in one bucket."""
     passage = prose(100, 0)
-    texts = [f"{passage} {prose(45, n)} end{n}{copy}" for n in range(1, 46) for copy in "ab"]
+    texts = [f"{passage} {prose(45, n)} end{n}{copy}" for n in range(1, 61) for copy in "ab"]
     assert Counter(map(tuple, sketches(texts, 1, 1))).most_common(1)[0][1] > 40
     expected = {n: n - n % 2 for n in range(len(texts))}
     assert classes_of(spark, texts, Similarity(n_values=1, kmers_per_value=1)) == expected
