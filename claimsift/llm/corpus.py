@@ -40,7 +40,7 @@ def select_texts(docs: DataFrame, id_col: str, text_col: str, **extras: Column)
 def drop_documents(
     docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that an operator's ``rejected`` rows do not name.
+    """The rows of ``docs``, with all their columns, but for those that an operator ``rejected``.
 
     Rows match by ``doc_id``, which may be null, and ``text_hash``; repeated rows share one fate.
     """

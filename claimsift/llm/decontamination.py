@@ -56,9 +56,10 @@ def find_contamination(
         F.sort_array(F.collect_set("label")).alias("item_ids"),
         F.sort_array(F.flatten(F.collect_set("spans"))).alias("spans"),
     )
+    quoted = quoted.withColumn("n_hit", _covered_words(F.col("spans")))
     return (
         index.documents()
-        .join(quoted.withColumn("n_hit", _covered_words(F.col("spans"))), ["segment", "slot"], "left")
+        .join(quoted, ["segment", "slot"], "left")
         .select(
             "doc_id",
             "text_hash",

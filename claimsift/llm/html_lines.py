@@ -32,7 +32,7 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements, and words in roles, ids and classes, by which a page declares what surrounds its article.
+# Elements, and words in roles, ids and classes, by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "

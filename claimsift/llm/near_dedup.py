@@ -82,8 +82,9 @@ def _sequences(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
             yield pa.record_batch({"node": batch["node"], "kmers": kmers})
 
     nodes = stored(members.select("node").distinct(), "nodes")
-    wanted = lookup_join(texts, nodes, ["node"], "inner", "doc_id").select("node", "text").distinct()
-    return stored(wanted.mapInArrow(read_all, "node binary, kmers array<long>"), "sequences")
+    wanted = lookup_join(texts, nodes, ["node"], "inner", "doc_id").select("node", "text")
+    sequences = wanted.distinct().mapInArrow(read_all, "node binary, kmers array<long>")
+    return stored(sequences, "sequences")
 
 
 def _roster() -> Column:

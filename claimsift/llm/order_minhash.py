@@ -39,7 +39,9 @@ def label_occurrences(kmers: pa.ListArray) -> pa.ListArray:
     return _lists(list_lengths(kmers), mix(values.view(np.uint64) + occurrence))
 
 
-def sketches_of(kmers: pa.ListArray, n_values: int, kmers_per_value: int, seed: int) -> pa.ListArray:
+def sketches_of(
+    kmers: pa.ListArray, n_values: int, kmers_per_value: int, seed: int
+) -> pa.ListArray:
     """``n_values`` independent sketch values of each text, or none if it has no k-mer."""
     labelled = label_occurrences(kmers).values.to_numpy().view(np.uint64)
     has_kmers = list_lengths(kmers) > 0

@@ -146,8 +146,8 @@ def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
     pairs = salted_join(pairs, terms, ["key"], "inner", spread="entity")
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     mutual = information + F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
-    disclosure = F.zeroifnull(F.try_divide(mutual, information))
-    return pairs.where("term is not null").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    highest = F.max(F.zeroifnull(F.try_divide(mutual, information))).alias("disclosure")
+    return pairs.where("term is not null").groupBy("term").agg(highest)
 
 
 def term_disclosure(

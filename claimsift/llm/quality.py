@@ -1,4 +1,4 @@
-"""Judging documents by their text and by the site they come from, with hierarchical empirical Bayes.
+"""Judging documents by their text and by their site, with hierarchical empirical Bayes.
 
 A classifier of text statistics gives each document a likelihood ratio. Its prior is the posterior
 rate of good documents under its path. That rate is shrunk towards the host's, and the host's
@@ -7,6 +7,7 @@ A site with few documents thus borrows from the level above, and a large one spe
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,11 +38,19 @@ def _sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Logistic regression on ``FEATURES``, and the log odds of good among its examples."""
+    """Logistic regression on ``FEATURES``, and the log odds of good among its examples.
+
+    Each term is a feature's weight, and its least and greatest value among the examples. A value
+    beyond those counts as the nearer one, so that an unheard-of text cannot seem all the surer.
+    """
 
-    weights: tuple[float, ...]
+    terms: Sequence[Sequence[float]]
     intercept: float
     example_odds: float
 
@@ -55,7 +64,7 @@ class DocumentClassifier:
         labels = table["label"].to_numpy()
         odds = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         if len(np.unique(labels)) < 2:
-            return cls((0.0,) * len(FEATURES), odds, odds)
+            return cls([], odds, odds)
         raw = table["features"].combine_chunks().flatten().to_numpy().astype(np.float64)
         raw = raw.reshape(len(labels), len(FEATURES))
         centre, scale = raw.mean(axis=0), np.maximum(raw.std(axis=0), 1e-2)
@@ -69,11 +78,12 @@ class DocumentClassifier:
             if np.abs(step).max() < 1e-8:
                 break
         weights = fitted[:-1] / scale
-        return cls(tuple(weights.tolist()), float(fitted[-1] - weights @ centre), odds)
+        terms = np.column_stack([weights, raw.min(axis=0), raw.max(axis=0)])
+        return cls(terms.tolist(), float(fitted[-1] - weights @ centre), odds)
 
     def logit(self, features: Column) -> Column:
-        terms = (features[n] * weight for n, weight in enumerate(self.weights))
-        return sum(terms, F.lit(self.intercept))
+        parts = (_clip(features[n], *seen) * weight for n, (weight, *seen) in enumerate(self.terms))
+        return sum(parts, F.lit(self.intercept))
 
 
 def _prior_strength(sites: DataFrame, level: str, parent_rate: Column) -> float:
@@ -166,7 +176,7 @@ def classify_quality(
         (logit - classifier.example_odds).alias("evidence"),
         F.coalesce("label", _sigmoid(logit)).alias("belief"),
     )
-    prior = F.least(F.greatest("path_prior", F.lit(1e-12)), F.lit(1 - 1e-12))
+    prior = _clip(F.col("path_prior"), 1e-12, 1 - 1e-12)
     return (
         with_site_priors(beliefs)
         .withColumn("score", _sigmoid(F.col("evidence") + F.log(prior / (1 - prior))))

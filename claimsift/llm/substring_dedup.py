@@ -115,12 +115,10 @@ class _Anchoring:
         """One row per bucket, from each column's ascending prints and the values to send."""
         buckets = {name: self._bucket(prints) for name, (prints, _) in columns.items()}
         used = np.unique(np.concatenate([own[runs(own)[:-1]] for own in buckets.values()]))
-        lists = {
-            name: pa.ListArray.from_arrays(
-                np.append(np.searchsorted(buckets[name], used), len(values)).astype(np.int32), values
-            )
-            for name, (_, values) in columns.items()
-        }
+        lists = {}
+        for name, (_, values) in columns.items():
+            offsets = np.append(np.searchsorted(buckets[name], used), len(values))
+            lists[name] = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
         segment = pa.repeat(docs["segment"][0], len(used))
         return pa.table({"bucket": used, "segment": segment, **lists})
 

@@ -46,8 +46,10 @@ def _matching_bits(query: Query) -> Column:
     """An aggregate over a block's postings: the bits of the documents that satisfy the query."""
     if isinstance(query, str):
         return F.bit_or(F.when(F.col("trigram") == query.encode(), F.col("bits")).otherwise(0))
-    combine, neutral = (Column.bitwiseAND, -1) if isinstance(query, AllOf) else (Column.bitwiseOR, 0)
-    return reduce(combine, map(_matching_bits, query.parts), F.lit(neutral).cast("long"))
+    parts = map(_matching_bits, query.parts)
+    if isinstance(query, AllOf):
+        return reduce(lambda left, right: left.bitwiseAND(right), parts, F.lit(-1).cast("long"))
+    return reduce(lambda left, right: left.bitwiseOR(right), parts)
 
 
 @dataclass(frozen=True)

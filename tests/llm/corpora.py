@@ -69,7 +69,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     ]
     extras = {name: f"own {name}" for name in CLASHING_COLUMNS}
     items = [(1, item), (10, item), (10, item), (2, "two words"), (3, None), (4, ""), (5, "--")]
-    labels = [(n, int(n < 50)) for n in range(20, 62, 2)] + [(20, 1), (21, None), (None, 0), (99, 1)]
+    labels = [(n, int(n < 50)) for n in range(20, 62, 2)]
+    labels += [(20, 1), (21, None), (None, 0), (99, 1)]
     pages = [(1, None), (2, ""), (None, "<p>Hello"), (3, "<p>Twice"), (3, "<p>Twice")]
     return {
         "documents": [
@@ -86,5 +87,6 @@ def awkward_tables() -> dict[str, list[dict]]:
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all four tables. Those not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

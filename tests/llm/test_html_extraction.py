@@ -31,11 +31,13 @@ LAYOUTS = {
     "in parts": """{}<div><h1>{}</h1><div class=part><p>{}<p>{}</div><div class=promo>Buy</div>
         <div class=part><h2>{}</h2><p>{}<p>{}</div></div>""".format(MENU, *BLOCKS),
     "divs for paragraphs": f"""<div>{MENU}</div>
-        <div>{TITLE}{"".join(f"<div>{block}</div>" for block in BLOCKS[1:])}</div><div>{NOTE}</div>""",
+        <div>{TITLE}{"".join(f"<div>{block}</div>" for block in BLOCKS[1:])}</div>
+        <div>{NOTE}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td colspan=2>{NOTE}</table>",
     "flat": f"<title>Site</title>{MENU}{TITLE}{BODY}{MENU}<div><small>All rights</small></div>",
     "in a form": f"<form>{MENU}<div>{TITLE}{BODY}<div>{MENU}</div><button>Go</button></div></form>",
-    "teasers": f"<article><h2>Other</h2><p>{prose(300, 6)}</article><article>{TITLE}{BODY}</article>",
+    "teasers": f"""<article><h2>Other</h2><p>{prose(300, 6)}</article>
+        <article>{TITLE}{BODY}</article>""",
 }
 
 
@@ -50,7 +52,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a &amp;amp; b&#x21; &lt;p&gt;\n\t c<b>d</b>e", "a &amp; b! <p> cde"),
         ("<p>one<br>two<p><b>three</article>", "one\ntwo\nthree"),
         ("<script>a = '</p>'</script><style>p{}</style><!-- <p>x --><p>seen", "seen"),
-        ("<p>seen<span hidden>x</span><i style='display: none'>y</i><p class=ad>z<p>too", "seen\ntoo"),
+        ("<p>seen<span hidden>x</span><i style='display: none'>y</i>", "seen"),
+        ("<p>seen<p class=ad>z<p>too", "seen\ntoo"),
         ("<p>Read <a href=x>this</a> and then go on.", "Read this and then go on."),
         ("<![bogus[ x ]]><p>after", "after"),
         ("no markup at all", "no markup at all"),

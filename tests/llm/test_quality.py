@@ -61,7 +61,8 @@ def test_sparse_sites_shrink_towards_the_level_above(spark):
 
 
 def test_sites_that_differ_only_by_chance_are_pooled(spark):
-    found = priors(spark, [(host, host, good, 10 - good) for host, good in zip("abcd", (4, 5, 5, 6))])
+    sites = [(host, host, good, 10 - good) for host, good in zip("abcd", (4, 5, 5, 6))]
+    found = priors(spark, sites)
     assert all(prior == pytest.approx((0.5, 0.5)) for prior in found.values())
 
 
@@ -70,7 +71,8 @@ def test_the_site_decides_where_the_text_cannot(spark):
     docs = texts_table(spark, [prose(30, 0)] * 200).withColumn(
         "url", F.expr("if(doc_id % 2 = 0, 'https://WWW.good.test/a/1', 'http://bad.test/a/2')")
     )
-    labels = spark.createDataFrame([(n, int(n % 2 == (rng.random() < 0.1))) for n in range(150)], LABELS)
+    mostly_by_site = [(n, int(n % 2 == (rng.random() < 0.1))) for n in range(150)]
+    labels = spark.createDataFrame(mostly_by_site, LABELS)
     rows = classify_quality(docs, labels, *site_of(F.col("url"))).collect()
     assert all(row.kept == (row.doc_id % 2 == 0) for row in rows)
 
@@ -82,6 +84,7 @@ def test_without_labels_everything_is_kept(spark):
 
 
 def test_a_url_gives_its_host_and_first_folder(spark):
-    urls = spark.createDataFrame(["https://WWW.a.test/news/1?x", "http://a.test/1", "%%", None], "string")
+    given = ["https://WWW.a.test/news/1?x", "http://a.test/1", "%%", None]
+    urls = spark.createDataFrame(given, "string")
     expected = [("a.test", "news"), ("a.test", ""), (None, None), (None, None)]
     assert urls.select(*site_of(F.col("value"))).collect() == expected
