@@ -6,6 +6,8 @@ those are named. In every stage null text counts as empty, long texts are read w
 ids or sources are judged like any other, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.cluster import files
@@ -69,3 +71,11 @@ def run_in(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, in a new part of the cluster's shared folder."""
     return run_in(spark, sf_dir, new_workspace(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run_in.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("folder", help="where each stage's output goes")
+    options = parser.parse_args()
+    run_in(SparkSession.builder.appName("corpus").getOrCreate(), options.data_dir, options.folder)
