@@ -22,7 +22,7 @@ MAX_BROADCAST_WEIGHTS = 150_000_000
 
 
 def collect_tensors(rows: DataFrame, max_weights: int = MAX_BROADCAST_WEIGHTS) -> Weights:
-    """A matrix for each ``tensor``, from rows of ``row_idx`` and ``weights``, after a size check."""
+    """A matrix for each ``tensor``, from rows of ``row_idx`` and ``weights``, if they fit."""
     if (size := rows.selectExpr("zeroifnull(sum(size(weights)))").first()[0]) > max_weights:
         raise ValueError(f"an encoder of {size} weights is too large to broadcast")
     table = rows.select("tensor", "row_idx", "weights").toArrow().sort_by("row_idx")

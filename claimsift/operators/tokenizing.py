@@ -47,7 +47,8 @@ def frame_token_ids(
     width = F.lit(max_length if padding == "max_length" else 0)
     if padding == "longest":
         rows = stored(rows, "tokens").withColumn(_GROUP, F.struct(F.lit(0), *groups))
-        widths = stored(rows.groupBy(_GROUP).agg(F.max(F.array_size(real)).alias(_LONGEST)), "widths")
+        longest = F.max(F.array_size(real)).alias(_LONGEST)
+        widths = stored(rows.groupBy(_GROUP).agg(longest), "widths")
         rows, width = lookup_join(rows, widths, [_GROUP], "inner"), F.col(_LONGEST)
     if groups:
         rows = rows.sortWithinPartitions(*groups)

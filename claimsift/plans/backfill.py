@@ -88,7 +88,8 @@ class Backfill:
         return spark.read.schema(dated.schema).parquet(folder)
 
     def _score(self, dated: DataFrame, months: Sequence[str]) -> None:
-        scored = self.scorer.score(dated.where(F.col(MONTH).isin(*months)).distinct(), self.run_date)
+        revisions = dated.where(F.col(MONTH).isin(*months)).distinct()
+        scored = self.scorer.score(revisions, self.run_date)
         self.table.replace_partitions(scored, covering=months, begun_by=self._begun_by)
 
     @property

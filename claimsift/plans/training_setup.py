@@ -50,7 +50,8 @@ def starting_learner(
 ) -> Learner:
     """The model that ``base_model`` names. A word model also gets every new word of ``train``."""
     if settings.base_model is None:
-        reader = TokenReader(load_vocabulary(registry.spark, settings.vocabulary), settings.max_length)
+        vocabulary = load_vocabulary(registry.spark, settings.vocabulary)
+        reader = TokenReader(vocabulary, settings.max_length)
         return Learner.starting_at(SequenceModel.untrained(reader, num_classes))
     base = registry.load(settings.base_model)
     if not isinstance(base, SequenceModel | WordModel):

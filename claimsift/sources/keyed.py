@@ -44,8 +44,8 @@ class _LayeredTable(ABC):
         self._write(rows, **properties)
         if len(self.table.partitions) <= self.max_layers:
             return
-        folded, n_rows = [], 0
-        for layer, size in sorted(self.table.read().groupBy(_LAYER).count().collect(), reverse=True):
+        folded, n_rows, sizes = [], 0, self.table.read().groupBy(_LAYER).count().collect()
+        for layer, size in sorted(sizes, reverse=True):
             if len(folded) >= 2 and size > n_rows:
                 break
             folded, n_rows = [*folded, layer], n_rows + size

@@ -1,12 +1,13 @@
 """A linear model in training, and one optimizer step of it across the cluster."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster.workspace import stored
@@ -38,6 +39,7 @@ class Learner:
     in_memory: SequenceModel
     moments: Weights
     overflow: DataFrame | None = None
+    _broadcasts: list[Broadcast] = field(default_factory=list, init=False, repr=False)
 
     @classmethod
     def starting_at(cls, model: SequenceModel, table: DataFrame | None = None) -> Self:
@@ -70,8 +72,8 @@ class Learner:
         return rows.withColumns(encoding).drop("text")
 
     def with_logits(self, encoded: DataFrame) -> DataFrame:
-        network = self.in_memory.network
-        weights = encoded.sparkSession.sparkContext.broadcast(self.in_memory.weights)
+        """Add the ``logits``. The result can be computed until this learner takes its step."""
+        network, weights = self.in_memory.network, self._shared_weights(encoded.sparkSession)
 
         @F.arrow_udf("array<double>")
         def logits(ids: pa.Array, rare: pa.Array) -> pa.Array:
@@ -88,17 +90,24 @@ class Learner:
         arrays, table = self.arrays, self.overflow
         for name in self.in_memory.weights:
             state = [name, *(f"{name}_{kind}" for kind in _MOMENTS)]
-            arrays |= zip(state, optimizer.step(number, *map(arrays.get, state), sums[name] / n_rows))
+            moved = optimizer.step(number, *map(arrays.get, state), sums[name] / n_rows)
+            arrays.update(zip(state, moved))
         if table is not None:
             errors, width = self._errors(batch.rows), self.in_memory.num_classes
             table = overflow.step_table(table, errors, n_rows, width, optimizer, number)
             table = stored(table, "overflow")
+        self._broadcasts.pop().destroy()
         return self.restored(arrays, table)
 
+    def _shared_weights(self, spark: SparkSession) -> Broadcast:
+        if not self._broadcasts:
+            self._broadcasts.append(spark.sparkContext.broadcast(self.in_memory.weights))
+        return self._broadcasts[0]
+
     def _summed_gradients(self, batch: Shards) -> Weights:
         network = self.in_memory.network
         shapes = {name: w.shape for name, w in self.in_memory.weights.items()} | {"n_rows": ()}
-        weights = batch.rows.sparkSession.sparkContext.broadcast(self.in_memory.weights)
+        weights = self._shared_weights(batch.rows.sparkSession)
 
         def shard_sums(batches: Iterator[pa.RecordBatch]) -> Weights:
             sums = {name: np.zeros(shape) for name, shape in shapes.items()}
@@ -110,10 +119,7 @@ class Learner:
 
         rows = overflow.add_rare_logits(batch.rows, self.overflow, network.num_classes)
         inputs = rows.select("ids", "rare_logits", "target_class").coalesce(batch.count)
-        try:
-            return Shards(inputs, batch.count).sum(shard_sums, shapes)
-        finally:
-            weights.destroy()
+        return Shards(inputs, batch.count).sum(shard_sums, shapes)
 
     def _errors(self, encoded: DataFrame) -> DataFrame:
         width = self.in_memory.num_classes

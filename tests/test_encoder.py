@@ -69,7 +69,8 @@ def test_logits_match_for_empty_short_and_overlong_texts(spark, tiny_dir, plain_
 
 def test_recent_claims_are_scored_by_uri(spark, tiny_dir, plain_logits):
     scored = score_with_encoder(spark, tiny_dir).collect()
-    assert len(scored) == len(run_sql(tiny_dir, "from claims where rec_create_date >= '2024-03-24'"))
+    recent = run_sql(tiny_dir, "from claims where rec_create_date >= '2024-03-24'")
+    assert len(scored) == len(recent)
     for row in scored:
         expected = 99, 0
         if row.narrative is not None:
@@ -82,7 +83,7 @@ def test_recent_claims_are_scored_by_uri(spark, tiny_dir, plain_logits):
     "uri, error",
     [("models:/encoder-tiny/1", ValueError), ("models:/hazard-encoder/2", UnknownModelError)],
 )
-def test_a_headless_or_unknown_encoder_fails_before_any_write(spark, tiny_dir, tmp_path, uri, error):
+def test_a_headless_or_unknown_encoder_writes_nothing(spark, tiny_dir, tmp_path, uri, error):
     settings = ScoringSettings(uri, table_path(tiny_dir, "claims"), f"{tmp_path}/out")
     with pytest.raises(error):
         run_scoring(spark, settings, ModelRegistry(spark, tiny_dir))

@@ -63,8 +63,10 @@ def test_the_ranking_covers_every_kind_of_model(spark, copy, tiny_dir):
     trained = train_hazard_model(spark, tiny_dir, copy, num_epochs=2).model_uri
     plugged = copy.register("hazard", substring_model("fire", "LABEL_1"))
     load(spark, tiny_dir, "labeled_texts").write.parquet(table_path(copy.root, "labeled_texts"))
-    ranked = {row.model_uri: row for row in queries.rank_registered_models(spark, copy.root).collect()}
-    assert sorted(ranked) == copy.versions("hazard") == [f"models:/hazard/{n}" for n in range(14, 20)]
+    rows = queries.rank_registered_models(spark, copy.root).collect()
+    ranked = {row.model_uri: row for row in rows}
+    assert sorted(ranked) == copy.versions("hazard")
+    assert sorted(ranked) == [f"models:/hazard/{n}" for n in range(14, 20)]
     assert ranked[trained].accuracy > 0.5 and ranked[trained].mean_loss > 0
     assert (ranked[plugged].place, ranked[plugged].mean_loss) == (6, None)
 

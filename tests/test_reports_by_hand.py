@@ -64,7 +64,7 @@ def log(*rows):
 
 
 def val_losses(run_id, *losses):
-    return [(run_id, step, "val_loss", loss) for step, loss in enumerate(losses) if loss is not None]
+    return [(run_id, n, "val_loss", loss) for n, loss in enumerate(losses) if loss is not None]
 
 
 def output(example_id, target_class, logits, split="test", epoch=0):
@@ -120,7 +120,8 @@ def test_scoring_run_audit(check):
 
 def test_label_changes(check):
     rows = [scored(1, 1, 1), scored(1, 2, 1), scored(1, 5, 7, by="B"), scored(1, 5, 99)]
-    rows += [scored(1, 6, 3, by="z"), scored(1, 6, 2, by="b", revision=2, narrative=""), scored(2, 6)]
+    rows += [scored(1, 6, 3, by="z"), scored(1, 6, 2, by="b", revision=2, narrative="")]
+    rows += [scored(2, 6)]
     expected = [(1, day(5), day(2), 1, 99, False, False), (1, day(6), day(5), 99, 2, True, True)]
     check(monitoring.label_changes, expected, scored_claims=rows)
 
@@ -145,7 +146,8 @@ def test_label_drift(check):
 
 def test_hazard_counts_by_product(check):
     rows = [scored(1, 1, 2), *[scored(1, 2, amount=Decimal(5))] * 2, scored(2, label=99)]
-    rows += [scored(3, arrived=7, amount=Decimal(-7)), scored(4), scored(5, arrived=8, product=None)]
+    rows += [scored(3, arrived=7, amount=Decimal(-7)), scored(4)]
+    rows += [scored(5, arrived=8, product=None)]
     expected = [
         ("p", day(1), 1, 3, 0.75, Decimal("-2.00")),
         ("p", day(1), 99, 1, 0.25, None),
@@ -221,7 +223,8 @@ def test_classification_metrics(check):
     rows = [*[output(1, 0, [1, 1])] * 2, output(2, 1, [1, 1]), output(3, 1, [0, 1])]
     rows += [output(4, 2, [0, 1]), output(5, 0, [NAN, 0]), output(6, 0, [1, None])]
     rows += [output(7, 0, []), output(8, 0, [1], "Val"), output(9, -100, [1], "val")]
-    check(evaluation.classification_metrics, [(1, 0, "test", 3, 2, *[2 / 3] * 4)], epoch_logits=rows)
+    expected = [(1, 0, "test", 3, 2, *[2 / 3] * 4)]
+    check(evaluation.classification_metrics, expected, epoch_logits=rows)
 
 
 def test_confusion_matrix(check):
@@ -269,7 +272,8 @@ def test_per_class_auc(check):
 
 
 def test_rank_registered_models(check):
-    models = word_models(v9=(2, {"hot": (1, 3)}), v10=(2, {"hot": (1, 9)}), v11=(1, {"hot": (1, 3)}))
+    likely, sure = {"hot": (1, 3)}, {"hot": (1, 9)}
+    models = word_models(v9=(2, likely), v10=(2, sure), v11=(1, likely))
     labeled = [example(1, 0, text=""), example(2, 1, text="Hot hot"), example(3, 8)]
     expected = [
         ("models:/hazard/10", 2, 1.0, 1.0, -math.log(0.5 * 0.9) / 2, 1),

@@ -59,7 +59,8 @@ def test_words_beyond_memory_train_alike_in_a_table(spark, tiny_dir, short_run,
         started = TrainingRun.create(spark, f"{folder}/{room}", settings, dataset, split, learner)
         started.carry_on(registry, epoch_budget=1)
         run = TrainingRun(spark, f"{folder}/{room}").carry_on(registry)
-        trained.append((dict(registry.load(run.model_uri).weights.drop("model_uri").collect()), run))
+        registered = registry.load(run.model_uri).weights.select("word", "weights")
+        trained.append((dict(registered.collect()), run))
     (in_memory, first), (in_table, second) = trained
     assert in_table == {word: pytest.approx(x, abs=1e-9) for word, x in in_memory.items()}
     assert second.progress.metrics == pytest.approx(first.progress.metrics)

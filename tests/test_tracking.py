@@ -44,9 +44,9 @@ def test_two_runs_reach_the_leaderboard_and_the_best_fills_one_output_table(
     assert log.count() == len(steps)
     assert sorted(leaderboard(log, runs).select("place", "run_id").collect()) == [(1, 2), (2, 1)]
 
-    claims = table_path(tiny_dir, "claims")
-    run_scoring(spark, ScoringSettings(best.model_uri, claims, "all_scores", run_date=RUN_DATE), registry)
-    n_recent, scorer = spark.table("all_scores").count(), Scorer.from_registry(registry, best.model_uri)
+    claims, uri = table_path(tiny_dir, "claims"), best.model_uri
+    run_scoring(spark, ScoringSettings(uri, claims, "all_scores", run_date=RUN_DATE), registry)
+    n_recent, scorer = spark.table("all_scores").count(), Scorer.from_registry(registry, uri)
     claims = load(spark, tiny_dir, "claims")
     added = PredictionHistory(spark, "all_scores").score_missing(claims, scorer, RUN_DATE)
     assert spark.table("all_scores").count() == n_recent + added.count() > n_recent > 0

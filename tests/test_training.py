@@ -156,7 +156,8 @@ def test_neither_test_classes_nor_layout_influence_the_model(spark, trained, reg
 def test_the_number_of_shards_does_not_change_the_model(spark, trained, registry, folder):
     settings = replace(trained[0].settings, num_epochs=2)
     one, many = (
-        run_training(spark, replace(settings, n_shards=n), registry, f"{folder}/{n}") for n in (1, 24)
+        run_training(spark, replace(settings, n_shards=n), registry, f"{folder}/{n}")
+        for n in (1, 24)
     )
     assert_same_weights(one, many)
     assert history_of(many) == pytest.approx(history_of(one), abs=1e-9)
