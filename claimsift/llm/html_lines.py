@@ -104,7 +104,7 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             block = Block(tag, attrs.get("class") or "", furniture, block, len(self.lines))
             self.blocks.append(block)
-        elif furniture and block.tag not in HEADINGS:
+        elif furniture and block.tag not in (*HEADINGS, "pre") and not self._n_open["code"]:
             hidden = True
         self._open.append((tag, block, hidden))
         self._n_open[tag] += 1

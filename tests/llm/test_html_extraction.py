@@ -56,6 +56,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>seen<p class=ad>z<p>too", "seen\ntoo"),
         ("<p>Read <a href=x>this</a> and then go on.", "Read this and then go on."),
         ("<![bogus[ x ]]><p>after", "after"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{MENU}</nav>{MENU}<footer>{NOTE}</footer>", ""),
     ],
