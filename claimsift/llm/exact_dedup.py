@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift.cluster import files
+from claimsift.cluster.settings import default_settings
 from claimsift.cluster.sizing import broadcast_if_small
 from claimsift.cluster.workspace import new_workspace, stored, unused_path
 from claimsift.functions.columns import named
@@ -55,7 +56,9 @@ class ExactDeduplicator:
         """Take in an existing Parquet file or folder where it lies."""
         folder = new_workspace(spark, "exact-dedup")
         deduplicator = cls(spark, path, spark.read.parquet(path).schema, folder, **options)
-        deduplicator.job().catch_up()
+        # With no further batch to come, open state stores would only hold on to native memory.
+        with default_settings(spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+            deduplicator.job().catch_up()
         return deduplicator
 
     @classmethod

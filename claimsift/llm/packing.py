@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from claimsift.functions.columns import named
 from claimsift.llm.ordering import rank_by_draw, uniform
 from claimsift.llm.pieces import SEQUENCE_TOKENS
 
-_PLACES = "size long, first_rank long, end_rank long, copies long, first_sequence long, base long"
+_PLACES = ["size", "first_rank", "end_rank", "copies", "first_sequence", "base"]
 
 
 def _fill_greedily(unpacked: np.ndarray, capacity: int) -> Counter:
@@ -91,7 +92,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int =
     histogram = dict(pieces.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not 1 to {capacity} tokens long")
-    places = pieces.sparkSession.createDataFrame(list(_places(histogram, capacity)), _PLACES)
+    plan = np.array(list(_places(histogram, capacity)), np.int64).reshape(-1, len(_PLACES))
+    places = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _PLACES))
     drawn = pieces.select(
         F.struct(*map(named, pieces.columns)).alias("row"),
         "doc_id",

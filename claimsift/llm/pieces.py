@@ -38,18 +38,18 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict) -> pa.ListArray:
     """Encode only the words that ``memory`` lacks, and add them to it while there is room."""
-    known, known_ids = memory.get("words", _NO_WORDS), memory.get("ids", _NO_IDS)
+    known, known_ids = pa.chunked_array(memory["words"]), pa.chunked_array(memory["ids"])
     words = Words.split(texts, VERBATIM)
-    term_of_known = pc.index_in(known, words.terms).fill_null(-1).to_numpy()
-    rows = np.full(len(words.terms), -1)
-    rows[term_of_known[term_of_known >= 0]] = np.flatnonzero(term_of_known >= 0)
-    unknown = np.flatnonzero(rows < 0)
-    rows[unknown] = len(known) + np.arange(len(unknown))
-    new_words = words.terms.take(unknown)
-    table = pa.concat_arrays([known_ids, _encode_whole(tokenizer, new_words)])
-    if known.nbytes + known_ids.nbytes < _MAX_REMEMBERED_BYTES:
-        memory.update(words=pa.concat_arrays([known, new_words]), ids=table)
-    ids = table.take(rows[words.codes])
+    term_of_known = pc.index_in(known, words.terms)
+    met = term_of_known.drop_null().to_numpy()
+    unmet = np.delete(np.arange(len(words.terms)), met)
+    new_words = words.terms.take(unmet)
+    new_ids = _encode_whole(tokenizer, new_words)
+    if known.nbytes + known_ids.nbytes < _MAX_REMEMBERED_BYTES and len(unmet):
+        memory["words"].append(new_words)
+        memory["ids"].append(new_ids)
+    table = pa.concat_arrays([*known_ids.filter(term_of_known.is_valid()).chunks, new_ids])
+    ids = table.take(np.argsort(np.concatenate([met, unmet]))[words.codes])
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
@@ -97,7 +97,8 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     # A worker keeps a broadcast value from one task to the next, and with it the words it has met.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    no_memory = {"words": [_NO_WORDS], "ids": [_NO_IDS]}
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, no_memory))
     specials_are_text = tokenizer.encode_special_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
