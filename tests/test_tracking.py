@@ -60,14 +60,14 @@ def test_runs_that_start_together_get_ids_of_their_own(spark, folder):
     assert reserved == [(1, 1), (2, 31), (3, 61), (4, 91)]
 
 
-def test_new_runs_are_ranked_among_all_earlier_ones(spark, tiny_dir):
-    rows = sorted(records(track_training_runs(spark, tiny_dir)), key=lambda row: row["place"])
+def test_new_runs_are_ranked_among_all_earlier_ones(spark, data_dir):
+    rows = sorted(records(track_training_runs(spark, data_dir)), key=lambda row: row["place"])
     assert [row.pop("place") for row in rows] == list(range(1, len(rows) + 1))
     order = [(row["best_val_loss"] is None, row["best_val_loss"], row["run_id"]) for row in rows]
     assert order == sorted(order)
     *earlier, first, second = sorted(rows, key=lambda row: row["run_id"])
     assert earlier == run_sql(
-        tiny_dir,
+        data_dir,
         """with last as (
             select run_id, step, metric_key, arg_max(metric_value, log_id) as x
             from run_metrics group by all having isfinite(x))
@@ -82,3 +82,4 @@ def test_new_runs_are_ranked_among_all_earlier_ones(spark, tiny_dir):
     assert tuple(first.values())[1:6] == ("tracked-a", 16, 20, 2, 1.0)
     assert tuple(second.values())[:6] == (first["run_id"] + 1, "tracked-b", 8, 20, 3, 1.0)
     assert all(row["n_logged"] in range(34, 205, 10) for row in (first, second))
+    assert all(row["test_accuracy"] >= 0.75 for row in (first, second))
