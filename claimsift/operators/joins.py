@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import MAX_BROADCAST_ROWS, shuffle_partitions
@@ -22,11 +22,10 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     digest = F.xxhash64(*keys)
     n_parts = math.ceil(shuffle_partitions(rows.sparkSession) / _TASK_SHARE)
-    seen = Observation()
-    counts = rows.groupBy(digest.alias("key")).count().observe(seen, F.sum("count").alias("rows"))
-    largest = counts.orderBy(F.desc("count"), "key").take(n_parts)
-    limit = max(seen.get["rows"] / n_parts if largest else 0, _MIN_ROWS_PER_PART)
-    hot = {key: math.ceil(count / limit) for key, count in largest if count > limit}
+    counts = rows.select(digest.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(n_parts + 1))
+    limit = max(largest.pop(None, 0) / n_parts, _MIN_ROWS_PER_PART)
+    hot = {key: math.ceil(count / limit) for key, count in largest.items() if count > limit}
     if not hot:
         return F.lit(1)
     parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
