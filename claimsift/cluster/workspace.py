@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.cluster import files
 from claimsift.cluster.settings import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -13,9 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # each Python worker needs beside its executor's heap.
 _WRITE_DEFAULTS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -36,7 +42,18 @@ def unused_path(folder: str, purpose: str) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return unused_path(shared_folder(spark), purpose)
+    return unused_path(_scratch.get() or shared_folder(spark), purpose)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the workspaces that this thread takes within the block in a folder that ends with it."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

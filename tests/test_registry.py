@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.cluster.workspace import new_workspace
+from claimsift.cluster import files
+from claimsift.cluster.workspace import new_workspace, scratch, stored
 from claimsift.queries import registry as queries
 from claimsift.queries.defaults import MODEL_IN_SERVICE
 from claimsift.queries.registry_sql import EVALUATED_EXAMPLES
@@ -92,6 +93,14 @@ def test_held_out_rows_are_evaluated_like_all_others(spark, tables):
         assert row["loss"] == pytest.approx(expected["loss"], abs=1e-6)
 
 
+def test_only_the_tables_of_a_scratch_block_end_with_it(spark):
+    before = stored(spark.range(1), "before")
+    with scratch(spark):
+        within = stored(spark.range(2), "within").inputFiles()
+    assert not any(files.exists(spark, path) for path in within)
+    assert (before.count(), stored(spark.range(3), "after").count()) == (1, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
