@@ -1,10 +1,12 @@
 """How the operators read a table of documents, and how their decisions are applied to it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import broadcast_if_small
-from claimsift.cluster.workspace import stored
+from claimsift.cluster.workspace import new_workspace, scratch, store_at
 from claimsift.functions.columns import free_name, named
 
 _DOCS_PER_TASK = 2_000
@@ -38,13 +40,18 @@ def select_texts(docs: DataFrame, id_col: str, text_col: str, **extras: Column)
 
 
 def drop_documents(
-    docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    find_rejected: Callable[[], DataFrame],
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, but for those that an operator ``rejected``.
+    """The rows of ``docs``, with all their columns, but for those that an operator rejects.
 
     Rows match by ``doc_id``, which may be null, and ``text_hash``; repeated rows share one fate.
+    Only those keys are kept: the operator's indexes and working tables are removed again.
     """
-    key = free_name(docs, "rejected")
-    keys = rejected.select(F.array("doc_id", "text_hash").alias(key))
+    key, path = free_name(docs, "rejected"), new_workspace(docs.sparkSession, "rejected")
+    with scratch(docs.sparkSession):
+        keys = store_at(find_rejected().select(F.array("doc_id", "text_hash").alias(key)), path)
     own_key = F.array(named(id_col).cast("long"), F.xxhash64(whole_text(text_col)))
-    return docs.join(broadcast_if_small(stored(keys, "rejected")), own_key == F.col(key), "anti")
+    return docs.join(broadcast_if_small(keys), own_key == F.col(key), "anti")

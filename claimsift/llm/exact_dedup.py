@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from claimsift.cluster import files
 from claimsift.cluster.settings import default_settings
 from claimsift.cluster.sizing import broadcast_if_small
-from claimsift.cluster.workspace import new_workspace, stored, unused_path
+from claimsift.cluster.workspace import new_workspace, scratch, stored, unused_path
 from claimsift.functions.columns import named
 from claimsift.llm.corpus import whole_text
 from claimsift.operators.joins import salted_join
@@ -136,9 +136,16 @@ class ExactDeduplicator:
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the ledger, whole or not at all. A replayed batch only moves the state."""
         target = f"{self.folder}/ledger/batch-{batch_id}"
-        batch = stored(batch, "arrivals")
-        if files.exists(self.spark, target):
-            return
+        with scratch(self.spark):
+            batch = stored(batch, "arrivals")
+            if not files.exists(self.spark, target):
+                draft = unused_path(self.folder, "draft")
+                self._with_collisions(self._entries(batch)).write.parquet(draft)
+                files.move(self.spark, draft, target)
+
+    @staticmethod
+    def _entries(batch: DataFrame) -> DataFrame:
+        """Each arrival of a batch, beside the state of its digest."""
         is_state = F.col("n_seen").isNotNull()
         arrivals = batch.where(~is_state).select("digest", "doc_id", "locator")
         state = batch.where(is_state).select(
@@ -146,10 +153,7 @@ class ExactDeduplicator:
             F.col("first.doc_id").alias("first_id"),
             F.col("first.locator").alias("first_locator"),
         )
-        entries = stored(salted_join(arrivals, state, ["digest"], "inner", "locator"), "entries")
-        draft = unused_path(self.folder, "draft")
-        self._with_collisions(entries).write.parquet(draft)
-        files.move(self.spark, draft, target)
+        return stored(salted_join(arrivals, state, ["digest"], "inner", "locator"), "entries")
 
     def _with_collisions(self, entries: DataFrame) -> DataFrame:
         """Compare the bytes of every hit with those of the first document of its digest."""

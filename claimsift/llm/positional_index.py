@@ -21,7 +21,7 @@ from claimsift.functions.arrays import list_lengths
 from claimsift.llm.corpus import select_texts
 from claimsift.llm.words import FOLDED, Words, expand_ranges, portions, runs, slices
 
-SEGMENT_BYTES = 4 * 2**20
+SEGMENT_BYTES = 2 * 2**20
 PHRASE_BLOCK_BYTES = 16 * 2**20
 
 # What ``FOLDED`` takes for a word, once A to Z are in lower case.

@@ -12,7 +12,7 @@ import xxhash
 
 from claimsift.functions.arrays import strings_from_buffers, utf8_buffers
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 _SPACE = ord(" ")
 
@@ -45,6 +45,7 @@ def slices(
     for batch in batches:
         for start, end in portions(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
