@@ -22,7 +22,7 @@ from claimsift.sources.tables import table_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least as likely good as bad. Repeated rows share one fate."""
-    return drop_documents(docs, quality_of(docs, sf_dir).where("not kept"))
+    return drop_documents(docs, lambda: quality_of(docs, sf_dir).where("not kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class. Repeated rows share one fate."""
-    return drop_documents(docs, group_near_copies(docs).where("not kept"))
+    return drop_documents(docs, lambda: group_near_copies(docs).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that quote no benchmark item. Repeated rows share one fate."""
-    return drop_documents(docs, contamination_of(docs, sf_dir).where("contaminated"))
+    return drop_documents(docs, lambda: contamination_of(docs, sf_dir).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
