@@ -19,8 +19,7 @@ def whole_text(text_col: str) -> Column:
 def occupy_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table too small to give every core a file split. Larger ones stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores * _DOCS_PER_TASK
-    return rows.repartition(cores) if rows.select().offset(enough).isEmpty() else rows
+    return rows.repartition(cores) if rows.count() <= cores * _DOCS_PER_TASK else rows
 
 
 def select_texts(docs: DataFrame, id_col: str, text_col: str, **extras: Column) -> DataFrame:
