@@ -7,6 +7,7 @@ information content, -log p(entity), that their pointwise mutual information sup
 probabilities are document frequencies in the whole corpus.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -57,10 +58,11 @@ BASE_RULES = (
     Rule(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        signs="@",
     ),
-    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
-    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
-    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number),
+    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address, string.digits),
+    Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, string.digits),
+    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, "+"),
 )
 
 

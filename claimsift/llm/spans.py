@@ -7,6 +7,7 @@ points from 0, and the end is exclusive.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +18,15 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 @dataclass(frozen=True)
 class Rule:
-    """A Java regular expression that cannot match nothing, and a test of the matched text."""
+    """A Java regular expression that cannot match nothing, and a test of the matched text.
+
+    If every match holds one of some ``signs``, naming them spares other texts the expression.
+    """
 
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] | None = None
+    signs: str = ""
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,7 +83,11 @@ def find_spans(text: Column, rule: Rule) -> Column:
             spans = F.filter(spans, lambda found: rule.accepts(found["value"]))
         return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
-    return bind(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
+    if rule.signs:
+        has_sign = reduce(operator.or_, map(text.contains, rule.signs))
+        matches = F.when(has_sign, matches).otherwise(F.array())
+    return bind(matches, locate)
 
 
 def widen(text: Column) -> Column:
