@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from claimsift.functions.arrays import list_lengths
 from claimsift.llm.corpus import select_texts
@@ -17,7 +17,8 @@ SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXTS_PER_CALL = 2_000
+_SLICE_BYTES = 2 * 2**20
+_TEXTS_PER_CALL = 256
 _MAX_REMEMBERED_BYTES = 32 * 2**20
 _NO_WORDS, _NO_IDS = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -36,6 +37,20 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode many words in one call, parted by a line break that is made a token of its own."""
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    parts = [np.zeros(0, np.uint32)]
+    for start in range(0, len(words), _TEXTS_PER_CALL):
+        lines = "\n".join([*words[start : start + _TEXTS_PER_CALL].to_pylist(), ""])
+        (encoding,) = tokenizer.encode_batch_fast([lines], add_special_tokens=False)
+        parts.append(np.array(encoding.ids, np.uint32))
+    ids = np.concatenate(parts)
+    breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+    offsets = np.append(0, breaks - np.arange(len(breaks))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict) -> pa.ListArray:
     """Encode only the words that ``memory`` lacks, and add them to it while there is room."""
     known, known_ids = pa.chunked_array(memory["words"]), pa.chunked_array(memory["ids"])
@@ -44,7 +59,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict) -> pa.L
     met = term_of_known.drop_null().to_numpy()
     unmet = np.delete(np.arange(len(words.terms)), met)
     new_words = words.terms.take(unmet)
-    new_ids = _encode_whole(tokenizer, new_words)
+    new_ids = _encode_words(tokenizer, new_words)
     if known.nbytes + known_ids.nbytes < _MAX_REMEMBERED_BYTES and len(unmet):
         memory["words"].append(new_words)
         memory["ids"].append(new_ids)
@@ -108,7 +123,7 @@ def cut_pieces(
         own.no_truncation()
         own.no_padding()
         own.encode_special_tokens = specials_are_text
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
             texts = batch["text"]
             tokens = _encode_by_word(own, texts, memory) if by_word else _encode_whole(own, texts)
             yield _cut(batch["doc_id"], tokens, capacity, end_id)
