@@ -129,8 +129,12 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
         inner = np.flatnonzero(dense | is_paragraph & (2 * prose > length))
         first, end = inner[0], inner[-1] + 1
     is_inside = (numbers >= first) & (numbers < end) | (numbers == first - 1) & (tags == "h1")
-    is_text = (2 * prose > length) | is_paragraph & dense | (tags == "h1")
-    return "\n".join(lines[n].text for n in np.flatnonzero(is_inside & is_text & ~is_furniture))
+    is_inside &= ~is_furniture
+    is_text = is_inside & ((2 * prose > length) | is_paragraph & dense | (tags == "h1"))
+    # A subheading that is all link, as anchored ones are, belongs to the text that follows it.
+    leads_text = np.append((is_text & (tags != "h1"))[1:], False)
+    is_text |= is_inside & np.isin(tags, [*HEADINGS]) & leads_text
+    return "\n".join(lines[n].text for n in np.flatnonzero(is_text))
 
 
 def extract_main_text(

@@ -38,6 +38,9 @@ LAYOUTS = {
     "in a form": f"<form>{MENU}<div>{TITLE}{BODY}<div>{MENU}</div><button>Go</button></div></form>",
     "teasers": f"""<article><h2>Other</h2><p>{prose(300, 6)}</article>
         <article>{TITLE}{BODY}</article>""",
+    "linked headings": """<article><h4><a href=/news>News</a></h4><h1>{}</h1><p>{}<p>{}
+        <h2><a href=#part>{}</a></h2><p>{}<p>{}<h3><a href=/more>More</a></h3>{}
+        </article>""".format(*BLOCKS, MENU),
 }
 
 
