@@ -166,7 +166,8 @@ def classify_quality(
     )
     site = {"host": F.xxhash64(host), "path": F.xxhash64(F.xxhash64(host), path)}
     measured = with_features(select_texts(docs, id_col, text_col, **site))
-    measured = stored(measured.join(votes, "doc_id", "left"), "features")
+    # With the votes in a table, adaptive execution can split the rows of a null or repeated id.
+    measured = stored(measured.join(stored(votes, "votes"), "doc_id", "left"), "features")
     classifier = DocumentClassifier.fit(measured.where("label is not null"), max_examples)
     logit = classifier.logit(F.col("features"))
     beliefs = measured.select(
