@@ -8,6 +8,7 @@ no texts. When a digest comes again, both texts are fetched by locator and compa
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from claimsift.llm.corpus import whole_text
 from claimsift.operators.joins import salted_join
 from claimsift.streaming.runtime import StreamJob
 
+_PATTERN_SIGNS = frozenset("*?[]{},\\")
 _LOCATOR = "struct<file long, row long>"
 _LEDGER = (
     f"doc_id long, locator {_LOCATOR}, digest binary, "
@@ -33,6 +35,24 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _place_of(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which ``docs`` is provably the whole, unchanged content."""
+    spark, names = docs.sparkSession, set(docs.inputFiles())
+    if not names or not _PATTERN_SIGNS.isdisjoint(unquote(first := min(names))):
+        return None
+
+    def read(path: str, **options) -> DataFrame:
+        return spark.read.schema(docs.schema).parquet(path, **options)
+
+    for uri in (first, posixpath.dirname(first)):
+        if set(read(unquote(uri), recursiveFileLookup=True).inputFiles()) == names:
+            # Two scans count as the same only if they spell their path alike.
+            for path in map(unquote, (uri, urlsplit(uri).path)):
+                if files.exists(spark, path) and docs.sameSemantics(read(path)):
+                    return path
+    return None
+
+
 @dataclass(frozen=True)
 class ExactDeduplicator:
     """Follows the Parquet files in ``inbox``, with its state and its ledger in ``folder``.
@@ -63,9 +83,10 @@ class ExactDeduplicator:
 
     @classmethod
     def over_rows(cls, docs: DataFrame, **options) -> "ExactDeduplicator":
-        """Take in any DataFrame. It is written out first, so that its texts have locators."""
-        inbox = new_workspace(docs.sparkSession, "inbox")
-        docs.write.parquet(inbox)
+        """Take in any DataFrame. All but plain Parquet tables are written out, to get locators."""
+        if not (inbox := _place_of(docs)):
+            inbox = new_workspace(docs.sparkSession, "inbox")
+            docs.write.parquet(inbox)
         return cls.over_table(docs.sparkSession, inbox, **options)
 
     def job(self, **source_options) -> StreamJob:

@@ -28,6 +28,28 @@ def test_the_largest_id_of_each_text_stays(spark, corpus):
     assert Counter(map(tuple, queries.exact_copies(spark, corpus).collect())) == expected
 
 
+def test_a_plain_table_is_read_in_place(spark, folder):
+    table = f"{folder}/my docs"
+    for rows in [(1, "a"), (2, "b")], [(3, "a")]:
+        deliver(spark, table, rows)
+    dedup = ExactDeduplicator.over_rows(spark.read.parquet(table))
+    assert dedup.inbox == table
+    assert sorted(dedup.survivors().collect()) == [(2, "b"), (3, "a")]
+
+
+@pytest.mark.parametrize("kind, kept", [("filtered", [1, 2]), ("altered", [3]), ("stale", [2, 3])])
+def test_rows_that_differ_from_their_table_are_judged_as_given(spark, folder, kind, kept):
+    table = f"{folder}/docs"
+    for rows in [(1, "a"), (2, "b")], [(3, "a")]:
+        deliver(spark, table, rows)
+    docs = spark.read.parquet(table)
+    if kind == "stale":
+        deliver(spark, table, [(4, "b")])
+    changed = {"filtered": docs.where("doc_id < 3"), "altered": docs.withColumn("text", F.lit(""))}
+    survivors = ExactDeduplicator.over_rows(changed.get(kind, docs)).survivors()
+    assert sorted(row.doc_id for row in survivors.collect()) == kept
+
+
 def test_colliding_digests_are_told_apart_across_restarts_and_replays(spark, folder):
     def length_as_digest(text):
         return F.length(text).cast("string").cast("binary")
