@@ -22,6 +22,7 @@ from claimsift.llm.spans import (
     bind,
     excerpt,
     find_spans,
+    outside,
     placeholder,
     replace_spans,
     widen,
@@ -76,9 +77,10 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     Each distinct match of the ``rules`` is a protected entity. A term co-occurs with an entity if
-    it stands within ``reach`` characters of it. That must be so in ``min_texts`` different texts to
-    count as evidence, since any rare word seems to predict its only neighbour. ``generalise`` gives
-    a broader term for a lower-case one, or null; it may look the term up in a taxonomy.
+    it stands within ``reach`` characters of it. A term that discloses over ``max_disclosure`` of an
+    entity is risky wherever the two co-occur, be it only once. If they do in ``min_texts``
+    different texts, it is risky in documents without the entity too. ``generalise`` gives a broader
+    term for a lower-case one, or null; it may look the term up in a taxonomy.
     """
 
     rules: Sequence[Rule] = BASE_RULES
@@ -129,56 +131,74 @@ def _neighbourhoods(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
+def _cooccurrences(texts: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each entity and term of each distinct text, with their document frequencies."""
     near = _neighbourhoods(texts, policy)
-    pairs = stored(
-        near.select("entity", "text_hash", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts),
-        "pairs",
-    ).withColumn("key", F.xxhash64("term"))
+    pairs = near.select("entity", "text_hash", F.explode("terms").alias("term")).dropna()
+    pairs = pairs.groupBy("entity", "text_hash", "term").agg(F.count("*").alias("copies"))
+    pairs = stored(pairs, "pairs").withColumn("key", F.xxhash64("term"))
     used = texts.select(F.explode(_with_broader(_terms(F.col("text")), policy)).alias("term"))
-    used = used.select(F.xxhash64("term").alias("key"))
-    if pairs.count() <= MAX_BROADCAST_ROWS:
-        used = used.join(F.broadcast(pairs.select("key").distinct()), "key", "semi")
-    terms = used.groupBy("key").agg(F.count("*").alias("n_term"))
+    terms = used.groupBy(F.xxhash64("term").alias("key")).agg(F.count("*").alias("n_term"))
     entities = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = salted_join(pairs, entities, ["entity"], "inner", spread="key")
-    pairs = salted_join(pairs, terms, ["key"], "inner", spread="entity")
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    mutual = information + F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
-    highest = F.max(F.zeroifnull(F.try_divide(mutual, information))).alias("disclosure")
-    return pairs.where("term is not null").groupBy("term").agg(highest)
+    entities = entities.withColumn("information", F.log(texts.count() / F.col("n_entity")))
+    pairs = lookup_join(pairs, stored(entities, "entities"), ["entity"], "inner", spread="key")
+    return lookup_join(pairs, stored(terms, "terms"), ["key"], "inner", spread="text_hash")
+
+
+def _disclosure(n_both: Column) -> Column:
+    mutual = F.col("information") + F.log(F.least(n_both / F.col("n_term"), F.lit(1.0)))
+    return F.zeroifnull(F.try_divide(mutual, "information"))
+
+
+def _scored_pairs(together: DataFrame) -> DataFrame:
+    return (
+        together.groupBy("entity", "information", "term", "key", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .withColumn("disclosure", _disclosure(F.col("n_both")))
+    )
 
 
 def term_disclosure(
     docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each ``term`` with enough evidence, and its highest ``disclosure`` of any entity."""
-    return _disclosures(select_texts(docs, id_col, text_col), policy)
+    """Each ``term`` that co-occurs with an entity, and its highest ``disclosure`` of any."""
+    pairs = _scored_pairs(_cooccurrences(select_texts(docs, id_col, text_col), policy))
+    return pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _with_risky_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``risky``, a map from the hash of each of a text's risky terms to its treatment."""
-    over = _disclosures(texts, policy).where(F.col("disclosure") > policy.max_disclosure)
-    over = stored(over.select("term", policy.generalise(F.col("term")).alias("broader")), "terms")
-    broader = over.select(F.col("term").alias("broader"), F.lit(True).alias("is_risky"))
-    may_generalise = F.col("broader").isNotNull() & F.col("is_risky").isNull()
-    treatments = salted_join(over, broader, ["broader"], "left", spread="term").select(
-        F.xxhash64("term").alias("key"),
-        F.when(may_generalise, GENERALISED).otherwise(REMOVED).alias("treatment"),
-    )
-    texts = texts.withColumn("document", F.xxhash64("doc_id", "text_hash"))
-    used = texts.select("document", F.explode(_terms(F.col("text"))).alias("term"))
-    used = used.select("document", F.xxhash64("term").alias("key"))
-    marks = lookup_join(used, stored(treatments, "treatments"), ["key"], "inner", "document")
-    marks = stored(marks, "marks")
-    risky = F.map_from_entries(F.collect_set(F.struct("key", "treatment")))
-    by_document = marks.groupBy("document").agg(risky.alias("risky"))
+    """Add ``risky``, the sorted hashes of the terms and broader terms that are risky in a text."""
+    together = _cooccurrences(texts, policy)
+    over = _scored_pairs(together).where(F.col("disclosure") > policy.max_disclosure)
+    over = stored(over.select("entity", "key", "n_texts"), "risky")
+    is_general = F.col("n_texts") >= policy.min_texts
+    beside = lookup_join(together, over.where(~is_general), ["entity", "key"], "inner", "text_hash")
+
+    general = stored(over.where(is_general).select("key").distinct(), "general")
+    keys = F.array(F.xxhash64("term"), F.xxhash64(policy.generalise(F.col("term"))))
+    used = texts.select("text_hash", F.explode(_terms(F.col("text"))).alias("term"))
+    used = used.select("text_hash", F.explode(keys).alias("key"))
+    anywhere = lookup_join(used, general, ["key"], "inner")
+
+    marks = stored(beside.select("text_hash", "key").unionByName(anywhere).distinct(), "marks")
+    by_text = marks.groupBy("text_hash").agg(F.sort_array(F.collect_list("key")).alias("risky"))
     if marks.count() <= MAX_BROADCAST_ROWS:
-        by_document = F.broadcast(by_document)
-    return texts.join(by_document, "document", "left")
+        return texts.join(F.broadcast(by_text), "text_hash", "left")
+    return salted_join(texts, by_text, ["text_hash"], "left")
+
+
+def _is_among(term: Column, hashes: Column) -> Column:
+    """A binary search of sorted hashes, since a long text may have thousands of risky terms."""
+
+    def search(key: Column) -> Column:
+        def step(at: Column, power: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(hashes, further) <= key, further).otherwise(at)
+
+        powers = F.sequence(F.log2(F.size(hashes)).cast("int"), F.lit(0))
+        return F.get(hashes, F.aggregate(powers, F.lit(0), step)) == key
+
+    return bind(F.xxhash64(term), search)
 
 
 def sanitise(
@@ -186,10 +206,10 @@ def sanitise(
 ) -> DataFrame:
     """Mask the protected entities, and generalise or remove the terms that disclose too much.
 
-    A risky term is generalised if its broader term is safe, and removed otherwise, in whichever
-    document it stands. The result has ``doc_id``, the sanitised ``text`` and the ``spans`` in the
-    input text: first those of each rule in turn, then those of the kinds "generalised" and
-    "removed". Spans of different kinds may overlap.
+    A risky term is generalised if its broader term is safe in that document, and removed otherwise.
+    The result has ``doc_id``, the sanitised ``text`` and the ``spans`` in the input text: first
+    those of each rule in turn, then those of the kinds "generalised" and "removed". Spans of
+    different kinds may overlap, but a term that lies within a masked entity gets none.
 
     Every row gets a result row, repeated rows and null ids included; copies of a text count as
     documents, but not as further evidence. Null text is empty, and long texts are read whole. An
@@ -198,19 +218,26 @@ def sanitise(
     """
     text, spans = F.col("text"), F.col("spans")
 
+    def is_risky(value: Column) -> Column:
+        return _is_among(F.lower(value), F.col("risky"))
+
     def treatment(value: Column) -> Column:
-        return F.try_element_at("risky", F.xxhash64(F.lower(value)))
+        broader = policy.generalise(F.lower(value))
+        is_safe = broader.isNotNull() & ~_is_among(broader, F.col("risky"))
+        return F.when(is_safe, GENERALISED).otherwise(REMOVED)
+
+    def with_terms(mentions: Column) -> Column:
+        terms = outside(find_spans(text, Rule(REMOVED, _TERM, is_risky)), mentions)
+        terms = F.transform(terms, lambda span: span.withField("kind", treatment(span["value"])))
+        return F.when(F.col("risky").isNotNull(), F.concat(mentions, terms)).otherwise(mentions)
 
     def replacement(span: Column) -> Column:
         broader = policy.generalise(F.lower(span["value"]))
         return F.when(span["kind"] == GENERALISED, broader).otherwise(placeholder(span))
 
-    terms = find_spans(text, Rule(REMOVED, _TERM, lambda value: treatment(value).isNotNull()))
-    terms = F.transform(terms, lambda span: span.withField("kind", treatment(span["value"])))
-    terms = F.when(F.col("risky").isNotNull(), terms).otherwise(F.array())
     return (
         _with_risky_terms(select_texts(docs, id_col, text_col), policy)
-        .withColumn("spans", F.concat(policy.mentions(text), terms))
+        .withColumn("spans", bind(policy.mentions(text), with_terms))
         .select(
             "doc_id",
             without_values(spans).alias("spans"),

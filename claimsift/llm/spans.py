@@ -90,6 +90,25 @@ def find_spans(text: Column, rule: Rule) -> Column:
     return bind(matches, locate)
 
 
+def outside(spans: Column, covers: Column) -> Column:
+    """Those of some disjoint spans that lie within none of the ``covers``, by their start."""
+
+    def entries(items: Column, is_own: bool) -> Column:
+        own = F.lit(is_own).alias("is_own")
+        return F.transform(
+            items, lambda span: F.struct(span["start"].alias("start"), own, span.alias("span"))
+        )
+
+    def uncovered(entry: Column, covered: Column) -> Column:
+        return F.when(entry["is_own"] & (entry["span"]["end"] > covered), entry["span"])
+
+    def sweep(ordered: Column) -> Column:
+        return F.zip_with(ordered, running(ordered["span"]["end"], F.greatest), uncovered)
+
+    ordered = F.sort_array(F.concat(entries(covers, False), entries(spans, True)))
+    return F.filter(bind(ordered, sweep), lambda span: span.isNotNull())
+
+
 def widen(text: Column) -> Column:
     """The text with equally wide code points, so that ``excerpt`` need not count from the start."""
     return F.encode(F.make_valid_utf8(text), "UTF-32")

@@ -45,18 +45,36 @@ def test_odd_and_very_long_runs_give_the_plain_expressions_spans(spark):
 def test_disclosure_is_the_share_of_an_entitys_information(spark):
     disclosure = dict(term_disclosure(texts_table(spark, LETTERS)).collect())
     assert disclosure["zyxwa"] == disclosure["theodric"] == disclosure["zyx*"] == pytest.approx(1)
-    assert disclosure["at"] == pytest.approx(math.log(4 / 9 / (4 / 40)) / math.log(40 / 4))
+    assert disclosure["at"] == pytest.approx(math.log(5 / 9 / (5 / 40)) / math.log(40 / 5))
     assert disclosure["the*"] == pytest.approx(math.log(40 / 35) / math.log(40 / 4))
-    assert "copied" not in disclosure
+    assert disclosure["copied"] == pytest.approx(1)
 
 
 def test_a_revealing_term_is_generalised_if_that_is_safe_and_else_removed(spark):
     rows = sorted(sanitise(texts_table(spark, LETTERS)).collect())
     assert rows[0].text == "Write to [REMOVED] the* at [EMAIL] about order 0."
     assert rows[0].spans == [(27, 41, "email"), (9, 14, "removed"), (15, 23, "generalised")]
-    assert rows[4].text == "Ask Copied Twin at [EMAIL]"
+    assert {row.text for row in rows[4:9]} == {"[REMOVED] [REMOVED] [REMOVED] at [EMAIL]"}
     assert [row.text for row in rows[9:]] == LETTERS[9:]
 
 
+def test_a_name_beside_a_one_off_address_is_treated(spark):
+    # The person and the address are made up for the test.
+    texts = ["Please write to Quorin Thelwick, quorin@example.org", *LETTERS[9:]]
+    first, *rest = sorted(sanitise(texts_table(spark, texts)).collect())
+    assert first.text == "Please write to [REMOVED] the*, [EMAIL]"
+    assert first.spans == [(33, 51, "email"), (16, 22, "removed"), (23, 31, "generalised")]
+    assert [row.text for row in rest] == texts[1:]
+
+
+def test_only_different_texts_make_a_term_risky_away_from_its_entity(spark):
+    # The people and the addresses are made up for the test.
+    copies = ["Quorin q@example.org"] * 60
+    varied = [f"Zyxwa z@example.org{'!' * n}" for n in range(60)]
+    texts = ["see Quorin", "see Zyxwa", *copies, *varied, *["see"] * 400]
+    rows = sorted(sanitise(texts_table(spark, texts)).collect())
+    assert [row.text for row in rows[:3]] == ["see Quorin", "see [REMOVED]", "[REMOVED] [EMAIL]"]
+
+
 def test_an_entity_in_every_document_is_disclosed_by_nothing(spark):
     assert set(dict(term_disclosure(texts_table(spark, LETTERS[:4])).collect()).values()) == {0}
