@@ -20,21 +20,17 @@ from claimsift.llm.corpus import select_texts
 from claimsift.llm.spans import (
     Rule,
     bind,
-    excerpt,
     find_spans,
     outside,
     placeholder,
     replace_spans,
-    widen,
     without_values,
 )
 from claimsift.operators.joins import lookup_join, salted_join
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_LETTERS}]+"
-_UNCUT_TERM = f"(?<=[^{_LETTERS}])[{_LETTERS}]++(?=[^{_LETTERS}])"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 def _digits(value: Column) -> Column:
@@ -77,7 +73,7 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     Each distinct match of the ``rules`` is a protected entity. A term co-occurs with an entity if
-    it stands within ``reach`` characters of it. A term that discloses over ``max_disclosure`` of an
+    a document holds both, however far apart. A term that discloses over ``max_disclosure`` of an
     entity is risky wherever the two co-occur, be it only once. If they do in ``min_texts``
     different texts, it is risky in documents without the entity too. ``generalise`` gives a broader
     term for a lower-case one, or null; it may look the term up in a taxonomy.
@@ -86,15 +82,14 @@ class Policy:
     rules: Sequence[Rule] = BASE_RULES
     max_disclosure: float = 0.98
     min_texts: int = 3
-    reach: int = 100
     generalise: Callable[[Column], Column] = stem
 
     def mentions(self, text: Column) -> Column:
         return F.concat(*(find_spans(text, rule) for rule in self.rules))
 
 
-def _terms(text: Column, pattern: str = _TERM) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
 def _with_broader(terms: Column, policy: Policy) -> Column:
@@ -104,45 +99,50 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return bind(terms, extend)
 
 
-def _neighbourhoods(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each entity of each document, with the terms near its mentions there."""
-    margin, reach = F.lit(" " * policy.reach), policy.reach
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that mentions ``entities``, with its ``copies`` and all its ``terms``."""
 
-    def around(wide: Column, mention: Column) -> Column:
-        start, end = mention["start"] + reach, mention["end"] + reach
-        sides = excerpt(wide, start - reach, start), excerpt(wide, end, end + reach)
-        return F.struct(
-            F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"),
-            _with_broader(_terms(F.concat_ws(" ", *sides), _UNCUT_TERM), policy).alias("terms"),
-        )
+    def contents(mentions: Column) -> Column:
+        entities = F.transform(mentions, lambda own: F.xxhash64(own["kind"], F.lower(own["value"])))
+        terms = F.array_compact(_with_broader(_terms(F.col("text")), policy))
+        found = F.struct(F.array_distinct(entities).alias("entities"), terms.alias("terms"))
+        return F.when(F.size(mentions) > 0, F.array(found))
 
-    def surroundings(mentions: Column) -> Column:
-        padded = widen(F.concat(margin, "text", margin))
-        found = bind(padded, lambda wide: F.transform(mentions, lambda own: around(wide, own)))
-        return F.when(F.size(mentions) > 0, found)
+    holders = texts.select("text_hash", F.inline(bind(policy.mentions(F.col("text")), contents)))
+    return stored(holders.groupBy(holders.columns).agg(F.count("*").alias("copies")), "holders")
 
-    mentions = texts.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "text_hash", F.inline(bind(policy.mentions(F.col("text")), surroundings))
-    )
-    return (
-        stored(mentions, "mentions")
-        .groupBy("row", "text_hash", "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+
+def _entities(holders: DataFrame, n_documents: int) -> DataFrame:
+    """A row for each entity of each text, with its frequency and information content.
+
+    Entities that are in the very same texts score alike, so one stands for them all. A list of
+    addresses would otherwise pair each of them with every name on it.
+    """
+    mentions = holders.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    distinct = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("roster"))
+        .groupBy("n_entity", "roster")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity", F.log(n_documents / F.col("n_entity")).alias("information"))
     )
+    mentions = lookup_join(mentions, stored(distinct, "entities"), ["entity"], "inner", "text_hash")
+    return stored(mentions, "mentions")
 
 
 def _cooccurrences(texts: DataFrame, policy: Policy) -> DataFrame:
     """A row for each entity and term of each distinct text, with their document frequencies."""
-    near = _neighbourhoods(texts, policy)
-    pairs = near.select("entity", "text_hash", F.explode("terms").alias("term")).dropna()
-    pairs = pairs.groupBy("entity", "text_hash", "term").agg(F.count("*").alias("copies"))
-    pairs = stored(pairs, "pairs").withColumn("key", F.xxhash64("term"))
+    holders = _holders(texts, policy)
+    held = holders.select("text_hash", F.explode("terms").alias("term"))
+    held = held.withColumn("key", F.xxhash64("term"))
     used = texts.select(F.explode(_with_broader(_terms(F.col("text")), policy)).alias("term"))
-    terms = used.groupBy(F.xxhash64("term").alias("key")).agg(F.count("*").alias("n_term"))
-    entities = near.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = entities.withColumn("information", F.log(texts.count() / F.col("n_entity")))
-    pairs = lookup_join(pairs, stored(entities, "entities"), ["entity"], "inner", spread="key")
-    return lookup_join(pairs, stored(terms, "terms"), ["key"], "inner", spread="text_hash")
+    used = used.select(F.xxhash64("term").alias("key"))
+    keys = stored(held.select("key").distinct(), "keys")
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        used = used.join(F.broadcast(keys), "key", "semi")
+    terms = stored(used.groupBy("key").agg(F.count("*").alias("n_term")), "terms")
+    held = lookup_join(held, terms, ["key"], "inner", spread="text_hash")
+    return lookup_join(held, _entities(holders, texts.count()), ["text_hash"], "inner", "key")
 
 
 def _disclosure(n_both: Column) -> Column:
@@ -168,7 +168,9 @@ def term_disclosure(
 
 def _with_risky_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """Add ``risky``, the sorted hashes of the terms and broader terms that are risky in a text."""
-    together = _cooccurrences(texts, policy)
+    # A pair is in no more documents than its entity, which rules out common terms before counting.
+    may_disclose = _disclosure(F.col("n_entity")) > policy.max_disclosure
+    together = _cooccurrences(texts, policy).where(may_disclose)
     over = _scored_pairs(together).where(F.col("disclosure") > policy.max_disclosure)
     over = stored(over.select("entity", "key", "n_texts"), "risky")
     is_general = F.col("n_texts") >= policy.min_texts

@@ -38,7 +38,8 @@ def test_odd_and_very_long_runs_give_the_plain_expressions_spans(spark):
     for row, text in zip(rows, texts, strict=True):
         base = [(s.kind, s.start, s.end) for s in row.spans if s.kind in brute_force.PERSONAL_DATA]
         assert base == brute_force.spans(text, brute_force.PERSONAL_DATA)
-    assert rows[0].text == "[EMAIL][EMAIL];[CARD];4111111111111112;[PHONE];1.2.3.256;[IP]"
+    # The invalid card number, the 2 and the 3 are no entities, but terms found in this text alone.
+    assert rows[0].text == "[EMAIL][EMAIL];[CARD];411*;[PHONE];1.*.*.256;[IP]"
     assert (unbroken.spans, len(unbroken.text)) == ([], 500_000)
 
 
@@ -76,5 +77,24 @@ def test_only_different_texts_make_a_term_risky_away_from_its_entity(spark):
     assert [row.text for row in rows[:3]] == ["see Quorin", "see [REMOVED]", "[REMOVED] [EMAIL]"]
 
 
+def test_a_name_discloses_an_address_at_any_distance(spark):
+    # The people and the addresses are made up for the test.
+    filler = "please write to the shop " * 40
+    far = [f"Quorin {filler}{n} q@example.org" for n in range(4)]
+    once_far = [f"Zyxwa {filler * (n == 0)}{n} z@example.org" for n in range(4)]
+    docs = texts_table(spark, [*far, *once_far, *LETTERS[9:]])
+    disclosure = dict(term_disclosure(docs).collect())
+    assert disclosure["zyxwa"] == disclosure["quorin"] == pytest.approx(1)
+    rows = sorted(sanitise(docs).collect())
+    assert [row.text.split()[0] for row in rows[:8]] == ["[REMOVED]"] * 8
+
+
+def test_every_name_on_a_long_list_of_addresses_is_treated(spark):
+    # The names and the addresses are made up for the test.
+    listing = "\n".join(f"Name{n} box{n}@example.org" for n in range(5_000))
+    first, *_ = sorted(sanitise(texts_table(spark, [listing, *LETTERS[9:]])).collect())
+    assert first.text.split("\n") == ["[REMOVED] [EMAIL]"] * 5_000
+
+
 def test_an_entity_in_every_document_is_disclosed_by_nothing(spark):
     assert set(dict(term_disclosure(texts_table(spark, LETTERS[:4])).collect()).values()) == {0}
