@@ -72,8 +72,14 @@ def _furniture_lines(lines: list[Line], blocks: list[Block], prose: np.ndarray)
     return depth[:-1].cumsum() > 0
 
 
-def _region(lines: list[Line], blocks: list[Block], prose: np.ndarray, dense: np.ndarray) -> Block:
-    """The element that holds the main run of dense lines."""
+def _holds(outer: Block, inner: Block) -> bool:
+    return outer.first <= inner.first and inner.end <= outer.end
+
+
+def _regions(
+    lines: list[Line], blocks: list[Block], prose: np.ndarray, dense: np.ndarray
+) -> list[Block]:
+    """The element with the main run of dense lines, and all others in its headline's container."""
     holder, article = {}, {None: None}
     for block in blocks:
         is_whole = block.tag in ("article", "html", "main")
@@ -103,7 +109,30 @@ def _region(lines: list[Line], blocks: list[Block], prose: np.ndarray, dense: np
         if own < _within(body, region.parent):
             break
         region = region.parent
-    return region
+
+    titles = np.flatnonzero(is_headline[: region.end])
+    if not len(titles):
+        return [region]
+    container = holder[lines[titles[-1]].block]
+    if region.tag in ("article", "main"):
+        # The page marks its article off, so a headline further out is the site's own.
+        if container is not region.parent or container.parent is None:
+            return [region]
+    else:
+        # A headline may be wrapped up with a byline or a lead, apart from the heavier body.
+        heaviest = Counter()
+        for block in reversed(blocks[1:]):
+            heaviest[block] = max(heaviest[block], votes[block])
+            heaviest[block.parent] = max(heaviest[block.parent], heaviest[block])
+        around = container.parent
+        while around and _holds(container, around):
+            around = around.parent
+        is_wrapper = around and around.parent and container.tag not in ("article", "main")
+        if is_wrapper and heaviest[around] > heaviest[container]:
+            container = around
+    if not _holds(container, region):
+        return [region]
+    return [region, *(part for part in votes if _holds(container, part))]
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
@@ -120,14 +149,15 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     in_content = smoothed >= two_means_threshold(np.where(prose > 0, smoothed, 0))
     dense = in_content & (prose > 0)
 
-    region, numbers = _region(lines, blocks, prose, dense), np.arange(len(lines))
+    regions, numbers = _regions(lines, blocks, prose, dense), np.arange(len(lines))
     tags = np.array([line.block.tag for line in lines])
     is_paragraph = np.isin(tags, ["p", *HEADINGS])
-    first, end = region.first, region.end
-    if region.parent is None:
+    extents = [(region.first, region.end) for region in regions if region.parent]
+    if len(extents) < len(regions):
         # No element marks the article off, so it ends where the dense lines and paragraphs do.
         inner = np.flatnonzero(dense | is_paragraph & (2 * prose > length))
-        first, end = inner[0], inner[-1] + 1
+        extents.append((inner[0], inner[-1] + 1))
+    first, end = np.min(extents), np.max(extents)
     is_inside = (numbers >= first) & (numbers < end) | (numbers == first - 1) & (tags == "h1")
     is_inside &= ~is_furniture
     is_text = is_inside & ((2 * prose > length) | is_paragraph & dense | (tags == "h1"))

@@ -49,6 +49,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("n_words", [60, 600])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=post>{}<div class=intro>{}</div>{}<div class=body>{}</div></div>{}",
+        "<div><div class=intro>{}{}</div>{}<div><section>{}</section></div></div>{}",
+        "<div>{}<div class=intro>{}</div>{}<article>{}</article></div>{}",
+        "{}<div class=intro>{}</div>{}<div class=body>{}</div>",
+    ],
+)
+def test_an_article_in_differently_named_parts_is_kept_whole(layout, n_words):
+    intro, body = [prose(40, 1), prose(40, 2)], [prose(n_words, n) for n in range(3, 6)]
+    lead, rest = ("".join(f"<p>{text}</p>" for text in part) for part in (intro, body))
+    page = layout.format(TITLE, lead, f"<div class=ad>{NOTE}</div>", rest, f"<div>{REMARKS}</div>")
+    assert main_text(MENU + page + MENU).split("\n") == [BLOCKS[0], *intro, *body]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
