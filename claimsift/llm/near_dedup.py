@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from claimsift.operators.joins import lookup_join, salted_join
 from claimsift.operators.ranking import top_rows
 
 _SKETCHES = "doc_id long, text_hash long, node binary, size int, sketch array<long>"
+_FEW_KMERS = 32
 # A member of a group has ``size`` k-mers, and can share at most ``reach`` of them with another.
 _MEMBER = ("group", "node", "size", "reach")
 _FIRST_PIVOTS, _MAX_PIVOTS = 32, 1000
@@ -41,7 +43,8 @@ class Similarity:
 
     Texts are read as sequences of k-mers of ``kmer_words`` words, without case or punctuation. They
     are near copies if one minus their edit distance over the longer length reaches ``threshold``.
-    The default sketch misses about one pair in a thousand at the threshold, and fewer above it.
+    No pair of texts with up to 32 k-mers each is missed. Of longer pairs at the threshold, the
+    default sketch misses one or two in a thousand, and fewer above it.
     """
 
     threshold: float = 0.8
@@ -60,17 +63,28 @@ class Similarity:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's sketch values. Those of short texts agree too rarely, so they get further ones.
+
+    These are a text's smallest k-mers, one more than it may lose to edits. The smallest k-mer that
+    two near copies share is then among those of both.
+    """
+
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kmers = kmers_of(batch["text"], similarity.kmer_words)
             shape = similarity.n_values, similarity.kmers_per_value
+            is_short = pc.less_equal(kmers.value_lengths(), _FEW_KMERS)
             yield (
                 batch.select(["doc_id", "text_hash", "node"])
                 .append_column("size", kmers.value_lengths())
                 .append_column("sketch", sketches_of(kmers, *shape, similarity.seed))
+                .append_column("few", pc.if_else(is_short, kmers, pa.scalar([], kmers.type)))
             )
 
-    return stored(texts.mapInArrow(sketch_all, _SKETCHES), "sketches")
+    sketched = texts.mapInArrow(sketch_all, f"{_SKETCHES}, few array<long>")
+    max_edits = F.col("size") - similarity.min_shared(F.col("size")).cast("int")
+    sketch = F.array_union("sketch", F.slice(F.sort_array("few"), 1, max_edits + 1))
+    return stored(sketched.withColumn("sketch", sketch).drop("few"), "sketches")
 
 
 def _sequences(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -82,6 +82,16 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, corpus):
     assert Counter(map(tuple, queries.near_copies(spark, corpus).collect())) == expected
 
 
+def test_no_pair_of_short_texts_at_the_threshold_is_missed(spark):
+    texts = []
+    for n, n_kmers in enumerate([5, 5, 6, 10, 15, 30] * 100):
+        own = [f"w{n}x{place}" for place in range(n_kmers + 4)]
+        new = [f"new{n}"] * (n_kmers // 5)
+        edited = new + own[len(new) :] if n % 2 else own[: -len(new)] + new
+        texts += [" ".join(own), " ".join(edited)]
+    assert classes_of(spark, texts) == {n: n - n % 2 for n in range(len(texts))}
+
+
 def test_a_crowded_bucket_loses_no_link(spark):
     """With a single sketch value, unlike texts that share a passage mostly land in one bucket."""
     passage = prose(100, 0)
