@@ -1,7 +1,10 @@
 """Conversions between Arrow and NumPy for the code that runs inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -12,6 +15,14 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """The texts in order, in one or more slices that exceed ``max_bytes`` by at most one text."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    borders = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // max_bytes)) + 1
+    for start, end in zip([0, *borders], [*borders, len(texts)]):
+        yield texts[start:end]
+
+
 def strings_from_buffers(content, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(
         len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content)
@@ -36,6 +47,15 @@ def lists_from_items(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Li
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def first_items(lists: pa.ListArray, limit: int) -> pa.ListArray:
+    """Each list's first ``limit`` items. A null list stays null."""
+    lengths = np.minimum(list_lengths(lists), min(limit, len(lists.values)))
+    offsets = np.append(0, lengths.cumsum())
+    skipped = (lists.offsets.to_numpy() - offsets)[:-1]
+    values = lists.values.take(np.arange(offsets[-1]) + skipped.repeat(lengths))
+    return pa.ListArray.from_arrays(offsets, values, mask=lists.is_null())
+
+
 def lists_from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel(), mask=nulls)

@@ -15,9 +15,10 @@ from tokenizers import Tokenizer
 
 from claimsift.cluster import files
 from claimsift.functions.arrays import (
-    list_items,
-    lists_from_items,
+    first_items,
+    list_lengths,
     strings_from_buffers,
+    text_slices,
     utf8_buffers,
 )
 
@@ -29,6 +30,8 @@ FRAME_TOKENS = ("<s>", "</s>", "<pad>")
 
 _MAX_KNOWN_PIECES = 200_000
 _MAX_KNOWN_PIECE_LENGTH = 32
+# Encoding needs many times the memory of its text, and a batch of long texts has tens of MB.
+_SLICE_BYTES = 2**20
 
 
 def text_room(max_length: int) -> int:
@@ -51,8 +54,13 @@ def _piece_ids(tokenizer: Tokenizer, pieces: list[str], known: dict) -> pa.ListA
     return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool, known: dict):
-    """Token ids of whole texts. Words recur, so a task encodes each distinct piece only once."""
+def _encode(
+    tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool, known: dict, needed: int | None
+) -> pa.ListArray:
+    """Token ids of texts: all of them, or at least the first ``needed`` of each.
+
+    Words recur, so a task encodes each distinct piece only once.
+    """
     content, offsets = utf8_buffers(texts)
     is_cut = np.zeros(len(content) + 1, bool)
     if cut_at_spaces:
@@ -60,9 +68,17 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array, cut_at_spaces: bool, known: d
         is_cut[1:-1] = visible[:-1] & (content[1:] == ord(" "))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = strings_from_buffers(content, cuts).dictionary_encode()
-    ids = _piece_ids(tokenizer, pieces.dictionary.to_pylist(), known).take(pieces.indices)
-    text_offsets = ids.offsets.take(np.searchsorted(cuts, offsets))
+    firsts = np.searchsorted(cuts, offsets)
+    by_text = pa.ListArray.from_arrays(firsts, strings_from_buffers(content, cuts))
+    if needed is not None:
+        by_text = first_items(by_text, needed)
+    pieces = by_text.values.dictionary_encode()
+    distinct_ids = _piece_ids(tokenizer, pieces.dictionary.to_pylist(), known)
+    if needed is not None and not list_lengths(distinct_ids).all():
+        # The first n pieces hold n tokens only if the vocabulary drops none of them.
+        return _encode(tokenizer, texts, cut_at_spaces, known, None)
+    ids = distinct_ids.take(pieces.indices)
+    text_offsets = ids.offsets.take(by_text.offsets)
     return pa.ListArray.from_arrays(text_offsets, ids.values, mask=texts.is_null())
 
 
@@ -95,11 +111,21 @@ class Vocabulary:
             and all(token["special"] for token in parsed["added_tokens"])
         )
 
-    def distribute(self, spark: SparkSession) -> Callable[[pa.Array], pa.ListArray]:
-        """Broadcast the tokenizer, and return the function that tasks apply to batches of texts."""
+    def distribute(
+        self, spark: SparkSession, max_ids: int | None = None
+    ) -> Callable[[pa.Array], pa.ListArray]:
+        """Broadcast the tokenizer, and return the function that tasks apply to batches of texts.
+
+        It gives all ids of each text, or the first ``max_ids``, and works a slice at a time.
+        """
         tokenizer = spark.sparkContext.broadcast(self.tokenizer)
         cut_at_spaces, known = self._cut_at_spaces, {}
-        return lambda texts: _encode(tokenizer.value, texts, cut_at_spaces, known)
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            ids = _encode(tokenizer.value, texts, cut_at_spaces, known, max_ids)
+            return ids if max_ids is None else first_items(ids, max_ids)
+
+        return lambda texts: pa.concat_arrays([*map(encode, text_slices(texts, _SLICE_BYTES))])
 
 
 _parse_vocabulary = functools.lru_cache(maxsize=4)(Vocabulary)
@@ -133,15 +159,8 @@ class TokenReader:
         return text_room(self.max_length)
 
     def distribute(self, spark: SparkSession) -> Callable[[pa.Array], pa.ListArray]:
-        encode, room = self.vocabulary.distribute(spark), self.max_ids
-
-        def read(texts: pa.Array) -> pa.Array:
-            tokens = encode(texts)
-            rows, ids = list_items(tokens)
-            fits = np.arange(len(ids)) - tokens.offsets.to_numpy()[rows] < room
-            return lists_from_items(rows[fits], ids[fits], len(texts))
-
-        return read
+        encode = self.vocabulary.distribute(spark, self.max_ids)
+        return lambda texts: encode(texts.fill_null(""))
 
 
 def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:

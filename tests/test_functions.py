@@ -1,12 +1,13 @@
 import json
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from claimsift.functions.predictions import decode_label, round_score
 from claimsift.functions.tokens import TokenReader, Vocabulary, default_vocabulary
@@ -77,6 +78,27 @@ def test_encoding_by_pieces_agrees_with_encoding_whole_texts(spark):
     check()
 
 
+def test_reading_long_texts_needs_less_memory_than_their_batch(spark):
+    read = TokenReader(default_vocabulary()).distribute(spark)
+    texts = [f"{n}" + " one more word" * 1_000 for n in range(1_500)]
+    batch = pa.array([*texts, None])
+    tracemalloc.start()
+    try:
+        ids = read(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes
+    assert ids.to_pylist()[::50] == [*(token_ids(text)[:254] for text in texts[::50]), []]
+
+
+def test_words_that_a_vocabulary_drops_do_not_count_towards_the_limit(spark):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    read = TokenReader(Vocabulary(tokenizer.to_str().encode()), max_length=4).distribute(spark)
+    assert read(pa.array(["x y z b a b"])).to_pylist() == [[1, 0]]
+
+
 def test_other_vocabularies_keep_their_own_rules_and_frame_ids(spark):
     definition = json.loads(default_vocabulary().definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
