@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ID_BYTES = 4
+
 
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as one run of bytes and the offsets that delimit them. Nulls become empty."""
@@ -56,6 +58,20 @@ def first_items(lists: pa.ListArray, limit: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values, mask=lists.is_null())
 
 
+def pack_ids(lists: pa.ListArray) -> pa.Array:
+    """Lists of 32-bit ids as byte strings, which Spark copies whole rather than id by id."""
+    offsets = pa.array(lists.offsets.to_numpy().astype(np.int64) * ID_BYTES, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(lists.values.to_numpy())]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
+def unpack_ids(packed: pa.Array) -> pa.ListArray:
+    packed = packed.cast(pa.large_binary())
+    _, offsets, content = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[packed.offset :][: len(packed) + 1] // ID_BYTES
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.int32, offsets[-1]))
+
+
 def lists_from_matrix(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel(), mask=nulls)
@@ -68,6 +84,35 @@ def gather_sum(table: np.ndarray, sources: np.ndarray, targets: np.ndarray, size
     return np.stack(sums, axis=1, dtype=np.float64)
 
 
+def sum_listed_rows(table: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """For each list, the sum of the table's rows that it names, added in the list's order.
+
+    With the longest lists first, those that have an n-th item are adjacent and take it at once.
+    """
+    lengths, ids = list_lengths(lists), lists.values.to_numpy()
+    order = np.argsort(-lengths)
+    starts = lists.offsets.to_numpy()[order].astype(np.intp)
+    sums = np.zeros((len(lists), table.shape[1]))
+    for place, n_lists in enumerate(len(lists) - np.bincount(lengths).cumsum()[:-1]):
+        sums[:n_lists] += table.take(ids[place:].take(starts[:n_lists]), axis=0)
+    in_order = np.empty_like(sums)
+    in_order[order] = sums
+    return in_order
+
+
+def add_to_listed_rows(table: np.ndarray, lists: pa.ListArray, amounts: np.ndarray) -> None:
+    """Add each list's row of ``amounts`` to the table's rows that it names. Both hold doubles."""
+    lengths, ids = list_lengths(lists), lists.flatten().to_numpy().astype(np.intp)
+    n_paired = table.shape[1] // 2 * 2
+
+    def columns(matrix: np.ndarray) -> list[np.ndarray]:
+        # Seen as one column of complex numbers, two columns are added in a single pass.
+        return [*matrix[:, :n_paired].view(np.complex128).T, *matrix[:, n_paired:].T]
+
+    for totals, values in zip(columns(table), columns(amounts), strict=True):
+        np.add.at(totals, ids, values.repeat(lengths))
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from claimsift.functions.arrays import gather_sum, list_items
+from claimsift.functions.bags import Bags
 
 Weights = dict[str, np.ndarray]
 
 
+def _as_bags(sequences: pa.ListArray | Bags) -> Bags:
+    return sequences if isinstance(sequences, Bags) else Bags(sequences)
+
+
 @dataclass(frozen=True)
 class LinearNetwork:
     """Logits are a ``bias`` plus one row of a ``table`` for each id in the text.
@@ -29,19 +33,19 @@ class LinearNetwork:
     def zero_weights(self, n_ids: int) -> Weights:
         return {"table": np.zeros((n_ids, self.num_classes)), "bias": np.zeros(self.num_classes)}
 
-    def logits(self, weights: Weights, sequences: pa.ListArray) -> np.ndarray:
-        rows, ids = list_items(sequences)
-        sums = gather_sum(weights["table"], ids, rows, len(sequences))
-        return sums * self._scale(rows, len(sequences))[:, None] + weights["bias"]
+    def logits(self, weights: Weights, sequences: pa.ListArray | Bags) -> np.ndarray:
+        bags = _as_bags(sequences)
+        return bags.times(weights["table"]) * self._scale(bags)[:, None] + weights["bias"]
 
-    def add_gradients(self, sums: Weights, sequences: pa.ListArray, errors: np.ndarray) -> None:
+    def add_gradients(
+        self, sums: Weights, sequences: pa.ListArray | Bags, errors: np.ndarray
+    ) -> None:
         """Add the gradients of rows whose losses have these derivatives by their logits."""
-        rows, ids = list_items(sequences)
-        scaled = errors * self._scale(rows, len(sequences))[:, None]
-        sums["table"] += gather_sum(scaled, rows, ids, len(sums["table"]))
+        bags = _as_bags(sequences)
+        bags.add_to(sums["table"], errors * self._scale(bags)[:, None])
         sums["bias"] += errors.sum(axis=0)
 
-    def _scale(self, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    def _scale(self, bags: Bags) -> np.ndarray:
         if not self.normalize:
-            return np.ones(n_rows)
-        return 1 / np.sqrt(np.maximum(np.bincount(rows, minlength=n_rows), 1))
+            return np.ones(len(bags.lengths))
+        return 1 / np.sqrt(np.maximum(bags.lengths, 1))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster import files
-from claimsift.functions.arrays import lists_from_matrix
+from claimsift.functions.arrays import lists_from_matrix, pack_ids
 from claimsift.functions.tokens import TokenReader, load_vocabulary
 from claimsift.functions.words import WordReader
 from claimsift.models.linear import LinearNetwork, Weights
@@ -64,8 +64,9 @@ class SequenceModel(LogitModel):
         return replace(self, weights=weights)
 
     def ids(self, spark: SparkSession, text: Column) -> Column:
-        """What the network reads of a text. Training computes this once for all epochs."""
-        return F.arrow_udf(self.reader.distribute(spark), "array<int>")(text)
+        """What the network reads of a text, packed. Training computes this once for all epochs."""
+        read = self.reader.distribute(spark)
+        return F.arrow_udf(lambda texts: pack_ids(read(texts)), "binary")(text)
 
     def with_logits(self, rows: DataFrame, text: Column, name: str = "logits") -> DataFrame:
         udf = logits_udf(rows.sparkSession, self.reader, self.network.logits, self.weights)

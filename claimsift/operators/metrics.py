@@ -39,14 +39,19 @@ def epoch_totals(batches: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def sized_batch_totals(evaluated: DataFrame, groups: Sequence[str]) -> DataFrame:
+def sized_batch_totals(
+    evaluated: DataFrame, groups: Sequence[str], counted_in: str | None = None
+) -> DataFrame:
     """``accuracy`` and ``loss`` as in ``epoch_totals``, for rows that know their ``batch_rows``.
 
-    Weighing each row by its batch's size saves the shuffle by batch.
+    Weighing each row by its batch's size saves the shuffle by batch. Rows of one size may come
+    summed already, with their number in the column ``counted_in``.
     """
+    n_rows = F.col(counted_in) if counted_in else F.lit(1)
+    correct, size = F.col("correct").cast("double"), F.col("batch_rows")
     return evaluated.groupBy(*groups).agg(
-        F.expr("avg(double(correct)) as accuracy"),
-        F.expr("sum(loss / batch_rows) / sum(1 / batch_rows) as loss"),
+        (F.sum(correct) / F.sum(F.when(correct.isNotNull(), n_rows))).alias("accuracy"),
+        (F.sum(F.col("loss") / size) / F.sum(n_rows / size)).alias("loss"),
     )
 
 

@@ -4,14 +4,18 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster.sizing import spread
 from claimsift.cluster.workspace import unused_path
+from claimsift.functions.arrays import ID_BYTES
+from claimsift.functions.tokens import TokenReader
+from claimsift.models.words import MAX_BROADCAST_WEIGHTS
 from claimsift.operators.comparison import with_predicted_classes
 from claimsift.operators.splitting import deal_folds, draw
 from claimsift.plans.datasets import check_dataset
@@ -20,7 +24,15 @@ from claimsift.plans.training_setup import TrainingSettings, starting_learner
 from claimsift.sources.registry import ModelRegistry
 from claimsift.sources.runs import Progress, RunLog
 from claimsift.sources.tables import create_table
-from claimsift.training.epochs import evaluate_shards, fit_epoch, measure_epoch, shard_examples
+from claimsift.training.epochs import (
+    View,
+    evaluate_shards,
+    fit_epoch_together,
+    measure_epoch_together,
+    shard_for_splits,
+)
+from claimsift.training.learner import Learner
+from claimsift.training.shards import Shards
 
 TUNABLE = {"max_length", "learning_rate", "weight_decay", "num_epochs", "patience"}
 
@@ -76,7 +88,7 @@ def tune(
     with max(runs, key=lambda run: run.settings.max_length).shards() as longest:
 
         def shards_of(run: TrainingRun):
-            ids = F.slice("ids", 1, run.learner.in_memory.reader.max_ids)
+            ids = F.substring("ids", 1, ID_BYTES * run.learner.in_memory.reader.max_ids)
             return replace(longest, rows=longest.rows.withColumn("ids", ids))
 
         _side_by_side(spark, lambda run: run.fit(shards_of(run)), runs)
@@ -100,6 +112,35 @@ def tune(
     return spark.createDataFrame(pa.Table.from_pylist(summary), _SUMMARY_SCHEMA)
 
 
+def _sharing_groups(learners: Sequence[Learner]) -> list[tuple[int, ...]]:
+    """The folds that can train on one encoding, as many at a time as a task can hold.
+
+    A word model takes its words from its own train rows, so each of those is a group by itself.
+    """
+    model = learners[0].in_memory
+    n_weights = sum(weights.size for weights in model.weights.values())
+    size = MAX_BROADCAST_WEIGHTS // n_weights if isinstance(model.reader, TokenReader) else 1
+    return list(batched(range(len(learners)), max(size, 1)))
+
+
+def _fit_together(
+    shards: Shards,
+    learners: Mapping[int, Learner],
+    views: Mapping[int, View],
+    settings: TrainingSettings,
+) -> dict[int, Learner]:
+    """Train the learners in shared passes, each until its own val loss stops it."""
+    fitted, progress = {}, dict.fromkeys(learners, Progress())
+    for epoch in range(settings.num_epochs):
+        learners = fit_epoch_together(shards, learners, views, settings, epoch)
+        for n, metrics in measure_epoch_together(shards, learners, views).items():
+            fitted[n], progress[n] = learners[n], progress[n].after(metrics)
+        learners = {n: fitted[n] for n in learners if progress[n].stale_epochs < settings.patience}
+        if not learners:
+            break
+    return fitted
+
+
 def cross_validate(
     spark: SparkSession,
     settings: TrainingSettings,
@@ -110,29 +151,39 @@ def cross_validate(
     """Store and return each usable row's prediction by a model that never saw its fold.
 
     Each model is trained as a run would train it, stopping early on rows of the other folds.
+    Models on tokens share one encoded copy of the texts, and every pass over it.
     """
     if n_folds < 2:
         raise ValueError("cross-validation needs at least 2 folds")
     dataset, _ = check_dataset(spark, settings, folder)
     dealt = deal_folds(dataset.usable(spark), n_folds, settings.seed)
     is_val = draw(settings.seed, F.lit("val"), "example_id") % _ROWS_PER_VAL_ROW == 0
+    splits = [
+        F.when(F.col("fold") == fold, "test").when(F.col("is_val"), "val").otherwise("train")
+        for fold in range(n_folds)
+    ]
+    examples = dealt.withColumn("is_val", is_val)
+
+    def start(split: Column) -> Learner:
+        train = examples.where(split == "train")
+        return starting_learner(settings, registry, dataset.num_classes, train)
+
+    learners = _side_by_side(spark, start, splits)
+
+    def predict_fold(shards: Shards, fold: int, learner: Learner) -> DataFrame:
+        held_out = evaluate_shards(shards.where(F.col("fold") == fold), learner)
+        columns = ["example_id", "target_class", "fold", "prediction", "score"]
+        return create_table(held_out.select(*columns), f"{folder}/predictions-{fold}")
+
+    def predict_folds(folds: Sequence[int]) -> DataFrame:
+        own, first = {fold: splits[fold] for fold in folds}, learners[folds[0]]
+        shards, views = shard_for_splits(examples, own, dataset.n_rows, first, settings)
+        with shards:
+            fitted = _fit_together(shards, {n: learners[n] for n in folds}, views, settings)
+            tables = _side_by_side(spark, lambda n: predict_fold(shards, n, fitted[n]), folds)
+        return reduce(DataFrame.union, tables)
 
-    def predict_fold(fold: int) -> DataFrame:
-        split = F.when(F.col("fold") == fold, "test").when(is_val, "val").otherwise("train")
-        examples = dealt.withColumn("split", split)
-        train, progress = examples.where("split = 'train'"), Progress()
-        learner = starting_learner(settings, registry, dataset.num_classes, train)
-        with shard_examples(examples, dataset.n_rows, learner, settings) as shards:
-            for epoch in range(settings.num_epochs):
-                learner = fit_epoch(shards, learner, settings, epoch)
-                progress = progress.after(measure_epoch(shards, learner))
-                if progress.stale_epochs >= settings.patience:
-                    break
-            held_out = evaluate_shards(shards.where("split = 'test'"), learner)
-            columns = ["example_id", "target_class", "fold", "prediction", "score"]
-            return create_table(held_out.select(*columns), f"{folder}/predictions-{fold}")
-
-    return reduce(DataFrame.union, _side_by_side(spark, predict_fold, range(n_folds)))
+    return reduce(DataFrame.union, _side_by_side(spark, predict_folds, _sharing_groups(learners)))
 
 
 def compare_on_examples(run: TrainingRun, registry: ModelRegistry, old_uri: str) -> DataFrame:

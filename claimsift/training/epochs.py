@@ -5,17 +5,21 @@ each batch, the tasks sum the gradients of their rows and the optimizer takes on
 therefore depends on the rows and the settings, but not on the cluster or the number of shards.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.cluster.sizing import broadcast_if_small
+from claimsift.cluster.workspace import stored
 from claimsift.operators.batching import DEFAULT_BATCH_SIZE, assign_batches
 from claimsift.operators.metrics import metric_series, sized_batch_totals
 from claimsift.operators.softmax import evaluate_logits
 from claimsift.operators.splitting import DEFAULT_SEED, draw
 from claimsift.training.adamw import AdamW
-from claimsift.training.learner import Learner
+from claimsift.training.learner import Learner, outcomes, summed_gradients
 from claimsift.training.shards import Shards, shard_count
 
 
@@ -39,6 +43,14 @@ class StepSettings:
         return AdamW(rate, self.weight_decay)
 
 
+@dataclass(frozen=True)
+class View:
+    """What the rows of some shards are to one learner: their split and their small batch's size."""
+
+    split: Column = field(default_factory=lambda: F.col("split"))
+    batch_rows: Column = field(default_factory=lambda: F.col("batch_rows"))
+
+
 def shard_examples(
     examples: DataFrame, n_rows: int, learner: Learner, settings: StepSettings
 ) -> Shards:
@@ -48,14 +60,60 @@ def shard_examples(
     return Shards(learner.encode(batched).drop("epoch", "row_pos", "batch_idx"), count)
 
 
-def fit_epoch(shards: Shards, learner: Learner, settings: StepSettings, epoch: int) -> Learner:
-    """The learner after one more pass over the train rows."""
-    n_steps, optimizer = settings.steps_per_epoch, settings.optimizer(learner)
+def shard_for_splits(
+    examples: DataFrame,
+    splits: Mapping[int, Column],
+    n_rows: int,
+    learner: Learner,
+    settings: StepSettings,
+) -> tuple[Shards, dict[int, View]]:
+    """Shards with a view for each way to split the examples. Texts move and are encoded once.
+
+    Only keys are sorted into each split's batches, and only those of short batches joined back.
+    """
+    count = settings.n_shards or shard_count(examples.sparkSession, n_rows)
+    named = (split.alias(f"split_{n}") for n, split in splits.items())
+    keys, full = stored(examples.select("example_id", *named), "splits"), settings.batch_size
+
+    def short_batches(n: int) -> DataFrame:
+        own = keys.select("example_id", F.col(f"split_{n}").alias("split"))
+        batched = assign_batches(own, 1, full, settings.seed, partitions=count)
+        return batched.where(F.col("batch_rows") < full).withColumn("view", F.lit(n))
+
+    sizes = (F.expr(f"max(if(view = {n}, batch_rows, null)) as short_{n}") for n in splits)
+    short = reduce(DataFrame.union, map(short_batches, splits)).groupBy("example_id").agg(*sizes)
+    sized = examples.join(broadcast_if_small(stored(short, "batches")), "example_id", "left")
+    views = {
+        n: View(split, F.coalesce(f"short_{n}", F.lit(full)).cast("int"))
+        for n, split in splits.items()
+    }
+    return Shards(learner.encode(sized.repartition(count, "example_id")), count), views
+
+
+def fit_epoch_together(
+    shards: Shards,
+    learners: Mapping[int, Learner],
+    views: Mapping[int, View],
+    settings: StepSettings,
+    epoch: int,
+) -> Mapping[int, Learner]:
+    """The learners after one more pass over their train rows, with one job for each step."""
+    n_steps = settings.steps_per_epoch
     turn = draw(settings.seed, F.lit(f"epoch {epoch}"), "example_id") % n_steps
+    is_train = {n: views[n].split == "train" for n in learners}
     for step in range(n_steps):
-        batch = shards.where((F.col("split") == "train") & (turn == step))
-        learner = learner.after_step(batch, optimizer, epoch * n_steps + step + 1)
-    return learner
+        batch, number = shards.where(turn == step), epoch * n_steps + step + 1
+        sums = summed_gradients(batch, learners, is_train)
+        learners = {
+            n: one.after_step(batch.where(is_train[n]), sums[n], settings.optimizer(one), number)
+            for n, one in learners.items()
+        }
+    return learners
+
+
+def fit_epoch(shards: Shards, learner: Learner, settings: StepSettings, epoch: int) -> Learner:
+    """The learner after one more pass over the train rows."""
+    return fit_epoch_together(shards, {0: learner}, {0: View()}, settings, epoch)[0]
 
 
 def evaluate_shards(shards: Shards, learner: Learner) -> DataFrame:
@@ -63,7 +121,21 @@ def evaluate_shards(shards: Shards, learner: Learner) -> DataFrame:
     return evaluate_logits(learner.with_logits(shards.rows)).drop("logits")
 
 
+def measure_epoch_together(
+    shards: Shards, learners: Mapping[int, Learner], views: Mapping[int, View]
+) -> dict[int, dict[str, float]]:
+    """The train and val metrics of each learner, by key, from one pass."""
+    parts = {
+        n: F.when(view.split == "train", 0).when(view.split == "val", 1).otherwise(-1)
+        for n, view in views.items()
+    }
+    judged = outcomes(shards, learners, parts, {n: view.batch_rows for n, view in views.items()})
+    totals = sized_batch_totals(judged, ["learner", "part"], counted_in="n_rows")
+    named = totals.withColumn("split", F.lit(["train", "val"])[F.col("part")])
+    series = metric_series(named, ["learner"]).collect()
+    return {n: {key: value for owner, key, value in series if owner == n} for n in learners}
+
+
 def measure_epoch(shards: Shards, learner: Learner) -> dict[str, float]:
     """The train and val metrics of a learner, by key, from one pass."""
-    evaluated = evaluate_shards(shards.where("split in ('train', 'val')"), learner)
-    return dict(metric_series(sized_batch_totals(evaluated, ["split"]), []).collect())
+    return measure_epoch_together(shards, {0: learner}, {0: View()})[0]

@@ -1,17 +1,29 @@
-"""A linear model in training, and one optimizer step of it across the cluster."""
+"""Linear models in training, and one optimizer step of them across the cluster.
 
-from collections.abc import Iterator
+Learners that read the same encoded rows share each pass over them, and each takes its own rows.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.cluster.workspace import stored
-from claimsift.functions.arrays import list_lengths, lists_from_matrix, loss_gradient
+from claimsift.functions.arrays import (
+    list_lengths,
+    lists_from_matrix,
+    log_softmax,
+    loss_gradient,
+    unpack_ids,
+)
+from claimsift.functions.bags import Bags
 from claimsift.models.linear import LinearNetwork, Weights
 from claimsift.models.sequence import SequenceModel
 from claimsift.models.words import WordModel
@@ -21,11 +33,16 @@ from claimsift.training.adamw import AdamW
 from claimsift.training.shards import Shards
 
 _MOMENTS = ("mean", "square")
+_OUTCOME_SCHEMA = "learner long, part long, batch_rows long, n_rows long, loss double, correct long"
+# Rows per matrix product, and per use of the rarest id that may get a dense column in it.
+_BLOCK_ROWS, _MAX_DENSE_WITHIN = 2_000, 20
 
 
-def _logits(network: LinearNetwork, weights: Weights, ids: pa.Array, rare: pa.Array) -> np.ndarray:
+def _logits(
+    network: LinearNetwork, weights: Weights, ids: pa.Array | Bags, rare: pa.Array
+) -> np.ndarray:
     logits = network.logits(weights, ids)
-    logits[list_lengths(rare) > 0] += rare.flatten().to_numpy().reshape(-1, network.num_classes)
+    logits[list_lengths(rare) > 0] += rare.flatten().to_numpy().reshape(-1, logits.shape[1])
     return logits
 
 
@@ -77,14 +94,13 @@ class Learner:
 
         @F.arrow_udf("array<double>")
         def logits(ids: pa.Array, rare: pa.Array) -> pa.Array:
-            return lists_from_matrix(_logits(network, weights.value, ids, rare))
+            return lists_from_matrix(_logits(network, weights.value, unpack_ids(ids), rare))
 
         rows = overflow.add_rare_logits(encoded, self.overflow, network.num_classes)
         return rows.withColumn("logits", logits("ids", "rare_logits")).drop("ids", "rare_logits")
 
-    def after_step(self, batch: Shards, optimizer: AdamW, number: int) -> Self:
-        """One step against the mean gradient of the batch's cross-entropy, if it has rows."""
-        sums = self._summed_gradients(batch)
+    def after_step(self, batch: Shards, sums: Weights, optimizer: AdamW, number: int) -> Self:
+        """One step against the mean of the batch's ``summed_gradients``, if it has rows."""
         if not (n_rows := int(sums["n_rows"])):
             return self
         arrays, table = self.arrays, self.overflow
@@ -104,23 +120,6 @@ class Learner:
             self._broadcasts.append(spark.sparkContext.broadcast(self.in_memory.weights))
         return self._broadcasts[0]
 
-    def _summed_gradients(self, batch: Shards) -> Weights:
-        network = self.in_memory.network
-        shapes = {name: w.shape for name, w in self.in_memory.weights.items()} | {"n_rows": ()}
-        weights = self._shared_weights(batch.rows.sparkSession)
-
-        def shard_sums(batches: Iterator[pa.RecordBatch]) -> Weights:
-            sums = {name: np.zeros(shape) for name, shape in shapes.items()}
-            for ids, rare, targets in (rows.columns for rows in batches):
-                logits = _logits(network, weights.value, ids, rare)
-                network.add_gradients(sums, ids, loss_gradient(logits, targets.to_numpy()))
-                sums["n_rows"] += len(ids)
-            return sums
-
-        rows = overflow.add_rare_logits(batch.rows, self.overflow, network.num_classes)
-        inputs = rows.select("ids", "rare_logits", "target_class").coalesce(batch.count)
-        return Shards(inputs, batch.count).sum(shard_sums, shapes)
-
     def _errors(self, encoded: DataFrame) -> DataFrame:
         width = self.in_memory.num_classes
 
@@ -130,3 +129,112 @@ class Learner:
             return lists_from_matrix(loss_gradient(matrix, targets.to_numpy()))
 
         return self.with_logits(encoded).withColumn("error", error("logits", "target_class"))
+
+
+def _shared_inputs(shards: Shards, learners: Mapping[int, Learner], **more: Column) -> Shards:
+    """What the tasks read of each row: its encoding, its class, and any ``more`` columns."""
+    first, *others = learners.values()
+    if others and any(learner.overflow is not None for learner in learners.values()):
+        raise ValueError("a learner with words in a table cannot share its rows")
+    rows = overflow.add_rare_logits(shards.rows, first.overflow, first.in_memory.num_classes)
+    inputs = rows.withColumns(more).select("ids", "rare_logits", "target_class", *more)
+    return Shards(inputs.coalesce(shards.count), shards.count)
+
+
+def _for_tasks(
+    spark: SparkSession, learners: Mapping[int, Learner]
+) -> tuple[LinearNetwork, list[Broadcast]]:
+    (network,) = {learner.in_memory.network for learner in learners.values()}
+    return network, [learner._shared_weights(spark) for learner in learners.values()]
+
+
+def _side_by_side(shared: Sequence[Broadcast]) -> Weights:
+    """The weights of one wide model, whose logits are those of each learner in turn."""
+    return {name: np.hstack([one.value[name] for one in shared]) for name in shared[0].value}
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], network: LinearNetwork, weights: Weights
+) -> Iterator[tuple[pa.RecordBatch, Bags, np.ndarray]]:
+    """Blocks of rows with their bags, and the logits of every pair of a row and a learner."""
+    dense_within = min(len(weights["bias"]), _MAX_DENSE_WITHIN)
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            rows = batch.slice(start, _BLOCK_ROWS)
+            bags = Bags(unpack_ids(rows["ids"]), dense_within)
+            logits = _logits(network, weights, bags, rows["rare_logits"])
+            yield rows, bags, logits.reshape(-1, network.num_classes)
+
+
+def _by_pair(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """A column for each learner, as one value for every pair of a row and a learner."""
+    return np.stack([rows[name].to_numpy(zero_copy_only=False) for name in names], axis=1).ravel()
+
+
+def _of_pairs(
+    rows: pa.RecordBatch, logits: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Some pairs' logits, stored by class since that makes a softmax faster, and their targets."""
+    targets = rows["target_class"].to_numpy().repeat(len(logits) // len(rows))
+    return np.asfortranarray(logits.take(pairs, axis=0)), targets.take(pairs)
+
+
+def summed_gradients(
+    batch: Shards, learners: Mapping[int, Learner], is_own: Mapping[int, Column]
+) -> dict[int, Weights]:
+    """Each learner's gradient of the cross-entropy, summed over its own ``n_rows`` rows."""
+    network, shared = _for_tasks(batch.rows.sparkSession, learners)
+    flags = {f"is_own_{n}": is_own[n] for n in learners}
+    names, count = list(flags), len(learners)
+    arrays = next(iter(learners.values())).in_memory.weights.items()
+    shapes = {name: (*w.shape[:-1], count * w.shape[-1]) for name, w in arrays}
+    shapes["n_rows"] = (count,)
+
+    def shard_sums(batches: Iterator[pa.RecordBatch]) -> Weights:
+        sums = {name: np.zeros(shape) for name, shape in shapes.items()}
+        for rows, bags, logits in _blocks(batches, network, _side_by_side(shared)):
+            own, errors = np.flatnonzero(_by_pair(rows, names)), np.zeros(logits.shape)
+            errors[own] = loss_gradient(*_of_pairs(rows, logits, own))
+            network.add_gradients(sums, bags, errors.reshape(len(rows), -1))
+            sums["n_rows"] += np.bincount(own % count, minlength=count)
+        return sums
+
+    inputs = _shared_inputs(batch.where(reduce(or_, flags.values())), learners, **flags)
+    totals = {name: np.hsplit(wide, count) for name, wide in inputs.sum(shard_sums, shapes).items()}
+    return {n: dict(zip(totals, own)) for n, *own in zip(learners, *totals.values())}
+
+
+def outcomes(
+    shards: Shards,
+    learners: Mapping[int, Learner],
+    parts: Mapping[int, Column],
+    batch_rows: Mapping[int, Column],
+) -> DataFrame:
+    """Partial sums of ``n_rows``, ``loss`` and ``correct`` by learner, part and ``batch_rows``.
+
+    ``parts`` numbers each learner's sets of rows from 0, and is -1 for a row in none of them.
+    """
+    network, shared = _for_tasks(shards.rows.sparkSession, learners)
+    columns = {f"part_{n}": parts[n] for n in learners}
+    sizes = {f"size_{n}": batch_rows[n] for n in learners}
+    numbers, part_names, size_names = np.array(list(learners)), list(columns), list(sizes)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, all_logits in _blocks(batches, network, _side_by_side(shared)):
+            part, size = _by_pair(rows, part_names), _by_pair(rows, size_names)
+            own = np.flatnonzero(part >= 0)
+            logits, targets = _of_pairs(rows, all_logits, own)
+            limits = len(numbers), int(part.max()) + 1, int(size.max()) + 1
+            keys = np.ravel_multi_index((own % len(numbers), part[own], size[own]), limits)
+            groups, n_rows = np.unique(keys, return_counts=True)
+            group = groups.searchsorted(keys)
+            loss = np.bincount(group, -log_softmax(logits)[np.arange(len(own)), targets])
+            correct = np.bincount(group[logits.argmax(axis=1) == targets], minlength=len(groups))
+            place, *part_and_size = map(np.ascontiguousarray, np.unravel_index(groups, limits))
+            yield pa.record_batch(
+                [numbers[place], *part_and_size, n_rows, loss, correct],
+                names=["learner", "part", "batch_rows", "n_rows", "loss", "correct"],
+            )
+
+    used = shards.where(reduce(or_, (part >= 0 for part in columns.values())))
+    return _shared_inputs(used, learners, **columns | sizes).rows.mapInArrow(judge, _OUTCOME_SCHEMA)

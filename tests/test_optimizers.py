@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimsift.functions.arrays import log_softmax, loss_gradient
+from claimsift.functions.arrays import log_softmax, loss_gradient, pack_ids, unpack_ids
+from claimsift.functions.bags import Bags
 from claimsift.models.linear import LinearNetwork
 from claimsift.training import lbfgs
 from claimsift.training.adamw import AdamW
@@ -48,3 +49,17 @@ def test_lbfgs_backs_off_from_long_steps_and_reports_failure():
     assert (*point, value) == pytest.approx((3, 3, 31))
     with pytest.raises(RuntimeError, match="no minimum"):
         lbfgs.minimize(evaluate, np.zeros(2), lambda g: g, tolerance=1e-9, max_passes=2)
+
+
+@pytest.mark.parametrize("dense_within", [0, 1, 2, 40])
+@pytest.mark.parametrize("width", [1, 3, 8])
+@pytest.mark.parametrize("ids", [[[2, 3, 2, 2], [], [0, 3]], [[], [], []]])
+def test_bags_multiply_like_a_matrix_of_counts(ids, width, dense_within):
+    packed = pack_ids(pa.array([ids[-1], *ids], pa.list_(pa.int32())))[1:]
+    bags, rng = Bags(unpack_ids(packed), dense_within), np.random.default_rng(0)
+    counts = np.array([[row.count(n) for n in range(5)] for row in ids])
+    table, amounts = rng.normal(size=(5, width)), rng.normal(size=(3, width))
+    assert bags.times(table) == pytest.approx(counts @ table)
+    expected = table + counts.T @ amounts
+    bags.add_to(table, amounts)
+    assert table == pytest.approx(expected)

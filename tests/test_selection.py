@@ -5,13 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.models.words import WordModel
+from claimsift.operators.splitting import draw
 from claimsift.plans import selection
 from claimsift.plans.training import TrainingRun, run_training, split_dataset
-from claimsift.plans.training_setup import TrainingSettings
+from claimsift.plans.training_setup import TrainingSettings, starting_learner
 from claimsift.queries import training
 from claimsift.queries.shared_sql import TOP_CLASS, with_logits
 from claimsift.sources.registry import ModelRegistry
+from claimsift.sources.runs import Progress
 from claimsift.sources.tables import load, table_path
+from claimsift.training.epochs import evaluate_shards, fit_epoch, measure_epoch, shard_examples
+from claimsift.training.learner import Learner
+from claimsift.training.shards import Shards
 from claimsift.training.vocabulary import word_learner
 from tests.helpers import assert_same_rows, records, run_sql, share_right, usable_examples
 
@@ -22,6 +27,29 @@ def short_run(tiny_dir):
     return TrainingSettings(table=table, id_col="example_id", num_epochs=2)
 
 
+@pytest.fixture
+def noisy_run(spark):
+    """Made-up texts in three classes, with some wrong labels so that training stops early."""
+    spark.range(100, numPartitions=2).selectExpr(
+        "id",
+        "if(id % 4 = 0, id % 11, id) % 3 as target_class",
+        "concat(array('fire', 'leak', 'fall')[id % 3], ' x', char(97 + id % 23)) as text",
+    ).createOrReplaceTempView("noisy")
+    return TrainingSettings(table="noisy", id_col="id", num_epochs=2, steps_per_epoch=2)
+
+
+def record_calls(monkeypatch, owner, name):
+    """The list to which the result of every call of a method is added."""
+    results, method = [], getattr(owner, name)
+
+    def recorded(*arguments):
+        results.append(result := method(*arguments))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return results
+
+
 def assert_old_predictions(rows, data_dir, version):
     scored = with_logits("labeled_texts", version, "text")
     expected = run_sql(data_dir, f"select example_id, {TOP_CLASS} as top from {scored}")
@@ -130,3 +158,39 @@ def test_a_folds_classes_do_not_reach_its_model(spark, tiny_dir, short_run, regi
     settings = replace(short_run, table="changed_fold")
     second = selection.cross_validate(spark, settings, 2, registry, f"{folder}/second")
     assert_same_rows(*(records(r.where("fold = 0").drop("target_class")) for r in (first, second)))
+
+
+def test_folds_share_one_encoding_and_every_pass(spark, noisy_run, registry, folder, monkeypatch):
+    encodings = record_calls(monkeypatch, Learner, "encode")
+    passes = record_calls(monkeypatch, Shards, "sum")
+    assert selection.cross_validate(spark, noisy_run, 5, registry, folder).count() == 100
+    assert (len(encodings), len(passes)) == (1, 4)
+
+
+@pytest.mark.parametrize("on_words", [False, True])
+def test_each_fold_trains_as_if_alone(spark, noisy_run, registry, folder, monkeypatch, on_words):
+    settings = replace(noisy_run, num_epochs=4, patience=1)
+    if on_words:
+        known = spark.sql("select 'fire' as word, array(1D, 0D, 0D) as weights")
+        base = registry.register("hazard", WordModel(known, [0.0] * 3, max_words=9))
+        settings = replace(noisy_run, base_model=base, num_epochs=1)
+    together = record_calls(monkeypatch, Progress, "after")
+    predicted = selection.cross_validate(spark, settings, 3, registry, folder)
+    monkeypatch.undo()
+    texts = spark.table("noisy").selectExpr("id as example_id", "text")
+    dealt = predicted.drop("prediction", "score").join(texts, "example_id")
+    is_val = draw(settings.seed, F.lit("val"), "example_id") % 5 == 0
+    rows, epochs = [], []
+    for fold in range(3):
+        split = F.when(F.col("fold") == fold, "test").when(is_val, "val").otherwise("train")
+        examples, progress = dealt.withColumn("split", split), Progress()
+        learner = starting_learner(settings, registry, 3, examples.where("split = 'train'"))
+        with shard_examples(examples, 100, learner, settings) as shards:
+            while progress.step + 1 < settings.num_epochs and not progress.stale_epochs:
+                learner = fit_epoch(shards, learner, settings, progress.step + 1)
+                epochs.append(progress := progress.after(measure_epoch(shards, learner)))
+            held_out = evaluate_shards(shards.where("split = 'test'"), learner)
+            rows += records(held_out.select(*predicted.columns))
+    assert_same_rows(records(predicted), rows)
+    histories = ([dict(sorted(one.metrics.items())) for one in run] for run in (together, epochs))
+    assert_same_rows(*histories)
