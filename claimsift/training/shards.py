@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MAX_COLLECTED_NUMBERS = 4_000_000
 
+# The arrays of so few tasks are cheaper to collect than to shuffle.
+_MAX_COLLECTED_COPIES = 4
 _MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 10_000, 1_000_000
 _LANES = [f"lane_{n}" for n in range(8)]
 _SLOTS_PER_BATCH = 100_000
@@ -54,9 +56,9 @@ class Shards:
     ) -> dict[str, np.ndarray]:
         """Add up the named arrays that ``compute`` makes of each shard.
 
-        Tasks emit only the slots of their arrays that are not all zero. Unless all the tasks'
-        arrays together stay under ``max_collected`` numbers, a shuffle by slot adds them first,
-        so that just one copy is collected however many tasks there are.
+        Tasks emit only the slots of their arrays that are not all zero. A shuffle by slot adds them
+        first, so that each of a fit's many sums collects one copy however many tasks there are.
+        Only a few tasks whose arrays together stay under ``max_collected`` numbers go without it.
         """
         borders = np.cumsum([0, *(math.prod(shape) for shape in shapes.values())])
         n_slots = math.ceil(borders[-1] / len(_LANES))
@@ -71,7 +73,7 @@ class Shards:
                 yield pa.record_batch([some, *slots[some].T], names=["slot", *_LANES])
 
         partial = self.rows.mapInArrow(emit, _SLOT_SCHEMA)
-        if self.count * borders[-1] > max_collected:
+        if self.count > _MAX_COLLECTED_COPIES or self.count * borders[-1] > max_collected:
             partial = partial.groupBy("slot").agg(*(F.sum(lane).alias(lane) for lane in _LANES))
         slot, *lanes = (column.to_numpy() for column in partial.toArrow().columns)
         total = np.stack([np.bincount(slot, lane, n_slots) for lane in lanes], axis=1).ravel()

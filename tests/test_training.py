@@ -225,3 +225,20 @@ def test_sums_are_the_same_with_and_without_the_shuffle(spark):
         sums = shards.sum(compute, {"histogram": (10, 3), "n": ()}, max_collected)
         assert sums["n"] == 70
         assert sums["histogram"].ravel().tolist() == [10] * 7 + [0] * 23
+
+
+@pytest.mark.parametrize("n_shards", [6, 12])
+def test_a_sum_over_many_shards_collects_one_copy(spark, monkeypatch, n_shards):
+    rows, collected = spark.range(n_shards, numPartitions=n_shards), []
+    to_arrow = type(rows).toArrow
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    sums = Shards(rows, n_shards).sum(
+        lambda batches: {"table": np.full((500, 8), sum(map(len, batches)))}, {"table": (500, 8)}
+    )
+    assert (sums["table"] == n_shards).all()
+    assert sum(table.nbytes for table in collected) < 1.5 * sums["table"].nbytes
